@@ -2,11 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.batches import small_frame
+from foldwise.schema import MODELS
+
 _SETTINGS = "array<array<struct<param: string, choice: string>>>"
 
+_SPEC_TYPES = """
+    model string, model_order int, display_name string, implemented boolean, note string,
+    grid array<struct<param: string, choices: array<string>>>
+"""
+
+# The models in report order, each with its display name and the settings that a search tries.
+STANDARD_MODELS = {
+    "dummy": ("Chance baseline", {}),
+    "logistic": ("Logistic regression", {"C": ["0.01", "0.1", "1", "10"]}),
+    "svm_linear": ("Linear SVM", {"C": ["0.01", "0.1", "1", "10"]}),
+    "svm_rbf": ("Radial SVM", {"C": ["0.1", "1", "10"], "gamma": ["scale", "0.01", "0.1", "1"]}),
+    "tree": ("Decision tree", {"max_depth": ["2", "3", "4", "5", "None"], "min_samples_leaf": ["1", "3", "5", "10"]}),
+    "knn": (
+        "Nearest neighbours",
+        {
+            "n_neighbors": ["3", "5", "7", "9", "11"],
+            "weights": ["uniform", "distance"],
+            "metric": ["euclidean", "manhattan"],
+        },
+    ),
+}
+
+
+def standard_specs(spark: SparkSession, models: Sequence[str] = MODELS) -> DataFrame:
+    """A table of model specifications with the standard grids of ``models``."""
+
+    def spec(model: str) -> dict:
+        name, grid = STANDARD_MODELS[model]
+        axes = [{"param": param, "choices": choices} for param, choices in grid.items()]
+        return {"model": model, "model_order": MODELS.index(model) + 1, "display_name": name, "implemented": True, "grid": axes}
+
+    return small_frame(spark, map(spec, models), _SPEC_TYPES)
+
 
 def with_model_rank(rows: DataFrame, specs: DataFrame) -> DataFrame:
     """Add ``model_rank``, which sorts by ``model_order`` and puts unlisted models last, by name."""

@@ -13,7 +13,7 @@ from foldwise.operators.skew import lookup
 from foldwise.schema import ANSWER_GROUPS, ANSWERS, TARGETS
 
 RARE_CLASS_SUPPORT = 50
-# A variance this small relative to the squared mean is what summing a constant leaves behind.
+# A variance this small relative to the mean square is what summing a constant leaves behind.
 _CONSTANT_VARIANCE = 1e-14
 
 
@@ -156,17 +156,23 @@ def moment_sums(size: int, weight: str) -> dict[str, Column]:
     return {name: F.expr(text) for name, text in sums.items()}
 
 
-def scaler(size: int) -> list[Column]:
-    """``means`` and ``scales`` from ``moment_sums``: the population deviation, or 1 if constant."""
-    means = [f"(sum_{at} / n)" for at in range(size)]
-    variances = [f"(square_{at} / n - {mean} * {mean})" for at, mean in enumerate(means)]
-    means, variances = (F.expr(f"array({', '.join(values)})") for values in (means, variances))
-    scales = F.zip_with(
-        means,
-        variances,
-        lambda mean, variance: F.when(variance > _CONSTANT_VARIANCE * mean * mean, F.sqrt(variance)).otherwise(1.0),
+def with_scaler(sums: DataFrame, size: int) -> DataFrame:
+    """From ``moment_sums``, add ``means``, ``scales`` (population deviation, 1 if constant) and ``n_varying``."""
+
+    def averages(name: str) -> Column:
+        return F.expr(f"array({', '.join(f'{name}_{at} / n' for at in range(size))})")
+
+    def deviation(mean: Column, square: Column) -> Column:
+        variance = square - mean * mean
+        return F.when(variance > _CONSTANT_VARIANCE * square, F.sqrt(variance))
+
+    deviations = F.zip_with("means", averages("square"), deviation)
+    return sums.withColumn("means", averages("sum")).withColumns(
+        {
+            "scales": F.transform(deviations, lambda value: F.coalesce(value, F.lit(1.0))),
+            "n_varying": F.size(F.filter(deviations, F.isnotnull)),
+        }
     )
-    return [means.alias("means"), scales.alias("scales")]
 
 
 def standardized(size: int) -> Column:
@@ -186,18 +192,22 @@ def standardize_held_out(members: DataFrame, keys: Sequence[str], features: Feat
         own.agg(*[value.alias(name) for name, value in sums.items()])
         .select(*fold, *[(F.sum(name).over(Window.partitionBy(*keys)) - F.col(name)).alias(name) for name in sums])
         .where(F.col("n") > 0)
-        .select(*fold, *scaler(features.size))
+        .transform(with_scaler, features.size)
+        .select(*fold, "means", "scales")
     )
     scaled = lookup(members, scalers, fold).withColumn("features", features.column)
     return scaled.select(*members.columns, standardized(features.size).alias("scaled"))
 
 
-def training_class_sizes(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, fold and label, ``n_class``: its rows in the other folds, if any; and ``n_folds``."""
+def fold_class_counts(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of members per key, fold and label."""
+    return members.groupBy(*keys, "fold", "label").count()
+
+
+def training_class_sizes(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From ``fold_class_counts``: ``n_class``, a label's rows in the other folds, if any; and ``n_folds``."""
     return (
-        members.groupBy(*keys, "fold", "label")
-        .count()
-        .withColumn("folds", F.collect_set("fold").over(Window.partitionBy(*keys)))
+        counts.withColumn("folds", F.collect_set("fold").over(Window.partitionBy(*keys)))
         .select(
             *keys,
             "label",
@@ -214,4 +224,5 @@ def balanced_class_weights(members: DataFrame, keys: Sequence[str]) -> DataFrame
     """The weight that makes each class of a training split count as much as any other."""
     split = Window.partitionBy(*keys, "fold")
     weight = F.sum("n_class").over(split) / (F.count("*").over(split) * F.col("n_class"))
-    return training_class_sizes(members, keys).select(*keys, "fold", "label", "n_class", weight.alias("weight"))
+    sizes = training_class_sizes(fold_class_counts(members, keys), keys)
+    return sizes.select(*keys, "fold", "label", "n_class", weight.alias("weight"))

@@ -129,8 +129,8 @@ def plan_study_folds(studies: DataFrame, study_examples: DataFrame) -> DataFrame
     )
 
 
-def inner_schemes(members: DataFrame, keys: Sequence[str], max_folds: int = MAX_INNER_FOLDS) -> DataFrame:
-    """How each outer training set is split for tuning: ``k_inner``, ``stratified`` and ``message``.
+def inner_schemes(counts: DataFrame, keys: Sequence[str], max_folds: int = MAX_INNER_FOLDS) -> DataFrame:
+    """From ``fold_class_counts``, how to split each training set: ``k_inner``, ``stratified`` and ``message``.
 
     A class with fewer rows than the wanted folds lowers their number, and a class of one row rules
     out stratification. Only those two cases have a message.
@@ -141,7 +141,7 @@ def inner_schemes(members: DataFrame, keys: Sequence[str], max_folds: int = MAX_
         smallest < wanted, F.format_string(cut, wanted, smallest, smallest)
     )
     return (
-        training_class_sizes(members, keys)
+        training_class_sizes(counts, keys)
         .groupBy(*keys, "n_folds", "fold")
         .agg(F.min("n_class").alias("smallest"))
         .select(
@@ -169,6 +169,41 @@ def inner_folds(members: DataFrame, schemes: DataFrame, keys: Sequence[str], see
     )
 
 
+def dealt_class_counts(class_counts: DataFrame, keys: Sequence[str], max_folds: int = MAX_OUTER_FOLDS) -> DataFrame:
+    """The ``fold_class_counts`` that ``stratified_folds`` will produce, from each label's ``count`` alone."""
+    k_outer = outer_fold_count(F.min("count").over(Window.partitionBy(*keys)), max_folds)
+    end = F.sum("count").over(Window.partitionBy(*keys).orderBy("label"))
+    in_fold = _held_before(F.col("end"), F.col("fold")) - _held_before(F.col("end") - F.col("count"), F.col("fold"))
+    return (
+        class_counts.withColumns({"k_outer": k_outer, "end": end})
+        .withColumn("fold", F.explode(F.sequence(F.lit(1), "k_outer")))
+        .select(*keys, "fold", "label", in_fold.alias("count"))
+    )
+
+
+def _whole_quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
+
+
+def _held_before(position: Column, fold: Column | int) -> Column:
+    """How many of the positions below ``position`` are dealt to ``fold``."""
+    return _whole_quotient(position + F.col("k_outer") - fold, F.col("k_outer"))
+
+
+def redealt(fold: int, k_inner: Column, seed: int) -> Column:
+    """For rows from ``stratified_folds``: their stratified inner fold when ``fold`` is held out.
+
+    The rows are already shuffled, so this needs no second sort. A row's place among the training
+    rows follows from its position; each run of ``k_inner`` rows of a class is then dealt starting
+    at a fold drawn from ``seed``, and what is left of a class continues the overall turn.
+    """
+    start = F.col("stratum_start")
+    place, first, end = (at - _held_before(at, fold) for at in (F.col("position"), start, start + F.col("stratum_size")))
+    run_start = place - (place - first) % k_inner
+    turn = F.when(run_start + k_inner <= end, F.pmod(F.xxhash64(F.lit(seed), run_start), k_inner)).otherwise(0)
+    return F.when(F.col("fold") != fold, (place + turn) % k_inner + 1).cast("int")
+
+
 def fold_roles(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every distinct member once per fold of its key, as that fold's 'test' or 'train' row."""
     folds = members.select(*keys, "fold").distinct().groupBy(*keys).agg(F.collect_list("fold").alias("folds"))

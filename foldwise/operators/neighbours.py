@@ -1,0 +1,194 @@
+"""Nearest-neighbour search over tables of vectors.
+
+The searches take *points*: distinct (``pattern``, ``label``) with their ``features``, ``first_ids``
+(the lowest ids of the rows they stand for) and ``asks`` (whether their neighbours are wanted). Points
+are packed into tiles of bounded size; a task compares two tiles and passes on at most ``k`` rows per
+query, so pairs of rows are never emitted.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.functions.arrays import collect_ordered
+from foldwise.functions.batches import arrow_schema, flattened, matrix, places
+from foldwise.functions.distances import MARGIN, Members, Neighbours, nearest_members, squared_distances
+from foldwise.functions.numbers import settled
+from foldwise.operators.skew import lookup, running_totals, top_rows
+from foldwise.session import pin, shuffle_width
+
+MAX_TILE = 4096
+MIN_TILE = 256
+# Pivots are collected and broadcast, so their number is capped; beyond it, cells get more tiles.
+MAX_PIVOTS = 4096
+
+_POINT = ("pattern", "label", "features", "first_ids", "asks")
+_FOUND = "pattern bigint, distance double, row_id bigint, label int"
+
+
+def vector_points(vectors: DataFrame, k: int) -> DataFrame:
+    """Rows of vectors as points that all ask. Copies beyond the ``k`` lowest ids can be nobody's neighbour."""
+    return (
+        top_rows(vectors, ["pattern"], ["row_id"], k)
+        .groupBy("pattern", "label")
+        .agg(F.first("features").alias("features"), F.collect_list("row_id").alias("first_ids"))
+        .withColumn("asks", F.lit(True))
+    )
+
+
+class _Tile:
+    """The packed points of one tile, as arrays with a row per pattern."""
+
+    def __init__(self, packed: pa.ListScalar):
+        points = pa.RecordBatch.from_struct_array(packed.values)
+        self.patterns, first, owner = np.unique(points["pattern"].to_numpy(), return_index=True, return_inverse=True)
+        self.vectors = matrix(points["features"])[first]
+        point, ids = flattened(points["first_ids"])
+        self.members = Members(owner[point], ids.to_numpy(), points["label"].fill_null(0).to_numpy()[point])
+        self.asking = np.unique(owner[points["asks"].to_numpy(zero_copy_only=False)])
+
+    def nearest(self, queries: np.ndarray, k: int, metric: str) -> Neighbours:
+        return nearest_members(queries, self.vectors, self.members, k, metric)
+
+
+def _map_rows(tiles: DataFrame, keys: Sequence[str], types: str, work: Callable[[dict], Iterator[dict]]) -> DataFrame:
+    """Apply ``work`` to each row of packed tiles. The columns it yields come back under the row's keys."""
+    all_types = ", ".join([*[f"{name} {kind}" for name, kind in tiles.select(*keys).dtypes], types])
+    schema = arrow_schema(all_types)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = {name: batch[name][at] for name in batch.schema.names}
+                for columns in work(row):
+                    length = len(next(iter(columns.values())))
+                    yield pa.RecordBatch.from_pydict({key: pa.repeat(row[key], length) for key in keys} | columns, schema)
+
+    return tiles.mapInArrow(run, all_types)
+
+
+def _found(patterns: np.ndarray, near: Neighbours) -> dict:
+    return {"pattern": patterns[near.query], "distance": near.distance, "row_id": near.row_id, "label": near.label}
+
+
+def _closest(found: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    return top_rows(found, [*keys, "pattern"], [settled("distance"), "row_id"], k)
+
+
+def exact_neighbours(
+    points: DataFrame, k: int, keys: Sequence[str] = (), metric: str = "euclidean", tile: int | None = None
+) -> DataFrame:
+    """For each asking pattern, the ``k`` nearest rows of its key: ``distance``, ``row_id`` and ``label``.
+
+    Points go to the cell of their nearest pivot (Lu, Shen, Chen and Ooi, 2012). A query's own tile
+    bounds how far its neighbours can be, and it then visits only the cells whose border lies within
+    that reach. How much that saves depends on the data having clusters; the result does not.
+    """
+    points = pin(points.select(*keys, *_POINT))
+    n_points, width = points.count(), shuffle_width(points.sparkSession)
+    tile = tile or min(MAX_TILE, max(MIN_TILE, n_points // width))
+    sample = points.orderBy(F.xxhash64("pattern", *keys)).limit(min(MAX_PIVOTS, math.ceil(n_points / tile)))
+    pivots = points.sparkSession.sparkContext.broadcast(np.array([row.features for row in sample.select("features").collect()]))
+
+    @F.arrow_udf("int")
+    def nearest_pivot(features: pa.Array) -> pa.Array:
+        origin = pivots.value[0]
+        return pa.array(squared_distances(matrix(features) - origin, pivots.value - origin).argmin(axis=1), pa.int32())
+
+    def route(row: dict) -> Iterator[dict]:
+        home = _Tile(row["points"])
+        queries, own = home.vectors[home.asking], pivots.value[row["cell"].as_py()]
+        near = home.nearest(queries, k, metric)
+        reach, is_last = np.full(len(queries), np.finfo(np.float32).max, dtype=float), places(near.query) == k - 1
+        reach[near.query[is_last]] = near.distance[is_last] + MARGIN
+        # The border to another cell is the plane halfway to its pivot. Manhattan distances are never shorter.
+        towards = pivots.value - own
+        lengths = np.linalg.norm(towards, axis=1)
+        within = lengths**2 / 2 - (queries - own) @ towards.T <= (reach[:, None] + MARGIN * lengths) * lengths
+        for cell in np.flatnonzero(within.any(axis=0)):
+            going = within[:, cell]
+            yield {
+                "cell": [cell],
+                "patterns": [home.patterns[home.asking[going]]],
+                "queries": [queries[going].ravel()],
+                "reach": [reach[going]],
+            }
+
+    def search(row: dict) -> Iterator[dict]:
+        patterns, queries, reach = (row[name].values.to_numpy() for name in ("patterns", "queries", "reach"))
+        near = _Tile(row["points"]).nearest(queries.reshape(len(patterns), -1), k, metric)
+        yield _found(patterns, Neighbours(*[column[near.distance <= reach[near.query]] for column in near]))
+
+    cell = [*keys, "cell"]
+    placed = pin(points.withColumn("cell", nearest_pivot("features")))
+    shards = placed.groupBy(*cell).agg(F.ceil(F.count("*") / tile).alias("n_shards"))
+    tiles = pin(
+        lookup(placed, shards, cell)
+        .withColumn("shard", F.pmod(F.xxhash64("pattern", "cell"), "n_shards"))
+        .repartition(width, *cell, "shard")
+        .groupBy(*cell, "shard")
+        .agg(F.collect_list(F.struct(*_POINT)).alias("points"))
+    )
+    visits = _map_rows(tiles, keys, "cell int, patterns array<bigint>, queries array<double>, reach array<double>", route)
+    addressed = lookup(visits, shards, cell).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+    meetings = addressed.repartition(width, *cell, "shard").join(tiles.hint("merge"), [*cell, "shard"])
+    return _closest(_map_rows(meetings, keys, _FOUND, search), keys, k)
+
+
+def approximate_neighbours(points: DataFrame, k: int, n_orders: int = 8, tile: int = 1024, seed: int = 42) -> DataFrame:
+    """Like ``exact_neighbours`` without keys, in work that grows linearly with the table.
+
+    The points are sorted ``n_orders`` times, each time by the side they take of a series of planes
+    halfway between sampled points (after Bawa, Condie and Ganesan, 2005). Close points tend to sort
+    together, and each run of about ``tile`` points is searched exactly. More orders or larger tiles
+    find closer neighbours. Reported distances are true distances.
+    """
+    points = pin(points.select(*_POINT))
+    n_points, n_planes = points.count(), 32
+    sample = points.orderBy(F.xxhash64("pattern"), "label").limit(MAX_PIVOTS).select("features").collect()
+    ends = np.array([row.features for row in sample] or [[0.0]])
+    first, second = ends[np.random.default_rng(seed).integers(len(ends), size=(2, n_orders * n_planes))]
+    normals, offsets = (second - first).T, ((second - first) * (first + second)).sum(axis=1) / 2
+
+    @F.arrow_udf("array<bigint>")
+    def sides(features: pa.Array) -> pa.Array:
+        bits = (matrix(features) @ normals > offsets).reshape(len(features), n_orders, n_planes)
+        return pa.array(list(bits @ (1 << np.arange(n_planes))), pa.list_(pa.int64()))
+
+    def search(row: dict) -> Iterator[dict]:
+        own = _Tile(row["points"])
+        yield _found(own.patterns[own.asking], own.nearest(own.vectors[own.asking], k, "euclidean"))
+
+    coded = pin(points.withColumn("sides", sides("features"))).select(*_POINT, F.posexplode("sides").alias("order", "code"))
+    tie_break = F.shiftrightunsigned(F.xxhash64("order", "pattern", "label"), n_planes + 1)
+    keyed = coded.withColumn("code", F.shiftleft("code", 63 - n_planes) + tie_break)
+    tiles = (
+        running_totals(keyed, ["order"], "code", {"place": F.lit(1)}, then_by=["pattern", "label"])
+        .withColumn("run", F.least(F.floor((F.col("place") - 1) / tile), F.lit(max(n_points // tile - 1, 0))))
+        .repartition(shuffle_width(points.sparkSession), "order", "run")
+        .groupBy("order", "run")
+        .agg(F.collect_list(F.struct(*_POINT)).alias("points"))
+    )
+    return _closest(_map_rows(tiles, [], _FOUND, search).dropDuplicates(["pattern", "row_id"]), [], k)
+
+
+def nearest_others(vectors: DataFrame, k: int, search: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Each row's ``k`` nearest other rows, as ``neighbours``: (``distance``, ``row_id``, ``label``), nearest first.
+
+    ``search`` runs once per distinct vector, for one neighbour more; each row then leaves itself out.
+    """
+    entry = F.struct("distance", "row_id", "label")
+    found = search(vector_points(vectors, k + 1), k + 1)
+    lists = found.groupBy("pattern").agg(collect_ordered(entry, settled("distance"), "row_id").alias("neighbours"))
+    others = F.slice(F.filter("neighbours", lambda other: other["row_id"] != F.col("row_id")), 1, k)
+    listed = lookup(vectors.select("row_id", "label", "pattern"), lists, ["pattern"])
+    return listed.select("row_id", "label", others.alias("neighbours")).where(F.size("neighbours") > 0)
+
+
+def commonest(labels: Column) -> Column:
+    """The most frequent element of an array; the lowest wins a tie."""
+    return F.array_min(F.transform(labels, lambda own: F.struct(F.size(F.array_remove(labels, own)), own.alias("label"))))["label"]

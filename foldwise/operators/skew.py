@@ -48,8 +48,10 @@ def in_batches(rows: DataFrame, order: str, n_batches: int) -> list[DataFrame]:
     return [rows.where(low & high) for low, high in zip(after, up_to)]
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: str, amounts: dict[str, Column]) -> DataFrame:
-    """Add the running sum of each amount, per key, by a numeric column that is unique in the key.
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: str, amounts: dict[str, Column], then_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the running sum of each amount, per key, by a numeric column; ``then_by`` settles rare ties.
 
     A key is never sorted as a whole. Its rows are cut into ranges at quantiles of ``order``; each
     range is summed on its own and shifted by the totals of the ranges before it. The quantiles
@@ -63,7 +65,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, amounts: di
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sums = ranged.groupBy(*piece).agg(*[F.sum(name).alias(name) for name in amounts])
     before = F.struct(*[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts])
-    so_far = Window.partitionBy(*piece).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*piece).orderBy(order, *then_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranged.join(sums.select(*piece, before.alias("_before")), piece)
         .withColumns({name: F.col("_before")[name] + F.sum(name).over(so_far) for name in amounts})

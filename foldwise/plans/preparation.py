@@ -80,7 +80,7 @@ def shuffled_folds(spark: SparkSession, data_dir: str, seed: int = folds.INNER_S
 def inner_folds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split each outer training set into tuning folds, and store a warning where a class was too small."""
     members = pin(_labelled_members(spark, data_dir).drop("pattern"))
-    schemes = pin(folds.inner_schemes(members, STUDY_TARGET))
+    schemes = pin(folds.inner_schemes(features.fold_class_counts(members, STUDY_TARGET), STUDY_TARGET))
     warnings = schemes.where(F.col("message").isNotNull()).select(*STUDY_TARGET, "fold", "message")
     Output(spark, out_dir, "inner-folds").store("fold_warnings", warnings, "csv")
     return folds.inner_folds(members, schemes, STUDY_TARGET)

@@ -51,6 +51,14 @@ class Table:
         """Add ``rows`` to the table."""
         self._write(rows, _ADDED, ())
 
+    def append_once(self, rows: DataFrame, tag: str) -> None:
+        """Add ``rows`` unless an append with this tag has already been completed."""
+        if not find_paths(self.spark, self.path, f"*-{tag}-{_ADDED}/_SUCCESS"):
+            self._write(rows, f"{tag}-{_ADDED}", ())
+        else:
+            # The rows may come from a stateful stream, whose state advances only if they are computed.
+            rows.write.format("noop").mode("append").save()
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add only the rows whose key is not stored yet, so that a repeated load adds nothing."""
         self.append(rows.join(self.read(rows.schema), list(keys), "left_anti") if self.folders() else rows)
