@@ -82,9 +82,14 @@ def on_blocks(points: DataFrame, tasks: DataFrame, work: Work, types: str = PIEC
         results = work(Block(block_points, todo[0]), todo) if todo and block_points.num_rows else ()
         return pa.Table.from_pylist(list(results), schema)
 
-    # A block is small in bytes but heavy in arithmetic, so adaptive execution must not merge these partitions.
-    width = shuffle_width(points.sparkSession)
-    point_groups, task_groups = (side.toDF(*side.columns).repartition(width, *keys).groupBy(*keys) for side in (points, tasks))
+    # Blocks are few, small in bytes and heavy in arithmetic. Hashing would pile some onto one task and
+    # adaptive execution would merge the rest, so a dataset's equally costly blocks are dealt in turn.
+    width = 2 * shuffle_width(points.sparkSession)
+    turn = F.hash(*[key for key in keys if key not in ("fold", "part")]).cast("bigint") + 3 * F.col("fold") + F.col("part")
+    point_groups, task_groups = (
+        side.toDF(*side.columns).withColumn("slot", F.pmod(turn, width).cast("int")).repartitionById(width, "slot").groupBy("slot", *keys)
+        for side in (points, tasks)
+    )
     return point_groups.cogroup(task_groups).applyInArrow(run, types)
 
 

@@ -5,22 +5,22 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.sql import DataFrame
 
-from foldwise.models import newton
 from foldwise.models.blocks import Block
+from foldwise.models.newton import Fit, Solver, design_matrix, fit_all
 from foldwise.models.training import TrainingData
 
 _TOLERANCE = 1e-10
 
 
-class _LogLoss(newton.Solver):
+class _LogLoss(Solver):
     """Half the squared coefficients plus weighted log loss: a row per class, or one row for two classes."""
 
-    steps = np.array([1, 0.5, 0.2, 0.05, 0.01, 0.001])
+    steps = np.array([2, 1, 0.3, 0.03, 0.001])
 
     def __init__(self, design: np.ndarray, costs: np.ndarray, task: dict):
         self.design, self.costs, self.mass = design, costs, costs.sum(axis=0)
         self.n_rows = len(costs) if len(costs) > 2 else 1
-        is_intercept = np.tile(np.arange(design.shape[1]) == design.shape[1] - 1, self.n_rows)
+        is_intercept = np.tile(np.arange(len(design)) == len(design) - 1, self.n_rows)
         # Shifting all intercepts alike changes no probability, so their sum is held at zero.
         self.penalty = np.diag(1.0 - is_intercept) + (self.n_rows > 1) * np.outer(is_intercept, is_intercept)
         super().__init__(len(is_intercept), task)
@@ -28,7 +28,7 @@ class _LogLoss(newton.Solver):
     def log_chances(self, theta: np.ndarray) -> np.ndarray:
         """The log probability of each class (rows) for each pattern (columns)."""
         scores = np.zeros(self.costs.shape)
-        scores[-self.n_rows :] = theta.reshape(self.n_rows, -1) @ self.design.T
+        scores[-self.n_rows :] = theta.reshape(self.n_rows, -1) @ self.design
         scores -= scores.max(axis=0)
         return scores - np.log(np.exp(scores).sum(axis=0))
 
@@ -36,13 +36,13 @@ class _LogLoss(newton.Solver):
         return self.share * theta @ self.penalty @ theta / 2 - np.vdot(self.costs, self.log_chances(theta))
 
     def system(self) -> tuple[float, np.ndarray, np.ndarray]:
-        theta, width = self.state.theta, self.design.shape[1]
+        theta, width = self.state.theta, len(self.design)
         chances = np.exp(self.log_chances(theta)[-self.n_rows :])
-        descent = (self.costs[-self.n_rows :] - self.mass * chances) @ self.design
+        descent = (self.costs[-self.n_rows :] - self.mass * chances) @ self.design.T
         curvature = np.empty((self.n_rows, width, self.n_rows, width))
         for a, b in combinations_with_replacement(range(self.n_rows), 2):
             weights = self.mass * chances[a] * ((a == b) - chances[b])
-            curvature[a, :, b] = curvature[b, :, a] = (self.design.T * weights) @ self.design
+            curvature[a, :, b] = curvature[b, :, a] = (self.design * weights) @ self.design.T
         penalty = self.share * self.penalty
         return self._objective(theta), descent.ravel() - penalty @ theta, curvature.reshape(penalty.shape) + penalty
 
@@ -56,10 +56,10 @@ class _LogLoss(newton.Solver):
         self.state.theta += self.steps[merits.argmin()] * self.state.direction
 
 
-class _LogisticFit(newton.Fit):
+class _LogisticFit(Fit):
     def __init__(self, block: Block, task: dict):
         self.block, self.task = block, task
-        design = np.column_stack([block.scaled, np.ones(len(block.patterns))])
+        design = design_matrix(block.scaled)
         costs = float(task["params"].get("C", 1)) * block.train * block.class_weights
         self.solvers = [_LogLoss(design, np.ascontiguousarray(costs.T), task)]
 
@@ -74,4 +74,4 @@ class _LogisticFit(newton.Fit):
 
 def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
     """Fit and apply every task. Its parameter ``C`` (default 1) weighs the loss against the penalty."""
-    return newton.fit_all(data, tasks, _LogisticFit)
+    return fit_all(data, tasks, _LogisticFit)

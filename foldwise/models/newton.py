@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 from foldwise.models.blocks import BLOCK, FIT_KEY_TYPES, Block, on_blocks, on_single_blocks
 from foldwise.models.training import FIT, SPLIT, TrainingData
 from foldwise.operators.skew import lookup
-from foldwise.session import pin
+from foldwise.session import WorkTable, pin
+
+
+def design_matrix(features: np.ndarray) -> np.ndarray:
+    """Features with a column per pattern, and a last row of ones for the intercept."""
+    return np.ascontiguousarray(np.vstack([features.T, np.ones(len(features))]))
 
 
 class Solver(ABC):
@@ -108,7 +113,8 @@ def fit_all(data: TrainingData, tasks: DataFrame, start: Callable[[Block, dict],
             totals = np.split(np.array(task.get("totals", ())), np.cumsum([solver.state.sent or 0 for solver in solvers]))
             contribution = np.concatenate([solver.exchange(own) for solver, own in zip(solvers, totals)])
             states = pickle.dumps([solver.state for solver in solvers])
-            yield {key: task[key] for key in (*FIT, "block")} | {"states": states, "contribution": contribution}
+            outcome = {"states": states, "contribution": contribution, "running": len(contribution) > 0}
+            yield {key: task[key] for key in (*FIT, "block")} | outcome
 
     pieces = on_single_blocks(data, tasks, finish)
     if data.most_blocks <= 1:
@@ -121,17 +127,21 @@ def fit_all(data: TrainingData, tasks: DataFrame, start: Callable[[Block, dict],
 
 def _iterate(points: DataFrame, tasks: DataFrame, advance: Callable) -> DataFrame:
     """Run passes until every fit has finished; return the tasks with their final ``states``."""
-    types = f"{FIT_KEY_TYPES}, block int, states binary, contribution array<double>"
-    is_running = F.size("contribution") > 0
+    types = f"{FIT_KEY_TYPES}, block int, states binary, contribution array<double>, running boolean"
+    is_running = F.col("running")
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("contribution"))))
-    finished, running = [], tasks
+    finished, running, previous = [], tasks, ()
     while True:
-        passed = pin(on_blocks(points, running, advance, types))
-        n_running, n_finished = passed.agg(F.count_if(is_running), F.count_if(~is_running)).first()
-        carried = passed.hint("merge").join(tasks, [*FIT, "block"])
+        passed = WorkTable(on_blocks(points, running, advance, types))
+        for used in previous:
+            used.discard()
+        n_running, n_finished = passed.rows.agg(F.count_if(is_running), F.count_if(~is_running)).first()
+        # States are too large to broadcast, whatever their compressed size suggests.
+        carried = passed.rows.drop("contribution").hint("merge").join(tasks, [*FIT, "block"])
         if n_finished or not n_running:
-            finished.append(carried.where(~is_running).drop("contribution"))
+            finished.append(WorkTable(carried.where(~is_running)).rows)
         if not n_running:
+            passed.discard()
             return reduce(DataFrame.unionByName, finished)
-        totals = pin(passed.where(is_running).groupBy(*FIT).agg(total.alias("totals")))
-        running = lookup(carried.drop("contribution").hint("merge"), totals, FIT)
+        totals = WorkTable(passed.rows.where(is_running).groupBy(*FIT).agg(total.alias("totals")))
+        running, previous = lookup(carried.hint("merge"), totals.rows, FIT), (passed, totals)

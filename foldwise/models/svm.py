@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import collect_ordered
 from foldwise.functions.distances import squared_distances
 from foldwise.functions.numbers import DECIMALS
-from foldwise.models import newton
 from foldwise.models.blocks import Block, for_each_block, on_blocks
+from foldwise.models.newton import Fit, Solver, design_matrix, fit_all
 from foldwise.models.training import SPLIT, TrainingData
 from foldwise.operators.skew import top_rows
 
 # The duality gap, relative to the objective, at which a machine counts as solved.
 _LINEAR_TOLERANCE = 1e-6
-_RADIAL_TOLERANCE = 3e-3
+_RADIAL_TOLERANCE = 1e-2
 
 
-class _HingeLoss(newton.Solver):
+class _HingeLoss(Solver):
     """One machine. ``costs`` has a column for the lower class and one for the higher.
 
     Each (pattern, class) with a cost has two ``shares`` that add to 1, the used and the unused part
@@ -38,12 +38,12 @@ class _HingeLoss(newton.Solver):
     steps = 0.95 ** np.arange(360)
 
     def __init__(self, design: np.ndarray, remainder: np.ndarray, costs: np.ndarray, tolerance: float, task: dict):
-        super().__init__(design.shape[1], task)
+        super().__init__(len(design), task)
         self.used = np.flatnonzero(costs.any(axis=1))
-        self.design, self.remainder, self.tolerance = design[self.used], remainder[self.used], tolerance
+        self.design, self.remainder, self.tolerance = design.take(self.used, axis=1), remainder[self.used], tolerance
         self.owner, side = np.nonzero(costs[self.used])
         self.cost, self.sign = costs[self.used[self.owner], side], 2.0 * side - 1
-        self.penalty = self.share * np.append(np.ones(design.shape[1] - 1), 0)
+        self.penalty = self.share * np.append(np.ones(len(design) - 1), 0)
         # Costs span many orders of magnitude; centring by their square roots halves the iterations.
         root = np.sqrt(self.cost)
         self.centre = self.cost.sum() / (root.sum() * root)
@@ -63,7 +63,7 @@ class _HingeLoss(newton.Solver):
     def system(self) -> tuple[float, np.ndarray, np.ndarray]:
         state = self.state
         duals = self._by_pattern(self.sign * self.cost * state.shares[0])
-        margins = self.sign * (self.design @ state.theta + self.remainder * duals)[self.owner] - 1
+        margins = self.sign * (state.theta @ self.design + self.remainder * duals)[self.owner] - 1
         norm = self.penalty @ state.theta**2 + self.remainder @ duals**2
 
         shrink = min(0.5, max(0.05, (1 - state.last_step) ** 2))
@@ -75,9 +75,9 @@ class _HingeLoss(newton.Solver):
         state.damping = 1 / (1 + self.remainder * softness)
         state.drift = self.remainder * pull
 
-        weighted = self.design * np.sqrt(softness * state.damping)[:, None]
-        right_side = (duals + pull * state.damping) @ self.design - self.penalty * state.theta
-        return norm / 2 + self.cost @ np.maximum(-margins, 0), right_side, weighted.T @ weighted + np.diag(self.penalty)
+        weighted = self.design * np.sqrt(softness * state.damping)
+        right_side = self.design @ (duals + pull * state.damping) - self.penalty * state.theta
+        return norm / 2 + self.cost @ np.maximum(-margins, 0), right_side, weighted @ weighted.T + np.diag(self.penalty)
 
     def is_optimal(self, decrement: float) -> bool:
         return self.state.gap < self.tolerance * min(self.state.objective, self.first_gap)
@@ -85,7 +85,7 @@ class _HingeLoss(newton.Solver):
     def merits(self) -> np.ndarray:
         """The gap after each step; infinite for a step that comes too close to a bound."""
         state = self.state
-        score_moves = (self.design @ state.direction + state.drift) * state.damping
+        score_moves = (state.direction @ self.design + state.drift) * state.damping
         moves = state.pull - state.give * self.sign * score_moves[self.owner]
         state.share_moves = np.stack([moves, -moves])
         state.slack_moves = state.aims - state.slacks - state.stiffness * state.share_moves
@@ -104,22 +104,22 @@ class _HingeLoss(newton.Solver):
         state.slacks += state.last_step * state.slack_moves
 
 
-class _PairwiseFit(newton.Fit):
+class _PairwiseFit(Fit):
     """A machine for every two classes, each with one vote; the lowest class wins a tie."""
 
     def __init__(self, block: Block, task: dict, basis: np.ndarray, remainder: np.ndarray, tolerance: float):
         self.block, self.task = block, task
-        self.design = np.column_stack([basis, np.ones(len(basis))])
+        self.design = design_matrix(basis)
         self.pairs = np.array(list(combinations(range(len(block.classes)), 2)))
         costs = float(task["params"].get("C", 1)) * block.train * block.class_weights
         self.solvers = [_HingeLoss(self.design, remainder, costs[:, pair], tolerance, task) for pair in self.pairs]
 
     def report(self) -> dict:
         rows = np.stack([solver.state.theta for solver in self.solvers])
-        offsets = np.zeros((len(self.design), len(rows)))
+        offsets = np.zeros((len(self.block.patterns), len(rows)))
         for at, solver in enumerate(self.solvers):
             offsets[solver.used, at] = solver.offsets()
-        voted = np.where((self.design @ rows.T + offsets).round(DECIMALS) > 0, self.pairs[:, 1], self.pairs[:, 0])
+        voted = np.where(((rows @ self.design).T + offsets).round(DECIMALS) > 0, self.pairs[:, 1], self.pairs[:, 0])
         votes = [(voted == position).sum(axis=1) for position in range(len(self.block.classes))]
         piece = self.block.piece(self.task, np.argmax(votes, axis=0))
         if self.task["keep"]:
@@ -180,7 +180,7 @@ def _draw_landmarks(block: Block, count: int) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_linear(data: TrainingData, tasks: DataFrame) -> DataFrame:
     """Fit and apply every task. Its parameter ``C`` (default 1) weighs the loss against the penalty."""
-    return newton.fit_all(data, tasks, _LinearFit)
+    return fit_all(data, tasks, _LinearFit)
 
 
 def fit_radial(data: TrainingData, tasks: DataFrame) -> DataFrame:
@@ -198,4 +198,4 @@ def fit_radial(data: TrainingData, tasks: DataFrame) -> DataFrame:
         nominees = on_blocks(data.blocks(several=True).drop("first_ids"), for_each_block(data.stats), nominate, types)
         drawn = top_rows(nominees, SPLIT, ["key"], count).groupBy(*SPLIT)
         tasks = tasks.join(drawn.agg(collect_ordered("landmark", "key").alias("landmarks")), SPLIT, "left")
-    return newton.fit_all(data, tasks, _RadialFit)
+    return fit_all(data, tasks, _RadialFit)

@@ -22,7 +22,7 @@ from foldwise.functions.numbers import DECIMALS, settled
 from foldwise.models.blocks import Block, on_blocks, on_single_blocks
 from foldwise.models.training import FIT, SPLIT, TrainingData
 from foldwise.operators.skew import lookup, top_rows
-from foldwise.session import pin
+from foldwise.session import WorkTable, pin
 
 _BINS = 64
 _UNLIMITED = 2**31 - 1
@@ -57,8 +57,8 @@ def _grow_from_top(data: TrainingData, tasks: DataFrame) -> DataFrame:
     is_split = F.col("feature").isNotNull()
     levels, arrived = [], []
     while True:
-        level = pin(_decide(points, level, data))
-        routed = pin(lookup(points, level.select(*_NODE, "feature", "threshold", "n_shards"), _NODE))
+        level = WorkTable(_decide(points, level, data)).rows
+        routed = WorkTable(lookup(points, level.select(*_NODE, "feature", "threshold", "n_shards"), _NODE)).rows
         shard = F.pmod(F.xxhash64("pattern"), "n_shards")
         levels.append(level)
         arrived.append(routed.where(~is_split).select(*points.columns, shard.alias("shard")))

@@ -73,6 +73,32 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+class WorkTable:
+    """The ``rows`` of one pass of a loop, written to a new folder of their own in the shared folder.
+
+    A checkpoint would keep the optimiser's size estimate, which each join of a loop multiplies until
+    planning stalls. A written table is measured afresh, and can be dropped once it has been used.
+    """
+
+    def __init__(self, frame: DataFrame):
+        self._spark = frame.sparkSession
+        self._own_folder = fresh_folder(self._spark, "work")
+        # A row can be megabytes, so the writer must look at its buffers after each one.
+        frame.write.option("parquet.page.size.row.check.min", 1).parquet(self._own_folder)
+        self.rows = self._spark.read.schema(frame.schema).parquet(self._own_folder)
+
+    def discard(self) -> None:
+        """Delete the folder that this object wrote."""
+        file_system, location = hadoop_path(self._spark, self._own_folder)
+        file_system.delete(location, True)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

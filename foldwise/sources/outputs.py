@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.operators.skew import top_rows
-from foldwise.session import concurrently, fresh_folder
+from foldwise.session import concurrently, fresh_folder, hadoop_path
 from foldwise.sources.tables import READ_OPTIONS, WRITE_OPTIONS
 
 _WHOLE, _ADDED = "whole", "added"
@@ -24,9 +24,8 @@ _WHOLE, _ADDED = "whole", "added"
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob, on any file system Spark can reach."""
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in found or ())
+    file_system, glob = hadoop_path(spark, f"{literal}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
 def next_version(spark: SparkSession, folder: str) -> str:

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from foldwise.operators.catalog import standard_specs
 from foldwise.session import build_session
+from tests.samples import random_forms, write_forms
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +28,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def forms_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("forms")
+    standard_specs(spark).write.parquet(f"{folder}/model_specs.parquet")
+    return write_forms(folder, random_forms(450))
