@@ -56,7 +56,9 @@ def nearest_members(queries: np.ndarray, vectors: np.ndarray, members: Members,
     pair = np.repeat(kept, sizes[point[kept]])
     member = by_owner[starts[point[pair]] + places(pair)]
     best = np.lexsort((members.row_id[member], settled[pair], query[pair]))[places(query[pair]) < k]
-    return Neighbours(query[pair[best]], distance[pair[best]], members.row_id[member[best]], members.label[member[best]])
+    return Neighbours(
+        query[pair[best]], distance[pair[best]], members.row_id[member[best]], members.label[member[best]]
+    )
 
 
 def _shortlist(queries: np.ndarray, vectors: np.ndarray, k: int, metric: str) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """Division of counts without the remainder, exact however large they are."""
+    return F.call_function("div", dividend, divisor)
+
+
 def spread(value: Column | str) -> Column:
     """Aggregate: the sample standard deviation, and 0 for a single value."""
     return settled(F.coalesce(F.stddev_samp(value), F.lit(0.0)))

@@ -13,7 +13,8 @@ from foldwise.models.training import FIT, SPLIT, TrainingData
 from foldwise.session import shuffle_width
 
 BLOCK = [*SPLIT, "block"]
-FIT_KEY_TYPES = "dataset string, fold int, part int, model string, candidate_no int"
+SPLIT_TYPES = "dataset string, fold int, part int"
+FIT_KEY_TYPES = f"{SPLIT_TYPES}, model string, candidate_no int"
 
 # What a task reports about one fit on its points. All but the confusion counts are filled only for
 # fits that are kept, and each kind of model fills its own.
@@ -40,7 +41,9 @@ class Block:
         self.stats = stats
         self.classes = np.array(stats["classes"], dtype=np.int32)
         self.class_weights = stats["n_examples"] / (len(self.classes) * np.array(stats["class_sizes"]))
-        self.patterns, first, self.owner = np.unique(points["pattern"].to_numpy(), return_index=True, return_inverse=True)
+        self.patterns, first, self.owner = np.unique(
+            points["pattern"].to_numpy(), return_index=True, return_inverse=True
+        )
         self.features = matrix(points["features"])[first]
         self.labels = points["label"].fill_null(0).to_numpy()
 
@@ -71,7 +74,9 @@ class Block:
 Work = Callable[[Block, list[dict]], Iterable[dict]]
 
 
-def on_blocks(points: DataFrame, tasks: DataFrame, work: Work, types: str = PIECE_TYPES, keys: Sequence[str] = BLOCK) -> DataFrame:
+def on_blocks(
+    points: DataFrame, tasks: DataFrame, work: Work, types: str = PIECE_TYPES, keys: Sequence[str] = BLOCK
+) -> DataFrame:
     """Call ``work`` with each block and its tasks: rows of a split's stats plus a candidate's ``params``."""
     schema = arrow_schema(types)
 
@@ -85,9 +90,14 @@ def on_blocks(points: DataFrame, tasks: DataFrame, work: Work, types: str = PIEC
     # Blocks are few, small in bytes and heavy in arithmetic. Hashing would pile some onto one task and
     # adaptive execution would merge the rest, so a dataset's equally costly blocks are dealt in turn.
     width = 2 * shuffle_width(points.sparkSession)
-    turn = F.hash(*[key for key in keys if key not in ("fold", "part")]).cast("bigint") + 3 * F.col("fold") + F.col("part")
+    turn = (
+        F.hash(*[key for key in keys if key not in ("fold", "part")]).cast("bigint") + 3 * F.col("fold") + F.col("part")
+    )
     point_groups, task_groups = (
-        side.toDF(*side.columns).withColumn("slot", F.pmod(turn, width).cast("int")).repartitionById(width, "slot").groupBy("slot", *keys)
+        side.toDF(*side.columns)
+        .withColumn("slot", F.pmod(turn, width).cast("int"))
+        .repartitionById(width, "slot")
+        .groupBy("slot", *keys)
         for side in (points, tasks)
     )
     return point_groups.cogroup(task_groups).applyInArrow(run, types)
@@ -102,4 +112,6 @@ def on_single_blocks(data: TrainingData, tasks: DataFrame, work: Work, with_ids:
 
 def for_each_block(tasks: DataFrame) -> DataFrame:
     """The tasks of splits with several blocks, once per ``block``."""
-    return tasks.where(F.col("n_blocks") > 1).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return tasks.where(F.col("n_blocks") > 1).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    )

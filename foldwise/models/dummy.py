@@ -10,20 +10,35 @@ from foldwise.operators.skew import sized_lookup
 def draws(data: TrainingData) -> DataFrame:
     """A ``prediction`` for each split's test rows, from a seeded hash of ``row_id`` and nothing else."""
     ends = F.aggregate(
-        "class_sizes", F.array(F.lit(0).cast("bigint")), lambda sums, size: F.array_append(sums, F.element_at(sums, -1) + size)
+        "class_sizes",
+        F.array(F.lit(0).cast("bigint")),
+        lambda sums, size: F.array_append(sums, F.element_at(sums, -1) + size),
     )
     ranges = (
         data.stats.withColumn("ends", ends)
         .select(*SPLIT, "n_examples", "ends", F.posexplode("classes").alias("at", "prediction"))
-        .select(*SPLIT, "n_examples", "prediction", F.get("ends", "at").alias("low"), F.get("ends", F.col("at") + 1).alias("high"))
+        .select(
+            *SPLIT,
+            "n_examples",
+            "prediction",
+            F.get("ends", "at").alias("low"),
+            F.get("ends", F.col("at") + 1).alias("high"),
+        )
     )
     ticket = F.pmod(F.xxhash64(F.lit("baseline"), F.lit(data.options.seed), "row_id"), "n_examples")
-    drawn = sized_lookup(data.test_rows(), ranges, SPLIT, data.n_split_classes).where((F.col("low") <= ticket) & (ticket < F.col("high")))
+    drawn = sized_lookup(data.test_rows(), ranges, SPLIT, data.n_split_classes).where(
+        (F.col("low") <= ticket) & (ticket < F.col("high"))
+    )
     return drawn.select(*SPLIT, "row_id", "label", "prediction")
 
 
 def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
     """The confusion counts of the draws, for every task."""
-    counts = draws(data).where(F.col("label").isNotNull()).groupBy(*SPLIT, "label", "prediction").agg(F.count("*").alias("n_rows"))
+    counts = (
+        draws(data)
+        .where(F.col("label").isNotNull())
+        .groupBy(*SPLIT, "label", "prediction")
+        .agg(F.count("*").alias("n_rows"))
+    )
     confusion = counts.groupBy(*SPLIT).agg(F.collect_list(F.struct("label", "prediction", "n_rows")).alias("confusion"))
     return tasks.select(*FIT).join(confusion, SPLIT, "left")

@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import collect_ordered
+from foldwise.functions.batches import small_frame
 from foldwise.models import dummy, knn, logistic, svm, tree
 from foldwise.models.blocks import PIECE_TYPES
 from foldwise.models.training import FIT, SPLIT, Split, TrainingData, TrainingOptions, training_data
@@ -31,7 +32,8 @@ CLASSIFIERS: dict[str, Callable[[TrainingData, DataFrame], DataFrame]] = {
     "tree": tree.fit,
     "knn": knn.fit,
 }
-_NEED_TWO_CLASSES = ("logistic", "svm_linear", "svm_rbf")
+# These optimise a boundary between classes, so they need two classes and may fail to converge.
+_SOLVED_ITERATIVELY = ("logistic", "svm_linear", "svm_rbf")
 MAX_CANDIDATES = 10_000
 ESTIMATOR_TYPE = """struct<
     fold: int, classes: array<int>, class_sizes: array<bigint>, means: array<double>, scales: array<double>,
@@ -52,6 +54,7 @@ class Candidate:
     model: str
     candidate_no: int = 1
     params: tuple[tuple[str, str], ...] = ()
+    params_text: str = "default"
 
 
 def candidates_of(specs: DataFrame) -> list[Candidate]:
@@ -59,11 +62,20 @@ def candidates_of(specs: DataFrame) -> list[Candidate]:
     rows = expand_grids(specs).where(F.col("model").isin(*CLASSIFIERS)).limit(MAX_CANDIDATES + 1).collect()
     if len(rows) > MAX_CANDIDATES:
         raise ValueError(f"The grids have more than {MAX_CANDIDATES} settings.")
-    return [Candidate(row.model, row.candidate_no, tuple(map(tuple, row.params))) for row in sorted(rows)]
+    return [Candidate(model, number, tuple(map(tuple, params)), text) for model, number, params, text in sorted(rows)]
+
+
+def candidate_table(spark: SparkSession, candidates: Sequence[Candidate]) -> DataFrame:
+    """Candidates as a table of ``model``, ``candidate_no`` and ``params_text``."""
+    return small_frame(spark, map(vars, candidates), "model string, candidate_no int, params_text string")
 
 
 def data_for(
-    candidates: Sequence[Candidate], rows: DataFrame, splits: Sequence[Split], features: FeatureSet, options: TrainingOptions
+    candidates: Sequence[Candidate],
+    rows: DataFrame,
+    splits: Sequence[Split],
+    features: FeatureSet,
+    options: TrainingOptions,
 ) -> TrainingData:
     """``training_data`` with as many ids per point as the candidates' neighbour searches need."""
     wanted = [knn.n_neighbors(dict(candidate.params)) for candidate in candidates if candidate.model == "knn"]
@@ -82,14 +94,16 @@ def tasks_for(data: TrainingData, candidates: Sequence[Candidate]) -> DataFrame:
 
 def is_fittable() -> Column:
     """Whether a task's training split has the classes its model needs."""
-    return (F.size("classes") > 1) | ~F.col("model").isin(*_NEED_TWO_CLASSES)
+    return (F.size("classes") > 1) | ~F.col("model").isin(*_SOLVED_ITERATIVELY)
 
 
 def require_fittable(tasks: DataFrame) -> None:
     """Fail before any training if some task cannot be fitted."""
     failed = tasks.where(~is_fittable()).first()
     if failed:
-        raise FitError(f"{failed.model} cannot be fitted on {failed.dataset}: a training split of fold {failed.fold} has one class")
+        raise FitError(
+            f"{failed.model} cannot be fitted on {failed.dataset}: a training split of fold {failed.fold} has one class"
+        )
 
 
 @dataclass(frozen=True)
@@ -106,7 +120,7 @@ class Fitted:
 
     def scores(self) -> DataFrame:
         """The metrics of each fit on its test rows."""
-        return metrics.scores(self.confusion(), FIT)
+        return metrics.scores(self.confusion().repartition("dataset", "model"), FIT)
 
     def unconverged(self) -> DataFrame:
         """The fits that stopped at the iteration limit."""
@@ -114,7 +128,7 @@ class Fitted:
 
     def log_unconverged(self) -> "Fitted":
         """Log a warning if any fit stopped at the iteration limit."""
-        if count := self.unconverged().count():
+        if set(self.models) & set(_SOLVED_ITERATIVELY) and (count := self.unconverged().count()):
             log.warning("%d fits have not converged within %d iterations", count, self.data.options.max_iterations)
         return self
 
@@ -123,18 +137,27 @@ class Fitted:
 
         Models predict each pattern once; this spreads their answers over the rows.
         """
-        answers = self.pieces.select(*FIT, F.inline(F.arrays_zip("patterns", "predictions"))).toDF(*FIT, "pattern", "prediction")
+        answers = self.pieces.select(*FIT, F.inline(F.arrays_zip("patterns", "predictions"))).toDF(
+            *FIT, "pattern", "prediction"
+        )
         n_answers = self.pieces.agg(F.sum(F.array_size("patterns"))).first()[0] or 0
         columns = [*FIT, "row_id", "label", "prediction"]
         predicted = sized_lookup(self.data.test_rows(), answers, [*SPLIT, "pattern"], n_answers).select(*columns)
         if BASELINE not in self.models:
             return predicted
-        return predicted.unionByName(dummy.draws(self.data).withColumns({"model": F.lit(BASELINE), "candidate_no": F.lit(1)}))
+        return predicted.unionByName(
+            dummy.draws(self.data).withColumns({"model": F.lit(BASELINE), "candidate_no": F.lit(1)})
+        )
 
     def linear_models(self) -> DataFrame:
         """Per logistic or support vector fit: its parameters and ``objectives``, with its split's stats."""
         fields = ("coefs", "intercepts", "objectives", "gamma", "landmarks")
-        return self.pieces.where(F.col("coefs").isNotNull()).select(*FIT, *fields).dropDuplicates(FIT).join(self.data.stats, SPLIT)
+        return (
+            self.pieces.where(F.col("coefs").isNotNull())
+            .select(*FIT, *fields)
+            .dropDuplicates(FIT)
+            .join(self.data.stats, SPLIT)
+        )
 
     def tree_nodes(self) -> DataFrame:
         """Per tree fit and node: ``path``, ``answer_no``, ``threshold``, ``n_rows`` and class ``weights``."""
@@ -177,7 +200,7 @@ def fit(data: TrainingData, tasks: DataFrame, models: Sequence[str], keep: bool)
         return pin(CLASSIFIERS[model](data, tasks.where(F.col("model") == model).withColumn("keep", F.lit(keep))))
 
     pieces = concurrently(spark, [partial(pieces_of, model) for model in models])
-    nothing = spark.createDataFrame([], PIECE_TYPES).limit(0)
+    nothing = small_frame(spark, [], PIECE_TYPES)
     return Fitted(data, models, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces, nothing))
 
 
@@ -195,4 +218,6 @@ def fit_whole(
     """
     labelled = F.col("label").isNotNull()
     data = data_for(candidates, rows, [Split(0, 0, labelled, ~labelled)], features, options)
-    return fit(data, tasks_for(data, candidates).where(is_fittable()), models_of(candidates), keep=True).log_unconverged()
+    return fit(
+        data, tasks_for(data, candidates).where(is_fittable()), models_of(candidates), keep=True
+    ).log_unconverged()

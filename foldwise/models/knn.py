@@ -57,7 +57,11 @@ def _vote_on_found(block: Block, todo: list[dict]) -> Iterator[dict]:
     one_per_pattern = block.points.take(np.unique(block.owner, return_index=True)[1])
     for task in todo:
         query, found = flattened(one_per_pattern[_metric(task["params"])])
-        yield _vote(block, Neighbours(query, *[pc.struct_field(found, name).to_numpy() for name in Neighbours._fields[1:]]), task)
+        yield _vote(
+            block,
+            Neighbours(query, *[pc.struct_field(found, name).to_numpy() for name in Neighbours._fields[1:]]),
+            task,
+        )
 
 
 def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
@@ -78,7 +82,9 @@ def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
     def with_neighbours(listed: DataFrame, metric: str) -> DataFrame:
         found = exact_neighbours(scaled, max(map(n_neighbors, settings)), SPLIT, metric)
         nearest_first = collect_ordered(F.struct(*Neighbours._fields[1:]), settled("distance"), "row_id")
-        return listed.join(found.groupBy(*SPLIT, "pattern").agg(nearest_first.alias(metric)), [*SPLIT, "pattern"], "left")
+        return listed.join(
+            found.groupBy(*SPLIT, "pattern").agg(nearest_first.alias(metric)), [*SPLIT, "pattern"], "left"
+        )
 
     listed = reduce(with_neighbours, sorted(set(map(_metric, settings))), points.drop("first_ids"))
     return pieces.unionByName(on_blocks(listed, for_each_block(tasks), _vote_on_found))

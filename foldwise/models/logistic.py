@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from foldwise.models.blocks import Block
-from foldwise.models.newton import Fit, Solver, design_matrix, fit_all
+from foldwise.models.newton import Fit, Solver, design_matrix, fit_all, loss_weight
 from foldwise.models.training import TrainingData
 
 _TOLERANCE = 1e-10
@@ -60,7 +60,7 @@ class _LogisticFit(Fit):
     def __init__(self, block: Block, task: dict):
         self.block, self.task = block, task
         design = design_matrix(block.scaled)
-        costs = float(task["params"].get("C", 1)) * block.train * block.class_weights
+        costs = loss_weight(task) * block.train * block.class_weights
         self.solvers = [_LogLoss(design, np.ascontiguousarray(costs.T), task)]
 
     def report(self) -> dict:

@@ -29,6 +29,14 @@ def design_matrix(features: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.vstack([features.T, np.ones(len(features))]))
 
 
+def loss_weight(task: dict) -> float:
+    """The parameter ``C``: how much the loss counts against the penalty."""
+    weight = float(task["params"].get("C", 1))
+    if not 0 < weight < np.inf:
+        raise ValueError(f"C must be a positive number, not {weight}")
+    return weight
+
+
 class Solver(ABC):
     """One block's view of one convex problem. ``state`` is all that it carries between passes."""
 
@@ -110,7 +118,9 @@ def fit_all(data: TrainingData, tasks: DataFrame, start: Callable[[Block, dict],
     def advance(block: Block, todo: list[dict]) -> Iterator[dict]:
         for task in todo:
             solvers = resume(block, task).solvers
-            totals = np.split(np.array(task.get("totals", ())), np.cumsum([solver.state.sent or 0 for solver in solvers]))
+            totals = np.split(
+                np.array(task.get("totals", ())), np.cumsum([solver.state.sent or 0 for solver in solvers])
+            )
             contribution = np.concatenate([solver.exchange(own) for solver, own in zip(solvers, totals)])
             states = pickle.dumps([solver.state for solver in solvers])
             outcome = {"states": states, "contribution": contribution, "running": len(contribution) > 0}

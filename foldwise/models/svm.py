@@ -8,6 +8,7 @@ machine fit each training pattern on its own, which is most of what a narrow ker
 
 from collections.abc import Iterator
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,14 +18,24 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import collect_ordered
 from foldwise.functions.distances import squared_distances
 from foldwise.functions.numbers import DECIMALS
-from foldwise.models.blocks import Block, for_each_block, on_blocks
-from foldwise.models.newton import Fit, Solver, design_matrix, fit_all
+from foldwise.models.blocks import SPLIT_TYPES, Block, for_each_block, on_blocks
+from foldwise.models.newton import Fit, Solver, design_matrix, fit_all, loss_weight
 from foldwise.models.training import SPLIT, TrainingData
 from foldwise.operators.skew import top_rows
 
-# The duality gap, relative to the objective, at which a machine counts as solved.
-_LINEAR_TOLERANCE = 1e-6
-_RADIAL_TOLERANCE = 1e-2
+
+class _Precision(NamedTuple):
+    """The relative duality gap that counts as solved, and how many first steps may overshoot.
+
+    Overshooting, with the few variables that would leave their bounds held back, about halves the
+    steps to a rough solution but does not help towards a precise one.
+    """
+
+    gap: float
+    bold_steps: int = 0
+
+
+_LINEAR, _RADIAL, _ROUGH = _Precision(1e-6), _Precision(1e-3), _Precision(1e-2, bold_steps=12)
 
 
 class _HingeLoss(Solver):
@@ -37,10 +48,10 @@ class _HingeLoss(Solver):
 
     steps = 0.95 ** np.arange(360)
 
-    def __init__(self, design: np.ndarray, remainder: np.ndarray, costs: np.ndarray, tolerance: float, task: dict):
+    def __init__(self, design: np.ndarray, remainder: np.ndarray, costs: np.ndarray, precision: _Precision, task: dict):
         super().__init__(len(design), task)
         self.used = np.flatnonzero(costs.any(axis=1))
-        self.design, self.remainder, self.tolerance = design.take(self.used, axis=1), remainder[self.used], tolerance
+        self.design, self.remainder, self.precision = design.take(self.used, axis=1), remainder[self.used], precision
         self.owner, side = np.nonzero(costs[self.used])
         self.cost, self.sign = costs[self.used[self.owner], side], 2.0 * side - 1
         self.penalty = self.share * np.append(np.ones(len(design) - 1), 0)
@@ -48,71 +59,76 @@ class _HingeLoss(Solver):
         root = np.sqrt(self.cost)
         self.centre = self.cost.sum() / (root.sum() * root)
         # The gap starts at the pair's total cost over all blocks, which balanced weights make known.
-        self.first_gap = 2 * float(task["params"].get("C", 1)) * task["n_examples"] / len(task["classes"])
-        state = self.state
-        state.shares, state.slacks = np.full((2, len(root)), 0.5), np.tile(self.centre, (2, 1))
-        state.gap, state.last_step = self.first_gap, 0.5
+        self.first_gap = 2 * loss_weight(task) * task["n_examples"] / len(task["classes"])
+        self.state.shares, self.state.slacks = np.full((2, len(root)), 0.5), np.tile(self.centre, (2, 1))
+        self.state.gap, self.state.last_step = self.first_gap, 0.5
 
-    def _by_pattern(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owner, values, len(self.used))
+    @property
+    def _is_bold(self) -> bool:
+        return self.state.iterations < self.precision.bold_steps
+
+    def _by_pattern(self, per_unit_cost: np.ndarray) -> np.ndarray:
+        return np.bincount(self.owner, self.cost * per_unit_cost, len(self.used))
 
     def offsets(self) -> np.ndarray:
         """What the kernel's remainder adds to the score of each used pattern."""
-        return self.remainder * self._by_pattern(self.sign * self.cost * self.state.shares[0])
+        return self.remainder * self._by_pattern(self.sign * self.state.shares[0])
 
     def system(self) -> tuple[float, np.ndarray, np.ndarray]:
+        """The Newton system for a smaller gap, with every point's own variables eliminated."""
         state = self.state
-        duals = self._by_pattern(self.sign * self.cost * state.shares[0])
+        duals = self._by_pattern(self.sign * state.shares[0])
         margins = self.sign * (state.theta @ self.design + self.remainder * duals)[self.owner] - 1
         norm = self.penalty @ state.theta**2 + self.remainder @ duals**2
+        objective = norm / 2 + self.cost @ np.maximum(-margins, 0)
 
-        shrink = min(0.5, max(0.05, (1 - state.last_step) ** 2))
+        shrink = min(0.3 if self._is_bold else 0.5, max(0.05, (1 - state.last_step) ** 2))
         state.aims = (shrink * state.gap / self.first_gap / 2) * self.centre / state.shares
-        state.stiffness = state.slacks / state.shares
-        state.give = 1 / (state.stiffness[0] + state.stiffness[1])
+        state.give = 1 / np.add(*(state.slacks / state.shares))
         state.pull = state.give * (state.aims[0] - state.aims[1] - margins)
-        softness, pull = self._by_pattern(self.cost * state.give), self._by_pattern(self.sign * self.cost * state.pull)
-        state.damping = 1 / (1 + self.remainder * softness)
-        state.drift = self.remainder * pull
+        give, pull = self._by_pattern(state.give), self._by_pattern(self.sign * state.pull)
+        state.damping, state.drift = 1 / (1 + self.remainder * give), self.remainder * pull
 
-        weighted = self.design * np.sqrt(softness * state.damping)
+        weighted = self.design * np.sqrt(give * state.damping)
         right_side = self.design @ (duals + pull * state.damping) - self.penalty * state.theta
-        return norm / 2 + self.cost @ np.maximum(-margins, 0), right_side, weighted @ weighted.T + np.diag(self.penalty)
+        return objective, right_side, weighted @ weighted.T + np.diag(self.penalty)
 
     def is_optimal(self, decrement: float) -> bool:
-        return self.state.gap < self.tolerance * min(self.state.objective, self.first_gap)
+        return self.state.gap < self.precision.gap * min(self.state.objective, self.first_gap)
 
     def merits(self) -> np.ndarray:
-        """The gap after each step; infinite for a step that comes too close to a bound."""
-        state = self.state
+        """The gap after each step; infinite for a step that goes too far towards a bound."""
+        state, steps = self.state, self.steps
         score_moves = (state.direction @ self.design + state.drift) * state.damping
         moves = state.pull - state.give * self.sign * score_moves[self.owner]
-        state.share_moves = np.stack([moves, -moves])
-        state.slack_moves = state.aims - state.slacks - state.stiffness * state.share_moves
-        fastest_fall = -min((state.share_moves / state.shares).min(initial=0), (state.slack_moves / state.slacks).min(initial=0))
-        now, aimed, bend = (
-            ((left * right) @ self.cost).sum()
-            for left, right in ((state.shares, state.slacks), (state.shares, state.aims), (state.share_moves, state.slack_moves))
-        )
-        return np.where(self.steps * fastest_fall < 0.98, now + self.steps * (aimed - now) + self.steps**2 * bend, np.inf)
+        state.share_rates = np.array([moves, -moves]) / state.shares
+        state.slack_rates = state.aims / state.slacks - 1 - state.share_rates
+        fastest_fall = -min(state.share_rates.min(initial=0), state.slack_rates.min(initial=0))
+        gaps = self.cost * state.shares * state.slacks
+        slope = np.vdot(gaps, state.share_rates + state.slack_rates)
+        bend = np.vdot(gaps, state.share_rates * state.slack_rates)
+        allowed = steps * fastest_fall < (2 if self._is_bold else 0.98)
+        return np.where(allowed, gaps.sum() + steps * slope + steps**2 * (0 if self._is_bold else bend), np.inf)
 
     def move(self, merits: np.ndarray) -> None:
         state, longest = self.state, np.isfinite(merits).argmax()
         state.gap, state.last_step = merits[longest], self.steps[longest]
+        floor = 0.1 if self._is_bold else 0.01
         state.theta += state.last_step * state.direction
-        state.shares += state.last_step * state.share_moves
-        state.slacks += state.last_step * state.slack_moves
+        state.slacks *= np.maximum(1 + state.last_step * state.slack_rates, floor)
+        state.shares *= np.maximum(1 + state.last_step * state.share_rates, floor)
+        state.shares /= np.add(*state.shares)
 
 
 class _PairwiseFit(Fit):
     """A machine for every two classes, each with one vote; the lowest class wins a tie."""
 
-    def __init__(self, block: Block, task: dict, basis: np.ndarray, remainder: np.ndarray, tolerance: float):
+    def __init__(self, block: Block, task: dict, basis: np.ndarray, remainder: np.ndarray, precision: _Precision):
         self.block, self.task = block, task
         self.design = design_matrix(basis)
         self.pairs = np.array(list(combinations(range(len(block.classes)), 2)))
-        costs = float(task["params"].get("C", 1)) * block.train * block.class_weights
-        self.solvers = [_HingeLoss(self.design, remainder, costs[:, pair], tolerance, task) for pair in self.pairs]
+        costs = loss_weight(task) * block.train * block.class_weights
+        self.solvers = [_HingeLoss(self.design, remainder, costs[:, pair], precision, task) for pair in self.pairs]
 
     def report(self) -> dict:
         rows = np.stack([solver.state.theta for solver in self.solvers])
@@ -133,7 +149,7 @@ class _PairwiseFit(Fit):
 
 class _LinearFit(_PairwiseFit):
     def __init__(self, block: Block, task: dict):
-        super().__init__(block, task, block.scaled, np.zeros(len(block.patterns)), _LINEAR_TOLERANCE)
+        super().__init__(block, task, block.scaled, np.zeros(len(block.patterns)), _LINEAR)
 
 
 class _RadialFit(_PairwiseFit):
@@ -147,7 +163,8 @@ class _RadialFit(_PairwiseFit):
         strong = strengths > 1e-8 * strengths[-1]
         self.whitening = axes[:, strong] / np.sqrt(strengths[strong])
         basis = self._kernel(block.scaled) @ self.whitening
-        super().__init__(block, task, basis, np.maximum(1 - (basis**2).sum(axis=1), 0), _RADIAL_TOLERANCE)
+        remainder = np.maximum(1 - (basis**2).sum(axis=1), 0)
+        super().__init__(block, task, basis, remainder, _ROUGH if task["rough"] else _RADIAL)
 
     def _kernel(self, vectors: np.ndarray) -> np.ndarray:
         # The floor keeps products clear of subnormal numbers, which are a hundred times slower.
@@ -172,7 +189,7 @@ def _draw_landmarks(block: Block, count: int) -> tuple[np.ndarray, np.ndarray]:
     """
     weights = block.train @ block.class_weights
     trained = np.flatnonzero(weights)
-    uniform = (pd.util.hash_array(block.patterns[trained]) + 1.0) / 2.0**64
+    uniform = (pd.util.hash_array(~block.patterns[trained]) + 1.0) / 2.0**64
     keys = -np.log(uniform) / weights[trained]
     lowest = np.argsort(keys, kind="stable")[:count]
     return keys[lowest], block.scaled[trained[lowest]]
@@ -185,16 +202,16 @@ def fit_linear(data: TrainingData, tasks: DataFrame) -> DataFrame:
 
 def fit_radial(data: TrainingData, tasks: DataFrame) -> DataFrame:
     """Like ``fit_linear``, with the kernel exp(-gamma x squared distance); ``gamma`` defaults to 'scale'."""
-    options = data.options
-    count = max(options.landmarks, options.scoring_landmarks)
-    tasks = tasks.withColumn("n_landmarks", F.when(F.col("keep"), options.landmarks).otherwise(options.scoring_landmarks))
+    count, rough_count = data.options.landmarks, data.options.rough_landmarks
+    rough = ~F.col("keep") & F.lit(rough_count < count)
+    tasks = tasks.withColumns({"rough": rough, "n_landmarks": F.when(rough, rough_count).otherwise(count)})
 
     def nominate(block: Block, todo: list[dict]) -> Iterator[dict]:
         split = {key: todo[0][key] for key in SPLIT}
         return (split | {"key": key, "landmark": landmark} for key, landmark in zip(*_draw_landmarks(block, count)))
 
     if data.most_blocks > 1:
-        types = "dataset string, fold int, part int, key double, landmark array<double>"
+        types = f"{SPLIT_TYPES}, key double, landmark array<double>"
         nominees = on_blocks(data.blocks(several=True).drop("first_ids"), for_each_block(data.stats), nominate, types)
         drawn = top_rows(nominees, SPLIT, ["key"], count).groupBy(*SPLIT)
         tasks = tasks.join(drawn.agg(collect_ordered("landmark", "key").alias("landmarks")), SPLIT, "left")

@@ -42,10 +42,11 @@ class TrainingOptions:
 
     # The most points a task holds; it bounds memory, and changes results only within tolerance.
     block_points: int = 40_000
-    # The rank of the radial kernel's approximation, for fits whose predictions are kept and for the
-    # far more numerous ones that are only scored. Work grows with its square.
+    # The rank of the radial kernel's approximation. Work grows with its square.
     landmarks: int = 256
-    scoring_landmarks: int = 64
+    # Radial fits that are only scored far outnumber those that are kept. If this is below ``landmarks``
+    # they use this rank and a looser tolerance, which moves a macro F1 by about 0.01.
+    rough_landmarks: int = 64
     max_iterations: int = 5000
     seed: int = OUTER_SEED
 
@@ -75,7 +76,9 @@ class TrainingData:
 
     def test_rows(self) -> DataFrame:
         """``row_id``, ``pattern`` and ``label`` of each split's test rows."""
-        tested_in = [F.when(split.test, F.expr(f"({split.fold} AS fold, {split.part} AS part)")) for split in self.splits]
+        tested_in = [
+            F.when(split.test, F.expr(f"({split.fold} AS fold, {split.part} AS part)")) for split in self.splits
+        ]
         rows = self.rows.select("dataset", "row_id", "pattern", "label", F.inline(F.array(*tested_in)))
         return rows.where(F.col("part").isNotNull())
 
@@ -122,7 +125,9 @@ def training_data(
     return TrainingData(rows, splits, features, options, points, stats, *[count or 0 for count in counts])
 
 
-def _with_first_ids(cells: DataFrame, rows: DataFrame, cell: list[str], splits: Sequence[Split], wanted: int) -> DataFrame:
+def _with_first_ids(
+    cells: DataFrame, rows: DataFrame, cell: list[str], splits: Sequence[Split], wanted: int
+) -> DataFrame:
     """Add ``first_ids``: per split, the ``wanted`` lowest ids among the cell's training rows.
 
     One short list of a cell's earliest rows nearly always serves all splits. The counts tell
@@ -133,12 +138,16 @@ def _with_first_ids(cells: DataFrame, rows: DataFrame, cell: list[str], splits:
     first_ids = F.transform(
         "n_train", lambda _, at: F.slice(F.filter("earliest", lambda row: row["trains"][at])["row_id"], 1, wanted)
     )
-    complete = F.transform("first_ids", F.size) == F.transform("n_train", lambda n: F.least(n, F.lit(wanted)).cast("int"))
+    complete = (
+        F.transform("first_ids", F.size) == F.transform("n_train", lambda n: F.least(n, F.lit(wanted)).cast("int"))
+    )
     depth = 8 * wanted
     while True:
         earliest = top_rows(flagged, cell, ["row_id"], depth).groupBy(*cell)
         listed = pin(
-            cells.join(earliest.agg(F.sort_array(F.collect_list(F.struct("row_id", "trains"))).alias("earliest")), cell, "left")
+            cells.join(
+                earliest.agg(F.sort_array(F.collect_list(F.struct("row_id", "trains"))).alias("earliest")), cell, "left"
+            )
             .withColumn("earliest", F.coalesce("earliest", F.array()))
             .select(*cells.columns, first_ids.alias("first_ids"))
         )
@@ -152,7 +161,11 @@ def _split_stats(points: DataFrame, n_features: int, block_points: int) -> DataF
     trained = F.filter(collect_ordered(F.struct("label", "n"), "label"), lambda entry: entry["n"] > 0)
     return (
         points.groupBy(*SPLIT, "label")
-        .agg(F.count("*").alias("n_points"), F.sum("n_test").alias("n_test"), *[value.alias(name) for name, value in sums.items()])
+        .agg(
+            F.count("*").alias("n_points"),
+            F.sum("n_test").alias("n_test"),
+            *[value.alias(name) for name, value in sums.items()],
+        )
         .groupBy(*SPLIT)
         .agg(trained.alias("trained"), *[F.expr(f"sum({name}) AS {name}") for name in ("n_points", "n_test", *sums)])
         .where(F.col("n") > 0)

@@ -74,7 +74,10 @@ def _grow_from_top(data: TrainingData, tasks: DataFrame) -> DataFrame:
     below = on_blocks(reduce(DataFrame.unionByName, arrived), ends, _grow_subtrees, keys=[*_NODE, "shard"])
 
     splits_here = F.length("path") < F.col("max_depth")
-    split = [F.when(splits_here, F.col("feature") + 1).alias("answer_no"), F.when(splits_here, F.col("threshold")).alias("threshold")]
+    split = [
+        F.when(splits_here, F.col("feature") + 1).alias("answer_no"),
+        F.when(splits_here, F.col("threshold")).alias("threshold"),
+    ]
     large = nodes.where(F.col("keep") & (F.col("n_shards") > 1) & (F.length("path") <= F.col("max_depth")))
     above = large.select(*FIT, F.array(F.struct("path", *split, "n_rows", "weights")).alias("nodes"))
     return below.unionByName(above, allowMissingColumns=True)
@@ -200,15 +203,21 @@ def _levels(block: Block, min_leaf: int, max_depth: int) -> Iterator[_Level]:
             entries = (cell_of * n_classes + label[mixed, None]).ravel()
             histogram = np.bincount(entries, np.repeat(count[mixed], len(columns)), len(cells) * n_classes)
             node, slot = np.divmod(cells, len(values))
-            cut = _lowest_impurity(node, feature_of[slot], histogram.reshape(len(cells), -1), counts, block.class_weights, min_leaf)
-            feature[node[cut]], threshold[node[cut]] = feature_of[slot[cut]], (values[slot[cut]] + values[slot[cut + 1]]) / 2
+            cut = _lowest_impurity(
+                node, feature_of[slot], histogram.reshape(len(cells), -1), counts, block.class_weights, min_leaf
+            )
+            feature[node[cut]], threshold[node[cut]] = (
+                feature_of[slot[cut]], (values[slot[cut]] + values[slot[cut + 1]]) / 2
+            )
         yield _Level(counts, feature, threshold, chosen)
 
         n_nodes = 2 * np.count_nonzero(feature >= 0)
         if not n_nodes:
             return
         above = block.features[np.arange(len(node_of)), feature[node_of]] > threshold[node_of]
-        node_of = np.where((node_of >= 0) & (feature[node_of] >= 0), 2 * np.cumsum(feature >= 0)[node_of] - 2 + above, -1)
+        node_of = np.where(
+            (node_of >= 0) & (feature[node_of] >= 0), 2 * np.cumsum(feature >= 0)[node_of] - 2 + above, -1
+        )
         going_on = node_of[pattern] >= 0
         pattern, label, count = pattern[going_on], label[going_on], count[going_on]
 
@@ -245,7 +254,13 @@ def _nodes(block: Block, levels: list[_Level], root: str) -> Iterator[tuple]:
     paths = [root]
     for level in levels:
         splits = (level.feature >= 0) & (level is not levels[-1])
-        columns = (splits, level.feature + 1, level.threshold, level.counts.sum(axis=1).astype(int), level.counts * block.class_weights)
+        columns = (
+            splits,
+            level.feature + 1,
+            level.threshold,
+            level.counts.sum(axis=1).astype(int),
+            level.counts * block.class_weights,
+        )
         for path, split, answer_no, threshold, n_rows, weights in zip(paths, *[column.tolist() for column in columns]):
             yield (path, answer_no, threshold, n_rows, weights) if split else (path, None, None, n_rows, weights)
         paths = [path + side for path, split in zip(paths, splits) if split for side in "01"]

@@ -39,7 +39,13 @@ def standard_specs(spark: SparkSession, models: Sequence[str] = MODELS) -> DataF
     def spec(model: str) -> dict:
         name, grid = STANDARD_MODELS[model]
         axes = [{"param": param, "choices": choices} for param, choices in grid.items()]
-        return {"model": model, "model_order": MODELS.index(model) + 1, "display_name": name, "implemented": True, "grid": axes}
+        return {
+            "model": model,
+            "model_order": MODELS.index(model) + 1,
+            "display_name": name,
+            "implemented": True,
+            "grid": axes,
+        }
 
     return small_frame(spark, map(spec, models), _SPEC_TYPES)
 
@@ -47,7 +53,9 @@ def standard_specs(spark: SparkSession, models: Sequence[str] = MODELS) -> DataF
 def with_model_rank(rows: DataFrame, specs: DataFrame) -> DataFrame:
     """Add ``model_rank``, which sorts by ``model_order`` and puts unlisted models last, by name."""
     rank = F.struct(F.col("model_order").isNull().alias("unlisted"), "model_order", "model")
-    return rows.join(specs.select("model", "model_order"), "model", "left").select(*rows.columns, rank.alias("model_rank"))
+    return rows.join(specs.select("model", "model_order"), "model", "left").select(
+        *rows.columns, rank.alias("model_rank")
+    )
 
 
 def with_model_name(rows: DataFrame, specs: DataFrame) -> DataFrame:
@@ -82,7 +90,9 @@ def expand_grids(specs: DataFrame) -> DataFrame:
         def with_each_choice(setting: Column) -> Column:
             return F.transform(
                 F.filter(axis["choices"], F.isnotnull),
-                lambda choice: F.concat(setting, F.array(F.struct(axis["param"].alias("param"), choice.alias("choice")))),
+                lambda choice: F.concat(
+                    setting, F.array(F.struct(axis["param"].alias("param"), choice.alias("choice")))
+                ),
             )
 
         return F.flatten(F.transform(settings, with_each_choice))

@@ -1,16 +1,15 @@
 """All tables of a model comparison, derived from its held-out predictions."""
 
 import threading
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import collect_ordered
 from foldwise.operators import catalog, metrics, rankings, search, significance
-from foldwise.session import pin
+from foldwise.session import concurrently, pin
 
 
 def _table(build: Callable[["Comparison"], DataFrame]) -> property:
@@ -19,7 +18,7 @@ def _table(build: Callable[["Comparison"], DataFrame]) -> property:
     @wraps(build)
     def get(self: "Comparison") -> DataFrame:
         name = build.__name__
-        with self._locks[name]:
+        with self._locks.setdefault(name, threading.Lock()):
             if name not in self._built:
                 self._built[name] = pin(build(self)) if name in self._shared else build(self)
         return self._built[name]
@@ -32,8 +31,8 @@ class Comparison:
 
     ``predictions`` has ``keys``, ``model``, ``row_id``, ``fold``, ``label`` and ``prediction``, once
     per model and row. ``search_log`` is needed only for the tables about tuning. Tables stay lazy,
-    except those named in ``shared``: a job lists there what several of its branches will read, so
-    that the predictions behind them are scanned once.
+    except those named in ``shared``, which are computed at once and side by side. A job lists there
+    what several of its branches will read, so that the predictions behind them are scanned once.
     """
 
     def __init__(
@@ -50,7 +49,8 @@ class Comparison:
         self.search_log = search_log
         self._shared = shared
         self._built: dict[str, DataFrame] = {}
-        self._locks = defaultdict(threading.Lock)
+        self._locks: dict[str, threading.Lock] = {}
+        concurrently(predictions.sparkSession, [partial(getattr, self, name) for name in sorted(shared)])
 
     @_table
     def confusion(self) -> DataFrame:
@@ -90,14 +90,9 @@ class Comparison:
         sizes = self.supports.groupBy(*self.keys).agg(
             F.count("*").cast("int").alias("n_classes"), F.min("support").alias("n_min"), caption.alias("caption")
         )
-        folds = self.confusion.groupBy(*self.keys).agg(F.size(F.collect_set("fold")).alias("k_outer"))
+        folds = self.fold_scores.groupBy(*self.keys).agg(F.size(F.collect_set("fold")).alias("k_outer"))
         return sizes.join(folds, self.keys)
 
-    @_table
-    def roster(self) -> DataFrame:
-        """The models that ran or are switched off."""
-        return catalog.model_roster(self.confusion, self.keys, self.specs)
-
     @_table
     def winners(self) -> DataFrame:
         """The winning setting of each model and fold."""

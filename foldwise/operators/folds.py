@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.functions.numbers import whole_quotient
 from foldwise.operators.features import training_class_sizes
 from foldwise.operators.skew import lookup
 from foldwise.schema import STUDY_TARGET, TARGETS
@@ -51,7 +52,9 @@ def shuffled_positions(rows: DataFrame, keys: Sequence[str], stratum: Column, se
         sliced.groupBy(*piece)
         .agg(F.count("*").alias("_size"))
         .withColumn("_start", F.sum("_size").over(in_order) - F.col("_size"))
-        .withColumns({"stratum_start": F.min("_start").over(of_stratum), "stratum_size": F.sum("_size").over(of_stratum)})
+        .withColumns(
+            {"stratum_start": F.min("_start").over(of_stratum), "stratum_size": F.sum("_size").over(of_stratum)}
+        )
         .withColumn("n_min", F.min("stratum_size").over(Window.partitionBy(*keys)))
     )
     within_slice = F.row_number().over(Window.partitionBy(*piece).orderBy("_ticket", "row_id")) - 1
@@ -83,7 +86,9 @@ def stratified_folds(
     )
 
 
-def shuffled_folds(rows: DataFrame, keys: Sequence[str], n_folds: int, seed: Column | int, into: str = "fold") -> DataFrame:
+def shuffled_folds(
+    rows: DataFrame, keys: Sequence[str], n_folds: int, seed: Column | int, into: str = "fold"
+) -> DataFrame:
     """Add folds that ignore the labels. Keys with fewer rows than folds cannot be split and are left out."""
     placed = shuffled_positions(rows, keys, F.lit(0), seed).where(F.col("stratum_size") >= n_folds)
     return placed.select(*rows.columns, _dealt(n_folds).alias(into))
@@ -165,7 +170,14 @@ def inner_folds(members: DataFrame, schemes: DataFrame, keys: Sequence[str], see
     )
     stratum = F.when(F.col("stratified"), F.col("label")).otherwise(0)
     return shuffled_positions(training, [*keys, "fold"], stratum, F.col("fold").cast("bigint") + seed).select(
-        *keys, "fold", "row_id", "label", "k_inner", "stratified", "warned", _dealt(F.col("k_inner")).alias("inner_fold")
+        *keys,
+        "fold",
+        "row_id",
+        "label",
+        "k_inner",
+        "stratified",
+        "warned",
+        _dealt(F.col("k_inner")).alias("inner_fold"),
     )
 
 
@@ -181,27 +193,34 @@ def dealt_class_counts(class_counts: DataFrame, keys: Sequence[str], max_folds:
     )
 
 
-def _whole_quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
 def _held_before(position: Column, fold: Column | int) -> Column:
     """How many of the positions below ``position`` are dealt to ``fold``."""
-    return _whole_quotient(position + F.col("k_outer") - fold, F.col("k_outer"))
+    return whole_quotient(position + F.col("k_outer") - fold, F.col("k_outer"))
 
 
-def redealt(fold: int, k_inner: Column, seed: int) -> Column:
-    """For rows from ``stratified_folds``: their stratified inner fold when ``fold`` is held out.
+def with_inner_folds(dealt: DataFrame, k_inner: Column, period: Column, max_folds: int, seed: int) -> DataFrame:
+    """To rows from ``stratified_folds``, add ``inner_folds``: a stratified tuning fold per outer fold.
 
-    The rows are already shuffled, so this needs no second sort. A row's place among the training
-    rows follows from its position; each run of ``k_inner`` rows of a class is then dealt starting
-    at a fold drawn from ``seed``, and what is left of a class continues the overall turn.
+    ``k_inner`` lists the number of tuning folds per outer fold, and ``period`` is a common multiple of
+    them. The rows are already shuffled, so no second sort is needed. A row's place among a fold's
+    training rows follows from its position, and they are dealt in that order. A full run of
+    ``k_outer`` x ``period`` rows of a class gives every tuning fold the same share wherever its deal
+    starts, so each run starts at a fold drawn under ``seed`` plus the outer fold.
     """
-    start = F.col("stratum_start")
-    place, first, end = (at - _held_before(at, fold) for at in (F.col("position"), start, start + F.col("stratum_size")))
-    run_start = place - (place - first) % k_inner
-    turn = F.when(run_start + k_inner <= end, F.pmod(F.xxhash64(F.lit(seed), run_start), k_inner)).otherwise(0)
-    return F.when(F.col("fold") != fold, (place + turn) % k_inner + 1).cast("int")
+    position, start = F.col("position"), F.col("stratum_start")
+    run_start = position - (position - start) % F.col("_length")
+    run = F.when(run_start + F.col("_length") <= start + F.col("stratum_size"), run_start).otherwise(-1)
+
+    def inner_fold(fold: int) -> Column:
+        turn = F.hash(F.lit(seed + fold), "_run") + position - _held_before(position, fold)
+        return F.when(F.col("fold") != fold, F.pmod(turn, F.get("_k_inner", fold - 1)).cast("int") + 1)
+
+    return (
+        dealt.withColumns({"_k_inner": k_inner, "_length": F.col("k_outer") * period})
+        .withColumn("_run", run)
+        .withColumn("inner_folds", F.array(*map(inner_fold, range(1, max_folds + 1))))
+        .drop("_k_inner", "_length", "_run")
+    )
 
 
 def fold_roles(members: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -34,19 +34,25 @@ def confusion_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def label_supports(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each true label's ``support``: the distinct rows that any model predicted."""
-    return predictions.select(*keys, "label", "row_id").distinct().groupBy(*keys, "label").agg(F.count("*").alias("support"))
+    return (
+        predictions.select(*keys, "label", "row_id")
+        .distinct()
+        .groupBy(*keys, "label")
+        .agg(F.count("*").alias("support"))
+    )
 
 
 def class_margins(confusion: DataFrame, group: Sequence[str]) -> DataFrame:
     """``support``, ``predicted`` and ``hits`` of every class that is true or predicted in a group."""
     side = F.col("side")
+    sides = F.when(F.col("label") == F.col("prediction"), F.array("label")).otherwise(F.array("label", "prediction"))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
 
     is_true, is_predicted = F.col("label") == side, F.col("prediction") == side
     return (
-        confusion.withColumn("side", F.explode(F.array_distinct(F.array("label", "prediction"))))
+        confusion.withColumn("side", F.explode(sides))
         .groupBy(*group, "side")
         .agg(
             rows_where(is_true).alias("support"),
@@ -144,22 +150,31 @@ def pooled_classes(confusion: DataFrame, keys: Sequence[str]) -> DataFrame:
     The classes (``labels``) are the true labels of the whole comparison, so all its models get
     tables of one shape. ``cells`` counts the class's rows by predicted class, in that order.
     """
-    line = [*keys, "model", "label"]
-    grid = (
-        confusion.groupBy(*keys)
-        .agg(F.collect_set("model").alias("models"), F.sort_array(F.collect_set("label")).alias("labels"))
-        .select(*keys, F.explode("models").alias("model"), "labels")
+    model = [*keys, "model"]
+    label, n_rows = F.col("label"), F.col("n_rows")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, n_rows).otherwise(0))
+
+    is_true, is_predicted = F.col("true") == label, F.col("prediction") == label
+    counts = F.map_from_entries(F.collect_list(F.when(is_true, F.struct("prediction", n_rows))))
+    return (
+        confusion.groupBy(*model, label.alias("true"), "prediction")
+        .agg(F.sum(n_rows).alias("n_rows"))
+        .withColumn("labels", F.sort_array(F.collect_set("true").over(Window.partitionBy(*keys))))
         .withColumn("label", F.explode("labels"))
+        .groupBy(*model, "label")
+        .agg(
+            F.first("labels").alias("labels"),
+            rows_where(is_true).alias("support"),
+            rows_where(is_predicted).alias("predicted"),
+            rows_where(is_true & is_predicted).alias("hits"),
+            counts.alias("counts"),
+        )
+        .withColumn("cells", F.transform("labels", lambda other: F.coalesce(F.col("counts")[other], F.lit(0))))
+        .drop("counts")
+        .transform(with_class_scores)
     )
-    counts = (
-        confusion.groupBy(*line, "prediction")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .groupBy(*line)
-        .agg(F.map_from_entries(F.collect_list(F.struct("prediction", "n_rows"))).alias("counts"))
-    )
-    filled = grid.join(class_margins(confusion, [*keys, "model"]), line, "left").join(counts, line, "left")
-    cells = F.transform("labels", lambda label: F.coalesce(F.try_element_at("counts", label), F.lit(0)))
-    return with_class_scores(filled.fillna(0, ["support", "predicted", "hits"]).withColumn("cells", cells).drop("counts"))
 
 
 def confusion_cells(classes: DataFrame, keys: Sequence[str]) -> DataFrame:

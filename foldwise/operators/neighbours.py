@@ -66,7 +66,9 @@ def _map_rows(tiles: DataFrame, keys: Sequence[str], types: str, work: Callable[
                 row = {name: batch[name][at] for name in batch.schema.names}
                 for columns in work(row):
                     length = len(next(iter(columns.values())))
-                    yield pa.RecordBatch.from_pydict({key: pa.repeat(row[key], length) for key in keys} | columns, schema)
+                    yield pa.RecordBatch.from_pydict(
+                        {key: pa.repeat(row[key], length) for key in keys} | columns, schema
+                    )
 
     return tiles.mapInArrow(run, all_types)
 
@@ -92,7 +94,9 @@ def exact_neighbours(
     n_points, width = points.count(), shuffle_width(points.sparkSession)
     tile = tile or min(MAX_TILE, max(MIN_TILE, n_points // width))
     sample = points.orderBy(F.xxhash64("pattern", *keys)).limit(min(MAX_PIVOTS, math.ceil(n_points / tile)))
-    pivots = points.sparkSession.sparkContext.broadcast(np.array([row.features for row in sample.select("features").collect()]))
+    pivots = points.sparkSession.sparkContext.broadcast(
+        np.array([row.features for row in sample.select("features").collect()])
+    )
 
     @F.arrow_udf("int")
     def nearest_pivot(features: pa.Array) -> pa.Array:
@@ -133,7 +137,9 @@ def exact_neighbours(
         .groupBy(*cell, "shard")
         .agg(F.collect_list(F.struct(*_POINT)).alias("points"))
     )
-    visits = _map_rows(tiles, keys, "cell int, patterns array<bigint>, queries array<double>, reach array<double>", route)
+    visits = _map_rows(
+        tiles, keys, "cell int, patterns array<bigint>, queries array<double>, reach array<double>", route
+    )
     addressed = lookup(visits, shards, cell).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
     meetings = addressed.repartition(width, *cell, "shard").join(tiles.hint("merge"), [*cell, "shard"])
     return _closest(_map_rows(meetings, keys, _FOUND, search), keys, k)
@@ -163,7 +169,9 @@ def approximate_neighbours(points: DataFrame, k: int, n_orders: int = 8, tile: i
         own = _Tile(row["points"])
         yield _found(own.patterns[own.asking], own.nearest(own.vectors[own.asking], k, "euclidean"))
 
-    coded = pin(points.withColumn("sides", sides("features"))).select(*_POINT, F.posexplode("sides").alias("order", "code"))
+    coded = pin(points.withColumn("sides", sides("features"))).select(
+        *_POINT, F.posexplode("sides").alias("order", "code")
+    )
     tie_break = F.shiftrightunsigned(F.xxhash64("order", "pattern", "label"), n_planes + 1)
     keyed = coded.withColumn("code", F.shiftleft("code", 63 - n_planes) + tie_break)
     tiles = (
@@ -191,4 +199,6 @@ def nearest_others(vectors: DataFrame, k: int, search: Callable[[DataFrame, int]
 
 def commonest(labels: Column) -> Column:
     """The most frequent element of an array; the lowest wins a tie."""
-    return F.array_min(F.transform(labels, lambda own: F.struct(F.size(F.array_remove(labels, own)), own.alias("label"))))["label"]
+    return F.array_min(
+        F.transform(labels, lambda own: F.struct(F.size(F.array_remove(labels, own)), own.alias("label")))
+    )["label"]

@@ -56,7 +56,9 @@ def metrics_by_target(summary: DataFrame, keys: Sequence[str], targets: Sequence
 def metric_profiles(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Six raw scores per model. The radar chart shows the ingredients of the index, not the index."""
     shown = [*[F.col(f"{name}_mean").alias(name) for name in INDEX_WEIGHTS], "stability_raw", "icn_raw"]
-    return summary.unpivot([*keys, "model"], shown, "metric", "score").withColumn("on_radar", F.col("metric") != "icn_raw")
+    return summary.unpivot([*keys, "model"], shown, "metric", "score").withColumn(
+        "on_radar", F.col("metric") != "icn_raw"
+    )
 
 
 def index_against_mean(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,7 +98,9 @@ def common_mistakes(confusion: DataFrame, keys: Sequence[str], limit: int = 2) -
     """Per model: recall on its largest and smallest class, and its ``limit`` most frequent mistakes."""
     label, n_rows = F.col("label"), F.col("n_rows")
     is_hit = label == F.col("prediction")
-    mistake = F.struct(-n_rows, label, "prediction", F.format_string("%d>%d:%d", label, "prediction", n_rows).alias("text"))
+    mistake = F.struct(
+        -n_rows, label, "prediction", F.format_string("%d>%d:%d", label, "prediction", n_rows).alias("text")
+    )
     recall = (F.col("hits") / F.col("support")).alias("recall")
     largest, smallest = (F.min(F.struct(size, label, recall)) for size in (-F.col("support"), F.col("support")))
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import collect_ordered
 from foldwise.functions.numbers import fixed, fixed_ratio
 from foldwise.operators import diagnostics, metrics, rankings, search, significance
-from foldwise.operators.catalog import with_model_name, with_model_rank
+from foldwise.operators.catalog import model_roster, with_model_name, with_model_rank
 from foldwise.operators.comparison import Comparison
 from foldwise.schema import MODELS, TARGETS
 
@@ -38,7 +38,7 @@ def _model_results(run: Comparison) -> DataFrame:
     model = [*run.keys, "model"]
     modes = search.most_frequent_settings(run.winners, run.keys)
     return (
-        with_model_name(run.roster, run.specs)
+        with_model_name(model_roster(run.summary, run.keys, run.specs), run.specs)
         .join(run.specs.select("model", "note"), "model", "left")
         .join(run.shapes, run.keys)
         .join(run.summary, model, "left")
@@ -156,7 +156,7 @@ def chart_tables(run: Comparison, targets: Sequence[str] = TARGETS) -> Tables:
         "composite_vs_mean": lambda: rankings.index_against_mean(run.summary, run.keys),
         "class_supports": lambda: run.supports,
         "selection_bias": lambda: run.bias.withColumn("fold_bias", F.to_json("fold_bias")),
-        "head_to_head": lambda: significance.kernel_duel(run.pairs, run.verdicts, run.keys),
+        "head_to_head": lambda: significance.kernel_duel(run.pairs, run.predictions, run.keys),
     }
 
 
@@ -169,7 +169,7 @@ def diagnostic_tables(run: Comparison) -> Tables:
         "param_stability": lambda: search.setting_grid(run.winners, run.keys),
         "zero_recall_classes": lambda: missed,
         "zero_recall_by_model": lambda: diagnostics.never_recalled_by_model(missed, run.keys, MODELS),
-        "low_support_classes": lambda: diagnostics.thin_classes(run.supports, run.roster, run.classes, run.keys),
+        "low_support_classes": lambda: diagnostics.thin_classes(run.supports, run.classes, run.specs, run.keys),
         "fold_distribution": lambda: boxes.withColumn("outlier_folds", F.to_json("outlier_folds")),
         "bootstrap_ci": lambda: significance.bootstrap_intervals(run.fold_scores, run.keys),
         "interval_ranking": lambda: rankings.forest_plot(with_model_rank(f1_intervals, run.specs), run.keys),

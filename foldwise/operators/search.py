@@ -52,7 +52,11 @@ def most_frequent_settings(won: DataFrame, keys: Sequence[str]) -> DataFrame:
     model = [*keys, "model"]
     wins = setting_wins(won, keys).withColumn("n_folds", F.sum("n_wins").over(Window.partitionBy(*model)).cast("int"))
     text = F.format_string("%s (%d/%d)", "params_text", "n_wins", "n_folds")
-    return top_rows(wins, model, [F.desc("n_wins"), "first_fold"]).drop("first_fold").withColumn("best_params_mode", text)
+    return (
+        top_rows(wins, model, [F.desc("n_wins"), "first_fold"])
+        .drop("first_fold")
+        .withColumn("best_params_mode", text)
+    )
 
 
 def setting_grid(won: DataFrame, keys: Sequence[str]) -> DataFrame:

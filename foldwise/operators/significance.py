@@ -140,7 +140,9 @@ def _is_significant(p: Column, alpha: float) -> Column:
 
 def _by_test(tests: DataFrame, keys: Sequence[str]) -> DataFrame:
     outcomes = [
-        F.struct(F.lit(test).alias("test_name"), F.col(f"p_{test}").alias("p"), F.col(f"{test}_significant").alias("marked"))
+        F.struct(
+            F.lit(test).alias("test_name"), F.col(f"p_{test}").alias("p"), F.col(f"{test}_significant").alias("marked")
+        )
         for test in TESTS
     ]
     return tests.select(*keys, "model_a", "model_b", F.inline(F.array(*outcomes)))
@@ -170,9 +172,10 @@ def significant_shares(tests: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def kernel_duel(pairs: DataFrame, verdicts: DataFrame, keys: Sequence[str], alpha: float = ALPHA) -> DataFrame:
+def kernel_duel(pairs: DataFrame, predictions: DataFrame, keys: Sequence[str], alpha: float = ALPHA) -> DataFrame:
     """The radial against the linear support vector machine, wherever both have predictions."""
     duels = pairs.where(F.col("model_a").isin(*KERNEL_RIVALS) & F.col("model_b").isin(*KERNEL_RIVALS))
+    verdicts = verdict_counts(predictions.where(F.col("model").isin(*KERNEL_RIVALS)), keys)
 
     def f1_of(model: str) -> Column:
         return F.when(F.col("model_a") == model, F.col("f1_a")).otherwise(F.col("f1_b"))

@@ -29,8 +29,12 @@ def ingest_exports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     answers = [F.col("answers")[at].alias(name) for at, name in enumerate(ANSWERS)]
     additions = {
         "accepted_forms": (parsed.where(is_ok).select(*LINE_KEY, "respondent_id", *answers, *TARGETS), LINE_KEY),
-        "refused_lines": (parsed.where(~is_ok).select(*LINE_KEY, "line_text", F.col("status").alias("reason")), LINE_KEY),
-        "refused_files": (check_headers(lines).where(~F.col("is_valid")).select("file_id", "missing_columns"), ["file_id"]),
+        "refused_lines": (
+            parsed.where(~is_ok).select(*LINE_KEY, "line_text", F.col("status").alias("reason")), LINE_KEY
+        ),
+        "refused_files": (
+            check_headers(lines).where(~F.col("is_valid")).select("file_id", "missing_columns"), ["file_id"]
+        ),
     }
     out = Output(spark, out_dir, "exports")
     concurrently(spark, [partial(out.table(name).append_new, *addition) for name, addition in additions.items()])

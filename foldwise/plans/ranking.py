@@ -32,7 +32,7 @@ def composite_vs_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each study's targets from easiest to hardest, beside their class and fold counts."""
-    runs = logged_runs(spark, data_dir, shared={"confusion"})
+    runs = logged_runs(spark, data_dir, shared={"fold_scores", "supports"})
     return rankings.targets_by_difficulty(runs.summary, runs.shapes, runs.keys)
 
 

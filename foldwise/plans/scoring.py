@@ -33,7 +33,7 @@ def selection_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count true against predicted classes for every model, with folds pooled."""
-    runs = logged_runs(spark, data_dir, shared={"confusion"})
+    runs = logged_runs(spark, data_dir)
     return metrics.confusion_cells(runs.classes, runs.keys).drop("rate")
 
 
@@ -45,7 +45,7 @@ def confusion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give precision, recall and F1 per class with folds pooled, and their averages."""
-    runs = logged_runs(spark, data_dir, shared={"confusion"})
+    runs = logged_runs(spark, data_dir)
     return metrics.report_by_class(runs.classes, runs.keys)
 
 
@@ -65,8 +65,8 @@ def zero_recall_classes(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def low_support_classes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return every model's scores on the classes that have too few rows to trust."""
-    runs = logged_runs(spark, data_dir, shared={"confusion"})
-    thin = diagnostics.thin_classes(runs.supports, runs.roster, runs.classes, runs.keys)
+    runs = logged_runs(spark, data_dir, shared={"classes"})
+    thin = diagnostics.thin_classes(runs.supports, runs.classes, runs.specs, runs.keys)
     return Output(spark, out_dir, "low-support").store("low_support_classes", thin, "csv")
 
 

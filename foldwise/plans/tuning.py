@@ -15,7 +15,9 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.search_outcomes(read_table(spark, data_dir, "search_scores"), _candidates(spark, data_dir), STUDY_TARGET)
+    return search.search_outcomes(
+        read_table(spark, data_dir, "search_scores"), _candidates(spark, data_dir), STUDY_TARGET
+    )
 
 
 def grid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

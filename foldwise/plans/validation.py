@@ -11,7 +11,7 @@ from foldwise.functions.arrays import total
 from foldwise.models import fitting
 from foldwise.models.training import SPLIT, TrainingOptions
 from foldwise.operators import metrics
-from foldwise.operators.catalog import expand_grids, standard_specs
+from foldwise.operators.catalog import standard_specs
 from foldwise.operators.features import answer_features
 from foldwise.plans.classifiers import pooled_examples
 from foldwise.schema import MODELS
@@ -23,20 +23,23 @@ from foldwise.sources.tables import read_screenings, read_table
 
 
 def grid_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: TrainingOptions = TrainingOptions(scoring_landmarks=256)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: TrainingOptions = TrainingOptions(rough_landmarks=256),
 ) -> DataFrame:
     """Score every setting of every model on ``gds_r3``, and save each winner refitted on all examples.
 
     The scores are this job's result, so the radial kernel is scored at its full rank.
     """
     out = Output(spark, out_dir, "grid-search")
-    specs = read_table(spark, data_dir, "model_specs")
+    candidates = fitting.candidates_of(read_table(spark, data_dir, "model_specs"))
     examples = pooled_examples(read_screenings(spark, data_dir), ["gds_r3"])
-    tuned = search_grids(examples, specs, answer_features(), Validation(), options, out)
+    tuned = search_grids(examples, candidates, answer_features(), Validation(), options, out)
     out.store("winning_models", tuned.refits.estimators().drop("fold", "part"))
     candidate = ["model", "candidate_no"]
     return (
-        tuned.search_log.join(expand_grids(specs), candidate)
+        tuned.search_log.join(fitting.candidate_table(spark, candidates), candidate)
         .join(tuned.winners.select(*candidate, "inner_score"), candidate, "left")
         .select(
             *candidate,
@@ -62,9 +65,12 @@ def nested_predictions(
     """
     out = Output(spark, out_dir, f"nested-{model}")
     design = designs.nested(pooled_examples(read_screenings(spark, data_dir), [target]), validation, out)
-    run = cross_validate(design, standard_specs(spark, [model]), answer_features(), validation, options, out)
+    candidates = fitting.candidates_of(standard_specs(spark, [model]))
+    run = cross_validate(design, candidates, answer_features(), validation, options, out)
     one_per_fold = F.broadcast(run.tuned.winners.select("fold", "params_text", "inner_score"))
-    return run.predictions.join(one_per_fold, "fold").select("row_id", "label", "fold", "prediction", "params_text", "inner_score")
+    return run.predictions.join(one_per_fold, "fold").select(
+        "row_id", "label", "fold", "prediction", "params_text", "inner_score"
+    )
 
 
 def nested_cv_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

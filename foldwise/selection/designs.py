@@ -5,6 +5,7 @@ their fold counts can be collected.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -79,14 +80,15 @@ def nested(examples: DataFrame, validation: Validation, out: Output) -> Design:
     skipped = _unsplittable(plans)
     planned = {plan.dataset: plan.schemes for plan in sorted(plans) if plan.dataset not in skipped}
 
-    outer = range(1, validation.max_outer_folds + 1)
-    splittable = examples.where(F.col("dataset").isin(*planned)) if skipped else examples
-    inner_folds = [folds.redealt(fold, F.get("k_inner", fold - 1), validation.inner_seed + fold) for fold in outer]
-    dealt = (
-        folds.stratified_folds(splittable, DATASET, validation.max_outer_folds, validation.outer_seed)
-        .withColumn("k_inner", per_dataset({name: [each.k_inner for each in own] for name, own in planned.items()}, "array<int>"))
-        .select(*examples.columns, "fold", F.array(*inner_folds).alias("inner_folds"))
-    )
+    k_inner = {name: [scheme.k_inner for scheme in own] for name, own in planned.items()}
+    splittable = examples.where(~F.col("dataset").isin(*skipped))
+    dealt = folds.with_inner_folds(
+        folds.stratified_folds(splittable, DATASET, validation.max_outer_folds, validation.outer_seed),
+        per_dataset(k_inner, "array<int>"),
+        per_dataset({name: math.lcm(*counts) for name, counts in k_inner.items()}, "bigint"),
+        validation.max_outer_folds,
+        validation.inner_seed,
+    ).select(*examples.columns, "fold", "inner_folds")
     thin = {name: [each.fold for each in own if not each.stratified] for name, own in planned.items()}
     if any(thin.values()):
         dealt = _without_strata(dealt, thin, validation)
@@ -95,6 +97,7 @@ def nested(examples: DataFrame, validation: Validation, out: Output) -> Design:
         inner = F.col("inner_folds")[fold - 1]
         return Split(fold, part, inner != part, inner == part)
 
+    outer = range(1, validation.max_outer_folds + 1)
     parts = range(1, max(2, min(validation.max_inner_folds, validation.max_outer_folds)) + 1)
     warnings = [
         {"dataset": name, "fold": each.fold, "message": each.message}
@@ -114,6 +117,8 @@ def _without_strata(dealt: DataFrame, thin: dict[str, list[int]], validation: Va
     """
     trains_in = 3 - F.col("fold")
     affected = F.array_contains(per_dataset(thin, "array<int>"), trains_in)
-    halved = folds.shuffled_folds(dealt.where(affected), [*DATASET, "fold"], 2, trains_in + validation.inner_seed, "half")
+    halved = folds.shuffled_folds(
+        dealt.where(affected), [*DATASET, "fold"], 2, trains_in + validation.inner_seed, "half"
+    )
     inner_folds = [F.when(trains_in == fold, F.col("half")) for fold in range(1, validation.max_outer_folds + 1)]
     return dealt.where(~affected).unionByName(halved.withColumn("inner_folds", F.array(*inner_folds)).drop("half"))

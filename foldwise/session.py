@@ -17,10 +17,15 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Prediction logs compress to two bytes a row, so a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "262144",
+    # For the same reason, do not merge shuffle partitions until they are really small.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "131072",
     # Streams that remember every prediction must keep that state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch then uploads only what it changed, and writes a key without first reading it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 MAX_CONCURRENT_JOBS = 8
 

@@ -70,12 +70,12 @@ class Table:
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The current content under a declared schema; no rows if nothing was written."""
-        empty = self.spark.createDataFrame([], schema).limit(0)
+        layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         folders = self.folders()
         if not folders:
-            return empty
+            return self.spark.createDataFrame([], layout).limit(0)
         reader = self.spark.read.format(self.file_format).options(**READ_OPTIONS[self.file_format])
-        return reader.schema(schema).load(folders).select(*empty.columns)
+        return reader.schema(layout).load(folders).select(*layout.names)
 
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str]) -> None:
         options = {**WRITE_OPTIONS[self.file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}

@@ -51,5 +51,7 @@ def stage_arrivals(forms: DataFrame, saves: DataFrame, out: Output) -> DataFrame
         predicted = saved_models.predict(batch, scorers, ["study_id"])
         table.append_once(predicted.select("row_id", "target", "study_id", "prediction"), f"batch{batch_id}")
 
-    on_each_batch(forms.select("row_id", "study_id", F.when(is_complete(), pattern()).alias("pattern")), "append", append, out)
+    on_each_batch(
+        forms.select("row_id", "study_id", F.when(is_complete(), pattern()).alias("pattern")), "append", append, out
+    )
     return table.read("row_id bigint, target string, study_id bigint, prediction int")

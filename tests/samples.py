@@ -41,7 +41,9 @@ def random_forms(n_rows, seed=0):
         labels = {target: classes[stage] for target, classes in _REGROUPED.items()} if at % 9 else {}
         if at % 31 == 0:
             labels.pop(TARGETS[at % 6], None)
-        forms.append(form(row_id, answers, study_id=max(1, at % 6 - 2), respondent_id=at // 2 if at % 13 else None, **labels))
+        forms.append(
+            form(row_id, answers, study_id=max(1, at % 6 - 2), respondent_id=at // 2 if at % 13 else None, **labels)
+        )
     return forms
 
 
@@ -76,11 +78,15 @@ def random_vectors(n_rows, size=64, n_classes=3, seed=0):
     """Clustered vectors with zero-based labels, of which a sixth are copies of one, and some unusable rows."""
     random = np.random.default_rng(seed)
     labels = random.integers(n_classes, size=n_rows)
-    vectors = (random.normal(size=(n_classes, size))[labels] * 0.4 + random.normal(size=(n_rows, size))).astype("float32")
+    vectors = (
+        random.normal(size=(n_classes, size))[labels] * 0.4 + random.normal(size=(n_rows, size))
+    ).astype("float32")
     vectors[::6] = vectors[0]
     ids = random.permutation(3 * n_rows)[:n_rows]
     rows = [{"vec_id": int(i), "embedding": v.tolist(), "label": int(y)} for i, v, y in zip(ids, vectors, labels)]
-    unusable = [None, [], [1.0] * (size - 1), *[[1.0] * (size - 1) + [odd] for odd in (None, float("nan"), float("inf"))]]
+    unusable = [
+        None, [], [1.0] * (size - 1), *[[1.0] * (size - 1) + [odd] for odd in (None, float("nan"), float("inf"))]
+    ]
     rows += [{"vec_id": -1 - at, "embedding": vector, "label": 0} for at, vector in enumerate(unusable)]
     rows.append({"vec_id": -99, "embedding": [1.0] * size, "label": None})
     return rows, (vectors.astype(float), labels, ids)

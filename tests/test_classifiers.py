@@ -50,7 +50,10 @@ def test_logistic_reaches_the_minimum_for_every_target(spark, forms_dir, options
 
 def test_logistic_agrees_with_mllib(spark, forms_dir):
     x, labels, _ = training_set(complete_forms(forms_dir), "gds_r3")
-    rows = [(float(y == 3), float(w), Vectors.dense(v)) for y, w, v in zip(labels, plain.balanced(labels), plain.scale(x, x))]
+    rows = [
+        (float(y == 3), float(w), Vectors.dense(v))
+        for y, w, v in zip(labels, plain.balanced(labels), plain.scale(x, x))
+    ]
     estimator = LogisticRegression(regParam=1 / len(x), weightCol="weight", standardization=False, tol=1e-10)
     expected = estimator.fit(spark.createDataFrame(rows, ["label", "weight", "features"]).coalesce(1))
     ours = classifiers.logistic_fit(spark, forms_dir).where("target = 'gds_r3'").first()
@@ -93,9 +96,19 @@ def test_radial_machine_agrees_with_the_exact_kernel(spark, forms_dir, options):
 @in_any_blocks
 def test_tree_has_the_nodes_of_exhaustive_search(spark, forms_dir, options):
     expected = [
-        (target, int("1" + path, 2), len(path), None if feature is None else ANSWERS[feature], n_rows, float(impurity), int(label))
+        (
+            target,
+            int("1" + path, 2),
+            len(path),
+            None if feature is None else ANSWERS[feature],
+            n_rows,
+            float(impurity),
+            int(label),
+        )
         for target in TARGETS
-        for path, (feature, _, n_rows, impurity, label, _) in plain.grow(*training_set(complete_forms(forms_dir), target)[:2], 4).items()
+        for path, (feature, _, n_rows, impurity, label, _) in plain.grow(
+            *training_set(complete_forms(forms_dir), target)[:2], 4
+        ).items()
     ]
     assert_same_rows(classifiers.tree_fit(spark, forms_dir, options).collect(), expected)
 
@@ -147,10 +160,14 @@ def test_refitted_importances_match_the_literal_models(spark, forms_dir):
             gains[node[0]] += node[3] * node[5] - sum(nodes[path + side][3] * nodes[path + side][5] for side in "01")
     raw = {
         "logistic": np.abs(plain.logistic_rows(scaled, labels)[:, :-1]).mean(axis=0),
-        "svm_linear": np.mean([np.abs(beta @ rows) for _, rows, beta, _ in plain.machines(scaled, labels, plain.linear_kernel)], axis=0),
+        "svm_linear": np.mean(
+            [np.abs(beta @ rows) for _, rows, beta, _ in plain.machines(scaled, labels, plain.linear_kernel)], axis=0
+        ),
         "tree": gains,
     }
-    found = {tuple(line[:3]): line.importance for line in classifiers.feature_importance_refit(spark, forms_dir).collect()}
+    found = {
+        tuple(line[:3]): line.importance for line in classifiers.feature_importance_refit(spark, forms_dir).collect()
+    }
     assert len(found) == 270
     for model, values in raw.items():
         assert [found["gds_r2", model, answer] for answer in ANSWERS] == pytest.approx(values / values.sum(), abs=1e-3)
@@ -158,8 +175,12 @@ def test_refitted_importances_match_the_literal_models(spark, forms_dir):
 
 def test_one_class_or_no_examples_fit_only_what_can_be_fitted(spark, tmp_path):
     data_dir = write_forms(tmp_path, [form(1, gds_r2=2, gds_r3=1), form(2, (0,) * 15, gds_r2=2, gds_r3=1), form(3)])
-    for job in (classifiers.logistic_fit, classifiers.svm_linear_fit, classifiers.svm_rbf_predict, classifiers.dummy_predict):
+    for job in (
+        classifiers.logistic_fit, classifiers.svm_linear_fit, classifiers.svm_rbf_predict, classifiers.dummy_predict
+    ):
         assert job(spark, data_dir).collect() == []
     assert [line.prediction for line in classifiers.knn_predict(spark, data_dir).collect()] == [2] * 20
-    assert sorted(classifiers.tree_fit(spark, data_dir).collect()) == [("gds_r2", 1, 0, None, 2, 0, 2), ("gds_r3", 1, 0, None, 2, 0, 1)]
+    assert sorted(classifiers.tree_fit(spark, data_dir).collect()) == [
+        ("gds_r2", 1, 0, None, 2, 0, 2), ("gds_r3", 1, 0, None, 2, 0, 1)
+    ]
     assert [line.importance for line in classifiers.feature_importance_refit(spark, data_dir).collect()] == [0] * 270

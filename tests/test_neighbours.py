@@ -44,7 +44,11 @@ def test_skipping_far_cells_loses_no_neighbour_even_among_ties(spark, tmp_path):
 
 def test_approximate_neighbours_are_close_and_truly_measured(spark, tmp_path):
     rows, (x, labels, ids) = random_vectors(6000)
-    found = vectors.approx_neighbours(spark, write_vectors(tmp_path, rows)).toPandas().sort_values(["vec_id", "rank_no"])
+    found = (
+        vectors.approx_neighbours(spark, write_vectors(tmp_path, rows))
+        .toPandas()
+        .sort_values(["vec_id", "rank_no"])
+    )
     by_id = np.argsort(ids)
     own, other = (by_id[np.searchsorted(ids[by_id], found[name])] for name in ("vec_id", "neighbour_id"))
     assert found.rank_no.tolist() == [1, 2, 3, 4, 5] * len(x)
