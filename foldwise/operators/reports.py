@@ -63,9 +63,10 @@ def summary_table(run: Comparison) -> DataFrame:
     )
 
 
-def with_six_decimals(summary: DataFrame) -> DataFrame:
-    """``summary_table`` with its scores as the text the CSV file holds."""
-    return summary.withColumns({name: fixed(name, 6) for name in SUMMARY_SCORES})
+def summary_cells(summary: DataFrame) -> DataFrame:
+    """``summary_table`` as the CSV file holds it: scores with six decimals, and nothing for empty text."""
+    scores = {name: fixed(name, 6) for name in SUMMARY_SCORES}
+    return summary.withColumns(scores | {name: F.nullif(name, F.lit("")) for name in ("model_name", "message")})
 
 
 def printed_results(run: Comparison) -> DataFrame:

@@ -6,7 +6,8 @@ from foldwise.schema import ANSWERS, REQUIRED_COLUMNS, TARGETS
 _FILES = f"""
 lines AS (
     SELECT file_id, line_no,
-           list_transform(string_split(line_text, ','), lambda field: trim(field, ' ' || chr(13) || chr(65279))) AS fields
+           list_transform(string_split(line_text, ','),
+                          lambda field: trim(field, ' ' || chr(13) || chr(65279))) AS fields
     FROM (SELECT DISTINCT * FROM export_lines)
 ),
 files AS (

@@ -8,13 +8,16 @@ from foldwise.schema import ANSWERS, TARGETS
 
 ANSWER_LIST = f"[{', '.join(ANSWERS)}]"
 IS_COMPLETE = f"coalesce({' AND '.join(f'{name} IN (0, 1)' for name in ANSWERS)}, false)"
-MISSING_CELLS = " + ".join(f"({name} IS NULL OR isnan({name}))::INT" for name in ANSWERS)
+# Going through a list stops DuckDB from answering isnan from Parquet statistics, which leave NaN out.
+MISSING_CELLS = f"len([answer FOR answer IN {ANSWER_LIST} IF answer IS NULL OR isnan(answer)])"
 IS_UNLABELLED = " OR ".join(f"{name} IS NULL" for name in TARGETS)
 
 FORMS = f"""
 forms AS (SELECT *, {ANSWER_LIST} AS answers, {IS_COMPLETE} AS complete FROM screenings),
 form_targets AS (
-    {" UNION ALL ".join(f"SELECT row_id, study_id, answers, complete, '{name}' AS target, {name} AS label FROM forms" for name in TARGETS)}
+    SELECT row_id, study_id, answers, complete,
+           unnest({list(TARGETS)}) AS target, unnest([{", ".join(TARGETS)}]) AS label
+    FROM forms
 ),
 examples AS (SELECT * FROM form_targets WHERE complete AND label IS NOT NULL),
 chosen AS (
@@ -145,7 +148,8 @@ classes AS (
     FROM (
         SELECT study_id, target, model, label, coalesce(sum(n_true), 0)::BIGINT AS n_true,
                coalesce(sum(n_predicted), 0)::BIGINT AS n_predicted, coalesce(sum(hits), 0)::BIGINT AS hits
-        FROM entrants JOIN supports USING (study_id, target) LEFT JOIN fold_classes USING (study_id, target, model, label)
+        FROM entrants JOIN supports USING (study_id, target)
+        LEFT JOIN fold_classes USING (study_id, target, model, label)
         GROUP BY ALL
     )
 ),

@@ -32,8 +32,8 @@ given AS (
     FROM forms
 )
 SELECT a.name AS answer_a, b.name AS answer_b, count(a.answer + b.answer) AS n_rows,
-       round(covar_pop(a.answer, b.answer) / nullif(sqrt(regr_sxx(a.answer, b.answer) * regr_syy(a.answer, b.answer)), 0)
-             * n_rows, 10) AS correlation
+       round(regr_sxy(a.answer, b.answer)
+             / nullif(sqrt(regr_sxx(a.answer, b.answer) * regr_syy(a.answer, b.answer)), 0), 10) AS correlation
 FROM given a JOIN given b ON a.row_id = b.row_id AND a.place >= b.place GROUP BY a.name, b.name"""
 
 STAGE_CROSSTAB = f"""

@@ -59,8 +59,12 @@ NATURAL JOIN (
     SELECT study_id, target, model, list(f1_macro ORDER BY fold) AS fold_f1, avg(f1_macro) AS f1_macro_mean
     FROM fold_scores GROUP BY ALL
 )
-NATURAL LEFT JOIN (SELECT study_id, target, model, list(inner_score ORDER BY fold) AS inner_scores FROM winners GROUP BY ALL)
-NATURAL LEFT JOIN (SELECT study_id, target, model, list(message ORDER BY warning_id) AS warnings FROM kept GROUP BY ALL)"""
+NATURAL LEFT JOIN (
+    SELECT study_id, target, model, list(inner_score ORDER BY fold) AS inner_scores FROM winners GROUP BY ALL
+)
+NATURAL LEFT JOIN (
+    SELECT study_id, target, model, list(message ORDER BY warning_id) AS warnings FROM kept GROUP BY ALL
+)"""
 
 CLASS_TABLE_LINES = f"""
 WITH {SCORES}
@@ -89,7 +93,7 @@ FROM (
     SELECT study_id, target, model,
            unnest(['f1_macro', 'balanced_accuracy', 'recall_macro', 'precision_macro', 'stability_raw', 'icn_raw'])
                AS metric,
-           unnest([f1_macro_mean, balanced_accuracy_mean, recall_macro_mean, precision_macro_mean, stability_raw, icn_raw])
-               AS score
+           unnest([f1_macro_mean, balanced_accuracy_mean, recall_macro_mean, precision_macro_mean,
+                   stability_raw, icn_raw]) AS score
     FROM indexed
 )"""

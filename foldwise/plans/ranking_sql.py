@@ -7,7 +7,8 @@ BEST_MODELS = f"""
 WITH {SCORES}
 SELECT study_id, target, model, icn, icn_raw, f1_macro_mean, round(f1_macro_mean - chance, 10) AS f1_over_dummy
 FROM best
-LEFT JOIN (SELECT study_id, target, f1_macro_mean AS chance FROM summary WHERE model = 'dummy') USING (study_id, target)"""
+LEFT JOIN (SELECT study_id, target, f1_macro_mean AS chance FROM summary WHERE model = 'dummy')
+USING (study_id, target)"""
 
 WIN_COUNTS = f"""
 WITH {SCORES}

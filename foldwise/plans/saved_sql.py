@@ -15,7 +15,8 @@ latest AS (
     QUALIFY row_number() OVER (PARTITION BY study_id, target, model ORDER BY saved_at DESC, entry_id DESC) = 1
 ),
 saved AS (
-    SELECT *, len(classes) AS k, model = 'logistic' AND k > 2 AS per_class, if(per_class, k, k * (k - 1) // 2) AS n_lines
+    SELECT *, len(classes) AS k, model = 'logistic' AND k > 2 AS per_class,
+           if(per_class, k, k * (k - 1) // 2) AS n_lines
     FROM (SELECT entry_id, study_id, target, model, unnest(e) FROM (SELECT *, unnest(estimators) AS e FROM latest))
 ),
 inspected AS (
@@ -121,7 +122,8 @@ SELECT study_id, target, model, entry_id, coalesce(len(estimators), 0)::INT AS n
 REUSE_STATUS = f"""
 WITH {ESTIMATORS}
 SELECT study_id, target, model,
-       CASE WHEN entry_id IS NULL THEN 'missing' WHEN entry_id IN (FROM readable) THEN 'ok' ELSE 'unreadable' END AS status,
+       CASE WHEN entry_id IS NULL THEN 'missing'
+            WHEN entry_id IN (FROM readable) THEN 'ok' ELSE 'unreadable' END AS status,
        entry_id, if(entry_id IN (FROM readable), len(estimators)::INT, NULL) AS n_folds
 FROM (
     SELECT study_id, target, unnest(['logistic', 'svm_linear', 'tree']) AS model
@@ -143,14 +145,16 @@ GROUP_IMPORTANCE = f"""
 WITH {_IMPORTANCES}
 SELECT study_id, target, group_name, sum(importance) AS importance, top_answer
 FROM (
-    SELECT *, first(answer) OVER (PARTITION BY study_id, target ORDER BY round(importance, 10) DESC, answer_no) AS top_answer
+    SELECT *, first(answer) OVER (PARTITION BY study_id, target ORDER BY round(importance, 10) DESC, answer_no)
+           AS top_answer
     FROM importances JOIN answer_groups USING (answer_no) WHERE model = 'logistic'
 ) GROUP BY ALL"""
 
 TREE_RULES = f"""
 WITH RECURSIVE {ESTIMATORS},
 paths AS (
-    SELECT entry_id, min(fold) AS fold, 1 AS node_no, []::VARCHAR[] AS tests FROM usable WHERE model = 'tree' GROUP BY entry_id
+    SELECT entry_id, min(fold) AS fold, 1 AS node_no, []::VARCHAR[] AS tests
+    FROM usable WHERE model = 'tree' GROUP BY entry_id
     UNION ALL
     SELECT entry_id, fold, unnest([if_zero, if_one]),
            list_append(tests, {list(ANSWERS)}[answer_no] || unnest(['=0', '=1']))

@@ -20,5 +20,5 @@ WITH {SEARCHES}
 SELECT target, model, param, choice, count(fold) AS n_wins, count(fold) / any_value(n) AS win_share
 FROM (SELECT target, model, count(*) AS n FROM winners GROUP BY ALL)
 JOIN (SELECT DISTINCT model, param, choice FROM candidate_choices) USING (model)
-LEFT JOIN (SELECT * FROM winners JOIN candidate_choices USING (model, candidate_no)) USING (target, model, param, choice)
-GROUP BY ALL"""
+LEFT JOIN (SELECT * FROM winners JOIN candidate_choices USING (model, candidate_no))
+USING (target, model, param, choice) GROUP BY ALL"""

@@ -22,7 +22,7 @@ def ablation_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = Output(spark, out_dir, "ablation-report")
     filed = out.store("comparison_lines", read_table(spark, data_dir, "variant_scores"), "csv")
-    lines = variants.recognised(filed.fillna({"model": ""}))
+    lines = variants.recognised(filed)
     best = pin(variants.best_per_variant(lines, _REPORT))
     out.report(
         {

@@ -74,7 +74,7 @@ def nested(examples: DataFrame, validation: Validation, out: Output) -> Design:
     schemes = folds.inner_schemes(counts, DATASET, validation.max_inner_folds).groupBy(*DATASET)
     plans = (
         schemes.agg(collect_ordered(F.struct("fold", "k_inner", "stratified", "message"), "fold").alias("schemes"))
-        .join(folds.class_overview(examples, DATASET), DATASET)
+        .join(folds.class_overview(examples, DATASET), DATASET, "right")
         .collect()
     )
     skipped = _unsplittable(plans)

@@ -21,13 +21,14 @@ _CSV = {
 WRITE_OPTIONS = {
     "parquet": {},
     "text": {},
-    "csv": {**_CSV, **_MICROSECONDS, "emptyValue": ""},
+    "csv": {**_CSV, **_MICROSECONDS},
     "json": {**_MICROSECONDS, "ignoreNullFields": "false"},
 }
 READ_OPTIONS = {
     "parquet": {},
     "text": {},
-    "csv": {**_CSV, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"},
+    # An empty cell is null whatever nullValue is; setting it keeps a quoted empty cell as empty text.
+    "csv": {**_CSV, "nullValue": "\0", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
 DATASET_FORMATS = ("parquet", "csv", "json")
@@ -76,7 +77,7 @@ def load_dataset(
 ) -> DataFrame:
     """Load a labelled table with declared column types, the same from every format.
 
-    CSV cannot tell empty text from null, nor do all writers keep NaN, so both load as null
+    Not every writer keeps empty text and NaN apart from null, so both load as null
     everywhere. A declared column that is optional and absent loads as null. A missing path or
     missing required columns are errors.
     """

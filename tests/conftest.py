@@ -4,6 +4,7 @@ import pytest
 
 from foldwise.operators.catalog import standard_specs
 from foldwise.session import build_session
+from tests.awkward import write_awkward_tables
 from tests.samples import random_forms, write_forms
 
 
@@ -35,3 +36,8 @@ def forms_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("forms")
     standard_specs(spark).write.parquet(f"{folder}/model_specs.parquet")
     return write_forms(folder, random_forms(450))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

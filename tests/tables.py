@@ -1,6 +1,7 @@
 """Comparing tables with each other and with SQL."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -45,3 +46,16 @@ def assert_matches_sql(frame, statement, data_dir):
     actual, expected = frame.toArrow(), run_sql(statement, data_dir)
     assert _layout(actual) == _layout(expected), (_layout(actual), _layout(expected))
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
+
+
+@contextmanager
+def sql_settings(spark, settings):
+    """Apply session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
