@@ -188,6 +188,9 @@ class Fitted:
             *[F.first(name, ignorenulls=True).alias(name) for name in shared],
             *[F.flatten(blocks[name]).alias(name) for name in per_block],
         )
+        # Saved estimators are applied without a margin for ties, so it moves into their intercepts.
+        margin = F.when(F.col("model").startswith("svm"), svm.TIE_MARGIN).otherwise(0.0)
+        parts = parts.withColumn("intercepts", F.transform("intercepts", lambda intercept: intercept - margin))
         estimator = F.struct("fold", "classes", "class_sizes", "means", "scales", "nodes", *shared, *per_block)
         return parts.join(trees, FIT, "left").join(self.data.stats, SPLIT).select(*FIT, estimator.alias("estimator"))
 

@@ -23,6 +23,8 @@ from foldwise.models.training import FIT, SPLIT, TrainingData
 from foldwise.operators.skew import lookup
 from foldwise.session import WorkTable, pin
 
+_JITTER = 1e-13
+
 
 def design_matrix(features: np.ndarray) -> np.ndarray:
     """Features with a column per pattern, and a last row of ones for the intercept."""
@@ -75,9 +77,12 @@ class Solver(ABC):
             objective, right_side, curvature = self.system()
             contribution = np.concatenate([[objective], right_side, curvature.ravel()])
         else:
-            system = totals[1:].reshape(-1, len(state.theta))
-            state.objective, state.direction = totals[0], np.linalg.solve(system[1:], system[0])
-            state.converged = bool(self.is_optimal(system[0] @ state.direction))
+            size = len(state.theta)
+            right_side, curvature = totals[1 : size + 1], totals[size + 1 :].reshape(size, size)
+            # With very many rows the penalty vanishes beside the sums; this keeps the matrix invertible.
+            curvature = curvature + np.diag(_JITTER * curvature.diagonal())
+            state.objective, state.direction = totals[0], np.linalg.solve(curvature, right_side)
+            state.converged = bool(self.is_optimal(right_side @ state.direction))
             if not np.isfinite(state.objective):
                 raise FloatingPointError("A fit failed: its objective is not finite.")
             finished = state.converged or state.iterations >= self._max_iterations

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import collect_ordered
 from foldwise.functions.distances import squared_distances
-from foldwise.functions.numbers import DECIMALS
 from foldwise.models.blocks import SPLIT_TYPES, Block, for_each_block, on_blocks
 from foldwise.models.newton import Fit, Solver, design_matrix, fit_all, loss_weight
 from foldwise.models.training import SPLIT, TrainingData
@@ -25,17 +24,25 @@ from foldwise.operators.skew import top_rows
 
 
 class _Precision(NamedTuple):
-    """The relative duality gap that counts as solved, and how many first steps may overshoot.
+    """The relative duality gap that counts as solved, the most a pattern may cost, and steps that may overshoot.
 
+    A radial machine can meet the margin of every pattern, so a cost beyond all it will ever use
+    changes nothing, except that with billions of copies the arithmetic would break down.
     Overshooting, with the few variables that would leave their bounds held back, about halves the
     steps to a rough solution but does not help towards a precise one.
     """
 
     gap: float
+    max_cost: float = np.inf
     bold_steps: int = 0
 
 
-_LINEAR, _RADIAL, _ROUGH = _Precision(1e-6), _Precision(1e-3), _Precision(1e-2, bold_steps=12)
+_LINEAR, _RADIAL, _ROUGH = _Precision(1e-8), _Precision(1e-3, 1e8), _Precision(1e-2, 1e8, bold_steps=12)
+# Below this share of the total cost, a gap is lost in the arithmetic.
+_RESOLUTION = 1e-14
+# On yes/no answers the exact linear machine often scores a tenth of all forms at exactly 0. A score
+# must exceed this to count as positive, so that such ties go to the lower class and not to solver noise.
+TIE_MARGIN = 1e-4
 
 
 class _HingeLoss(Solver):
@@ -46,22 +53,22 @@ class _HingeLoss(Solver):
     every share times its slack is zero; the sum of those products is the duality gap.
     """
 
-    steps = 0.95 ** np.arange(360)
+    steps = np.append(0.95 ** np.arange(360), 0)
 
     def __init__(self, design: np.ndarray, remainder: np.ndarray, costs: np.ndarray, precision: _Precision, task: dict):
         super().__init__(len(design), task)
         self.used = np.flatnonzero(costs.any(axis=1))
         self.design, self.remainder, self.precision = design.take(self.used, axis=1), remainder[self.used], precision
-        self.owner, side = np.nonzero(costs[self.used])
-        self.cost, self.sign = costs[self.used[self.owner], side], 2.0 * side - 1
+        costs = costs[self.used] * np.minimum(1, precision.max_cost / np.add(*costs[self.used].T))[:, None]
+        self.owner, side = np.nonzero(costs)
+        self.cost, self.sign = costs[self.owner, side], 2.0 * side - 1
         self.penalty = self.share * np.append(np.ones(len(design) - 1), 0)
         # Costs span many orders of magnitude; centring by their square roots halves the iterations.
         root = np.sqrt(self.cost)
         self.centre = self.cost.sum() / (root.sum() * root)
-        # The gap starts at the pair's total cost over all blocks, which balanced weights make known.
-        self.first_gap = 2 * loss_weight(task) * task["n_examples"] / len(task["classes"])
         self.state.shares, self.state.slacks = np.full((2, len(root)), 0.5), np.tile(self.centre, (2, 1))
-        self.state.gap, self.state.last_step = self.first_gap, 0.5
+        # The gap is kept as a share of the first one, which is the total cost of all blocks.
+        self.state.gap, self.state.total_cost, self.state.last_step = 1.0, None, 0.5
 
     @property
     def _is_bold(self) -> bool:
@@ -83,7 +90,7 @@ class _HingeLoss(Solver):
         objective = norm / 2 + self.cost @ np.maximum(-margins, 0)
 
         shrink = min(0.3 if self._is_bold else 0.5, max(0.05, (1 - state.last_step) ** 2))
-        state.aims = (shrink * state.gap / self.first_gap / 2) * self.centre / state.shares
+        state.aims = (shrink * state.gap / 2) * self.centre / state.shares
         state.give = 1 / np.add(*(state.slacks / state.shares))
         state.pull = state.give * (state.aims[0] - state.aims[1] - margins)
         give, pull = self._by_pattern(state.give), self._by_pattern(self.sign * state.pull)
@@ -94,7 +101,12 @@ class _HingeLoss(Solver):
         return objective, right_side, weighted @ weighted.T + np.diag(self.penalty)
 
     def is_optimal(self, decrement: float) -> bool:
-        return self.state.gap < self.precision.gap * min(self.state.objective, self.first_gap)
+        """The gap says little while the point is still worse than all-zero scores, which pay the total cost."""
+        if self.state.total_cost is None:
+            return False
+        objective = self.state.objective / self.state.total_cost
+        allowed = max(self.precision.gap * min(objective, 1), _RESOLUTION)
+        return self.state.gap < allowed and objective < 1 + allowed
 
     def merits(self) -> np.ndarray:
         """The gap after each step; infinite for a step that goes too far towards a bound."""
@@ -112,7 +124,8 @@ class _HingeLoss(Solver):
 
     def move(self, merits: np.ndarray) -> None:
         state, longest = self.state, np.isfinite(merits).argmax()
-        state.gap, state.last_step = merits[longest], self.steps[longest]
+        state.total_cost = state.total_cost or merits[-1]
+        state.gap, state.last_step = merits[longest] / state.total_cost, self.steps[longest]
         floor = 0.1 if self._is_bold else 0.01
         state.theta += state.last_step * state.direction
         state.slacks *= np.maximum(1 + state.last_step * state.slack_rates, floor)
@@ -135,7 +148,7 @@ class _PairwiseFit(Fit):
         offsets = np.zeros((len(self.block.patterns), len(rows)))
         for at, solver in enumerate(self.solvers):
             offsets[solver.used, at] = solver.offsets()
-        voted = np.where(((rows @ self.design).T + offsets).round(DECIMALS) > 0, self.pairs[:, 1], self.pairs[:, 0])
+        voted = np.where((rows @ self.design).T + offsets > TIE_MARGIN, self.pairs[:, 1], self.pairs[:, 0])
         votes = [(voted == position).sum(axis=1) for position in range(len(self.block.classes))]
         piece = self.block.piece(self.task, np.argmax(votes, axis=0))
         if self.task["keep"]:
