@@ -14,6 +14,11 @@ def settled(value: Column | str) -> Column:
     return F.round(value, DECIMALS)
 
 
+def in_last_decimals(value: Column) -> Column:
+    """``value`` in units of the last compared decimal: it orders like ``settled``, at a fraction of the cost."""
+    return F.rint(value * 10.0**DECIMALS)
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, and 0 where ``whole`` is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

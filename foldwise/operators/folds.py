@@ -58,7 +58,8 @@ def shuffled_positions(rows: DataFrame, keys: Sequence[str], stratum: Column, se
         .withColumn("n_min", F.min("stratum_size").over(Window.partitionBy(*keys)))
     )
     within_slice = F.row_number().over(Window.partitionBy(*piece).orderBy("_ticket", "row_id")) - 1
-    placed = sliced.withColumn("position", within_slice).join(starts, piece)
+    # Left to itself, the window would keep a partitioning by key alone if the rows already had one.
+    placed = sliced.repartition(*piece).withColumn("position", within_slice).join(starts, piece)
     return placed.select(
         *rows.columns,
         (F.col("_start") + F.col("position")).alias("position"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import total
-from foldwise.functions.numbers import is_finite, settled
+from foldwise.functions.numbers import in_last_decimals, is_finite
 from foldwise.operators.skew import top_rows
 
 _CANDIDATE = ["model", "candidate_no"]
@@ -23,7 +23,7 @@ def search_outcomes(log: DataFrame, candidates: DataFrame, keys: Sequence[str])
     deliveries harmless, so the log is not deduplicated.
     """
     score = F.col("inner_score")
-    merit = F.struct(settled(score), (-F.col("candidate_no")).alias("earliness"), "inner_score")
+    merit = F.struct(in_last_decimals(score), (-F.col("candidate_no")).alias("earliness"), "inner_score")
     return (
         log.join(candidates, _CANDIDATE, "left_semi")
         .withColumn("inner_score", F.try_divide(total("split_scores"), F.size("split_scores")))

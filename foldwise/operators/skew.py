@@ -67,7 +67,8 @@ def running_totals(
     before = F.struct(*[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts])
     so_far = Window.partitionBy(*piece).orderBy(order, *then_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.join(sums.select(*piece, before.alias("_before")), piece)
+        ranged.repartition(*piece)
+        .join(sums.select(*piece, before.alias("_before")), piece)
         .withColumns({name: F.col("_before")[name] + F.sum(name).over(so_far) for name in amounts})
         .drop("_range", "_before")
     )

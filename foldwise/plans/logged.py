@@ -11,7 +11,7 @@ from foldwise.schema import STUDY_TARGET
 from foldwise.sources.tables import read_table
 
 
-def logged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out predictions of all studies, each once."""
     return delivered_once(read_table(spark, data_dir, "heldout_predictions"), STUDY_TARGET)
 
@@ -20,7 +20,7 @@ def logged_runs(
     spark: SparkSession, data_dir: str, shared: Collection[str] = (), models: Collection[str] = (), tuning: bool = False
 ) -> Comparison:
     """A comparison per study and target, of ``models`` if given, with the search log if ``tuning``."""
-    predictions = logged_predictions(spark, data_dir)
+    predictions = _predictions(spark, data_dir)
     return Comparison(
         predictions.where(F.col("model").isin(*models)) if models else predictions,
         STUDY_TARGET,

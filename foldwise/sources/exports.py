@@ -14,8 +14,12 @@ _PADDING = " \r\ufeff"
 _NUMERIC_FIELDS = r"\A(?:-?[0-9]{1,18}(?:\.[0-9]+)?)?(?:,(?:-?[0-9]{1,9}(?:\.[0-9]+)?)?)*\z"
 
 
+def _unpadded(text: Column) -> Column:
+    return F.btrim(text, F.lit(_PADDING))
+
+
 def _fields(line: Column | str) -> Column:
-    return F.transform(F.split(line, ","), lambda field: F.btrim(field, F.lit(_PADDING)))
+    return F.transform(F.split(line, ","), _unpadded)
 
 
 def _required() -> Column:
@@ -60,7 +64,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         )
         .where(~F.array_contains("positions", 0))
     )
-    has_content = F.btrim(F.col("line_text"), F.lit(_PADDING)) != ""
+    has_content = _unpadded(F.col("line_text")) != ""
     data = lines.where((F.col("line_no") > 1) & has_content).select(*LINE_KEY, "line_text").distinct()
 
     status = (
@@ -69,23 +73,24 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~F.array_join("cells", ",").rlike(_NUMERIC_FIELDS), "bad_number")
         .otherwise("ok")
     )
-    checked = (
+    cells = F.transform("positions", lambda position: _unpadded(F.get("fields", position - 1)))
+    numbers = F.when(F.col("status") == "ok", F.transform("cells", lambda cell: F.when(cell != "", cell)))
+
+    def whole(name: str, kind: str) -> Column:
+        return F.substring_index(F.get("numbers", REQUIRED_COLUMNS.index(name)), ".", 1).cast(kind).alias(name)
+
+    return (
         lookup(data, layouts, ["file_id"], "left")
-        .withColumn("fields", _fields("line_text"))
-        .withColumn("cells", F.transform("positions", lambda position: F.get("fields", position - 1)))
+        .withColumn("fields", F.split("line_text", ","))
+        .withColumn("cells", cells)
         .withColumn("status", status)
-    )
-    accepted = F.col("status") == "ok"
-
-    def cell(name: str) -> Column:
-        text = F.get("cells", REQUIRED_COLUMNS.index(name))
-        return F.when(accepted & (text != ""), text)
-
-    return checked.select(
-        *LINE_KEY,
-        "line_text",
-        "status",
-        F.substring_index(cell("respondent_id"), ".", 1).cast("bigint").alias("respondent_id"),
-        F.when(accepted, F.array(*[cell(name).cast("double") for name in ANSWERS])).alias("answers"),
-        *[F.substring_index(cell(name), ".", 1).cast("int").alias(name) for name in TARGETS],
+        .withColumn("numbers", numbers)
+        .select(
+            *LINE_KEY,
+            "line_text",
+            "status",
+            whole("respondent_id", "bigint"),
+            F.slice("numbers", 2, len(ANSWERS)).cast("array<double>").alias("answers"),
+            *[whole(name, "int") for name in TARGETS],
+        )
     )
