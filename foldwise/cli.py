@@ -29,14 +29,18 @@ _SWITCHES = {
 }
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function of ``foldwise.plans`` that needs just a session and a folder of tables, by name."""
     found = {}
     for listed in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            required = [each.name for each in signature.parameters.values() if each.default is each.empty]
-            if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame and name[0] != "_":
+            if function.__module__ == listed.name and not name.startswith("_") and _is_job(function):
                 found[name] = function
     return found
 

@@ -23,7 +23,8 @@ from foldwise.session import concurrently, pin
 
 log = logging.getLogger(__name__)
 
-# A classifier turns training data and tasks into pieces. Add an entry here to compare another one.
+# A classifier turns training data and tasks into pieces. To compare another one, add an entry, for
+# instance from ``mllib.from_mllib``, and give it a row in the table of models.
 CLASSIFIERS: dict[str, Callable[[TrainingData, DataFrame], DataFrame]] = {
     BASELINE: dummy.fit,
     "logistic": logistic.fit,

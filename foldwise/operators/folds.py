@@ -224,6 +224,27 @@ def with_inner_folds(dealt: DataFrame, k_inner: Column, period: Column, max_fold
     )
 
 
+def respondents_across_folds(members: DataFrame, forms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: the held-out rows whose respondent also has a form in another fold, and so in training."""
+    identified = forms.where(F.col("respondent_id").isNotNull()).select("row_id", "respondent_id")
+    crosses = F.col("respondent_id").isNotNull() & (F.min("fold") != F.max("fold"))
+    n_leaked = F.sum(F.when(F.col("crosses"), F.col("n_rows")).otherwise(0))
+    return (
+        members.select(*keys, "row_id", "fold")
+        .distinct()
+        .join(identified, "row_id", "left")
+        .groupBy(*keys, "respondent_id")
+        .agg(F.count("*").alias("n_rows"), crosses.alias("crosses"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count_if("crosses").alias("n_respondents"),
+            n_leaked.alias("n_leaked"),
+            (n_leaked / F.sum("n_rows")).alias("leaked_share"),
+        )
+    )
+
+
 def fold_roles(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every distinct member once per fold of its key, as that fold's 'test' or 'train' row."""
     folds = members.select(*keys, "fold").distinct().groupBy(*keys).agg(F.collect_list("fold").alias("folds"))

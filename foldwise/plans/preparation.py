@@ -89,3 +89,9 @@ def inner_folds(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def fold_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the training and test rows of every outer fold."""
     return folds.fold_roles(read_table(spark, data_dir, "fold_members"), STUDY_TARGET)
+
+
+def respondent_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the held-out forms whose respondent was also trained on, since resent forms flatter the scores."""
+    members = read_table(spark, data_dir, "fold_members")
+    return folds.respondents_across_folds(members, read_screenings(spark, data_dir), STUDY_TARGET)

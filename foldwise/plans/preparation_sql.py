@@ -60,3 +60,12 @@ FOLD_ROLES = """
 SELECT f.*, row_id, if(m.fold = f.fold, 'test', 'train') AS split_role
 FROM (SELECT DISTINCT study_id, target, fold FROM fold_members) f
 JOIN (SELECT DISTINCT * FROM fold_members) m USING (study_id, target)"""
+
+RESPONDENTS_ACROSS_FOLDS = """
+SELECT study_id, target, count(*) AS n_rows, count(DISTINCT respondent_id) FILTER (leaked) AS n_respondents,
+       count(*) FILTER (leaked) AS n_leaked, avg(leaked::INT) AS leaked_share
+FROM (
+    SELECT m.*, respondent_id, respondent_id IS NOT NULL
+           AND count(DISTINCT fold) OVER (PARTITION BY m.study_id, target, respondent_id) > 1 AS leaked
+    FROM (SELECT DISTINCT * FROM fold_members) m LEFT JOIN screenings USING (row_id)
+) GROUP BY study_id, target"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators import diagnostics, metrics
 from foldwise.plans.logged import logged_runs
-from foldwise.schema import MODELS
+from foldwise.schema import MODELS, STUDY_TARGET
 from foldwise.session import pin
 from foldwise.sources.outputs import Output
 
@@ -49,20 +49,28 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.report_by_class(runs.classes, runs.keys)
 
 
+def _never_recalled(spark: SparkSession, data_dir: str) -> DataFrame:
+    margins = metrics.class_margins(logged_runs(spark, data_dir).confusion, [*STUDY_TARGET, "model"])
+    return diagnostics.never_recalled(metrics.with_class_scores(margins), STUDY_TARGET)
+
+
 def zero_recall_classes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the classes that a model never gets right, and store them as a list and by model."""
-    runs = logged_runs(spark, data_dir)
-    classes = metrics.with_class_scores(metrics.class_margins(runs.confusion, [*runs.keys, "model"]))
-    missed = pin(diagnostics.never_recalled(classes, runs.keys))
+    missed = pin(_never_recalled(spark, data_dir))
     Output(spark, out_dir, "zero-recall").report(
         {
             "zero_recall_classes": lambda: missed,
-            "zero_recall_by_model": lambda: diagnostics.never_recalled_by_model(missed, runs.keys, MODELS),
+            "zero_recall_by_model": lambda: diagnostics.never_recalled_by_model(missed, STUDY_TARGET, MODELS),
         }
     )
     return missed
 
 
+def zero_recall_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether a missed class defeats one model or all: a row per class and a column per model."""
+    return diagnostics.never_recalled_by_model(_never_recalled(spark, data_dir), STUDY_TARGET, MODELS)
+
+
 def low_support_classes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return every model's scores on the classes that have too few rows to trust."""
     runs = logged_runs(spark, data_dir, shared={"classes"})

@@ -1,6 +1,7 @@
 """What the scoring jobs return, in DuckDB SQL."""
 
 from foldwise.plans.logged_sql import BIAS, SCORES, SEARCHES
+from foldwise.schema import MODELS
 
 FOLD_SCORES = f"WITH {SCORES} SELECT * FROM fold_scores"
 
@@ -37,6 +38,11 @@ WITH {SCORES}
 SELECT study_id, target, model, label, precision_score, recall_score, f1_score, n_true AS support
 FROM classes WHERE n_true > 0 AND hits = 0"""
 
+NEVER_RECALLED_BY_MODEL = f"""
+SELECT study_id, target, label, {", ".join(f"max(support) FILTER (model = '{name}') AS {name}" for name in MODELS)},
+       coalesce(string_agg(model, ' ' ORDER BY model) FILTER (model NOT IN {MODELS}), '') AS other_models
+FROM ({NEVER_RECALLED}) GROUP BY study_id, target, label"""
+
 THIN_CLASSES = f"""
 WITH {SCORES}
 SELECT study_id, target, label, model, support, precision_score, recall_score, f1_score,

@@ -33,6 +33,11 @@ def ablation_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return best
 
 
+def best_f1_by_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the best F1 that any model reached on each target, with a column per variant."""
+    return variants.best_scores_side_by_side(variants.best_per_variant(_lines(spark, data_dir), _REPORT), _REPORT)
+
+
 def variant_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each model's F1 under the four variants side by side."""
     return variants.scores_side_by_side(_lines(spark, data_dir), _REPORT)

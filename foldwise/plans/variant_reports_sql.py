@@ -16,6 +16,9 @@ SELECT report_id, target, variant_name, model, f1_macro_mean, if(isnan(icn), NUL
 FROM lines WHERE NOT isnan(f1_macro_mean)
 QUALIFY row_number() OVER (PARTITION BY report_id, target, variant_name ORDER BY f1_macro_mean DESC, line_no) = 1"""
 
+_BEST = [f"max(f1_macro_mean) FILTER (variant_name = '{variant}') AS {name}" for variant, name in VARIANTS.items()]
+BEST_SCORES_SIDE_BY_SIDE = f"SELECT report_id, target, {', '.join(_BEST)} FROM ({BEST_PER_VARIANT}) GROUP BY ALL"
+
 _COLUMNS = ", ".join(
     f"if(bool_or(variant_name = '{variant}'), max(f1) FILTER (variant_name = '{variant}'), 0) AS {name}"
     for variant, name in VARIANTS.items()

@@ -38,9 +38,14 @@ def build_session(app_name: str = "foldwise", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession) -> None:
     """Fill in the SQL settings the jobs count on, leaving alone any that the session has set."""
-    for key, value in SQL_DEFAULTS.items():
+    one_task_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (SQL_DEFAULTS | (one_task_per_core if _is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -59,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _checkpoint_setup:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not _is_local(spark):
                 raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="foldwise-")
         if not context.getCheckpointDir():

@@ -1,18 +1,22 @@
 """Each classifier against its literal version, in one block and spread over several."""
 
 import logging
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from foldwise.models.fitting import Candidate, candidates_of, fit_whole
-from foldwise.models.training import TrainingOptions
+from foldwise.models.fitting import Candidate, candidates_of, data_for, fit, fit_whole, models_of, tasks_for
+from foldwise.models.training import Split, TrainingOptions
+from foldwise.operators import features
 from foldwise.operators.catalog import standard_specs
-from foldwise.operators.features import FeatureSet
+from foldwise.operators.features import FeatureSet, answer_features
 from foldwise.plans import classifiers
 from foldwise.schema import ANSWERS, TARGETS
+from foldwise.sources.tables import read_screenings
 from tests import plain
 from tests.samples import answers_of, complete_forms, form, training_set, write_forms
 from tests.tables import assert_same_rows
@@ -184,3 +188,38 @@ def test_one_class_or_no_examples_fit_only_what_can_be_fitted(spark, tmp_path):
         ("gds_r2", 1, 0, None, 2, 0, 2), ("gds_r3", 1, 0, None, 2, 0, 1)
     ]
     assert [line.importance for line in classifiers.feature_importance_refit(spark, data_dir).collect()] == [0] * 270
+
+
+def test_solvers_converge_when_the_points_stand_for_a_trillion_rows(spark, forms_dir):
+    candidates = [Candidate(model, 1, (("C", "10"),)) for model in ("logistic", "svm_linear", "svm_rbf")]
+    examples, everything = classifiers.pooled_examples(read_screenings(spark, forms_dir), ["gds"]), F.lit(True)
+    data = data_for(candidates, examples, [Split(0, 0, everything, everything)], answer_features(), TrainingOptions())
+    copies = 3_000_000_000
+    sizes = {
+        "n_examples": F.col("n_examples") * copies, "class_sizes": F.transform("class_sizes", lambda n: n * copies)
+    }
+    data = replace(
+        data, points=data.points.withColumn("n_train", F.col("n_train") * copies), stats=data.stats.withColumns(sizes)
+    )
+    for keep in (True, False):
+        fitted = fit(data, tasks_for(data, candidates), models_of(candidates), keep)
+        assert fitted.unconverged().isEmpty()
+        assert min(row.f1_macro for row in fitted.scores().collect()) > 0.6
+
+
+def test_a_saved_radial_machine_holds_all_that_its_predictions_need(spark, forms_dir):
+    columns = [F.lit("gds_r3").alias("dataset"), F.when(F.col("row_id") % 2 == 0, F.col("gds_r3")).alias("label")]
+    rows = features.complete_forms(read_screenings(spark, forms_dir), columns)
+    fitted = fit_whole(
+        rows, [Candidate("svm_rbf", 1, (("gamma", "1"),))], answer_features(), TrainingOptions(landmarks=8)
+    )
+    saved, predicted = fitted.estimators().first().estimator, fitted.predictions().toPandas()
+
+    x, offsets = (
+        answers_of(complete_forms(forms_dir).loc[predicted.row_id]), dict(zip(saved.offset_patterns, saved.offsets))
+    )
+    kernel = plain.radial_kernel(saved.gamma)((x - saved.means) / saved.scales, np.array(saved.landmarks))
+    scores = (
+        kernel @ saved.coefs[0] + saved.intercepts[0] + [offsets.get(pattern, 0) for pattern in x @ 2 ** np.arange(15)]
+    )
+    assert np.where(scores > 0, 3, 1).tolist() == predicted.prediction.tolist()

@@ -2,15 +2,19 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from foldwise.config import Validation
-from foldwise.models.fitting import FitError
+from foldwise.models.fitting import CLASSIFIERS, Candidate, FitError
+from foldwise.models.mllib import from_mllib
 from foldwise.models.training import TrainingOptions
 from foldwise.operators.features import answer_features
 from foldwise.plans import validation
 from foldwise.plans.classifiers import pooled_examples
 from foldwise.schema import ANSWERS, MODELS
+from foldwise.selection import designs
 from foldwise.selection.curves import learning_curves
+from foldwise.selection.nested import cross_validate
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import read_screenings
 from tests import plain
@@ -103,3 +107,18 @@ def test_fit_cost_lists_every_model_and_all_beat_chance(spark, forms_dir):
     assert set(costs) == set(MODELS) and all(row.fit_seconds > 0 for row in costs.values())
     assert costs["tree"].n_train + costs["tree"].n_test == complete_forms(forms_dir).gds_r2.count()
     assert min(costs, key=lambda model: costs[model].f1_macro) == "dummy"
+
+
+def test_an_mllib_estimator_is_tuned_like_a_built_in_model(spark, forms_dir, tmp_path, monkeypatch):
+    def stump(params):
+        return DecisionTreeClassifier(maxDepth=int(params["max_depth"]), weightCol="weight")
+
+    monkeypatch.setitem(CLASSIFIERS, "stump", from_mllib(stump))
+    candidates = [Candidate(model, 1, (("max_depth", "1"),)) for model in ("stump", "tree")]
+    two_by_two, out = Validation(2, 2), Output(spark, str(tmp_path))
+    design = designs.nested(pooled_examples(read_screenings(spark, forms_dir), ["gds_r3"]), two_by_two, out)
+    run = cross_validate(design, candidates, answer_features(), two_by_two, TrainingOptions(), out)
+    for table in (run.predictions, run.tuned.search_log):
+        theirs, ours = (table.where(f"model = '{model}'").drop("model").collect() for model in ("stump", "tree"))
+        assert ours
+        assert_same_rows(theirs, ours)
