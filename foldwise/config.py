@@ -13,7 +13,7 @@ from foldwise.schema import ANSWER_GROUPS, TARGETS
 
 @dataclass(frozen=True)
 class Validation:
-    """How models are tuned and judged."""
+    """How models are tuned and scored."""
 
     max_outer_folds: int = folds.MAX_OUTER_FOLDS
     max_inner_folds: int = folds.MAX_INNER_FOLDS

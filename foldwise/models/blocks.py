@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.batches import arrow_schema, matrix
 from foldwise.models.training import FIT, SPLIT, TrainingData
+from foldwise.operators.folds import MAX_INNER_FOLDS
 from foldwise.session import shuffle_width
 
 BLOCK = [*SPLIT, "block"]
@@ -74,6 +75,20 @@ class Block:
 Work = Callable[[Block, list[dict]], Iterable[dict]]
 
 
+def dealt(rows: DataFrame, keys: Sequence[str] = BLOCK) -> DataFrame:
+    """``rows`` partitioned by the ``slot`` of their block, unless they already are.
+
+    Blocks are small in bytes and heavy in arithmetic. Hashing would pile some onto one task and
+    adaptive execution would merge the rest, so a dataset's equally costly splits are dealt in turn.
+    """
+    if "slot" in rows.columns:
+        return rows
+    width = 2 * shuffle_width(rows.sparkSession)
+    first = F.hash(*[key for key in keys if key not in ("fold", "part")]).cast("bigint")
+    slot = F.pmod(first + MAX_INNER_FOLDS * F.col("fold") + F.col("part"), width).cast("int")
+    return rows.withColumn("slot", slot).repartitionById(width, "slot")
+
+
 def on_blocks(
     points: DataFrame, tasks: DataFrame, work: Work, types: str = PIECE_TYPES, keys: Sequence[str] = BLOCK
 ) -> DataFrame:
@@ -87,31 +102,19 @@ def on_blocks(
         results = work(Block(block_points, todo[0]), todo) if todo and block_points.num_rows else ()
         return pa.Table.from_pylist(list(results), schema)
 
-    # Blocks are few, small in bytes and heavy in arithmetic. Hashing would pile some onto one task and
-    # adaptive execution would merge the rest, so a dataset's equally costly blocks are dealt in turn.
-    width = 2 * shuffle_width(points.sparkSession)
-    turn = (
-        F.hash(*[key for key in keys if key not in ("fold", "part")]).cast("bigint") + 3 * F.col("fold") + F.col("part")
-    )
-    point_groups, task_groups = (
-        side.toDF(*side.columns)
-        .withColumn("slot", F.pmod(turn, width).cast("int"))
-        .repartitionById(width, "slot")
-        .groupBy("slot", *keys)
-        for side in (points, tasks)
-    )
-    return point_groups.cogroup(task_groups).applyInArrow(run, types)
+    # Tasks descend from the points, and a cogroup needs the columns of its two sides to be distinct.
+    task_groups = dealt(tasks.toDF(*tasks.columns), keys).groupBy("slot", *keys)
+    return dealt(points, keys).groupBy("slot", *keys).cogroup(task_groups).applyInArrow(run, types)
 
 
 def on_single_blocks(data: TrainingData, tasks: DataFrame, work: Work, with_ids: bool = False) -> DataFrame:
     """``on_blocks`` for the splits that have one block, whose fits need no exchange between tasks."""
     points = data.blocks(several=False)
-    alone = tasks.where(F.col("n_blocks") == 1).withColumn("block", F.lit(0))
+    alone = tasks.where(F.col("n_blocks") == 1)
     return on_blocks(points if with_ids else points.drop("first_ids"), alone, work, keys=SPLIT)
 
 
 def for_each_block(tasks: DataFrame) -> DataFrame:
     """The tasks of splits with several blocks, once per ``block``."""
-    return tasks.where(F.col("n_blocks") > 1).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    )
+    blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    return tasks.where(F.col("n_blocks") > 1).withColumn("block", F.explode(blocks))

@@ -2,20 +2,21 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import collect_ordered
 from foldwise.functions.batches import small_frame
-from foldwise.models import dummy, knn, logistic, svm, tree
+from foldwise.models import dummy, knn, svm
 from foldwise.models.blocks import PIECE_TYPES
+from foldwise.models.candidates import Candidate, models_of
+from foldwise.models.registry import CLASSIFIERS
 from foldwise.models.training import FIT, SPLIT, Split, TrainingData, TrainingOptions, training_data
 from foldwise.operators import metrics
-from foldwise.operators.catalog import expand_grids
 from foldwise.operators.features import FeatureSet
 from foldwise.operators.skew import sized_lookup
 from foldwise.schema import BASELINE
@@ -23,19 +24,6 @@ from foldwise.session import concurrently, pin
 
 log = logging.getLogger(__name__)
 
-# A classifier turns training data and tasks into pieces. To compare another one, add an entry, for
-# instance from ``mllib.from_mllib``, and give it a row in the table of models.
-CLASSIFIERS: dict[str, Callable[[TrainingData, DataFrame], DataFrame]] = {
-    BASELINE: dummy.fit,
-    "logistic": logistic.fit,
-    "svm_linear": svm.fit_linear,
-    "svm_rbf": svm.fit_radial,
-    "tree": tree.fit,
-    "knn": knn.fit,
-}
-# These optimise a boundary between classes, so they need two classes and may fail to converge.
-_SOLVED_ITERATIVELY = ("logistic", "svm_linear", "svm_rbf")
-MAX_CANDIDATES = 10_000
 ESTIMATOR_TYPE = """struct<
     fold: int, classes: array<int>, class_sizes: array<bigint>, means: array<double>, scales: array<double>,
     nodes: array<struct<answer_no: int, if_zero: int, if_one: int, n_rows: bigint, weights: array<double>>>,
@@ -48,29 +36,6 @@ class FitError(RuntimeError):
     """A model could not be fitted on one of its training splits."""
 
 
-@dataclass(frozen=True)
-class Candidate:
-    """One setting of one model. Without ``params`` it is the untuned model."""
-
-    model: str
-    candidate_no: int = 1
-    params: tuple[tuple[str, str], ...] = ()
-    params_text: str = "default"
-
-
-def candidates_of(specs: DataFrame) -> list[Candidate]:
-    """The settings of the implemented models of ``specs`` that this library can train."""
-    rows = expand_grids(specs).where(F.col("model").isin(*CLASSIFIERS)).limit(MAX_CANDIDATES + 1).collect()
-    if len(rows) > MAX_CANDIDATES:
-        raise ValueError(f"The grids have more than {MAX_CANDIDATES} settings.")
-    return [Candidate(model, number, tuple(map(tuple, params)), text) for model, number, params, text in sorted(rows)]
-
-
-def candidate_table(spark: SparkSession, candidates: Sequence[Candidate]) -> DataFrame:
-    """Candidates as a table of ``model``, ``candidate_no`` and ``params_text``."""
-    return small_frame(spark, map(vars, candidates), "model string, candidate_no int, params_text string")
-
-
 def data_for(
     candidates: Sequence[Candidate],
     rows: DataFrame,
@@ -95,7 +60,8 @@ def tasks_for(data: TrainingData, candidates: Sequence[Candidate]) -> DataFrame:
 
 def is_fittable() -> Column:
     """Whether a task's training split has the classes its model needs."""
-    return (F.size("classes") > 1) | ~F.col("model").isin(*_SOLVED_ITERATIVELY)
+    need_two = [name for name, classifier in CLASSIFIERS.items() if classifier.seeks_boundary]
+    return (F.size("classes") > 1) | ~F.col("model").isin(need_two)
 
 
 def require_fittable(tasks: DataFrame) -> None:
@@ -129,7 +95,7 @@ class Fitted:
 
     def log_unconverged(self) -> "Fitted":
         """Log a warning if any fit stopped at the iteration limit."""
-        if set(self.models) & set(_SOLVED_ITERATIVELY) and (count := self.unconverged().count()):
+        if any(CLASSIFIERS[model].seeks_boundary for model in self.models) and (count := self.unconverged().count()):
             log.warning("%d fits have not converged within %d iterations", count, self.data.options.max_iterations)
         return self
 
@@ -138,17 +104,15 @@ class Fitted:
 
         Models predict each pattern once; this spreads their answers over the rows.
         """
-        answers = self.pieces.select(*FIT, F.inline(F.arrays_zip("patterns", "predictions"))).toDF(
-            *FIT, "pattern", "prediction"
-        )
+        by_pattern = F.inline(F.arrays_zip("patterns", "predictions")).alias("pattern", "prediction")
+        answers = self.pieces.select(*FIT, by_pattern)
         n_answers = self.pieces.agg(F.sum(F.array_size("patterns"))).first()[0] or 0
         columns = [*FIT, "row_id", "label", "prediction"]
         predicted = sized_lookup(self.data.test_rows(), answers, [*SPLIT, "pattern"], n_answers).select(*columns)
         if BASELINE not in self.models:
             return predicted
-        return predicted.unionByName(
-            dummy.draws(self.data).withColumns({"model": F.lit(BASELINE), "candidate_no": F.lit(1)})
-        )
+        drawn = dummy.draws(self.data).withColumns({"model": F.lit(BASELINE), "candidate_no": F.lit(1)})
+        return predicted.unionByName(drawn)
 
     def linear_models(self) -> DataFrame:
         """Per logistic or support vector fit: its parameters and ``objectives``, with its split's stats."""
@@ -201,18 +165,13 @@ def fit(data: TrainingData, tasks: DataFrame, models: Sequence[str], keep: bool)
     spark = tasks.sparkSession
 
     def pieces_of(model: str) -> DataFrame:
-        return pin(CLASSIFIERS[model](data, tasks.where(F.col("model") == model).withColumn("keep", F.lit(keep))))
+        return pin(CLASSIFIERS[model].fit(data, tasks.where(F.col("model") == model).withColumn("keep", F.lit(keep))))
 
     pieces = concurrently(spark, [partial(pieces_of, model) for model in models])
     nothing = small_frame(spark, [], PIECE_TYPES)
     return Fitted(data, models, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces, nothing))
 
 
-def models_of(candidates: Sequence[Candidate]) -> list[str]:
-    """The distinct models among candidates."""
-    return list(dict.fromkeys(candidate.model for candidate in candidates))
-
-
 def fit_whole(
     rows: DataFrame, candidates: Sequence[Candidate], features: FeatureSet, options: TrainingOptions = TrainingOptions()
 ) -> Fitted:
@@ -222,6 +181,5 @@ def fit_whole(
     """
     labelled = F.col("label").isNotNull()
     data = data_for(candidates, rows, [Split(0, 0, labelled, ~labelled)], features, options)
-    return fit(
-        data, tasks_for(data, candidates).where(is_fittable()), models_of(candidates), keep=True
-    ).log_unconverged()
+    tasks = tasks_for(data, candidates).where(is_fittable())
+    return fit(data, tasks, models_of(candidates), keep=True).log_unconverged()

@@ -1,6 +1,6 @@
 """Comparing any MLlib classifier alongside the built-in ones."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.ml import Estimator
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.batches import small_frame
 from foldwise.models.blocks import FIT_KEY_TYPES
+from foldwise.models.registry import Classifier
 from foldwise.models.training import FIT, SPLIT, TrainingData
 from foldwise.operators.features import standardized
 
 MAX_FITS = 10_000
 
 
-def from_mllib(build: Callable[[dict[str, str]], Estimator]) -> Callable[[TrainingData, DataFrame], DataFrame]:
-    """A classifier for ``fitting.CLASSIFIERS``, from a function that makes an estimator of a setting.
+def from_mllib(build: Callable[[dict[str, str]], Estimator], params: Collection[str]) -> Classifier:
+    """A classifier to register, from a function that makes an estimator for a setting of ``params``.
 
     The estimator gets standardised ``features``, a ``label`` counted from 0, and a ``weight`` that it
     must use, because a point stands for many rows; the weights also balance the classes. Each fit is
@@ -31,7 +32,7 @@ def from_mllib(build: Callable[[dict[str, str]], Estimator]) -> Callable[[Traini
         pieces = [_piece(build(dict(task.params)), data, task) for task in todo]
         return reduce(DataFrame.unionByName, pieces) if pieces else small_frame(tasks.sparkSession, [], FIT_KEY_TYPES)
 
-    return fit
+    return Classifier(fit, params)
 
 
 def _piece(estimator: Estimator, data: TrainingData, task: Row) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.models.blocks import BLOCK, FIT_KEY_TYPES, Block, on_blocks, on_single_blocks
+from foldwise.models.blocks import BLOCK, FIT_KEY_TYPES, Block, dealt, on_blocks, on_single_blocks
 from foldwise.models.training import FIT, SPLIT, TrainingData
 from foldwise.operators.skew import lookup
 from foldwise.session import WorkTable, pin
@@ -40,7 +40,11 @@ def loss_weight(task: dict) -> float:
 
 
 class Solver(ABC):
-    """One block's view of one convex problem. ``state`` is all that it carries between passes."""
+    """One block's view of one convex problem.
+
+    ``state`` is all that it carries between passes: the parameters ``theta``, the ``direction`` being
+    tried if any, the length of the contribution last ``sent``, and whatever a subclass adds.
+    """
 
     steps: np.ndarray
 
@@ -70,26 +74,33 @@ class Solver(ABC):
         state = self.state
         if state.sent == 0:
             return np.empty(0)
-        if state.sent is None or state.direction is not None:
-            if state.direction is not None:
-                self.move(totals)
-                state.direction, state.iterations = None, state.iterations + 1
-            objective, right_side, curvature = self.system()
-            contribution = np.concatenate([[objective], right_side, curvature.ravel()])
+        if state.sent is None:
+            contribution = self._packed_system()
+        elif state.direction is None:
+            contribution = self._solve(totals)
         else:
-            size = len(state.theta)
-            right_side, curvature = totals[1 : size + 1], totals[size + 1 :].reshape(size, size)
-            # With very many rows the penalty vanishes beside the sums; this keeps the matrix invertible.
-            curvature = curvature + np.diag(_JITTER * curvature.diagonal())
-            state.objective, state.direction = totals[0], np.linalg.solve(curvature, right_side)
-            state.converged = bool(self.is_optimal(right_side @ state.direction))
-            if not np.isfinite(state.objective):
-                raise FloatingPointError("A fit failed: its objective is not finite.")
-            finished = state.converged or state.iterations >= self._max_iterations
-            contribution = np.empty(0) if finished else self.merits()
+            self.move(totals)
+            state.direction, state.iterations = None, state.iterations + 1
+            contribution = self._packed_system()
         state.sent = len(contribution)
         return contribution
 
+    def _packed_system(self) -> np.ndarray:
+        objective, right_side, curvature = self.system()
+        return np.concatenate([[objective], right_side, curvature.ravel()])
+
+    def _solve(self, system: np.ndarray) -> np.ndarray:
+        """Find the direction from the total system; unless finished, give this block's merits along it."""
+        state, size = self.state, len(self.state.theta)
+        state.objective, right_side, curvature = system[0], system[1 : size + 1], system[size + 1 :]
+        if not np.isfinite(state.objective):
+            raise FloatingPointError("A fit failed: its objective is not finite.")
+        # With very many rows the penalty vanishes beside the sums; this keeps the matrix invertible.
+        curvature[:: size + 1] *= 1 + _JITTER
+        state.direction = np.linalg.solve(curvature.reshape(size, size), right_side)
+        state.converged = bool(self.is_optimal(right_side @ state.direction))
+        return np.empty(0) if state.converged or state.iterations >= self._max_iterations else self.merits()
+
 
 class Fit(ABC):
     """One candidate on one block: the ``solvers`` it needs, and the report it makes from their solutions."""
@@ -123,9 +134,8 @@ def fit_all(data: TrainingData, tasks: DataFrame, start: Callable[[Block, dict],
     def advance(block: Block, todo: list[dict]) -> Iterator[dict]:
         for task in todo:
             solvers = resume(block, task).solvers
-            totals = np.split(
-                np.array(task.get("totals", ())), np.cumsum([solver.state.sent or 0 for solver in solvers])
-            )
+            ends = np.cumsum([solver.state.sent or 0 for solver in solvers])
+            totals = np.split(np.array(task.get("totals", ())), ends)
             contribution = np.concatenate([solver.exchange(own) for solver, own in zip(solvers, totals)])
             states = pickle.dumps([solver.state for solver in solvers])
             outcome = {"states": states, "contribution": contribution, "running": len(contribution) > 0}
@@ -134,10 +144,14 @@ def fit_all(data: TrainingData, tasks: DataFrame, start: Callable[[Block, dict],
     pieces = on_single_blocks(data, tasks, finish)
     if data.most_blocks <= 1:
         return pieces
-    points = pin(data.blocks(several=True).drop("first_ids"))
+    # The blocks stay where they are for all passes; a lost one is rebuilt from the checkpointed counts.
+    points = dealt(data.blocks(several=True).drop("first_ids")).sortWithinPartitions("slot", *BLOCK).persist()
     occupied = points.select(*BLOCK).distinct().withColumn("n_blocks", F.count("*").over(Window.partitionBy(*SPLIT)))
-    spread = pin(tasks.drop("n_blocks").join(occupied, SPLIT))
-    return pieces.unionByName(on_blocks(points, _iterate(points, spread, advance), finish))
+    try:
+        spread = pin(tasks.drop("n_blocks").join(occupied, SPLIT))
+        return pieces.unionByName(pin(on_blocks(points, _iterate(points, spread, advance), finish)))
+    finally:
+        points.unpersist()
 
 
 def _iterate(points: DataFrame, tasks: DataFrame, advance: Callable) -> DataFrame:

@@ -5,21 +5,18 @@ and nodes of the level at once. As soon as a node fits a block, one task grows i
 points travel down with the training points, so no task needs a whole tree. A shallow tree is the top
 of a deep one, so one tree per leaf size serves every depth limit.
 
-Large nodes try ``_BINS`` thresholds per feature, which is every threshold for yes/no answers; small
-nodes try them all.
+Large nodes try ``_BINS`` thresholds per feature, which is every threshold for yes/no answers.
 """
 
-from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import position_of_max, total
-from foldwise.functions.numbers import DECIMALS, settled
-from foldwise.models.blocks import Block, on_blocks, on_single_blocks
+from foldwise.functions.numbers import settled
+from foldwise.models.blocks import on_blocks, on_single_blocks
+from foldwise.models.subtrees import grow_subtrees
 from foldwise.models.training import FIT, SPLIT, TrainingData
 from foldwise.operators.skew import lookup, top_rows
 from foldwise.session import WorkTable, pin
@@ -29,6 +26,7 @@ _UNLIMITED = 2**31 - 1
 _TREE = [*SPLIT, "min_leaf"]
 # A node's path spells the sides taken from the root: '0' at or below the threshold, '1' above.
 _NODE = [*_TREE, "path"]
+_BALANCE = ["classes", "class_sizes", "n_examples"]
 
 
 def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
@@ -44,56 +42,83 @@ def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
             "min_leaf": F.coalesce(params["min_samples_leaf"].cast("int"), F.lit(1)),
         }
     )
-    pieces = on_single_blocks(data, tasks, _grow_subtrees)
-    return pieces if data.most_blocks <= 1 else pieces.unionByName(_grow_from_top(data, tasks))
+    pieces = on_single_blocks(data, tasks, grow_subtrees)
+    if data.most_blocks <= 1:
+        return pieces
 
-
-def _grow_from_top(data: TrainingData, tasks: DataFrame) -> DataFrame:
-    """Split large nodes level by level, then hand every remaining node's points to ``_grow_subtrees``."""
     tasks = pin(tasks.where(F.col("n_blocks") > 1))
-    trees = tasks.groupBy(*_TREE, "classes", "class_sizes", "n_examples").agg(F.max("max_depth").alias("deepest"))
-    points = lookup(data.points.drop("first_ids"), trees.select(*_TREE), SPLIT).withColumn("path", F.lit(""))
+    top, points = _split_large_nodes(data, tasks)
+    nodes = top.drop(*_BALANCE).join(tasks, _TREE)
+    ends = nodes.where(~_is_split()).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+    below = on_blocks(points, ends, grow_subtrees, keys=[*_NODE, "shard"])
+    return pieces.unionByName(below).unionByName(_large_node_pieces(nodes), allowMissingColumns=True)
+
+
+def heaviest(weights: Column) -> Column:
+    """The position of the class with the largest share of a node's weight; the lowest wins a tie."""
+    return position_of_max(F.transform(weights, lambda weight: settled(weight / total(weights))))
+
+
+def _is_split() -> Column:
+    return F.col("feature").isNotNull()
+
+
+def _split_large_nodes(data: TrainingData, tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes down to those that are small or leaves, and the points with the node and shard they reach."""
+    trees = tasks.groupBy(*_TREE, *_BALANCE).agg(F.max("max_depth").alias("deepest"))
     level = trees.withColumns({"path": F.lit(""), "trail": F.array().cast("array<int>")})
-    is_split = F.col("feature").isNotNull()
-    levels, arrived = [], []
+    points = lookup(data.points.drop("first_ids"), trees.select(*_TREE), SPLIT).withColumn("path", F.lit(""))
+    columns, shard = points.columns, F.pmod(F.xxhash64("pattern"), "n_shards").alias("shard")
+    side = (F.get("features", "feature") > F.col("threshold")).cast("int")
+    children = F.explode(F.array(F.concat("path", F.lit("0")), F.concat("path", F.lit("1")))).alias("path")
+
+    levels, arrived, routed = [], [], None
     while True:
         level = WorkTable(_decide(points, level, data)).rows
-        routed = WorkTable(lookup(points, level.select(*_NODE, "feature", "threshold", "n_shards"), _NODE)).rows
-        shard = F.pmod(F.xxhash64("pattern"), "n_shards")
+        used, routed = (
+            routed, WorkTable(lookup(points, level.select(*_NODE, "feature", "threshold", "n_shards"), _NODE))
+        )
+        if used:
+            used.discard()
         levels.append(level)
-        arrived.append(routed.where(~is_split).select(*points.columns, shard.alias("shard")))
-        if level.where(is_split).isEmpty():
-            break
-        side = (F.get("features", "feature") > F.col("threshold")).cast("int")
-        points = routed.where(is_split).withColumn("path", F.concat("path", side)).select(*points.columns)
-        children = F.explode(F.array(F.concat("path", F.lit("0")), F.concat("path", F.lit("1"))))
-        level = level.where(is_split).select(*trees.columns, children.alias("path"), "trail")
-
-    nodes = reduce(DataFrame.unionByName, levels).drop("classes", "class_sizes", "n_examples").join(tasks, _TREE)
-    ends = nodes.where(~is_split).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-    below = on_blocks(reduce(DataFrame.unionByName, arrived), ends, _grow_subtrees, keys=[*_NODE, "shard"])
-
-    splits_here = F.length("path") < F.col("max_depth")
-    split = [
-        F.when(splits_here, F.col("feature") + 1).alias("answer_no"),
-        F.when(splits_here, F.col("threshold")).alias("threshold"),
-    ]
-    large = nodes.where(F.col("keep") & (F.col("n_shards") > 1) & (F.length("path") <= F.col("max_depth")))
-    above = large.select(*FIT, F.array(F.struct("path", *split, "n_rows", "weights")).alias("nodes"))
-    return below.unionByName(above, allowMissingColumns=True)
+        arrived.append(WorkTable(routed.rows.where(~_is_split()).select(*columns, shard)).rows)
+        if level.where(_is_split()).isEmpty():
+            routed.discard()
+            return reduce(DataFrame.unionByName, levels), reduce(DataFrame.unionByName, arrived)
+        points = routed.rows.where(_is_split()).withColumn("path", F.concat("path", side)).select(*columns)
+        level = level.where(_is_split()).select(*trees.columns, children, "trail")
 
 
 def _decide(points: DataFrame, level: DataFrame, data: TrainingData) -> DataFrame:
     """Describe each node of a level, extend its ``trail`` of classes, and split it if it is large."""
-    size, trains = data.features.size, F.col("n_train") > 0
+    nodes = pin(
+        _measure(points, data)
+        .join(level, _NODE)
+        .withColumn("counts", F.transform("classes", lambda label: F.coalesce(F.col("by_label")[label], F.lit(0))))
+        .withColumn("weights", _weighted("counts"))
+        .withColumn("trail", F.array_append("trail", heaviest(F.col("weights"))))
+    )
+    large = nodes.where((F.col("n_shards") > 1) & (F.size("by_label") > 1) & (F.length("path") < F.col("deepest")))
+    cuts = _best_cuts(_histogram(points, large), large)
+    return nodes.join(cuts, _NODE, "left").drop("by_label", "lows", "highs", "counts")
+
+
+def _rows_by_label() -> Column:
+    return F.map_from_entries(F.collect_list(F.when(F.col("n") > 0, F.struct("label", "n"))))
+
+
+def _weighted(counts: str) -> Column:
+    return F.zip_with(counts, "class_sizes", lambda count, size: count / size * F.col("n_examples") / F.size("classes"))
+
+
+def _measure(points: DataFrame, data: TrainingData) -> DataFrame:
+    """Per node: the blocks its points would fill, and the labels and feature ranges of its training rows."""
 
     def extremes(function: str, of: str) -> Column:
-        return F.expr(f"array({', '.join(f'{function}({of}[{at}])' for at in range(size))})")
+        return F.expr(f"array({', '.join(f'{function}({of}[{at}])' for at in range(data.features.size))})")
 
-    counts = F.transform("classes", lambda label: F.coalesce(F.col("by_label")[label], F.lit(0)))
-    shares = F.transform("weights", lambda weight: settled(weight / total("weights")))
-    nodes = pin(
-        points.withColumn("trained", F.when(trains, F.col("features").cast("array<double>")))
+    return (
+        points.withColumn("trained", F.when(F.col("n_train") > 0, F.col("features").cast("array<double>")))
         .groupBy(*_NODE, "label")
         .agg(
             F.count("*").alias("n_points"),
@@ -105,36 +130,25 @@ def _decide(points: DataFrame, level: DataFrame, data: TrainingData) -> DataFram
         .agg(
             F.ceil(F.sum("n_points") / data.options.block_points).alias("n_shards"),
             F.sum("n").alias("n_rows"),
-            _by_label().alias("by_label"),
+            _rows_by_label().alias("by_label"),
             extremes("min", "lows").alias("lows"),
             extremes("max", "highs").alias("highs"),
         )
-        .join(level, _NODE)
-        .withColumn("counts", counts)
-        .withColumn("weights", _weighted(F.col("counts")))
-        .withColumn("trail", F.array_append("trail", position_of_max(shares)))
     )
-    to_split = nodes.where((F.col("n_shards") > 1) & (F.size("by_label") > 1) & (F.length("path") < F.col("deepest")))
 
+
+def _histogram(points: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per node, varying feature and bin of its range: the rows by label, and the lowest and highest value."""
     low, high = F.get("lows", "feature"), F.get("highs", "feature")
-    histogram = (
-        lookup(points.where(trains), to_split.select(*_NODE, "lows", "highs"), _NODE)
+    return (
+        lookup(points.where(F.col("n_train") > 0), nodes.select(*_NODE, "lows", "highs"), _NODE)
         .select("*", F.posexplode(F.col("features").cast("array<double>")).alias("feature", "value"))
         .where(high > low)
         .groupBy(*_NODE, "feature", F.width_bucket("value", low, high, _BINS).alias("bin"), "label")
         .agg(F.sum("n_train").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
         .groupBy(*_NODE, "feature", "bin")
-        .agg(_by_label().alias("in_bin"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .agg(_rows_by_label().alias("in_bin"), F.min("low").alias("low"), F.max("high").alias("high"))
     )
-    return nodes.join(_best_cuts(histogram, to_split), _NODE, "left").drop("by_label", "lows", "highs", "counts")
-
-
-def _by_label() -> Column:
-    return F.map_from_entries(F.collect_list(F.when(F.col("n") > 0, F.struct("label", "n"))))
-
-
-def _weighted(counts: Column) -> Column:
-    return F.zip_with(counts, "class_sizes", lambda count, size: count / size * F.col("n_examples") / F.size("classes"))
 
 
 def _best_cuts(histogram: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -145,8 +159,7 @@ def _best_cuts(histogram: DataFrame, nodes: DataFrame) -> DataFrame:
         return total(F.transform("bins_so_far", lambda in_bin: F.coalesce(in_bin[label], F.lit(0))))
 
     def purity(side: str) -> Column:
-        weights = _weighted(F.col(side))
-        return F.try_divide(total(F.transform(weights, lambda weight: weight * weight)), total(weights))
+        return F.try_divide(total(F.transform(_weighted(side), lambda weight: weight * weight)), total(_weighted(side)))
 
     threshold = (F.col("high") + F.lead("low").over(along)) / 2
     cuts = (
@@ -160,107 +173,11 @@ def _best_cuts(histogram: DataFrame, nodes: DataFrame) -> DataFrame:
     return top_rows(cuts, _NODE, ["impurity", "feature", "bin"]).select(*_NODE, "feature", "threshold")
 
 
-class _Level(NamedTuple):
-    """The nodes at one depth of a subtree, and the class every pattern would get if it ended there."""
-
-    counts: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    chosen: np.ndarray
-
-
-def _grow_subtrees(block: Block, todo: list[dict]) -> Iterator[dict]:
-    """Finish the trees below one node. A leaf too large for a block arrives in shards, already decided."""
-    path, trail, is_whole = todo[0].get("path", ""), todo[0].get("trail"), todo[0].get("n_shards", 1) == 1
-    for min_leaf in {task["min_leaf"] for task in todo}:
-        alike = [task for task in todo if task["min_leaf"] == min_leaf]
-        deepest = max(task["max_depth"] for task in alike)
-        levels = list(_levels(block, min_leaf, deepest - len(path))) if is_whole else []
-        for task in alike:
-            own = levels[: max(task["max_depth"] - len(path) + 1, 0)]
-            chosen = own[-1].chosen if own else np.full(len(block.patterns), trail[min(task["max_depth"], len(path))])
-            yield block.piece(task, chosen) | {"nodes": list(_nodes(block, own, path)) if task["keep"] else None}
-
-
-def _levels(block: Block, min_leaf: int, max_depth: int) -> Iterator[_Level]:
-    columns = [np.unique(column, return_inverse=True) for column in block.features.T]
-    values = np.concatenate([distinct for distinct, _ in columns])
-    feature_of = np.repeat(np.arange(len(columns)), [len(distinct) for distinct, _ in columns])
-    slots = np.column_stack([code for _, code in columns]) + np.searchsorted(feature_of, np.arange(len(columns)))
-    pattern, label = np.nonzero(block.train)
-    count, n_classes = block.train[pattern, label], len(block.classes)
-
-    node_of, chosen, n_nodes = np.zeros(len(block.patterns), int), np.zeros(len(block.patterns), int), 1
-    for depth in range(max_depth + 1):
-        counts = np.bincount(node_of[pattern] * n_classes + label, count, n_nodes * n_classes).reshape(n_nodes, -1)
-        weights = counts * block.class_weights
-        heaviest = (weights / weights.sum(axis=1, keepdims=True)).round(DECIMALS).argmax(axis=1)
-        chosen = np.where(node_of >= 0, heaviest[node_of], chosen)
-        feature, threshold = np.full(n_nodes, -1), np.zeros(n_nodes)
-        mixed = ((counts > 0).sum(axis=1) > 1)[node_of[pattern]]
-        if depth < max_depth and mixed.any():
-            cells, cell_of = _renumbered(node_of[pattern[mixed], None] * len(values) + slots[pattern[mixed]])
-            entries = (cell_of * n_classes + label[mixed, None]).ravel()
-            histogram = np.bincount(entries, np.repeat(count[mixed], len(columns)), len(cells) * n_classes)
-            node, slot = np.divmod(cells, len(values))
-            cut = _lowest_impurity(
-                node, feature_of[slot], histogram.reshape(len(cells), -1), counts, block.class_weights, min_leaf
-            )
-            feature[node[cut]], threshold[node[cut]] = (
-                feature_of[slot[cut]], (values[slot[cut]] + values[slot[cut + 1]]) / 2
-            )
-        yield _Level(counts, feature, threshold, chosen)
-
-        n_nodes = 2 * np.count_nonzero(feature >= 0)
-        if not n_nodes:
-            return
-        above = block.features[np.arange(len(node_of)), feature[node_of]] > threshold[node_of]
-        node_of = np.where(
-            (node_of >= 0) & (feature[node_of] >= 0), 2 * np.cumsum(feature >= 0)[node_of] - 2 + above, -1
-        )
-        going_on = node_of[pattern] >= 0
-        pattern, label, count = pattern[going_on], label[going_on], count[going_on]
-
-
-def _renumbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys and each key's position among them; without a sort if they are dense."""
-    if keys.max() > 4 * keys.size:
-        return np.unique(keys, return_inverse=True)
-    present = np.bincount(keys.ravel()) > 0
-    return np.flatnonzero(present), (np.cumsum(present) - 1)[keys]
-
-
-def _lowest_impurity(
-    node: np.ndarray, feature: np.ndarray, histogram: np.ndarray, counts: np.ndarray, weights: np.ndarray, min_leaf: int
-) -> np.ndarray:
-    """For histogram lines sorted by node, feature and value: the line after which each node is best cut."""
-    continues = (node[1:] == node[:-1]) & (feature[1:] == feature[:-1])
-    cut = np.flatnonzero(continues)
-    start = np.maximum.accumulate(np.where(np.append(False, continues), 0, np.arange(len(node))))[cut]
-    running = histogram.cumsum(axis=0)
-    left = running[cut] - running[start] + histogram[start]
-    right, each_once = counts[node[cut]] - left, np.ones(len(weights))
-    purity = sum(side**2 @ weights**2 / (side @ weights) for side in (left, right))
-    impurity = (1 - purity / (counts @ weights)[node[cut]]).round(DECIMALS)
-    allowed = np.minimum(left @ each_once, right @ each_once) >= min_leaf
-    cut, impurity = cut[allowed], impurity[allowed]
-    lowest = np.full(len(counts), np.inf)
-    np.minimum.at(lowest, node[cut], impurity)
-    best = cut[impurity == lowest[node[cut]]]
-    return best[np.unique(node[best], return_index=True)[1]]
-
-
-def _nodes(block: Block, levels: list[_Level], root: str) -> Iterator[tuple]:
-    paths = [root]
-    for level in levels:
-        splits = (level.feature >= 0) & (level is not levels[-1])
-        columns = (
-            splits,
-            level.feature + 1,
-            level.threshold,
-            level.counts.sum(axis=1).astype(int),
-            level.counts * block.class_weights,
-        )
-        for path, split, answer_no, threshold, n_rows, weights in zip(paths, *[column.tolist() for column in columns]):
-            yield (path, answer_no, threshold, n_rows, weights) if split else (path, None, None, n_rows, weights)
-        paths = [path + side for path, split in zip(paths, splits) if split for side in "01"]
+def _large_node_pieces(nodes: DataFrame) -> DataFrame:
+    """For the fits that are kept, the nodes that no subtree reports."""
+    depth = F.length("path")
+    splits = depth < F.col("max_depth")
+    answer_no, threshold = F.when(splits, F.col("feature") + 1), F.when(splits, F.col("threshold"))
+    node = F.struct("path", answer_no.alias("answer_no"), threshold.alias("threshold"), "n_rows", "weights")
+    large = nodes.where(F.col("keep") & (F.col("n_shards") > 1) & (depth <= F.col("max_depth")))
+    return large.select(*FIT, F.array(node).alias("nodes"))

@@ -17,9 +17,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits hot keys
     across tasks. It can only split a join whose two sides come straight from a shuffle, which a
-    table just aggregated on the same keys does not; the rebalance restores that.
+    table just aggregated on the same keys does not; partitioning it another way restores that.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    return rows.join(table.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def sized_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:

@@ -1,45 +1,45 @@
-"""Jobs that tune and judge models on all studies' examples together."""
+"""Jobs that tune and score models on all studies' examples together."""
 
 import time
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.config import Validation
+from foldwise.config import ExperimentConfig
 from foldwise.functions.arrays import total
 from foldwise.models import fitting
-from foldwise.models.training import SPLIT, TrainingOptions
+from foldwise.models.candidates import Candidate, candidate_table, candidates_of
+from foldwise.models.training import SPLIT
 from foldwise.operators import metrics
 from foldwise.operators.catalog import standard_specs
 from foldwise.operators.features import answer_features
-from foldwise.plans.classifiers import pooled_examples
 from foldwise.schema import MODELS
 from foldwise.selection import designs
 from foldwise.selection.curves import learning_curves
+from foldwise.selection.designs import pooled_examples
 from foldwise.selection.nested import cross_validate, search_grids
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import read_screenings, read_table
 
 
 def grid_search(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    options: TrainingOptions = TrainingOptions(rough_landmarks=256),
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: ExperimentConfig = ExperimentConfig()
 ) -> DataFrame:
     """Score every setting of every model on ``gds_r3``, and save each winner refitted on all examples.
 
     The scores are this job's result, so the radial kernel is scored at its full rank.
     """
+    config = replace(config, training=replace(config.training, rough_landmarks=config.training.landmarks))
     out = Output(spark, out_dir, "grid-search")
-    candidates = fitting.candidates_of(read_table(spark, data_dir, "model_specs"))
+    candidates = candidates_of(read_table(spark, data_dir, "model_specs"))
     examples = pooled_examples(read_screenings(spark, data_dir), ["gds_r3"])
-    tuned = search_grids(examples, candidates, answer_features(), Validation(), options, out)
+    tuned = search_grids(examples, candidates, answer_features(), config, out)
     out.store("winning_models", tuned.refits.estimators().drop("fold", "part"))
     candidate = ["model", "candidate_no"]
     return (
-        tuned.search_log.join(fitting.candidate_table(spark, candidates), candidate)
+        tuned.search_log.join(candidate_table(spark, candidates), candidate)
         .join(tuned.winners.select(*candidate, "inner_score"), candidate, "left")
         .select(
             *candidate,
@@ -51,70 +51,70 @@ def grid_search(
 
 
 def nested_predictions(
-    spark: SparkSession,
-    data_dir: str,
-    target: str,
-    model: str,
-    out_dir: str | None = None,
-    validation: Validation = Validation(),
-    options: TrainingOptions = TrainingOptions(),
+    forms: DataFrame, target: str, model: str, out: Output, config: ExperimentConfig = ExperimentConfig()
 ) -> DataFrame:
     """Predict every example of a target out of fold, beside the setting that its fold chose.
 
     Folds, inner scores, predictions and warnings are stored.
     """
-    out = Output(spark, out_dir, f"nested-{model}")
-    design = designs.nested(pooled_examples(read_screenings(spark, data_dir), [target]), validation, out)
-    candidates = fitting.candidates_of(standard_specs(spark, [model]))
-    run = cross_validate(design, candidates, answer_features(), validation, options, out)
+    design = designs.nested(pooled_examples(forms, [target], config.answers), config.validation, out)
+    candidates = candidates_of(standard_specs(out.spark, [model]))
+    run = cross_validate(design, candidates, answer_features(config.answers), config, out)
     one_per_fold = F.broadcast(run.tuned.winners.select("fold", "params_text", "inner_score"))
-    return run.predictions.join(one_per_fold, "fold").select(
-        "row_id", "label", "fold", "prediction", "params_text", "inner_score"
-    )
+    explained = run.predictions.join(one_per_fold, "fold")
+    return explained.select("row_id", "label", "fold", "prediction", "params_text", "inner_score")
+
+
+def _nested(spark: SparkSession, data_dir: str, out_dir: str | None, target: str, model: str) -> DataFrame:
+    return nested_predictions(read_screenings(spark, data_dir), target, model, Output(spark, out_dir, model))
 
 
 def nested_cv_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict ``gds`` out of fold with tuned logistic regression."""
-    return nested_predictions(spark, data_dir, "gds", "logistic", out_dir)
+    """Predict ``gds`` out of fold with logistic regression, tuned without seeing the fold it predicts."""
+    return _nested(spark, data_dir, out_dir, "gds", "logistic")
 
 
 def nested_cv_svm_linear(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict ``gds_r2`` out of fold with tuned linear support vector machines."""
-    return nested_predictions(spark, data_dir, "gds_r2", "svm_linear", out_dir)
+    """Predict ``gds_r2`` out of fold with tuned linear support vector machines that vote by class pair."""
+    return _nested(spark, data_dir, out_dir, "gds_r2", "svm_linear")
 
 
 def nested_cv_svm_rbf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict ``gds_r3`` out of fold with a tuned radial support vector machine."""
-    return nested_predictions(spark, data_dir, "gds_r3", "svm_rbf", out_dir)
+    """Predict ``gds_r3`` out of fold with a radial support vector machine, tuned in cost and width."""
+    return _nested(spark, data_dir, out_dir, "gds_r3", "svm_rbf")
 
 
 def nested_cv_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict ``gds_r1`` out of fold with a tuned decision tree."""
-    return nested_predictions(spark, data_dir, "gds_r1", "tree", out_dir)
+    """Predict ``gds_r1`` out of fold with a decision tree, tuned in depth and leaf size."""
+    return _nested(spark, data_dir, out_dir, "gds_r1", "tree")
 
 
 def nested_cv_knn(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predict ``gds_r4`` out of fold with tuned nearest neighbours."""
-    return nested_predictions(spark, data_dir, "gds_r4", "knn", out_dir)
+    """Predict ``gds_r4`` out of fold with nearest neighbours, tuned in number, metric and vote weights."""
+    return _nested(spark, data_dir, out_dir, "gds_r4", "knn")
 
 
-def learning_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learning_curve(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: ExperimentConfig = ExperimentConfig()
+) -> DataFrame:
     """Show whether more forms would help: each untuned model's held-out F1 at eight training sizes."""
-    examples, out = pooled_examples(read_screenings(spark, data_dir)), Output(spark, out_dir, "curves")
-    curves = learning_curves(examples, MODELS, answer_features(), Validation(), TrainingOptions(), out)
+    examples = pooled_examples(read_screenings(spark, data_dir), config.chosen_targets, config.answers)
+    curves = learning_curves(examples, MODELS, config, Output(spark, out_dir, "curves"))
     return curves.withColumnRenamed("dataset", "target")
 
 
-def model_fit_cost(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_fit_cost(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, config: ExperimentConfig = ExperimentConfig()
+) -> DataFrame:
     """Time each untuned model on the first fold of ``gds_r2``, beside the F1 that the time buys.
 
     ``fit_seconds`` is wall-clock time for fitting and predicting, one model at a time, and varies
     between runs. Counting the examples into ``n_points`` is shared and not included.
     """
-    validation, candidates = Validation(), [fitting.Candidate(model) for model in MODELS]
     examples, out = pooled_examples(read_screenings(spark, data_dir), ["gds_r2"]), Output(spark, out_dir, "fit-cost")
-    design = designs.single_level(examples, validation.max_outer_folds, validation.outer_seed, out)
-    data = fitting.data_for(candidates, design.rows, design.splits[:1], answer_features(), TrainingOptions())
+    design = designs.single_level(examples, config.validation.max_outer_folds, config.validation.outer_seed, out)
+    candidates = [Candidate(model) for model in MODELS]
+    data = fitting.data_for(candidates, design.rows, design.splits[:1], answer_features(), config.training)
     tasks, timed = fitting.tasks_for(data, candidates), []
     for model in MODELS:
         started = time.perf_counter()
@@ -122,6 +122,5 @@ def model_fit_cost(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         seconds = time.perf_counter() - started
         timed.append(fitted.confusion().withColumn("fit_seconds", F.lit(round(seconds, 3))))
     scores = metrics.scores(reduce(DataFrame.unionByName, timed), [*SPLIT, "model", "fit_seconds"])
-    return scores.join(data.stats, SPLIT).select(
-        "model", F.col("n_examples").alias("n_train"), "n_test", "n_points", "fit_seconds", "f1_macro"
-    )
+    sized = scores.join(data.stats.withColumnRenamed("n_examples", "n_train"), SPLIT)
+    return sized.select("model", "n_train", "n_test", "n_points", "fit_seconds", "f1_macro")

@@ -1 +1 @@
-"""Choosing and judging models: grid search, nested cross-validation, learning curves, saved runs."""
+"""Choosing and scoring models: grid search, nested cross-validation, learning curves, saved runs."""

@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from foldwise.models.fitting import candidates_of
+from foldwise.models.candidates import candidates_of
 from foldwise.operators.catalog import standard_specs
 from foldwise.plans import validation
 from tests import plain

@@ -9,13 +9,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from foldwise.models.fitting import Candidate, candidates_of, data_for, fit, fit_whole, models_of, tasks_for
+from foldwise.models.candidates import Candidate, candidates_of, models_of
+from foldwise.models.fitting import data_for, fit, fit_whole, tasks_for
 from foldwise.models.training import Split, TrainingOptions
 from foldwise.operators import features
 from foldwise.operators.catalog import standard_specs
 from foldwise.operators.features import FeatureSet, answer_features
 from foldwise.plans import classifiers
 from foldwise.schema import ANSWERS, TARGETS
+from foldwise.selection.designs import pooled_examples
 from foldwise.sources.tables import read_screenings
 from tests import plain
 from tests.samples import answers_of, complete_forms, form, training_set, write_forms
@@ -192,7 +194,7 @@ def test_one_class_or_no_examples_fit_only_what_can_be_fitted(spark, tmp_path):
 
 def test_solvers_converge_when_the_points_stand_for_a_trillion_rows(spark, forms_dir):
     candidates = [Candidate(model, 1, (("C", "10"),)) for model in ("logistic", "svm_linear", "svm_rbf")]
-    examples, everything = classifiers.pooled_examples(read_screenings(spark, forms_dir), ["gds"]), F.lit(True)
+    examples, everything = pooled_examples(read_screenings(spark, forms_dir), ["gds"]), F.lit(True)
     data = data_for(candidates, examples, [Split(0, 0, everything, everything)], answer_features(), TrainingOptions())
     copies = 3_000_000_000
     sizes = {

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from foldwise import cli
 from foldwise.config import ExperimentConfig, Validation
 from foldwise.functions.estimators import is_readable
-from foldwise.models.fitting import candidates_of
+from foldwise.models.candidates import candidates_of
 from foldwise.operators import saved_models
 from foldwise.operators.catalog import standard_specs
 from foldwise.plans import ablation, analysis, experiment
-from foldwise.plans.classifiers import pooled_examples
 from foldwise.schema import ANSWERS
+from foldwise.selection.designs import pooled_examples
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import MissingColumnsError, read_screenings, save_dataset
 from tests import plain

@@ -4,16 +4,18 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
-from foldwise.config import Validation
-from foldwise.models.fitting import CLASSIFIERS, Candidate, FitError
+from foldwise.config import ExperimentConfig, Validation
+from foldwise.models.candidates import Candidate
+from foldwise.models.fitting import FitError
 from foldwise.models.mllib import from_mllib
+from foldwise.models.registry import CLASSIFIERS
 from foldwise.models.training import TrainingOptions
 from foldwise.operators.features import answer_features
 from foldwise.plans import validation
-from foldwise.plans.classifiers import pooled_examples
 from foldwise.schema import ANSWERS, MODELS
 from foldwise.selection import designs
 from foldwise.selection.curves import learning_curves
+from foldwise.selection.designs import pooled_examples
 from foldwise.selection.nested import cross_validate
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import read_screenings
@@ -29,10 +31,11 @@ def test_each_fold_is_predicted_by_its_refitted_winner(spark, forms_dir, tmp_pat
 
 
 def test_a_folds_answers_reach_neither_its_setting_nor_its_model(spark, forms_dir, tmp_path):
-    few_landmarks = TrainingOptions(landmarks=24, rough_landmarks=12)
+    config = ExperimentConfig(training=TrainingOptions(landmarks=24, rough_landmarks=12))
 
     def first_fold(data_dir):
-        found = validation.nested_predictions(spark, data_dir, "gds_r3", "svm_rbf", options=few_landmarks)
+        forms = read_screenings(spark, data_dir)
+        found = validation.nested_predictions(forms, "gds_r3", "svm_rbf", Output(spark), config)
         return sorted(found.where("fold = 1").collect())
 
     before = first_fold(forms_dir)
@@ -43,7 +46,8 @@ def test_a_folds_answers_reach_neither_its_setting_nor_its_model(spark, forms_di
 
 def test_nested_neighbours_do_not_depend_on_blocks(spark, forms_dir):
     def predicted(options):
-        return validation.nested_predictions(spark, forms_dir, "gds", "knn", None, Validation(2, 2), options).collect()
+        forms, config = read_screenings(spark, forms_dir), ExperimentConfig(validation=Validation(2), training=options)
+        return validation.nested_predictions(forms, "gds", "knn", Output(spark), config).collect()
 
     assert_same_rows(predicted(TrainingOptions(block_points=150)), predicted(TrainingOptions()))
 
@@ -84,9 +88,7 @@ def test_curves_train_on_the_lowest_ids_and_score_failed_fits_zero(spark, tmp_pa
         row |= {"gds_r1": 1 + (at == 1) if at < 20 else None, "gds_r2": 1 if at == 1 else None}
     data_dir, out = write_forms(tmp_path, forms), Output(spark, str(tmp_path / "out"))
     examples = pooled_examples(read_screenings(spark, data_dir), ["gds_r1", "gds_r2", "gds_r3"])
-    curves = learning_curves(
-        examples, ["logistic", "tree", "knn"], answer_features(), Validation(), TrainingOptions(), out
-    ).collect()
+    curves = learning_curves(examples, ["logistic", "tree", "knn"], ExperimentConfig(), out).collect()
     assert len(curves) == 2 * 3 * 8 and any(row.f1_mean == 0 for row in curves)
 
     by_target, complete = stored(out, "folds").sort_values("row_id").groupby("dataset"), complete_forms(data_dir)
@@ -113,12 +115,17 @@ def test_an_mllib_estimator_is_tuned_like_a_built_in_model(spark, forms_dir, tmp
     def stump(params):
         return DecisionTreeClassifier(maxDepth=int(params["max_depth"]), weightCol="weight")
 
-    monkeypatch.setitem(CLASSIFIERS, "stump", from_mllib(stump))
+    monkeypatch.setitem(CLASSIFIERS, "stump", from_mllib(stump, ["max_depth"]))
     candidates = [Candidate(model, 1, (("max_depth", "1"),)) for model in ("stump", "tree")]
-    two_by_two, out = Validation(2, 2), Output(spark, str(tmp_path))
-    design = designs.nested(pooled_examples(read_screenings(spark, forms_dir), ["gds_r3"]), two_by_two, out)
-    run = cross_validate(design, candidates, answer_features(), two_by_two, TrainingOptions(), out)
+    config, out = ExperimentConfig(validation=Validation(2)), Output(spark, str(tmp_path))
+    design = designs.nested(pooled_examples(read_screenings(spark, forms_dir), ["gds_r3"]), config.validation, out)
+    run = cross_validate(design, candidates, answer_features(), config, out)
     for table in (run.predictions, run.tuned.search_log):
         theirs, ours = (table.where(f"model = '{model}'").drop("model").collect() for model in ("stump", "tree"))
         assert ours
         assert_same_rows(theirs, ours)
+
+
+def test_a_misspelt_parameter_is_an_error():
+    with pytest.raises(ValueError, match="tree has no parameter depth"):
+        Candidate("tree", 1, (("depth", "3"),))
