@@ -15,6 +15,12 @@ def position_of_max(values: Column) -> Column:
     return -F.array_max(ranked)["back"]
 
 
+def commonest(values: Column) -> Column:
+    """The most frequent element; the lowest wins a tie."""
+    ranked = F.transform(values, lambda value: F.struct(F.size(F.array_remove(values, value)), value.alias("value")))
+    return F.array_min(ranked)["value"]
+
+
 def collect_ordered(value: Column | str, *order: Column | str) -> Column:
     """Aggregate: a group's values sorted by ``order``. For groups with a known small bound."""
     parts = [F.col(part) if isinstance(part, str) else part for part in (*order, value)]

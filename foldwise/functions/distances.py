@@ -66,23 +66,25 @@ def _shortlist(queries: np.ndarray, vectors: np.ndarray, k: int, metric: str) ->
     if not len(queries) or not len(vectors):
         return np.empty(0, int), np.empty(0, int)
     both = np.concatenate([queries, vectors])
-    both -= both.min(axis=0)
-    spans = both.max(axis=0)
+    both -= np.partition(both, len(both) // 2, axis=0)[len(both) // 2]
     by_product = metric == "euclidean"
-    if not by_product and ((both == 0) | (both == spans)).all():
-        # On two-valued features, Manhattan distance is a squared Euclidean distance.
-        both, by_product = np.sqrt(both), True
+    if not by_product and ((both == both.min(axis=0)) | (both == both.max(axis=0))).all():
+        # On two-valued features, one value now being 0, Manhattan distance is a squared Euclidean distance.
+        both, by_product = np.sqrt(np.abs(both)), True
     left, right = both[: len(queries)], np.ascontiguousarray(both[len(queries) :].T)
-    norms, margin = (right**2).sum(axis=0), MARGIN * (1 + (both**2).sum(axis=1).max())
+    sizes = (left**2).sum(axis=1, keepdims=True)
+    if by_product:
+        # This product is the squared distance less the query's own squared length, which ranks alike.
+        left, right = np.column_stack([-2 * left, np.ones(len(left))]), np.vstack([right, (right**2).sum(axis=0)])
 
     found, step, kth = [], max(1, _CHUNK // len(vectors)), min(k, len(vectors)) - 1
     for start in range(0, len(left), step):
         chunk = left[start : start + step]
         if by_product:
-            farness = (-2 * chunk) @ right
-            farness += norms
+            farness = chunk @ right
         else:
             farness = sum(np.abs(ours[:, None] - theirs) for ours, theirs in zip(chunk.T, right))
-        cut_off = np.partition(farness, kth, axis=1)[:, [kth]] + margin
+        cut_off = np.partition(farness, kth, axis=1)[:, [kth]]
+        cut_off += MARGIN * (1 + np.abs(cut_off) + sizes[start : start + step])
         found.append(np.flatnonzero(farness <= cut_off) + start * len(vectors))
     return np.divmod(np.concatenate(found), len(vectors))

@@ -75,6 +75,15 @@ class Block:
 Work = Callable[[Block, list[dict]], Iterable[dict]]
 
 
+def _task(tasks: pa.Table, at: int) -> dict:
+    """A row as plain values; lists of doubles, which can be long, become arrays."""
+    task = {}
+    for name, kind, column in zip(tasks.schema.names, tasks.schema.types, tasks.columns):
+        is_numeric = pa.types.is_list(kind) and kind.value_type == pa.float64()
+        task[name] = column[at].values.to_numpy() if is_numeric else column[at].as_py()
+    return task | {"params": {pair["param"]: pair["choice"] for pair in task.get("params", ())}}
+
+
 def dealt(rows: DataFrame, keys: Sequence[str] = BLOCK) -> DataFrame:
     """``rows`` partitioned by the ``slot`` of their block, unless they already are.
 
@@ -96,9 +105,7 @@ def on_blocks(
     schema = arrow_schema(types)
 
     def run(block_points: pa.Table, block_tasks: pa.Table) -> pa.Table:
-        todo = block_tasks.to_pylist()
-        for task in todo:
-            task["params"] = {pair["param"]: pair["choice"] for pair in task.get("params", ())}
+        todo = [_task(block_tasks, at) for at in range(block_tasks.num_rows)]
         results = work(Block(block_points, todo[0]), todo) if todo and block_points.num_rows else ()
         return pa.Table.from_pylist(list(results), schema)
 
@@ -109,9 +116,8 @@ def on_blocks(
 
 def on_single_blocks(data: TrainingData, tasks: DataFrame, work: Work, with_ids: bool = False) -> DataFrame:
     """``on_blocks`` for the splits that have one block, whose fits need no exchange between tasks."""
-    points = data.blocks(several=False)
     alone = tasks.where(F.col("n_blocks") == 1)
-    return on_blocks(points if with_ids else points.drop("first_ids"), alone, work, keys=SPLIT)
+    return on_blocks(data.blocks(several=False, with_ids=with_ids), alone, work, keys=SPLIT)
 
 
 def for_each_block(tasks: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import collect_ordered
 from foldwise.functions.batches import flattened, places
 from foldwise.functions.distances import Members, Neighbours, nearest_members
-from foldwise.functions.numbers import DECIMALS, settled
+from foldwise.functions.numbers import DECIMALS, in_last_decimals
 from foldwise.models.blocks import Block, for_each_block, on_blocks, on_single_blocks
 from foldwise.models.training import SPLIT, TrainingData
+from foldwise.neighbours.exact import exact_neighbours
 from foldwise.operators.features import standardized
-from foldwise.operators.neighbours import exact_neighbours
 from foldwise.operators.skew import lookup
 
 
@@ -73,7 +73,7 @@ def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
     if data.most_blocks <= 1:
         return pieces
 
-    points = data.blocks(several=True)
+    points = data.blocks(several=True, with_ids=True)
     scaled = lookup(points, data.stats.select(*SPLIT, "means", "scales"), SPLIT).withColumns(
         {"features": standardized(data.features.size), "asks": F.col("n_test") > 0}
     )
@@ -81,7 +81,9 @@ def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
 
     def with_neighbours(listed: DataFrame, metric: str) -> DataFrame:
         found = exact_neighbours(scaled, max(map(n_neighbors, settings)), SPLIT, metric)
-        nearest_first = collect_ordered(F.struct(*Neighbours._fields[1:]), settled("distance"), "row_id")
+        nearest_first = collect_ordered(
+            F.struct(*Neighbours._fields[1:]), in_last_decimals(F.col("distance")), "row_id"
+        )
         return listed.join(
             found.groupBy(*SPLIT, "pattern").agg(nearest_first.alias(metric)), [*SPLIT, "pattern"], "left"
         )

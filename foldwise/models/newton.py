@@ -69,6 +69,9 @@ class Solver(ABC):
     def move(self, merits: np.ndarray) -> None:
         """Take a step, chosen from the total merits."""
 
+    def release(self) -> None:
+        """Free whatever can be rebuilt, so that a task holds the working arrays of one solver at a time."""
+
     def exchange(self, totals: np.ndarray | None) -> np.ndarray:
         """Take the totals of the last contributions and give the next; an empty one means finished."""
         state = self.state
@@ -112,8 +115,8 @@ class Fit(ABC):
         """The block's piece of the result."""
 
 
-def fit_all(data: TrainingData, tasks: DataFrame, start: Callable[[Block, dict], Fit]) -> DataFrame:
-    """Train the fit that ``start`` sets up for each task, and return the pieces that the blocks report."""
+def fit_all(data: TrainingData, tasks: DataFrame, start: type[Fit]) -> DataFrame:
+    """Train a fit of the kind ``start`` for each task, and return the pieces that the blocks report."""
     tasks = tasks.withColumn("max_iterations", F.lit(data.options.max_iterations))
 
     def resume(block: Block, task: dict) -> Fit:
@@ -129,15 +132,18 @@ def fit_all(data: TrainingData, tasks: DataFrame, start: Callable[[Block, dict],
                 contribution = solver.exchange(None)
                 while len(contribution):
                     contribution = solver.exchange(contribution)
+                solver.release()
             yield fit.report() | {"converged": all(solver.state.converged for solver in fit.solvers)}
 
     def advance(block: Block, todo: list[dict]) -> Iterator[dict]:
         for task in todo:
             solvers = resume(block, task).solvers
             ends = np.cumsum([solver.state.sent or 0 for solver in solvers])
-            totals = np.split(np.array(task.get("totals", ())), ends)
-            contribution = np.concatenate([solver.exchange(own) for solver, own in zip(solvers, totals)])
-            states = pickle.dumps([solver.state for solver in solvers])
+            parts = []
+            for solver, totals in zip(solvers, np.split(np.array(task.get("totals", ())), ends)):
+                parts.append(solver.exchange(totals))
+                solver.release()
+            contribution, states = np.concatenate(parts), pickle.dumps([solver.state for solver in solvers])
             outcome = {"states": states, "contribution": contribution, "running": len(contribution) > 0}
             yield {key: task[key] for key in (*FIT, "block")} | outcome
 
@@ -145,7 +151,9 @@ def fit_all(data: TrainingData, tasks: DataFrame, start: Callable[[Block, dict],
     if data.most_blocks <= 1:
         return pieces
     # The blocks stay where they are for all passes; a lost one is rebuilt from the checkpointed counts.
-    points = dealt(data.blocks(several=True).drop("first_ids")).sortWithinPartitions("slot", *BLOCK).persist()
+    # The name keeps this cache apart from those of models that train alongside and finish sooner.
+    own_blocks = data.blocks(several=True).withColumn("cached_for", F.lit(start.__name__))
+    points = dealt(own_blocks).sortWithinPartitions("slot", *BLOCK).persist()
     occupied = points.select(*BLOCK).distinct().withColumn("n_blocks", F.count("*").over(Window.partitionBy(*SPLIT)))
     try:
         spread = pin(tasks.drop("n_blocks").join(occupied, SPLIT))

@@ -7,6 +7,7 @@ machine fit each training pattern on its own, which is most of what a narrow ker
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import combinations
 from typing import NamedTuple
 
@@ -58,7 +59,7 @@ class _HingeLoss(Solver):
     def __init__(self, design: np.ndarray, remainder: np.ndarray, costs: np.ndarray, precision: _Precision, task: dict):
         super().__init__(len(design), task)
         self.used = np.flatnonzero(costs.any(axis=1))
-        self.design, self.remainder, self.precision = design.take(self.used, axis=1), remainder[self.used], precision
+        self._all_patterns, self.remainder, self.precision = design, remainder[self.used], precision
         costs = costs[self.used] * np.minimum(1, precision.max_cost / np.add(*costs[self.used].T))[:, None]
         self.owner, side = np.nonzero(costs)
         self.cost, self.sign = costs[self.owner, side], 2.0 * side - 1
@@ -70,6 +71,14 @@ class _HingeLoss(Solver):
         # The gap is kept as a share of the first one, which is the total cost of all blocks.
         self.state.gap, self.state.total_cost, self.state.last_step = 1.0, None, 0.5
 
+    @cached_property
+    def design(self) -> np.ndarray:
+        """The columns of this machine's patterns."""
+        return self._all_patterns.take(self.used, axis=1)
+
+    def release(self) -> None:
+        vars(self).pop("design", None)
+
     @property
     def _is_bold(self) -> bool:
         return self.state.iterations < self.precision.bold_steps
@@ -165,30 +174,36 @@ class _LinearFit(_PairwiseFit):
         super().__init__(block, task, block.scaled, np.zeros(len(block.patterns)), _LINEAR)
 
 
-class _RadialFit(_PairwiseFit):
-    def __init__(self, block: Block, task: dict):
-        count = task["n_landmarks"]
-        self.landmarks = np.array(task.get("landmarks") or _draw_landmarks(block, count)[1])[:count]
-        gamma = task["params"].get("gamma", "scale")
-        # Standardised, a varying feature has variance 1 and a constant one 0, so 'scale' is one over their number.
-        self.gamma = 1 / max(task["n_varying"], 1) if gamma == "scale" else float(gamma)
-        strengths, axes = np.linalg.eigh(self._kernel(self.landmarks))
+class _RadialBasis:
+    """A block's Nystroem features for one kernel width, and the ``remainder`` of the kernel's diagonal."""
+
+    def __init__(self, block: Block, landmarks: np.ndarray, gamma: float):
+        self.landmarks, self.gamma = landmarks, gamma
+        strengths, axes = np.linalg.eigh(self._kernel(landmarks))
         strong = strengths > 1e-8 * strengths[-1]
         self.whitening = axes[:, strong] / np.sqrt(strengths[strong])
-        basis = self._kernel(block.scaled) @ self.whitening
-        remainder = np.maximum(1 - (basis**2).sum(axis=1), 0)
-        super().__init__(block, task, basis, remainder, _ROUGH if task["rough"] else _RADIAL)
+        self.features = self._kernel(block.scaled) @ self.whitening
+        self.remainder = np.maximum(1 - (self.features**2).sum(axis=1), 0)
 
     def _kernel(self, vectors: np.ndarray) -> np.ndarray:
         # The floor keeps products clear of subnormal numbers, which are a hundred times slower.
         return np.exp(np.maximum(-self.gamma * squared_distances(vectors, self.landmarks), -40))
 
+
+class _RadialFit(_PairwiseFit):
+    def __init__(self, block: Block, task: dict):
+        count, gamma = task["n_landmarks"], task["params"].get("gamma", "scale")
+        landmarks = np.array(task.get("landmarks") or _draw_landmarks(block, count)[1])[:count]
+        # Standardised, a varying feature has variance 1 and a constant one 0, so 'scale' is one over their number.
+        self.basis = _RadialBasis(block, landmarks, 1 / max(task["n_varying"], 1) if gamma == "scale" else float(gamma))
+        super().__init__(block, task, self.basis.features, self.basis.remainder, _ROUGH if task["rough"] else _RADIAL)
+
     def _parameters(self, weights: np.ndarray, offsets: np.ndarray) -> dict:
         trained = self.block.train.any(axis=1)
         return {
-            "gamma": self.gamma,
-            "landmarks": self.landmarks.tolist(),
-            "coefs": (weights @ self.whitening.T).tolist(),
+            "gamma": self.basis.gamma,
+            "landmarks": self.basis.landmarks.tolist(),
+            "coefs": (weights @ self.basis.whitening.T).tolist(),
             "offset_patterns": self.block.patterns[trained],
             "offsets": offsets[trained].ravel(),
         }
@@ -225,7 +240,7 @@ def fit_radial(data: TrainingData, tasks: DataFrame) -> DataFrame:
 
     if data.most_blocks > 1:
         types = f"{SPLIT_TYPES}, key double, landmark array<double>"
-        nominees = on_blocks(data.blocks(several=True).drop("first_ids"), for_each_block(data.stats), nominate, types)
+        nominees = on_blocks(data.blocks(several=True), for_each_block(data.stats), nominate, types)
         drawn = top_rows(nominees, SPLIT, ["key"], count).groupBy(*SPLIT)
         tasks = tasks.join(drawn.agg(collect_ordered("landmark", "key").alias("landmarks")), SPLIT, "left")
     return fit_all(data, tasks, _RadialFit)

@@ -6,7 +6,7 @@ For yes/no answers it stops growing once every pattern has been seen. A split's
 blocks of bounded size, and a task never holds more than one block.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -55,7 +55,7 @@ class TrainingOptions:
 class TrainingData:
     """The points of some splits, and each split's ``stats``: classes, scaler and number of blocks.
 
-    The three counts are taken over all splits. They are what broadcasts are checked against.
+    ``n_split_classes`` counts the classes of all splits, and bounds what is broadcast per split.
     """
 
     rows: DataFrame
@@ -65,10 +65,9 @@ class TrainingData:
     points: DataFrame
     stats: DataFrame
     n_split_classes: int
-    n_points: int
     most_blocks: int
 
-    def parts(self, numbers: Sequence[int]) -> "TrainingData":
+    def parts(self, numbers: Collection[int]) -> "TrainingData":
         """The splits with these ``part`` numbers. The counts stay valid as upper bounds."""
         chosen = F.col("part").isin(*numbers)
         splits = [split for split in self.splits if split.part in numbers]
@@ -82,13 +81,14 @@ class TrainingData:
         rows = self.rows.select("dataset", "row_id", "pattern", "label", F.inline(F.array(*tested_in)))
         return rows.where(F.col("part").isNotNull())
 
-    def blocks(self, several: bool) -> DataFrame:
+    def blocks(self, several: bool, with_ids: bool = False) -> DataFrame:
         """With their ``block`` number, the points of the splits that have several blocks, or just one."""
+        points = self.points if with_ids else self.points.drop("first_ids")
         if not several and self.most_blocks <= 1:
-            return self.points.withColumn("block", F.lit(0))
+            return points.withColumn("block", F.lit(0))
         sizes = self.stats.where((F.col("n_blocks") > 1) == several).select(*SPLIT, "n_blocks")
         block = F.pmod(F.xxhash64("pattern"), "n_blocks").cast("int")
-        return sized_lookup(self.points, sizes, SPLIT, self.n_split_classes).withColumn("block", block).drop("n_blocks")
+        return sized_lookup(points, sizes, SPLIT, self.n_split_classes).withColumn("block", block).drop("n_blocks")
 
 
 def training_data(
@@ -121,7 +121,7 @@ def training_data(
         .where(F.col("n_train") + F.col("n_test") > 0)
     )
     stats = pin(_split_stats(points, features.size, options.block_points))
-    counts = stats.agg(F.sum(F.size("classes")), F.sum("n_points"), F.max("n_blocks")).first()
+    counts = stats.agg(F.sum(F.size("classes")), F.max("n_blocks")).first()
     return TrainingData(rows, splits, features, options, points, stats, *[count or 0 for count in counts])
 
 
@@ -135,22 +135,18 @@ def _with_first_ids(
     """
     trains = F.array(*[F.coalesce(split.train, F.lit(False)) for split in splits]).alias("trains")
     flagged = rows.select(*cell, "row_id", trains).where(F.array_contains("trains", True))
-    first_ids = F.transform(
-        "n_train", lambda _, at: F.slice(F.filter("earliest", lambda row: row["trains"][at])["row_id"], 1, wanted)
-    )
-    complete = (
-        F.transform("first_ids", F.size) == F.transform("n_train", lambda n: F.least(n, F.lit(wanted)).cast("int"))
-    )
-    depth = 8 * wanted
+    earliest = F.sort_array(F.collect_list(F.struct("row_id", "trains"))).alias("earliest")
+
+    def first_ids(_: Column, split: Column) -> Column:
+        training = F.filter(F.coalesce("earliest", F.array()), lambda row: row["trains"][split])
+        return F.slice(training["row_id"], 1, wanted)
+
+    expected = F.transform("n_train", lambda n: F.least(n, F.lit(wanted)).cast("int"))
+    complete, depth = F.transform("first_ids", F.size) == expected, 8 * wanted
     while True:
-        earliest = top_rows(flagged, cell, ["row_id"], depth).groupBy(*cell)
-        listed = pin(
-            cells.join(
-                earliest.agg(F.sort_array(F.collect_list(F.struct("row_id", "trains"))).alias("earliest")), cell, "left"
-            )
-            .withColumn("earliest", F.coalesce("earliest", F.array()))
-            .select(*cells.columns, first_ids.alias("first_ids"))
-        )
+        lists = top_rows(flagged, cell, ["row_id"], depth).groupBy(*cell).agg(earliest)
+        listed = cells.join(lists, cell, "left").withColumn("first_ids", F.transform("n_train", first_ids))
+        listed = pin(listed.drop("earliest"))
         if listed.where(~complete).isEmpty():
             return listed
         depth *= 4

@@ -99,8 +99,10 @@ class WorkTable:
     def __init__(self, frame: DataFrame):
         self._spark = frame.sparkSession
         self._own_folder = fresh_folder(self._spark, "work")
-        # A row can be megabytes, so the writer must look at its buffers after each one.
-        frame.write.option("parquet.page.size.row.check.min", 1).parquet(self._own_folder)
+        # A row can be megabytes of distinct numbers: look at the buffers after each, and try no dictionary.
+        frame.write.options(**{"parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}).parquet(
+            self._own_folder
+        )
         self.rows = self._spark.read.schema(frame.schema).parquet(self._own_folder)
 
     def discard(self) -> None:

@@ -134,9 +134,12 @@ class Output:
         """Replace the table ``name`` with ``rows`` and return it as read back."""
         table = self.table(name, file_format)
         table.replace(rows, partition_by)
-        stored = table.read(rows.schema)
+        if not partition_by:
+            return table.read(rows.schema)
+        if not find_paths(self.spark, table.folders()[-1], f"{partition_by[0]}=*"):
+            return rows.limit(0)
         # Tables are partitioned only by names that are never null, and a folder name cannot be empty.
-        return stored.fillna("", list(partition_by)) if partition_by else stored
+        return table.read(rows.schema).fillna("", list(partition_by))
 
     def report(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and store several CSV tables side by side, and return them as read back."""

@@ -75,13 +75,14 @@ def training_set(forms, target):
 
 
 def random_vectors(n_rows, size=64, n_classes=3, seed=0):
-    """Clustered vectors with zero-based labels, of which a sixth are copies of one, and some unusable rows."""
+    """Clustered, labelled vectors, of which a sixth are copies of one, with outliers and unusable rows."""
     random = np.random.default_rng(seed)
     labels = random.integers(n_classes, size=n_rows)
     vectors = (
         random.normal(size=(n_classes, size))[labels] * 0.4 + random.normal(size=(n_rows, size))
     ).astype("float32")
     vectors[::6] = vectors[0]
+    vectors[200:203] *= 1e30
     ids = random.permutation(3 * n_rows)[:n_rows]
     rows = [{"vec_id": int(i), "embedding": v.tolist(), "label": int(y)} for i, v, y in zip(ids, vectors, labels)]
     unusable = [

@@ -6,7 +6,9 @@ from functools import partial
 import numpy as np
 import pytest
 
-from foldwise.operators import neighbours
+from foldwise.neighbours.approximate import approximate_neighbours
+from foldwise.neighbours.exact import exact_neighbours
+from foldwise.neighbours.rows import nearest_others
 from foldwise.operators.features import vector_examples
 from foldwise.plans import vectors
 from foldwise.schema import MODELS
@@ -37,7 +39,7 @@ def test_skipping_far_cells_loses_no_neighbour_even_among_ties(spark, tmp_path):
     x, ids = random.integers(0, 30, size=(700, 2)).astype(float) + 1e6, random.permutation(700)
     rows = [{"vec_id": int(i), "embedding": vector.tolist(), "label": 0} for i, vector in zip(ids, x)]
     examples = vector_examples(read_table(spark, write_vectors(tmp_path, rows), "embeddings"), "vec_id", "embedding", 2)
-    found = neighbours.nearest_others(examples, 5, partial(neighbours.exact_neighbours, tile=12)).collect()
+    found = nearest_others(examples, 5, partial(exact_neighbours, tile=12)).collect()
     expected = {ids[at]: ids[_true_neighbours(x, ids, at)[0]].tolist() for at in range(len(x))}
     assert {line.row_id: [near.row_id for near in line.neighbours] for line in found} == expected
 
@@ -59,6 +61,18 @@ def test_approximate_neighbours_are_close_and_truly_measured(spark, tmp_path):
     assert np.mean(found.distance[: len(best)] <= 1.1 * best) > 0.97
 
 
+@pytest.mark.parametrize("stretch", [1.1, 1.0])
+def test_approximate_search_works_on_until_its_probes_are_close_enough(spark, tmp_path, stretch):
+    rows, (x, _, ids) = random_vectors(900)
+    examples = vector_examples(
+        read_table(spark, write_vectors(tmp_path, rows), "embeddings"), "vec_id", "embedding", 64
+    )
+    found = nearest_others(examples, 5, partial(approximate_neighbours, stretch=stretch, tile=8)).collect()
+    best = {ids[at]: _true_neighbours(x, ids, at)[1] for at in range(len(x))}
+    close = [[near.distance for near in row.neighbours] <= stretch * best[row.row_id] + 1e-9 for row in found]
+    assert np.mean(close) > 0.95
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
 def test_tables_with_fewer_rows_than_neighbours(spark, tmp_path, n_rows):
     data_dir = write_vectors(tmp_path, random_vectors(4)[0][4 - n_rows :])
