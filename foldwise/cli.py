@@ -18,7 +18,7 @@ from foldwise.plans.experiment import run_experiment
 from foldwise.plans.profiling import write_profile
 from foldwise.session import build_session
 from foldwise.sources.outputs import Output
-from foldwise.sources.tables import DATASET_FORMATS, load_dataset
+from foldwise.sources.tables import DATASET_FORMATS, load_dataset, require_row_ids
 
 _SWITCHES = {
     "skip_profile": "do not profile the table",
@@ -76,10 +76,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Carry out a parsed command and return its main table."""
     out = Output(spark, arguments.out)
     if "job" in arguments:
-        stores_tables = "out_dir" in inspect.signature(arguments.job).parameters
-        return out.store(
-            "result", arguments.job(spark, arguments.tables, **{"out_dir": out.path} if stores_tables else {})
-        )
+        folder = {"out_dir": out.path} if "out_dir" in inspect.signature(arguments.job).parameters else {}
+        return out.store("result", arguments.job(spark, arguments.tables, **folder))
 
     config = ExperimentConfig.from_toml(arguments.config) if arguments.config else ExperimentConfig()
     overrides = {name: value for name in ("targets", *_SWITCHES) if (value := getattr(arguments, name, None))}
@@ -87,6 +85,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     forms = load_dataset(spark, arguments.table, arguments.format, config.column_types, list(config.column_types))
     if arguments.command == "profile":
         return write_profile(forms, out, config.answers, config.chosen_targets)
+    require_row_ids(forms)
     specs = spark.read.parquet(arguments.models) if arguments.models else standard_specs(spark)
     return (run_experiment if arguments.command == "experiment" else run_ablation)(forms, specs, config, out)
 

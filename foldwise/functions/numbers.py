@@ -29,6 +29,11 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def rows_where(condition: Column, count: str = "n_rows") -> Column:
+    """Aggregate over counted rows: how many of them meet ``condition``."""
+    return F.sum(F.when(condition, F.col(count)).otherwise(0))
+
+
 def spread(value: Column | str) -> Column:
     """Aggregate: the sample standard deviation, and 0 for a single value."""
     return settled(F.coalesce(F.stddev_samp(value), F.lit(0.0)))

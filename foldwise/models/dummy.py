@@ -1,6 +1,6 @@
 """The chance baseline: each row gets a class drawn from the class shares of its training split."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.models.training import FIT, SPLIT, TrainingData
@@ -9,26 +9,12 @@ from foldwise.operators.skew import sized_lookup
 
 def draws(data: TrainingData) -> DataFrame:
     """A ``prediction`` for each split's test rows, from a seeded hash of ``row_id`` and nothing else."""
-    ends = F.aggregate(
-        "class_sizes",
-        F.array(F.lit(0).cast("bigint")),
-        lambda sums, size: F.array_append(sums, F.element_at(sums, -1) + size),
-    )
-    ranges = (
-        data.stats.withColumn("ends", ends)
-        .select(*SPLIT, "n_examples", "ends", F.posexplode("classes").alias("at", "prediction"))
-        .select(
-            *SPLIT,
-            "n_examples",
-            "prediction",
-            F.get("ends", "at").alias("low"),
-            F.get("ends", F.col("at") + 1).alias("high"),
-        )
-    )
+    running_size = F.sum("size").over(Window.partitionBy(*SPLIT).orderBy("prediction"))
+    classes = F.inline(F.arrays_zip("classes", "class_sizes")).alias("prediction", "size")
+    ranges = data.stats.select(*SPLIT, "n_examples", classes).withColumn("end", running_size)
     ticket = F.pmod(F.xxhash64(F.lit("baseline"), F.lit(data.options.seed), "row_id"), "n_examples")
-    drawn = sized_lookup(data.test_rows(), ranges, SPLIT, data.n_split_classes).where(
-        (F.col("low") <= ticket) & (ticket < F.col("high"))
-    )
+    in_range = (F.col("end") - F.col("size") <= ticket) & (ticket < F.col("end"))
+    drawn = sized_lookup(data.test_rows(), ranges, SPLIT, data.n_split_classes).where(in_range)
     return drawn.select(*SPLIT, "row_id", "label", "prediction")
 
 

@@ -4,7 +4,6 @@ One search per metric, for the largest number of neighbours, serves all settings
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow.compute as pc
@@ -21,20 +20,29 @@ from foldwise.neighbours.exact import exact_neighbours
 from foldwise.operators.features import standardized
 from foldwise.operators.skew import lookup
 
+_FOUND = ("distance", "row_id", "label")
+
 
 def n_neighbors(params: dict[str, str]) -> int:
     """How many neighbours a setting consults."""
     return int(params.get("n_neighbors", 5))
 
 
+def _choice(params: dict[str, str], param: str, default: str, other: str) -> str:
+    choice = params.get(param, default)
+    if choice not in (default, other):
+        raise ValueError(f"{param} must be {default} or {other}, not {choice}")
+    return choice
+
+
 def _metric(params: dict[str, str]) -> str:
-    return params.get("metric", "euclidean")
+    return _choice(params, "metric", "euclidean", "manhattan")
 
 
 def _vote(block: Block, near: Neighbours, task: dict) -> dict:
     """Each neighbour has one vote, or one over its distance; then those at distance 0 vote alone."""
     weights = (places(near.query) < n_neighbors(task["params"])).astype(float)
-    if {"uniform": False, "distance": True}[task["params"].get("weights", "uniform")]:
+    if _choice(task["params"], "weights", "uniform", "distance") == "distance":
         coincides = near.distance.round(DECIMALS) == 0
         has_twin = coincides[np.searchsorted(near.query, near.query)]
         weights *= np.where(has_twin, coincides, 1 / np.where(coincides, 1, near.distance))
@@ -57,11 +65,7 @@ def _vote_on_found(block: Block, todo: list[dict]) -> Iterator[dict]:
     one_per_pattern = block.points.take(np.unique(block.owner, return_index=True)[1])
     for task in todo:
         query, found = flattened(one_per_pattern[_metric(task["params"])])
-        yield _vote(
-            block,
-            Neighbours(query, *[pc.struct_field(found, name).to_numpy() for name in Neighbours._fields[1:]]),
-            task,
-        )
+        yield _vote(block, Neighbours(query, *[pc.struct_field(found, name).to_numpy() for name in _FOUND]), task)
 
 
 def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
@@ -72,21 +76,18 @@ def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
     pieces = on_single_blocks(data, tasks, _search_and_vote, with_ids=True)
     if data.most_blocks <= 1:
         return pieces
-
-    points = data.blocks(several=True, with_ids=True)
-    scaled = lookup(points, data.stats.select(*SPLIT, "means", "scales"), SPLIT).withColumns(
-        {"features": standardized(data.features.size), "asks": F.col("n_test") > 0}
-    )
     settings = [dict(row.params) for row in tasks.select("params").distinct().collect()]
+    return pieces.unionByName(on_blocks(_with_neighbours(data, settings), for_each_block(tasks), _vote_on_found))
+
 
-    def with_neighbours(listed: DataFrame, metric: str) -> DataFrame:
+def _with_neighbours(data: TrainingData, settings: list[dict[str, str]]) -> DataFrame:
+    """The points of splits with several blocks, each test point with a column of neighbours per metric."""
+    points = data.blocks(several=True, with_ids=True)
+    with_scaler = lookup(points, data.stats.select(*SPLIT, "means", "scales"), SPLIT)
+    scaled = with_scaler.withColumns({"features": standardized(data.features.size), "asks": F.col("n_test") > 0})
+    nearest_first = collect_ordered(F.struct(*_FOUND), in_last_decimals(F.col("distance")), "row_id")
+    query = [*SPLIT, "pattern"]
+    for metric in sorted(set(map(_metric, settings))):
         found = exact_neighbours(scaled, max(map(n_neighbors, settings)), SPLIT, metric)
-        nearest_first = collect_ordered(
-            F.struct(*Neighbours._fields[1:]), in_last_decimals(F.col("distance")), "row_id"
-        )
-        return listed.join(
-            found.groupBy(*SPLIT, "pattern").agg(nearest_first.alias(metric)), [*SPLIT, "pattern"], "left"
-        )
-
-    listed = reduce(with_neighbours, sorted(set(map(_metric, settings))), points.drop("first_ids"))
-    return pieces.unionByName(on_blocks(listed, for_each_block(tasks), _vote_on_found))
+        points = points.join(found.groupBy(*query).agg(nearest_first.alias(metric)), query, "left")
+    return points.drop("first_ids")

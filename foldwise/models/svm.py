@@ -91,7 +91,12 @@ class _HingeLoss(Solver):
         return self.remainder * self._by_pattern(self.sign * self.state.shares[0])
 
     def system(self) -> tuple[float, np.ndarray, np.ndarray]:
-        """The Newton system for a smaller gap, with every point's own variables eliminated."""
+        """The Newton system for a smaller gap, with every point's own variables eliminated.
+
+        ``aims`` are the slacks that would give that gap. A used share then moves by its ``pull``, less
+        its ``give`` times the change of its margin; ``damping`` is how much of a change in score is
+        left after the pattern's own offset has answered it.
+        """
         state = self.state
         duals = self._by_pattern(self.sign * state.shares[0])
         margins = self.sign * (state.theta @ self.design + self.remainder * duals)[self.owner] - 1
@@ -99,14 +104,15 @@ class _HingeLoss(Solver):
         objective = norm / 2 + self.cost @ np.maximum(-margins, 0)
 
         shrink = min(0.3 if self._is_bold else 0.5, max(0.05, (1 - state.last_step) ** 2))
-        state.aims = (shrink * state.gap / 2) * self.centre / state.shares
-        state.give = 1 / np.add(*(state.slacks / state.shares))
-        state.pull = state.give * (state.aims[0] - state.aims[1] - margins)
-        give, pull = self._by_pattern(state.give), self._by_pattern(self.sign * state.pull)
-        state.damping, state.drift = 1 / (1 + self.remainder * give), self.remainder * pull
-
-        weighted = self.design * np.sqrt(give * state.damping)
-        right_side = self.design @ (duals + pull * state.damping) - self.penalty * state.theta
+        aims = (shrink * state.gap / 2) * self.centre / state.shares
+        give = 1 / np.add(*(state.slacks / state.shares))
+        pull = give * (aims[0] - aims[1] - margins)
+        pattern_give, pattern_pull = self._by_pattern(give), self._by_pattern(self.sign * pull)
+        damping = 1 / (1 + self.remainder * pattern_give)
+        state.pending = aims, give, pull, damping, self.remainder * pattern_pull
+
+        weighted = self.design * np.sqrt(pattern_give * damping)
+        right_side = self.design @ (duals + pattern_pull * damping) - self.penalty * state.theta
         return objective, right_side, weighted @ weighted.T + np.diag(self.penalty)
 
     def is_optimal(self, decrement: float) -> bool:
@@ -120,25 +126,28 @@ class _HingeLoss(Solver):
     def merits(self) -> np.ndarray:
         """The gap after each step; infinite for a step that goes too far towards a bound."""
         state, steps = self.state, self.steps
-        score_moves = (state.direction @ self.design + state.drift) * state.damping
-        moves = state.pull - state.give * self.sign * score_moves[self.owner]
-        state.share_rates = np.array([moves, -moves]) / state.shares
-        state.slack_rates = state.aims / state.slacks - 1 - state.share_rates
-        fastest_fall = -min(state.share_rates.min(initial=0), state.slack_rates.min(initial=0))
+        aims, give, pull, damping, drift = state.pending
+        score_moves = (state.direction @ self.design + drift) * damping
+        moves = pull - give * self.sign * score_moves[self.owner]
+        share_rates = np.array([moves, -moves]) / state.shares
+        slack_rates = aims / state.slacks - 1 - share_rates
+        state.pending = share_rates, slack_rates
+
         gaps = self.cost * state.shares * state.slacks
-        slope = np.vdot(gaps, state.share_rates + state.slack_rates)
-        bend = np.vdot(gaps, state.share_rates * state.slack_rates)
+        slope = np.vdot(gaps, share_rates + slack_rates)
+        bend = 0 if self._is_bold else np.vdot(gaps, share_rates * slack_rates)
+        fastest_fall = -min(share_rates.min(initial=0), slack_rates.min(initial=0))
         allowed = steps * fastest_fall < (2 if self._is_bold else 0.98)
-        return np.where(allowed, gaps.sum() + steps * slope + steps**2 * (0 if self._is_bold else bend), np.inf)
+        return np.where(allowed, gaps.sum() + steps * (slope + steps * bend), np.inf)
 
     def move(self, merits: np.ndarray) -> None:
+        """Take the longest step that every block allows. The last step is 0, so its merit is the present gap."""
         state, longest = self.state, np.isfinite(merits).argmax()
         state.total_cost = state.total_cost or merits[-1]
         state.gap, state.last_step = merits[longest] / state.total_cost, self.steps[longest]
-        floor = 0.1 if self._is_bold else 0.01
         state.theta += state.last_step * state.direction
-        state.slacks *= np.maximum(1 + state.last_step * state.slack_rates, floor)
-        state.shares *= np.maximum(1 + state.last_step * state.share_rates, floor)
+        for values, rates in zip((state.shares, state.slacks), state.pending):
+            values *= np.maximum(1 + state.last_step * rates, 0.1 if self._is_bold else 0.01)
         state.shares /= np.add(*state.shares)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.numbers import whole_quotient
+from foldwise.functions.numbers import rows_where, whole_quotient
 from foldwise.operators.features import training_class_sizes
 from foldwise.operators.skew import lookup
 from foldwise.schema import STUDY_TARGET, TARGETS
@@ -21,6 +21,9 @@ MAX_INNER_FOLDS = 3
 OUTER_SEED = 42
 INNER_SEED = 123
 
+_FOLDS_CUT = "Inner folds cut from %d to %d: the smallest training class has %d rows."
+_NOT_STRATIFIED = "Inner folds are not stratified: a training class has a single row."
+
 
 def outer_fold_count(n_min: Column, max_folds: Column | int = MAX_OUTER_FOLDS) -> Column:
     """As many folds as allowed while each still gets a row of the smallest class."""
@@ -142,10 +145,8 @@ def inner_schemes(counts: DataFrame, keys: Sequence[str], max_folds: int = MAX_I
     out stratification. Only those two cases have a message.
     """
     smallest, wanted = F.col("smallest"), inner_fold_count(F.col("n_folds"), max_folds)
-    cut = "Inner folds cut from %d to %d: the smallest training class has %d rows."
-    message = F.when(smallest == 1, "Inner folds are not stratified: a training class has a single row.").when(
-        smallest < wanted, F.format_string(cut, wanted, smallest, smallest)
-    )
+    cut = F.format_string(_FOLDS_CUT, wanted, smallest, smallest)
+    message = F.when(smallest == 1, _NOT_STRATIFIED).when(smallest < wanted, cut)
     return (
         training_class_sizes(counts, keys)
         .groupBy(*keys, "n_folds", "fold")
@@ -228,7 +229,7 @@ def respondents_across_folds(members: DataFrame, forms: DataFrame, keys: Sequenc
     """Per key: the held-out rows whose respondent also has a form in another fold, and so in training."""
     identified = forms.where(F.col("respondent_id").isNotNull()).select("row_id", "respondent_id")
     crosses = F.col("respondent_id").isNotNull() & (F.min("fold") != F.max("fold"))
-    n_leaked = F.sum(F.when(F.col("crosses"), F.col("n_rows")).otherwise(0))
+    n_leaked = rows_where(F.col("crosses"))
     return (
         members.select(*keys, "row_id", "fold")
         .distinct()

@@ -5,13 +5,13 @@ works on its counts, of which a comparison has at most models x folds x classes
 name the columns that identify one comparison of models, such as a study and a target.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import collect_ordered
-from foldwise.functions.numbers import EPSILON, ratio, settled, spread
+from foldwise.functions.numbers import EPSILON, ratio, rows_where, settled, spread
 
 METRICS = ("accuracy", "balanced_accuracy", "precision_macro", "recall_macro", "f1_macro")
 CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
@@ -46,10 +46,6 @@ def class_margins(confusion: DataFrame, group: Sequence[str]) -> DataFrame:
     """``support``, ``predicted`` and ``hits`` of every class that is true or predicted in a group."""
     side = F.col("side")
     sides = F.when(F.col("label") == F.col("prediction"), F.array("label")).otherwise(F.array("label", "prediction"))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
-
     is_true, is_predicted = F.col("label") == side, F.col("prediction") == side
     return (
         confusion.withColumn("side", F.explode(sides))
@@ -120,7 +116,7 @@ def with_composite_index(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
         contested = F.count("*").over(rivals) > 1
         return F.when(contested, (F.col(name) - lowest) / (highest - lowest + EPSILON)).otherwise(F.col(name))
 
-    def index(ingredient) -> Column:
+    def index(ingredient: Callable[[str], Column]) -> Column:
         weighted = sum(weight * ingredient(f"_{name}") for name, weight in INDEX_WEIGHTS.items())
         return settled(weighted + STABILITY_WEIGHT * (1 - ingredient("f1_macro_std")))
 
@@ -152,16 +148,12 @@ def pooled_classes(confusion: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     model = [*keys, "model"]
     label, n_rows = F.col("label"), F.col("n_rows")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, n_rows).otherwise(0))
-
-    is_true, is_predicted = F.col("true") == label, F.col("prediction") == label
+    is_true, is_predicted = F.col("actual") == label, F.col("prediction") == label
     counts = F.map_from_entries(F.collect_list(F.when(is_true, F.struct("prediction", n_rows))))
     return (
-        confusion.groupBy(*model, label.alias("true"), "prediction")
+        confusion.groupBy(*model, label.alias("actual"), "prediction")
         .agg(F.sum(n_rows).alias("n_rows"))
-        .withColumn("labels", F.sort_array(F.collect_set("true").over(Window.partitionBy(*keys))))
+        .withColumn("labels", F.sort_array(F.collect_set("actual").over(Window.partitionBy(*keys))))
         .withColumn("label", F.explode("labels"))
         .groupBy(*model, "label")
         .agg(
@@ -192,7 +184,7 @@ def confusion_cells(classes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def report_by_class(classes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each model's class scores, followed by 'macro avg', 'weighted avg' and 'accuracy' lines."""
 
-    def line(name: Column, score_of, support: Column) -> Column:
+    def line(name: Column, score_of: Callable[[str], Column], support: Column) -> Column:
         values = [score_of(score).alias(score) for score in CLASS_SCORES]
         return F.struct(name.alias("class_name"), *values, support.alias("support"))
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.numbers import settled
+from foldwise.functions.numbers import rows_where, settled
 from foldwise.operators.metrics import INDEX_WEIGHTS
 from foldwise.operators.skew import top_rows
 from foldwise.schema import BASELINE
@@ -109,7 +109,7 @@ def common_mistakes(confusion: DataFrame, keys: Sequence[str], limit: int = 2) -
         .groupBy(*keys, "model", "label")
         .agg(
             F.sum(n_rows).alias("support"),
-            F.sum(F.when(is_hit, n_rows).otherwise(0)).alias("hits"),
+            rows_where(is_hit).alias("hits"),
             F.slice(F.sort_array(F.collect_list(F.when(~is_hit, mistake))), 1, limit).alias("mistakes"),
         )
         .groupBy(*keys, "model")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import collect_ordered, total
 from foldwise.functions.distributions import bootstrap_interval, chi_square_tail, doubled_signed_ranks, signed_rank_p
-from foldwise.functions.numbers import fixed, settled, spread
+from foldwise.functions.numbers import fixed, rows_where, settled, spread
 from foldwise.operators.catalog import with_model_rank
 
 ALPHA = 0.05
@@ -95,14 +95,8 @@ def discordance_test(pairs: DataFrame, verdicts: DataFrame, keys: Sequence[str])
     The continuity correction is not clamped at zero, so equal counts give a p just below 1.
     """
     pair = [*keys, "model_a", "model_b"]
-
-    def was(verdict: str, model: str) -> Column:
-        return F.array_contains(verdict, F.col(model))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
-
-    a_right, a_wrong, b_right, b_wrong = (was(verdict, model) for model in pair[-2:] for verdict in ("right", "wrong"))
+    a_right, a_wrong = (F.array_contains(verdict, F.col("model_a")) for verdict in ("right", "wrong"))
+    b_right, b_wrong = (F.array_contains(verdict, F.col("model_b")) for verdict in ("right", "wrong"))
     only_a, only_b, tail = F.col("only_a"), F.col("only_b"), F.col("p_value")
     return (
         pairs.select(*pair)

@@ -27,17 +27,16 @@ def ingest_exports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     parsed = pin(parse_lines(lines))
     is_ok = F.col("status") == "ok"
     answers = [F.col("answers")[at].alias(name) for at, name in enumerate(ANSWERS)]
-    additions = {
-        "accepted_forms": (parsed.where(is_ok).select(*LINE_KEY, "respondent_id", *answers, *TARGETS), LINE_KEY),
-        "refused_lines": (
-            parsed.where(~is_ok).select(*LINE_KEY, "line_text", F.col("status").alias("reason")), LINE_KEY
-        ),
-        "refused_files": (
-            check_headers(lines).where(~F.col("is_valid")).select("file_id", "missing_columns"), ["file_id"]
-        ),
-    }
+    accepted = parsed.where(is_ok).select(*LINE_KEY, "respondent_id", *answers, *TARGETS)
+    refused_lines = parsed.where(~is_ok).select(*LINE_KEY, "line_text", F.col("status").alias("reason"))
+    refused_files = check_headers(lines).where(~F.col("is_valid")).select("file_id", "missing_columns")
     out = Output(spark, out_dir, "exports")
-    concurrently(spark, [partial(out.table(name).append_new, *addition) for name, addition in additions.items()])
+    writers = [
+        lambda: out.table("accepted_forms").append_new(accepted, LINE_KEY),
+        lambda: out.table("refused_lines").append_new(refused_lines, LINE_KEY),
+        lambda: out.table("refused_files").append_new(refused_files, ["file_id"]),
+    ]
+    concurrently(spark, writers)
     return parsed.drop("line_text")
 
 

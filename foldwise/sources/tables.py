@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.numbers import nan_to_null
@@ -50,6 +50,13 @@ def require_columns(present: Iterable[str], required: Sequence[str]) -> None:
         raise MissingColumnsError(missing)
 
 
+def require_row_ids(forms: DataFrame) -> None:
+    """Fail unless ``row_id`` is unique and never null, since folds and predictions are keyed by it."""
+    offender = forms.groupBy("row_id").count().where(F.col("row_id").isNull() | (F.col("count") > 1)).first()
+    if offender:
+        raise ValueError(f"row_id must be unique and never null, but {offender['count']} rows have {offender.row_id}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
     apply_defaults(spark)
@@ -89,7 +96,7 @@ def load_dataset(
     layout = {name: types.get(name, "string") for name in stored} if file_format == "csv" else types
     loaded = spark.read.format(file_format).options(**READ_OPTIONS[file_format]).schema(ddl(layout)).load(path)
 
-    def cleaned(name: str, kind: str):
+    def cleaned(name: str, kind: str) -> Column:
         if name not in layout:
             return F.lit(None).cast(kind)
         if kind == "string":
