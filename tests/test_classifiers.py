@@ -18,6 +18,7 @@ from foldwise.operators.features import FeatureSet, answer_features
 from foldwise.plans import classifiers
 from foldwise.schema import ANSWERS, TARGETS
 from foldwise.selection.designs import pooled_examples
+from foldwise.session import WorkTable
 from foldwise.sources.tables import read_screenings
 from tests import plain
 from tests.samples import answers_of, complete_forms, form, training_set, write_forms
@@ -66,8 +67,9 @@ def test_logistic_agrees_with_mllib(spark, forms_dir):
     assert [*ours.coefs, ours.intercept] == pytest.approx([*expected.coefficients, expected.intercept], abs=1e-3)
 
 
-def test_each_study_gets_its_own_logistic_model_whether_small_or_large(spark, forms_dir):
+def test_small_and_large_studies_get_their_own_models_even_if_cached_blocks_are_lost(spark, forms_dir, monkeypatch):
     forms = complete_forms(forms_dir)
+    monkeypatch.setattr(WorkTable, "discard", lambda _: spark.catalog.clearCache())
     fitted = classifiers.logistic_per_study(spark, forms_dir, TrainingOptions(block_points=70)).collect()
     assert {line.study_id for line in fitted} == set(forms.study_id)
     for line in fitted:
