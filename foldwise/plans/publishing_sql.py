@@ -21,7 +21,8 @@ kept AS (
 
 SUMMARY = f"""
 WITH {_RESULTS}
-SELECT study_id, target, model, model_name, if(ran, 'Implementado', 'No implementado') AS status, n_min, k_outer,
+SELECT study_id, target, model, nullif(model_name, '') AS model_name,
+       if(ran, 'Implementado', 'No implementado') AS status, n_min, k_outer,
        {", ".join(f"{score_text(name, 6)}::DOUBLE AS {name}" for name in SUMMARY_SCORES)},
        if(ran, best_params_mode, 'No implementado') AS best_params_mode, if(ran, NULL, nullif(note, '')) AS message
 FROM results"""
