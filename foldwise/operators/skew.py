@@ -22,11 +22,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
-def sized_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
+def sized_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int, how: str = "inner"
+) -> DataFrame:
     """``lookup`` for a table with a counted bound on its rows; a small one spares ``rows`` the shuffle."""
     if table_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(keys))
-    return lookup(rows, table, keys)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int = 1) -> DataFrame:

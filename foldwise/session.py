@@ -111,6 +111,11 @@ class WorkTable:
         file_system.delete(location, True)
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` as read back from a ``WorkTable`` that stays for as long as the shared folder does."""
+    return WorkTable(frame).rows
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
