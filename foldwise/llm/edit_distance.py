@@ -23,7 +23,16 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether the distance is at most ``limit``. Cheap bounds settle most cases, and never wrongly."""
     if abs(len(one) - len(other)) > limit:
         return False
-    return _some_alignment(one, other) <= limit or edit_distance(*_cores(one, other)) <= limit
+    if _some_alignment(one, other) <= limit:
+        return True
+    # An edit destroys at most three of a string's trigrams.
+    if len(_trigrams(one) - _trigrams(other)) > 3 * limit:
+        return False
+    return edit_distance(*_cores(one, other)) <= limit
+
+
+def _trigrams(string: str) -> set[tuple[str, str, str]]:
+    return set(zip(string, string[1:], string[2:]))
 
 
 def _shared_start(one: str, other: str) -> int:

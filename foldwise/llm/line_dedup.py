@@ -37,7 +37,7 @@ class LineSettings:
 
     similarity: float = 0.85
     radius: int = 3
-    gram: int = 4
+    gram: int = 5
     min_bytes: int = 1
     task_fingerprints: int = 1_000_000
     slice_size: int = 512

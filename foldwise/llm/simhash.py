@@ -21,13 +21,25 @@ _BYTE_CAPACITY = 255
 _CROWDED = 4096
 
 
+def gram_codes(grams: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each n-gram."""
+    return grams * np.uint64(0x9E3779B97F4A7C15) >> 32
+
+
 def simhashes(data: np.ndarray, offsets: np.ndarray, gram: int) -> np.ndarray:
-    """The 64-bit SimHash of the byte n-grams of each non-empty run of ``data``; the last n-grams are shorter."""
+    """The 64-bit SimHash of the distinct byte n-grams of each non-empty run of ``data``; the last are shorter.
+
+    Counting an n-gram each time would let a language's commonest ones decide, and all its long lines look alike.
+    """
     grams = text.eight_bytes(data) & text.LOW_BYTES[gram]
     lengths = np.diff(offsets)
     for left in range(1, gram):
         grams[offsets[1:][lengths >= left] - left] &= text.LOW_BYTES[left]
-    hashes = text.mix(grams)
+    firsts = np.arange(len(offsets), dtype=np.uint64) << 32
+    tagged = np.sort(np.repeat(firsts[:-1], lengths) | gram_codes(grams))
+    tagged = tagged[text.run_starts(tagged)]
+    hashes, offsets = text.mix(tagged & text.LOW_BYTES[4]), np.searchsorted(tagged, firsts)
+    lengths = np.diff(offsets)
 
     # Eight of the 64 bit counts are summed at once, each in a byte, over stretches that cannot overflow it.
     n_stretches = -(-lengths // _BYTE_CAPACITY)
