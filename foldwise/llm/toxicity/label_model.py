@@ -27,14 +27,17 @@ class LabelModel:
     fire_rates: np.ndarray
     dependence: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of being toxic for each row of votes."""
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """The log probability of each row of votes together with each class."""
         voter = np.arange(len(self.parents))
         parent_votes = votes[:, self.parents] & (self.parents != voter)
         rates = self.rates[voter, :, parent_votes.astype(int)]
-        evidence = np.log(np.where(votes[:, :, None], rates, 1 - rates)).sum(axis=1)
-        log_odds = np.log(self.prior / (1 - self.prior)) + evidence[:, 1] - evidence[:, 0]
-        return (1 + np.tanh(log_odds / 2)) / 2
+        return np.log(np.where(votes[:, :, None], rates, 1 - rates)).sum(axis=1) + np.log([1 - self.prior, self.prior])
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of being toxic for each row of votes."""
+        clean, toxic = self.log_joint(votes).T
+        return np.exp(toxic - np.logaddexp(clean, toxic))
 
     @property
     def accuracies(self) -> np.ndarray:
@@ -42,16 +45,29 @@ class LabelModel:
         return self.prior * self.fire_rates[1] + (1 - self.prior) * (1 - self.fire_rates[0])
 
 
-def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, iterations: int = 50) -> LabelModel:
-    """Fit to distinct rows of ``votes`` that ``counts`` texts had each. ``labels`` is 0, 1 or NaN for unknown."""
-    known = ~np.isnan(labels)
-    toxic = np.where(known, labels, votes.any(axis=1))
-    for _ in range(iterations):
-        model = _maximise(votes, np.stack([counts * (1 - toxic), counts * toxic]))
-        previous, toxic = toxic, np.where(known, labels, model.posterior(votes))
-        if np.abs(toxic - previous).max(initial=0) < 1e-4:
-            break
-    return model
+def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, iterations: int = 100) -> LabelModel:
+    """Fit to distinct rows of ``votes`` that ``counts`` texts had each. ``labels`` is 0, 1 or NaN for unknown.
+
+    The fit starts once from trusting any vote and once from wanting agreement. Without labels both
+    may explain the votes, so the model that needs less dependence between voters is preferred.
+    """
+    known, agreement = ~np.isnan(labels), votes.sum(axis=1) ** 2 + 0.002
+
+    def fitted(doubt: float) -> LabelModel:
+        toxic = np.where(known, labels, agreement / (agreement + doubt))
+        for _ in range(iterations):
+            model = _maximise(votes, np.stack([counts * (1 - toxic), counts * toxic]))
+            previous, toxic = toxic, np.where(known, labels, model.posterior(votes))
+            if np.abs(toxic - previous).max(initial=0) < 1e-4:
+                break
+        return model
+
+    def merit(model: LabelModel) -> float:
+        clean, toxic = model.log_joint(votes).T
+        likelihood = counts @ np.where(known, np.where(labels == 1, toxic, clean), np.logaddexp(clean, toxic))
+        return likelihood - counts.sum() * model.dependence[range(1, votes.shape[1]), model.parents[1:]].sum() / 10
+
+    return max(map(fitted, (0.1, 2.0)), key=merit)
 
 
 def _maximise(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
