@@ -194,17 +194,21 @@ def spherical_k_means(vectors: np.ndarray, k: int, iterations: int) -> np.ndarra
 
 
 def _calibrated(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
-    """Set the radii from all labelled texts, and drop centroids that mostly attract other languages.
+    """Set the radii from all labelled texts, and drop centroids that are clusters of wrongly labelled ones.
 
-    Such a centroid is a cluster of wrongly labelled texts. A language always keeps its purest one.
+    Such a centroid attracts mostly other languages, or lies within the radius of a more popular foreign
+    centroid and nearer to it than to the main centroid of its own language, which always stays.
     """
     settings, languages = model.settings, np.array(model.languages)
     placed = labelled.select("lang", model.nearest(F.col("text")).alias("nearest")).select("lang", "nearest.*")
     distance = F.when(F.get(F.lit(list(model.languages)), "centroid") == F.col("lang"), 1 - F.col("cosine"))
     radius = F.avg(distance) + F.greatest(settings.spread * F.stddev_pop(distance), F.lit(settings.margin))
-    purities, radii = np.zeros(len(languages)), np.full(len(languages), settings.margin)
-    for centroid, purity, reach in placed.groupBy("centroid").agg(F.count(distance) / F.count("*"), radius).collect():
-        purities[centroid], radii[centroid] = purity, reach or settings.margin
-    purest = np.array([purities[languages == language].max() for language in languages])
-    kept = purities >= np.minimum(purest, 0.5)
+    (n_own, n_all), radii = np.zeros((2, len(languages))), np.full(len(languages), settings.margin)
+    for centroid, own, attracted, reach in placed.groupBy("centroid").agg(F.count(distance), F.count("*"), radius).collect():
+        n_own[centroid], n_all[centroid], radii[centroid] = own, attracted, reach or settings.margin
+
+    apart, is_foreign = 1 - model.centroids @ model.centroids.T, languages[:, None] != languages
+    each, main = np.arange(len(languages)), np.where(is_foreign, -1, n_own).argmax(axis=1)
+    rivals = is_foreign & (n_own > n_own[:, None]) & (apart < np.minimum(radii, apart[each, main][:, None]))
+    kept = (each == main) | ((2 * n_own > n_all) & ~rivals.any(axis=1))
     return replace(model, centroids=model.centroids[kept], languages=tuple(languages[kept].tolist()), radii=radii[kept])
