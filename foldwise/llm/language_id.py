@@ -204,7 +204,8 @@ def _calibrated(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
     distance = F.when(F.get(F.lit(list(model.languages)), "centroid") == F.col("lang"), 1 - F.col("cosine"))
     radius = F.avg(distance) + F.greatest(settings.spread * F.stddev_pop(distance), F.lit(settings.margin))
     (n_own, n_all), radii = np.zeros((2, len(languages))), np.full(len(languages), settings.margin)
-    for centroid, own, attracted, reach in placed.groupBy("centroid").agg(F.count(distance), F.count("*"), radius).collect():
+    measured = placed.groupBy("centroid").agg(F.count(distance), F.count("*"), radius)
+    for centroid, own, attracted, reach in measured.collect():
         n_own[centroid], n_all[centroid], radii[centroid] = own, attracted, reach or settings.margin
 
     apart, is_foreign = 1 - model.centroids @ model.centroids.T, languages[:, None] != languages

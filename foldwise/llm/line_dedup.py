@@ -132,7 +132,9 @@ def _repeats(texts: DataFrame, settings: LineSettings) -> DataFrame:
     occurrences = WorkTable(_occurrences(texts, settings))
     by_line = occurrences.rows.groupBy("node", "fingerprint")
     distinct = WorkTable(by_line.agg(F.min("place").alias("first"), F.count("*").alias("n")))
-    near = stored(near_buckets(distinct.rows, settings.radius, settings.task_fingerprints).join(distinct.rows, "fingerprint"))
+    near = stored(
+        near_buckets(distinct.rows, settings.radius, settings.task_fingerprints).join(distinct.rows, "fingerprint")
+    )
     recurring = distinct.rows.where("n > 1").select("node", "first")
     copies = stored(occurrences.rows.join(recurring, "node").where("place != first").select("place"))
     occurrences.discard()
@@ -141,10 +143,14 @@ def _repeats(texts: DataFrame, settings: LineSettings) -> DataFrame:
     candidates = near.select("node", F.col("first").alias("place")).distinct()
     holders = _with_line_numbers(texts, candidates, "key", "wanted", "inner").withColumn("lines", F.split("text", "\n"))
     fetched = F.transform(
-        "wanted", lambda at: F.struct(F.struct("key", at.alias("line")).alias("first"), F.col("lines")[at].alias("text"))
+        "wanted", lambda at: F.struct(
+            F.struct("key", at.alias("line")).alias("first"), F.col("lines")[at].alias("text")
+        )
     )
     entries = near.join(holders.select(F.inline(fetched)).distinct(), "first")
-    buckets = Buckets(entries.select("bucket", "node", (-F.col("n")).alias("rank"), "fingerprint", "text"), settings.slice_size)
+    buckets = Buckets(
+        entries.select("bucket", "node", (-F.col("n")).alias("rank"), "fingerprint", "text"), settings.slice_size
+    )
     grouped = with_group(candidates, buckets.groups(partial(_links, settings=settings), links_whole_tiles=True))
     variants = lookup(grouped, grouped.groupBy("group").agg(F.min("place").alias("first")), ["group"])
     return copies.union(variants.where("place != first").select("place"))

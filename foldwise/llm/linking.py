@@ -22,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
 
     def edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> WorkTable:
-        ends = rows.where(one != other).groupBy(F.greatest(one, other).alias("node"), F.least(one, other).alias("group"))
+        ends = rows.where(one != other).groupBy(
+            F.greatest(one, other).alias("node"), F.least(one, other).alias("group")
+        )
         return WorkTable(ends.agg(F.max(moved).alias("moved")))
 
     current = edges(links, F.col("a"), F.col("b"), F.lit(True))

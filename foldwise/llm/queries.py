@@ -41,7 +41,9 @@ def standard_mixture(docs: DataFrame, size: Column, quality: Column) -> mixing.M
 def standard_shards(docs: DataFrame) -> DataFrame:
     """The documents, shuffled by a hash of their text into shards of equal bytes."""
     text, doc_id = docs["text"], docs["doc_id"]
-    return sharding.assign_shards(docs, N_SHARDS, sharding.content_key(text, doc_id), sharding.stored_size(text), [doc_id])
+    return sharding.assign_shards(
+        docs, N_SHARDS, sharding.content_key(text, doc_id), sharding.stored_size(text), [doc_id]
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +111,9 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, having learned from those that are not held out."""
     score = toxicity_model(spark, data_dir).score(F.col("text"))
-    scored = read_table(spark, data_dir, "documents").select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    scored = read_table(spark, data_dir, "documents").select(
+        "doc_id", held_out().alias("held_out"), score.alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
@@ -128,5 +132,7 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five other vectors with the highest exact inner product, for each vector whose id is divisible by 50."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.quantized(F.col("embedding")).alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", top_k.quantized(F.col("embedding")).alias("vector")
+    )
     return top_k.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)

@@ -80,7 +80,8 @@ def assign_shards(
     part = spare_name("part")
     place = F.row_number().over(Window.partitionBy(part).orderBy(key, *then_by))
     located = docs.withColumn(part, _locate(key, lows, parts, "shard int, first_slot long"))
-    return located.withColumns({"shard": F.col(part)["shard"], "slot": F.col(part)["first_slot"] + place - 1}).drop(part)
+    slot = F.col(part)["first_slot"] + place - 1
+    return located.withColumns({"shard": F.col(part)["shard"], "slot": slot}).drop(part)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -57,7 +57,9 @@ def pigeonhole_masks(radius: int) -> tuple[np.ndarray, np.ndarray]:
         return [sum(1 << bit for bit in bits[start :: radius + 1]) for start in range(radius + 1)]
 
     firsts = blocks(list(range(64)))
-    both = [[first | second for second in blocks([bit for bit in range(64) if not first >> bit & 1])] for first in firsts]
+    both = [
+        [first | second for second in blocks([bit for bit in range(64) if not first >> bit & 1])] for first in firsts
+    ]
     return np.array(firsts, np.uint64), np.array(both, np.uint64)
 
 

@@ -89,9 +89,13 @@ def fit_toxicity_model(
     panel = Panel([*given, *mine_lexicons(by_hand, settings.mining_terms)])
 
     ballots = stored(_vote(texts, panel).withColumn("id", F.col("key.id")).join(known, "id", "left"))
-    tally = ballots.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    tally = ballots.groupBy("votes", "label").count().toArrow().sort_by(
+        [("votes", "ascending"), ("label", "ascending")]
+    )
     n_voters = len(panel.voters)
-    label_model = fit_label_model(_unpacked(tally["votes"], n_voters), tally["label"].to_numpy(), tally["count"].to_numpy())
+    label_model = fit_label_model(
+        _unpacked(tally["votes"], n_voters), tally["label"].to_numpy(), tally["count"].to_numpy()
+    )
 
     @F.arrow_udf("double")
     def posterior(votes: pa.Array) -> pa.Array:
@@ -147,7 +151,9 @@ def _features(texts: pa.Array, panel: Panel) -> tuple[np.ndarray, np.ndarray, np
     starts = text.run_starts(cells)
     owners, buckets = np.divmod(cells[starts], 1 << _WORD_BITS)
     shares = np.sqrt(np.diff(starts, append=len(cells)) / n_words[owners])
-    return np.append(rows, owners), np.append(columns, dense.shape[1] + buckets), np.append(dense[rows, columns], shares)
+    return np.append(rows, owners), np.append(columns, dense.shape[1] + buckets), np.append(
+        dense[rows, columns], shares
+    )
 
 
 def _featurised(examples: DataFrame, panel: Panel) -> pa.Table:
@@ -155,7 +161,9 @@ def _featurised(examples: DataFrame, panel: Panel) -> pa.Table:
         for piece in text.pieces(batches):
             owners, features, values = _features(piece["text"], panel)
             order, offsets = np.argsort(owners, kind="stable"), text.offsets_of(np.bincount(owners))
-            rows = piece.drop_columns("text").append_column("features", text.lists(features[order].astype(np.int32), offsets))
+            rows = piece.drop_columns("text").append_column(
+                "features", text.lists(features[order].astype(np.int32), offsets)
+            )
             yield rows.append_column("values", text.lists(values[order].astype(np.float32), offsets))
 
     schema = "label double, draw double, weight double, features array<int>, values array<float>"

@@ -86,7 +86,9 @@ def _maximise(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
 
     parents = _spanning_tree(dependence.round(12))
     with_parent = together[:, np.arange(n_voters), :, parents, :]
-    rates = (with_parent[:, :, 1] + _PSEUDO_COUNT * fire_rates.T[:, :, None]) / (with_parent.sum(axis=2) + _PSEUDO_COUNT)
+    rates = (with_parent[:, :, 1] + _PSEUDO_COUNT * fire_rates.T[:, :, None]) / (
+        with_parent.sum(axis=2) + _PSEUDO_COUNT
+    )
     rates[0] = fire_rates[:, :1]
     prior = (totals[1] + _PSEUDO_COUNT) / (totals.sum() + 2 * _PSEUDO_COUNT)
     return LabelModel(float(prior), parents, rates.clip(1e-12, 1 - 1e-12), fire_rates, dependence)

@@ -21,7 +21,9 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few literal ``(verdict, host, path)`` rules as a table."""
     rows = F.array(*[F.struct(*map(F.lit, rule)) for rule in rules])
-    return spark.range(0, 1, 1, 1).select(F.inline(rows.cast("array<struct<verdict:string, host:string, path:string>>")))
+    return spark.range(0, 1, 1, 1).select(
+        F.inline(rows.cast("array<struct<verdict:string, host:string, path:string>>"))
+    )
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = ALLOW) -> DataFrame:
@@ -84,7 +86,9 @@ def _lower(host: Column) -> Column:
 def _usable(rules: DataFrame) -> DataFrame:
     tidy = rules.select("verdict", _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
     well_formed = F.col("host").rlike(r"\A[^/]+\z") & F.col("path").rlike(r"\A(/|\z)")
-    return tidy.where(F.col("verdict").isin(ALLOW, BLOCK) & well_formed).withColumn("expression", F.concat("host", "path"))
+    return tidy.where(F.col("verdict").isin(ALLOW, BLOCK) & well_formed).withColumn(
+        "expression", F.concat("host", "path")
+    )
 
 
 def _expressions(url: Column, depths: list[int], folder_lengths: list[int], other_lengths: list[int]) -> Column:
@@ -95,7 +99,9 @@ def _expressions(url: Column, depths: list[int], folder_lengths: list[int], othe
     elsewhere = F.filter(F.lit(other_lengths).cast("array<int>"), lambda n: n <= F.length(path))
 
     def ending_at(length: Column) -> Column:
-        return F.transform(suffixes.cast("array<string>"), lambda suffix: F.concat(suffix, F.substring(path, 1, length)))
+        return F.transform(
+            suffixes.cast("array<string>"), lambda suffix: F.concat(suffix, F.substring(path, 1, length))
+        )
 
     return F.flatten(F.transform(F.concat(at_slashes, elsewhere), ending_at))
 

@@ -69,7 +69,13 @@ def test_odd_rows_and_a_similarity_exactly_at_the_threshold(spark):
     rows = [
         *[(1, None), (2, ""), (3, " \n"), (4, "One two"), (5, "one\tTWO "), (6, "two one"), (7, "É"), (8, "é")],
         *[(9, long), (10, edited(long, 1, 500)), (11, long[: len(long) // 2]), (12, "again"), (12, "again")],
-        *[(None, "one two"), (None, "alone"), (13, " ".join(words)), (14, " ".join(words[:20])), (15, " ".join(words[4:]))],
+        *[
+            (None, "one two"),
+            (None, "alone"),
+            (13, " ".join(words)),
+            (14, " ".join(words[:20])),
+            (15, " ".join(words[4:])),
+        ],
     ]
     settings, docs = JaccardSettings(width=4, threshold=0.85), with_clashing_columns(documents(spark, rows))
     join = JaccardJoin(docs, settings)

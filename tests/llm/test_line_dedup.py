@@ -18,7 +18,8 @@ def normal(line):
 def plain_bits(line, gram):
     data = line.encode() + b" "
     grams = np.array([int.from_bytes(data[at : at + gram], "little") for at in range(len(data))], np.uint64)
-    return ((text.mix(np.unique(simhash.gram_codes(grams)))[:, None] >> np.arange(64, dtype=np.uint64)) & 1).mean(axis=0) > 0.5
+    hashes = text.mix(np.unique(simhash.gram_codes(grams)))
+    return ((hashes[:, None] >> np.arange(64, dtype=np.uint64)) & 1).mean(axis=0) > 0.5
 
 
 def brute_force(rows, settings):

@@ -44,7 +44,9 @@ def test_weights_repeat_by_code_point_with_null_last():
 def test_selection_equals_sorting_each_source_by_key_whatever_the_partitions(spark):
     chance, weights = random.Random(1), {"hot": 3, "small": 9, None: 1}
     sources = chance.choices(list(weights), [6, 1, 3], k=1500)
-    docs = table(spark, [(at, name, chance.randint(0, 99), chance.uniform(0.1, 1)) for at, name in enumerate(sources)], SIZED)
+    docs = table(
+        spark, [(at, name, chance.randint(0, 99), chance.uniform(0.1, 1)) for at, name in enumerate(sources)], SIZED
+    )
     drawn = docs.withColumn("u", uniform(F.col("doc_id"), F.lit(0))).collect()
     sizes = {name: sum(row.words for row in drawn if row.source == name) for name in weights}
     expected = {}

@@ -9,7 +9,9 @@ from tests.llm.corpus import documents, prose, rows_of, table, with_clashing_col
 
 
 def by_shard(rows, n_shards):
-    shards = [sorted((row for row in rows if row.shard == shard), key=lambda row: row.slot) for shard in range(n_shards)]
+    shards = [
+        sorted((row for row in rows if row.shard == shard), key=lambda row: row.slot) for shard in range(n_shards)
+    ]
     assert sum(map(len, shards)) == len(rows)
     assert all([row.slot for row in shard] == list(range(len(shard))) for shard in shards)
     return shards

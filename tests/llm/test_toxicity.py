@@ -56,7 +56,9 @@ def test_voters_alone_are_enough_without_any_label(spark):
 
 def test_odd_texts_and_abuse_at_the_end_of_a_long_one(spark, model):
     long = prose(1, 100_000)
-    rows = [(1, None), (2, ""), (3, long + " grzba"), (4, " ".join([long, *UNKNOWN * 100])), (None, "kalo"), (None, "kalo")]
+    rows = [
+        (1, None), (2, ""), (3, long + " grzba"), (4, " ".join([long, *UNKNOWN * 100])), (None, "kalo"), (None, "kalo")
+    ]
     found = scores(spark, model, rows)
     assert found[0] == found[1] and [score >= 0.3 for score in found] == [False, False, False, True, False, False]
     docs = with_clashing_columns(documents(spark, rows))

@@ -42,10 +42,14 @@ def test_random_rules_with_ties_joined_by_shuffle(spark, monkeypatch):
 
 
 def test_odd_urls_and_rules(spark):
-    urls = [None, None, "", "a.net/x", "://", "http://a.net", "http://a.net?x=/", "HTTP://A.NET/En/", "x://ÄB.net/#/en/"]
+    urls = [
+        None, None, "", "a.net/x", "://", "http://a.net", "http://a.net?x=/", "HTTP://A.NET/En/", "x://ÄB.net/#/en/"
+    ]
     urls += ["http://internet/", "http://a.net:80/", "/go?to=http://b.net/en/", "http://a.net/en/\n", "http://.net/"]
     urls += ["http://" + "a." * 50_000 + "net/en" + "/" * 100_000]
-    ignored = [("block", None, "/"), ("block", "", ""), (None, "net", "/e"), ("maybe", "net", "/e"), ("block", "ne", "t/")]
+    ignored = [
+        ("block", None, "/"), ("block", "", ""), (None, "net", "/e"), ("maybe", "net", "/e"), ("block", "ne", "t/")
+    ]
     assert_exact(spark, urls, [("block", "net", "/"), ("allow", "net", "/en/"), ("allow", "net", "/en/")], ignored)
 
 

@@ -40,7 +40,9 @@ def test_files_are_standard_and_selected_ranges_give_back_the_payloads(spark, tm
     archive = WarcArchive(spark, str(tmp_path))
     archive.write(table(spark, pages, PAGES), revisit_from_bytes=5, file_bytes=10_000)
     files = {path.name: path.read_bytes() for path in (tmp_path / "records").iterdir()}
-    assert len(files) > 6 and all(gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") for data in files.values())
+    assert len(files) > 6 and all(
+        gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") for data in files.values()
+    )
     for entry in archive.index().collect():
         head, _, block = gzip.decompress(files[entry.file][entry.offset :][: entry.length]).partition(b"\r\n\r\n")
         assert int(re.search(rb"Content-Length: (\d+)", head)[1]) == len(block) - 4
