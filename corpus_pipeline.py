@@ -33,7 +33,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row zero to two times, so that every source, null included, comes near its target in words."""
     apply_defaults(spark)
-    return queries.standard_mixture(docs, mixing.word_count(docs["text"]), mixing.prose_quality(docs["text"])).documents()
+    size, quality = mixing.word_count(docs["text"]), mixing.prose_quality(docs["text"])
+    return queries.standard_mixture(docs, size, quality).documents()
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
