@@ -7,7 +7,10 @@ tail is integrated by Simpson's rule.
 from foldwise.plans.logged_sql import SCORES, score_text
 from foldwise.schema import MODELS
 
-PAIRED_TESTS = """
+_CHI_SQUARE_TAIL = """list_sum([if(i = 0, 1, 2 + 2 * (i % 2)) * exp(-((sqrt(statistic / 2) + i / 1000) ** 2))
+                                FOR i IN range(6000)]) / 3000 * 2 / sqrt(pi())"""
+
+PAIRED_TESTS = f"""
 pairs AS (
     SELECT study_id, target, a.model AS model_a, b.model AS model_b
     FROM entrants a JOIN entrants b USING (study_id, target) WHERE a.place < b.place
@@ -51,8 +54,7 @@ discordant AS (
     )
 ),
 tails AS (
-    SELECT statistic, list_sum([if(i = 0, 1, 2 + 2 * (i % 2)) * exp(-((sqrt(statistic / 2) + i / 1000) ** 2))
-                                FOR i IN range(6000)]) / 3000 * 2 / sqrt(pi()) AS tail
+    SELECT statistic, {_CHI_SQUARE_TAIL} AS tail
     FROM (SELECT DISTINCT statistic FROM discordant)
 ),
 mcnemar AS (
@@ -98,8 +100,19 @@ SELECT study_id, target, test_name, count(*)::INT AS n_pairs, (count(*) FILTER (
 FROM by_test GROUP BY study_id, target, test_name"""
 
 KERNEL_DUELS = f"""
-WITH {SCORES}, {PAIRED_TESTS}
+WITH {SCORES},
+disputed AS (
+    SELECT study_id, target,
+           (abs(count(*) FILTER (l.prediction = l.label) * 2 - count(*)) - 1) ** 2 / count(*) AS statistic
+    FROM predictions l JOIN predictions r USING (study_id, target, row_id)
+    WHERE l.model = 'svm_linear' AND r.model = 'svm_rbf' AND (l.prediction = l.label) != (r.prediction = r.label)
+    GROUP BY study_id, target
+),
+tails AS MATERIALIZED (SELECT study_id, target, {_CHI_SQUARE_TAIL} AS tail FROM disputed)
 SELECT study_id, target, l.f1_macro_mean AS linear_f1, r.f1_macro_mean AS rbf_f1,
-       round(rbf_f1 - linear_f1, 10) AS f1_gain, f1_gain > 0 AS rbf_wins, p_mcnemar, mcnemar_significant AS significant
-FROM summary l JOIN summary r USING (study_id, target) JOIN tests USING (study_id, target)
-WHERE l.model = 'svm_linear' AND r.model = 'svm_rbf' AND list_sort([model_a, model_b]) = [l.model, r.model]"""
+       round(rbf_f1 - linear_f1, 10) AS f1_gain, f1_gain > 0 AS rbf_wins,
+       CASE WHEN l.n_folds != r.n_folds THEN NULL WHEN tail < 1e-12 THEN 0 ELSE coalesce(tail, 1) END AS p_mcnemar,
+       coalesce(p_mcnemar < 0.05, false) AS significant
+FROM summary l JOIN summary r USING (study_id, target) LEFT JOIN tails USING (study_id, target)
+WHERE l.model = 'svm_linear' AND r.model = 'svm_rbf'
+"""
