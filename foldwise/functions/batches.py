@@ -1,6 +1,9 @@
 """Moving between Spark types, Arrow batches and NumPy arrays."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldwise.session import shuffle_width
+
+_ROWS_AT_ONCE = 64
+
+
+@cache
+def spark_schema(types: str) -> StructType:
+    """A schema string, parsed once. The result is shared and must not be changed."""
+    return StructType.fromDDL(types)
+
 
 def arrow_schema(types: str) -> pa.Schema:
     """The Arrow schema for a Spark schema string."""
-    return to_arrow_schema(StructType.fromDDL(types))
+    return to_arrow_schema(spark_schema(types))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[dict], types: str) -> DataFrame:
@@ -20,9 +33,9 @@ def small_frame(spark: SparkSession, rows: Iterable[dict], types: str) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(types)))
 
 
-def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a matrix of doubles."""
-    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+def matrix(vectors: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
+    """A column of equally long lists as a matrix of doubles. An empty one needs its ``width``."""
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), width)
 
 
 def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
@@ -34,3 +47,24 @@ def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
 def places(groups: np.ndarray) -> np.ndarray:
     """For sorted group numbers, each entry's place within its group, from 0."""
     return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def reduce_groups(
+    rows: DataFrame, keys: Sequence[str], order: str, reducer: Callable[[Iterator[dict]], Iterable[dict]], types: str
+) -> DataFrame:
+    """The rows that ``reducer`` gives for each key, whose rows stream to it in ``order``.
+
+    Unlike ``applyInArrow``, this never holds a group whole and costs next to nothing per group.
+    """
+    schema = arrow_schema(types)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (
+            batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE)
+        )
+        groups = groupby((row for some in slices for row in some.to_pylist()), itemgetter(*keys))
+        for reduced in batched((row for _, group in groups for row in reducer(group)), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(reduced), schema)
+
+    spread = rows.repartition(shuffle_width(rows.sparkSession), *keys)
+    return spread.sortWithinPartitions(*keys, order).mapInArrow(run, types)

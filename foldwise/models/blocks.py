@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.batches import arrow_schema, matrix
-from foldwise.models.training import FIT, SPLIT, TrainingData
+from foldwise.models.training import FIT, SPLIT
 from foldwise.operators.folds import MAX_INNER_FOLDS
 from foldwise.session import shuffle_width
 
 BLOCK = [*SPLIT, "block"]
 SPLIT_TYPES = "dataset string, fold int, part int"
 FIT_KEY_TYPES = f"{SPLIT_TYPES}, model string, candidate_no int"
+# A node's path spells the sides taken from the root, '0' at or below the threshold and '1' above, and
+# ``asked`` lists the features tested on the way.
+NODE_TYPES = "path string, asked array<int>, answer_no int, threshold double, n_rows bigint, weights array<double>"
 
 # What a task reports about one fit on its points. All but the confusion counts are filled only for
 # fits that are kept, and each kind of model fills its own.
@@ -26,8 +29,8 @@ PIECE_TYPES = f"""
     patterns array<bigint>, predictions array<int>,
     coefs array<array<double>>, intercepts array<double>, objectives array<double>,
     gamma double, landmarks array<array<double>>,
-    offset_patterns array<bigint>, offsets array<double>,
-    nodes array<struct<path: string, answer_no: int, threshold: double, n_rows: bigint, weights: array<double>>>
+    offset_patterns array<bigint>, offsets array<array<double>>,
+    nodes array<struct<{NODE_TYPES}>>
 """
 
 
@@ -41,11 +44,11 @@ class Block:
         self.points = points
         self.stats = stats
         self.classes = np.array(stats["classes"], dtype=np.int32)
-        self.class_weights = stats["n_examples"] / (len(self.classes) * np.array(stats["class_sizes"]))
+        self.class_weights = stats["class_weights"]
         self.patterns, first, self.owner = np.unique(
             points["pattern"].to_numpy(), return_index=True, return_inverse=True
         )
-        self.features = matrix(points["features"])[first]
+        self.features = matrix(points["features"], len(stats["means"]))[first]
         self.labels = points["label"].fill_null(0).to_numpy()
 
         n_train, self._n_test = points["n_train"].to_numpy(), points["n_test"].to_numpy()
@@ -79,48 +82,39 @@ def _task(tasks: pa.Table, at: int) -> dict:
     """A row as plain values; lists of doubles, which can be long, become arrays."""
     task = {}
     for name, kind, column in zip(tasks.schema.names, tasks.schema.types, tasks.columns):
-        is_numeric = pa.types.is_list(kind) and kind.value_type == pa.float64()
+        is_numeric = pa.types.is_list(kind) and kind.value_type == pa.float64() and column[at].is_valid
         task[name] = column[at].values.to_numpy() if is_numeric else column[at].as_py()
     return task | {"params": {pair["param"]: pair["choice"] for pair in task.get("params", ())}}
 
 
 def dealt(rows: DataFrame, keys: Sequence[str] = BLOCK) -> DataFrame:
-    """``rows`` partitioned by the ``slot`` of their block, unless they already are.
+    """``rows``, which have ``keys`` and ``n_blocks``, partitioned by the ``slot`` of their block.
 
     Blocks are small in bytes and heavy in arithmetic. Hashing would pile some onto one task and
-    adaptive execution would merge the rest, so a dataset's equally costly splits are dealt in turn.
+    adaptive execution would merge the rest, so a dataset's equally costly blocks are dealt in turn.
     """
-    if "slot" in rows.columns:
-        return rows
-    width = 2 * shuffle_width(rows.sparkSession)
-    first = F.hash(*[key for key in keys if key not in ("fold", "part")]).cast("bigint")
-    slot = F.pmod(first + MAX_INNER_FOLDS * F.col("fold") + F.col("part"), width).cast("int")
+    width = shuffle_width(rows.sparkSession)
+    first = F.hash(*[key for key in keys if key not in ("fold", "part", "block")]).cast("bigint")
+    turn = F.when(F.col("part") == 0, F.col("fold")).otherwise(MAX_INNER_FOLDS * F.col("fold") + F.col("part"))
+    slot = F.pmod(first + turn.cast("bigint") * F.col("n_blocks") + F.col("block"), width).cast("int")
     return rows.withColumn("slot", slot).repartitionById(width, "slot")
 
 
 def on_blocks(
     points: DataFrame, tasks: DataFrame, work: Work, types: str = PIECE_TYPES, keys: Sequence[str] = BLOCK
 ) -> DataFrame:
-    """Call ``work`` with each block and its tasks: rows of a split's stats plus a candidate's ``params``."""
+    """Call ``work`` with each block, even an empty one, and its tasks: a split's stats plus some ``params``."""
     schema = arrow_schema(types)
 
     def run(block_points: pa.Table, block_tasks: pa.Table) -> pa.Table:
         todo = [_task(block_tasks, at) for at in range(block_tasks.num_rows)]
-        results = work(Block(block_points, todo[0]), todo) if todo and block_points.num_rows else ()
-        return pa.Table.from_pylist(list(results), schema)
+        return pa.Table.from_pylist(list(work(Block(block_points, todo[0]), todo)) if todo else [], schema)
 
     # Tasks descend from the points, and a cogroup needs the columns of its two sides to be distinct.
-    task_groups = dealt(tasks.toDF(*tasks.columns), keys).groupBy("slot", *keys)
+    task_groups = dealt(for_each_block(tasks.toDF(*tasks.columns)), keys).groupBy("slot", *keys)
     return dealt(points, keys).groupBy("slot", *keys).cogroup(task_groups).applyInArrow(run, types)
 
 
-def on_single_blocks(data: TrainingData, tasks: DataFrame, work: Work, with_ids: bool = False) -> DataFrame:
-    """``on_blocks`` for the splits that have one block, whose fits need no exchange between tasks."""
-    alone = tasks.where(F.col("n_blocks") == 1)
-    return on_blocks(data.blocks(several=False, with_ids=with_ids), alone, work, keys=SPLIT)
-
-
-def for_each_block(tasks: DataFrame) -> DataFrame:
-    """The tasks of splits with several blocks, once per ``block``."""
-    blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    return tasks.where(F.col("n_blocks") > 1).withColumn("block", F.explode(blocks))
+def for_each_block(rows: DataFrame) -> DataFrame:
+    """Each row once per ``block`` of its ``n_blocks``."""
+    return rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))

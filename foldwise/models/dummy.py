@@ -11,8 +11,8 @@ def draws(data: TrainingData) -> DataFrame:
     """A ``prediction`` for each split's test rows, from a seeded hash of ``row_id`` and nothing else."""
     running_size = F.sum("size").over(Window.partitionBy(*SPLIT).orderBy("prediction"))
     classes = F.inline(F.arrays_zip("classes", "class_sizes")).alias("prediction", "size")
-    ranges = data.stats.select(*SPLIT, "n_examples", classes).withColumn("end", running_size)
-    ticket = F.pmod(F.xxhash64(F.lit("baseline"), F.lit(data.options.seed), "row_id"), "n_examples")
+    ranges = data.stats.select(*SPLIT, "n_examples", "seed", classes).withColumn("end", running_size)
+    ticket = F.pmod(F.xxhash64(F.lit("baseline"), F.coalesce("baseline_seed", "seed"), "row_id"), "n_examples")
     in_range = (F.col("end") - F.col("size") <= ticket) & (ticket < F.col("end"))
     drawn = sized_lookup(data.test_rows(), ranges, SPLIT, data.n_split_classes).where(in_range)
     return drawn.select(*SPLIT, "row_id", "label", "prediction")

@@ -1,4 +1,4 @@
-"""Fitting any mix of classifiers, and reading scores, predictions and estimators off the result."""
+"""Fitting any mix of classifiers, and reading scores, predictions and parameters off the result."""
 
 import json
 import logging
@@ -6,12 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import collect_ordered
 from foldwise.functions.batches import small_frame
-from foldwise.models import dummy, knn, svm
+from foldwise.models import dummy, knn
 from foldwise.models.blocks import PIECE_TYPES
 from foldwise.models.candidates import Candidate, models_of
 from foldwise.models.registry import CLASSIFIERS
@@ -24,13 +23,6 @@ from foldwise.session import concurrently, pin
 
 log = logging.getLogger(__name__)
 
-ESTIMATOR_TYPE = """struct<
-    fold: int, classes: array<int>, class_sizes: array<bigint>, means: array<double>, scales: array<double>,
-    nodes: array<struct<answer_no: int, if_zero: int, if_one: int, n_rows: bigint, weights: array<double>>>,
-    coefs: array<array<double>>, intercepts: array<double>, gamma: double, landmarks: array<array<double>>,
-    offset_patterns: array<bigint>, offsets: array<double>
->"""
-
 
 class FitError(RuntimeError):
     """A model could not be fitted on one of its training splits."""
@@ -78,6 +70,7 @@ class Fitted:
     """The outcome of some tasks. Predictions and estimators exist only if the fits were kept."""
 
     data: TrainingData
+    tasks: DataFrame
     models: Sequence[str]
     pieces: DataFrame
 
@@ -87,16 +80,16 @@ class Fitted:
 
     def scores(self) -> DataFrame:
         """The metrics of each fit on its test rows."""
-        return metrics.scores(self.confusion().repartition("dataset", "model"), FIT)
+        return metrics.scores(self.confusion().repartition(*FIT), FIT)
 
     def unconverged(self) -> DataFrame:
-        """The fits that stopped at the iteration limit."""
+        """The fits that stopped at the limit on iterations or on landmarks."""
         return self.pieces.where(~F.col("converged")).select(*FIT).distinct()
 
     def log_unconverged(self) -> "Fitted":
-        """Log a warning if any fit stopped at the iteration limit."""
+        """Log a warning if any fit stopped at a limit."""
         if any(CLASSIFIERS[model].seeks_boundary for model in self.models) and (count := self.unconverged().count()):
-            log.warning("%d fits have not converged within %d iterations", count, self.data.options.max_iterations)
+            log.warning("%d fits have not converged within %s", count, self.data.options.limits)
         return self
 
     def predictions(self) -> DataFrame:
@@ -117,47 +110,16 @@ class Fitted:
     def linear_models(self) -> DataFrame:
         """Per logistic or support vector fit: its parameters and ``objectives``, with its split's stats."""
         fields = ("coefs", "intercepts", "objectives", "gamma", "landmarks")
-        return (
-            self.pieces.where(F.col("coefs").isNotNull())
-            .select(*FIT, *fields)
-            .dropDuplicates(FIT)
-            .join(self.data.stats, SPLIT)
-        )
+        return self.pieces.where(F.col("coefs").isNotNull()).select(*FIT, *fields).join(self.data.stats, SPLIT)
 
     def tree_nodes(self) -> DataFrame:
         """Per tree fit and node: ``path``, ``answer_no``, ``threshold``, ``n_rows`` and class ``weights``."""
         return self.pieces.select(*FIT, F.inline("nodes"))
 
-    def estimators(self) -> DataFrame:
-        """Each fit as one ``estimator``, laid out like the saved ones.
 
-        A tree or a radial machine has a part per training pattern, which is bounded only for
-        answer patterns, so this is refused for vectors. The baseline is its ``class_sizes``, and
-        nearest neighbours are the scaler plus the training rows themselves.
-        """
-        if self.data.features.terms is None:
-            raise ValueError("Models of continuous features are not packed into rows; use linear_models or tree_nodes.")
-        # Listed level by level, the children of the n-th split are the nodes 2n and 2n + 1.
-        order = [F.length("path"), "path"]
-        splits_so_far = F.count("answer_no").over(Window.partitionBy(*FIT).orderBy(*order)).cast("int")
-        node = F.struct("answer_no", "if_zero", (F.col("if_zero") + 1).alias("if_one"), "n_rows", "weights")
-        trees = (
-            self.tree_nodes()
-            .withColumn("if_zero", F.when(F.col("answer_no").isNotNull(), 2 * splits_so_far))
-            .groupBy(*FIT)
-            .agg(collect_ordered(node, *order).alias("nodes"))
-        )
-        shared, per_block = ("coefs", "intercepts", "gamma", "landmarks"), ("offset_patterns", "offsets")
-        blocks = F.collect_list(F.when(F.col("offsets").isNotNull(), F.struct(*per_block)))
-        parts = self.pieces.groupBy(*FIT).agg(
-            *[F.first(name, ignorenulls=True).alias(name) for name in shared],
-            *[F.flatten(blocks[name]).alias(name) for name in per_block],
-        )
-        # Saved estimators are applied without a margin for ties, so it moves into their intercepts.
-        margin = F.when(F.col("model").startswith("svm"), svm.TIE_MARGIN).otherwise(0.0)
-        parts = parts.withColumn("intercepts", F.transform("intercepts", lambda intercept: intercept - margin))
-        estimator = F.struct("fold", "classes", "class_sizes", "means", "scales", "nodes", *shared, *per_block)
-        return parts.join(trees, FIT, "left").join(self.data.stats, SPLIT).select(*FIT, estimator.alias("estimator"))
+def with_all_fields(pieces: Sequence[DataFrame], spark: SparkSession) -> DataFrame:
+    """The pieces of several models in one table, with nulls for what a model does not report."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces, small_frame(spark, [], PIECE_TYPES))
 
 
 def fit(data: TrainingData, tasks: DataFrame, models: Sequence[str], keep: bool) -> Fitted:
@@ -168,18 +130,24 @@ def fit(data: TrainingData, tasks: DataFrame, models: Sequence[str], keep: bool)
         return pin(CLASSIFIERS[model].fit(data, tasks.where(F.col("model") == model).withColumn("keep", F.lit(keep))))
 
     pieces = concurrently(spark, [partial(pieces_of, model) for model in models])
-    nothing = small_frame(spark, [], PIECE_TYPES)
-    return Fitted(data, models, reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces, nothing))
+    return Fitted(data, tasks, models, with_all_fields(pieces, spark))
 
 
 def fit_whole(
-    rows: DataFrame, candidates: Sequence[Candidate], features: FeatureSet, options: TrainingOptions = TrainingOptions()
+    rows: DataFrame,
+    candidates: Sequence[Candidate],
+    features: FeatureSet,
+    options: TrainingOptions = TrainingOptions(),
+    wanted: DataFrame | None = None,
 ) -> Fitted:
     """Fit candidates on all labelled rows of each dataset and predict its unlabelled ones.
 
-    A model is left out for a dataset that has too few classes for it.
+    A model is left out for a dataset that has too few classes for it. If ``wanted`` is given, only
+    fits that agree with one of its rows are made.
     """
     labelled = F.col("label").isNotNull()
     data = data_for(candidates, rows, [Split(0, 0, labelled, ~labelled)], features, options)
     tasks = tasks_for(data, candidates).where(is_fittable())
+    if wanted is not None:
+        tasks = pin(tasks.join(wanted, wanted.columns, "left_semi"))
     return fit(data, tasks, models_of(candidates), keep=True).log_unconverged()

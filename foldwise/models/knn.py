@@ -10,17 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import collect_ordered
 from foldwise.functions.batches import flattened, places
-from foldwise.functions.distances import Members, Neighbours, nearest_members
-from foldwise.functions.numbers import DECIMALS, in_last_decimals
-from foldwise.models.blocks import Block, for_each_block, on_blocks, on_single_blocks
+from foldwise.functions.distances import Neighbours
+from foldwise.functions.numbers import DECIMALS
+from foldwise.models.blocks import Block, on_blocks
 from foldwise.models.training import SPLIT, TrainingData
-from foldwise.neighbours.exact import exact_neighbours
+from foldwise.neighbours.exact import neighbour_lists
 from foldwise.operators.features import standardized
-from foldwise.operators.skew import lookup
-
-_FOUND = ("distance", "row_id", "label")
+from foldwise.operators.skew import sized_lookup
 
 
 def n_neighbors(params: dict[str, str]) -> int:
@@ -51,21 +48,14 @@ def _vote(block: Block, near: Neighbours, task: dict) -> dict:
     return block.piece(task, votes.round(DECIMALS).argmax(axis=1))
 
 
-def _search_and_vote(block: Block, todo: list[dict]) -> Iterator[dict]:
-    point, ids = flattened(block.points["first_ids"])
-    members = Members(block.owner[point], ids.to_numpy(), block.labels[point])
-    for metric in {_metric(task["params"]) for task in todo}:
-        alike = [task for task in todo if _metric(task["params"]) == metric]
-        k = max(n_neighbors(task["params"]) for task in alike)
-        near = nearest_members(block.scaled[block.tested], block.scaled, members, k, metric)
-        yield from (_vote(block, near._replace(query=block.tested[near.query]), task) for task in alike)
-
-
 def _vote_on_found(block: Block, todo: list[dict]) -> Iterator[dict]:
     one_per_pattern = block.points.take(np.unique(block.owner, return_index=True)[1])
-    for task in todo:
-        query, found = flattened(one_per_pattern[_metric(task["params"])])
-        yield _vote(block, Neighbours(query, *[pc.struct_field(found, name).to_numpy() for name in _FOUND]), task)
+    for metric in {_metric(task["params"]) for task in todo}:
+        query, found = flattened(one_per_pattern[metric])
+        distance, row_id, label = (pc.struct_field(found, name).to_numpy() for name in Neighbours._fields[1:])
+        order = np.lexsort((row_id, distance.round(DECIMALS), query))
+        near = Neighbours(query, distance[order], row_id[order], label[order])
+        yield from (_vote(block, near, task) for task in todo if _metric(task["params"]) == metric)
 
 
 def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
@@ -73,21 +63,16 @@ def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
 
     Equal distances go to the lowest ``row_id`` and equal votes to the lowest label.
     """
-    pieces = on_single_blocks(data, tasks, _search_and_vote, with_ids=True)
-    if data.most_blocks <= 1:
-        return pieces
-    settings = [dict(row.params) for row in tasks.select("params").distinct().collect()]
-    return pieces.unionByName(on_blocks(_with_neighbours(data, settings), for_each_block(tasks), _vote_on_found))
-
-
-def _with_neighbours(data: TrainingData, settings: list[dict[str, str]]) -> DataFrame:
-    """The points of splits with several blocks, each test point with a column of neighbours per metric."""
-    points = data.blocks(several=True, with_ids=True)
-    with_scaler = lookup(points, data.stats.select(*SPLIT, "means", "scales"), SPLIT)
+    settings = [dict(row.params) for row in tasks.select("params").distinct().collect()] or [{}]
+    metrics, query = sorted(set(map(_metric, settings))), [*SPLIT, "pattern"]
+    scalers = data.stats.select(*SPLIT, "means", "scales")
+    with_scaler = sized_lookup(data.points, scalers, SPLIT, data.n_split_classes * data.features.size)
     scaled = with_scaler.withColumns({"features": standardized(data.features.size), "asks": F.col("n_test") > 0})
-    nearest_first = collect_ordered(F.struct(*_FOUND), in_last_decimals(F.col("distance")), "row_id")
-    query = [*SPLIT, "pattern"]
-    for metric in sorted(set(map(_metric, settings))):
-        found = exact_neighbours(scaled, max(map(n_neighbors, settings)), SPLIT, metric)
-        points = points.join(found.groupBy(*query).agg(nearest_first.alias(metric)), query, "left")
-    return points.drop("first_ids")
+    lists = neighbour_lists(scaled, max(map(n_neighbors, settings)), SPLIT, metrics)
+    found = lists.groupBy(*query).agg(
+        *[
+            F.flatten(F.collect_list(F.when(F.col("metric") == metric, F.col("neighbours")))).alias(metric)
+            for metric in metrics
+        ]
+    )
+    return on_blocks(data.blocks().where(F.col("n_test") > 0).join(found, query), tasks, _vote_on_found)

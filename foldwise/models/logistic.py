@@ -1,77 +1,88 @@
-"""Class-balanced logistic regression with an L2 penalty, by Newton's method."""
+"""Class-weighted logistic regression with an L2 penalty, by Newton's method."""
 
+from collections.abc import Iterator
 from itertools import combinations_with_replacement
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from foldwise.models.blocks import Block
-from foldwise.models.newton import Fit, Solver, design_matrix, fit_all, loss_weight
+from foldwise.models.blocks import Block, on_blocks
+from foldwise.models.newton import Objective, fit_all, loss_weight, newton_step, packed, with_ones
 from foldwise.models.training import TrainingData
 
 _TOLERANCE = 1e-10
+_RETREAT = 0.3
 
 
-class _LogLoss(Solver):
+def _log_chances(rows: np.ndarray, design: np.ndarray, n_classes: int) -> np.ndarray:
+    """The log probability of each class, by row, for each pattern, by column."""
+    scores = np.zeros((n_classes, len(design)))
+    scores[-len(rows) :] = rows @ design.T
+    scores -= scores.max(axis=0)
+    return scores - np.log(np.exp(scores).sum(axis=0))
+
+
+def _piece(block: Block, task: dict, rows: np.ndarray) -> dict:
+    return block.piece(task, _log_chances(rows, with_ones(block.scaled), len(block.classes)).argmax(axis=0))
+
+
+class _LogLoss(Objective):
     """Half the squared coefficients plus weighted log loss: a row per class, or one row for two classes."""
 
-    steps = np.array([2, 1, 0.3, 0.03, 0.001])
+    def __init__(self, block: Block, prepared: None):
+        super().__init__(block, prepared)
+        trained = block.train.any(axis=1)
+        self.design, self.weights = with_ones(block.scaled[trained]), (block.train[trained] * block.class_weights).T
+        self.shape = (len(block.classes) if len(block.classes) > 2 else 1, self.design.shape[1])
+
+    def starts(self, task: dict) -> list[dict]:
+        return [{"rows": np.zeros(self.shape), "step": np.zeros(self.shape), "objective": np.inf}]
+
+    def sums(self, task: dict, problem: int, iterate: SimpleNamespace) -> np.ndarray:
+        (n_rows, width), rows, costs = self.shape, iterate.rows + iterate.step, loss_weight(task) * self.weights
+        log_chances, mass = _log_chances(rows, self.design, len(costs)), costs.sum(axis=0)
+        chances, hessian = np.exp(log_chances[-n_rows:]), np.empty((n_rows, width, n_rows, width))
+        for a, b in combinations_with_replacement(range(n_rows), 2):
+            bend = mass * chances[a] * ((a == b) - chances[b])
+            hessian[a, :, b] = hessian[b, :, a] = (self.design.T * bend) @ self.design
+        gradient = (mass * chances - costs[-n_rows:]) @ self.design
 
-    def __init__(self, design: np.ndarray, costs: np.ndarray, task: dict):
-        self.design, self.costs, self.mass = design, costs, costs.sum(axis=0)
-        self.n_rows = len(costs) if len(costs) > 2 else 1
-        is_intercept = np.tile(np.arange(len(design)) == len(design) - 1, self.n_rows)
         # Shifting all intercepts alike changes no probability, so their sum is held at zero.
-        self.penalty = np.diag(1.0 - is_intercept) + (self.n_rows > 1) * np.outer(is_intercept, is_intercept)
-        super().__init__(len(is_intercept), task)
-
-    def log_chances(self, theta: np.ndarray) -> np.ndarray:
-        """The log probability of each class (rows) for each pattern (columns)."""
-        scores = np.zeros(self.costs.shape)
-        scores[-self.n_rows :] = theta.reshape(self.n_rows, -1) @ self.design
-        scores -= scores.max(axis=0)
-        return scores - np.log(np.exp(scores).sum(axis=0))
-
-    def _objective(self, theta: np.ndarray) -> float:
-        return self.share * theta @ self.penalty @ theta / 2 - np.vdot(self.costs, self.log_chances(theta))
-
-    def system(self) -> tuple[float, np.ndarray, np.ndarray]:
-        theta, width = self.state.theta, len(self.design)
-        chances = np.exp(self.log_chances(theta)[-self.n_rows :])
-        descent = (self.costs[-self.n_rows :] - self.mass * chances) @ self.design.T
-        curvature = np.empty((self.n_rows, width, self.n_rows, width))
-        for a, b in combinations_with_replacement(range(self.n_rows), 2):
-            weights = self.mass * chances[a] * ((a == b) - chances[b])
-            curvature[a, :, b] = curvature[b, :, a] = (self.design * weights) @ self.design.T
-        penalty = self.share * self.penalty
-        return self._objective(theta), descent.ravel() - penalty @ theta, curvature.reshape(penalty.shape) + penalty
-
-    def is_optimal(self, decrement: float) -> bool:
-        return decrement < _TOLERANCE * self.state.objective
-
-    def merits(self) -> np.ndarray:
-        return np.array([self._objective(self.state.theta + step * self.state.direction) for step in self.steps])
-
-    def move(self, merits: np.ndarray) -> None:
-        self.state.theta += self.steps[merits.argmin()] * self.state.direction
-
-
-class _LogisticFit(Fit):
-    def __init__(self, block: Block, task: dict):
-        self.block, self.task = block, task
-        design = design_matrix(block.scaled)
-        costs = loss_weight(task) * block.train * block.class_weights
-        self.solvers = [_LogLoss(design, np.ascontiguousarray(costs.T), task)]
-
-    def report(self) -> dict:
-        (solver,) = self.solvers
-        piece = self.block.piece(self.task, solver.log_chances(solver.state.theta).argmax(axis=0))
-        if self.task["keep"]:
-            rows = solver.state.theta.reshape(solver.n_rows, -1)
-            piece |= {"coefs": rows[:, :-1].tolist(), "intercepts": rows[:, -1], "objectives": [solver.state.objective]}
+        is_intercept, theta = np.arange(rows.size) % width == width - 1, rows.ravel()
+        penalty = np.diag(1.0 - is_intercept) + (n_rows > 1) * np.outer(is_intercept, is_intercept)
+        penalty *= task["block"] == 0
+        objective = theta @ penalty @ theta / 2 - (costs * log_chances).sum()
+        return packed([objective], gradient.ravel() + penalty @ theta, hessian.reshape(penalty.shape) + penalty)
+
+    @staticmethod
+    def advance(iterate: SimpleNamespace, totals: np.ndarray) -> None:
+        """Accept the step that was tried and plan the next, or shorten it if it made the objective worse."""
+        (objective,), step, decrement = newton_step(totals, iterate.rows.size)
+        if objective > iterate.objective * (1 + _TOLERANCE):
+            iterate.step *= _RETREAT
+            return
+        iterate.rows, iterate.step = iterate.rows + iterate.step, step.reshape(iterate.rows.shape)
+        iterate.objective, iterate.converged = objective, bool(decrement < _TOLERANCE * objective)
+
+    def report(self, task: dict, solutions: list[SimpleNamespace]) -> dict:
+        (solution,) = solutions
+        piece = _piece(self.block, task, solution.rows)
+        if task["keep"] and task["block"] == 0:
+            coefs, intercepts = solution.rows[:, :-1].tolist(), solution.rows[:, -1]
+            piece |= {"coefs": coefs, "intercepts": intercepts, "objectives": [solution.objective]}
         return piece
 
 
 def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
     """Fit and apply every task. Its parameter ``C`` (default 1) weighs the loss against the penalty."""
-    return fit_all(data, tasks, _LogisticFit)
+    return fit_all(data, tasks, _LogLoss)
+
+
+def apply(data: TrainingData, estimators: DataFrame) -> DataFrame:
+    """Give each test point its likeliest class under saved coefficients."""
+
+    def predict(block: Block, todo: list[dict]) -> Iterator[dict]:
+        return (_piece(block, saved, np.column_stack([saved["coefs"], saved["intercepts"]])) for saved in todo)
+
+    return on_blocks(data.blocks(), estimators, predict)

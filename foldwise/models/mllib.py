@@ -36,14 +36,14 @@ def from_mllib(build: Callable[[dict[str, str]], Estimator], params: Collection[
 
 
 def _piece(estimator: Estimator, data: TrainingData, task: Row) -> DataFrame:
-    classes, sizes = F.lit(task.classes), F.lit(task.class_sizes)
+    classes = F.lit(task.classes)
     points = (
         reduce(DataFrame.where, [F.col(key) == task[key] for key in SPLIT], data.points)
         .withColumns({"means": F.lit(task.means), "scales": F.lit(task.scales)})
         .withColumn("features", array_to_vector(standardized(data.features.size)))
     )
     position = F.array_position(classes, F.col("label")).cast("int") - 1
-    weight = F.col("n_train") / F.get(sizes, position) * (task.n_examples / len(task.classes))
+    weight = F.col("n_train") * F.get(F.lit(task.class_weights), position)
     training = points.where(F.col("n_train") > 0).select("features", position.alias("label"), weight.alias("weight"))
     predicted = estimator.fit(training).transform(points.where(F.col("n_test") > 0))
 

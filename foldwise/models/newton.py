@@ -1,34 +1,39 @@
 """Newton-type training of many models at once, with Spark adding up what the blocks contribute.
 
-An iteration has two exchanges. Every block contributes its part of the Newton system, and then its
-part of the merit of each trial step along the resulting direction. All folds and settings share
-these passes, so the number of Spark jobs follows the iterations and not the number of fits. Where a
-split has a single block its contribution is already the total, and no pass is needed.
+The blocks are cached once. In each pass the current iterates, which are the size of a model, go to
+the blocks; each block returns its part of every objective, gradient and Hessian; and the parts are
+summed per candidate and class pair, where the next step is solved for. Nothing is kept per point.
+All folds and settings share the passes, so their number follows the iterations and not the fits.
 """
 
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
+from operator import itemgetter
 from types import SimpleNamespace
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.models.blocks import BLOCK, FIT_KEY_TYPES, Block, dealt, on_blocks, on_single_blocks
-from foldwise.models.training import FIT, SPLIT, TrainingData
-from foldwise.operators.skew import lookup
-from foldwise.session import WorkTable, pin
+from foldwise.functions.batches import arrow_schema, reduce_groups, spark_schema
+from foldwise.models.blocks import PIECE_TYPES, SPLIT_TYPES, Block, dealt, on_blocks
+from foldwise.models.training import SPLIT, TrainingData
+from foldwise.session import pin, shuffle_width
 
-_JITTER = 1e-13
+# Passes run as stages of one job. After so many, the iterates are checkpointed and finished fits leave.
+_PASSES_PER_JOB = 5
+_JITTER = 1e-12
+# An iterate on its way to the block at ``address``. The blocks of a split have consecutive slots.
+_ITERATE_TYPES = """slot int, address string, split string, block int, n_blocks int,
+    candidate_no int, problem int, iterate binary, done boolean"""
 
 
-def design_matrix(features: np.ndarray) -> np.ndarray:
-    """Features with a column per pattern, and a last row of ones for the intercept."""
-    return np.ascontiguousarray(np.vstack([features.T, np.ones(len(features))]))
+def with_ones(features: np.ndarray) -> np.ndarray:
+    """Features with a last column of ones, for the intercept."""
+    return np.column_stack([features, np.ones(len(features))])
 
 
 def loss_weight(task: dict) -> float:
@@ -39,146 +44,163 @@ def loss_weight(task: dict) -> float:
     return weight
 
 
-class Solver(ABC):
-    """One block's view of one convex problem.
+def packed(values: Iterable[float], gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    """One array that can be summed over blocks. Of the symmetric Hessian it holds one triangle."""
+    return np.concatenate([values, gradient, hessian[np.tri(len(hessian), dtype=bool)]])
 
-    ``state`` is all that it carries between passes: the parameters ``theta``, the ``direction`` being
-    tried if any, the length of the contribution last ``sent``, and whatever a subclass adds.
+
+def newton_step(totals: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """From summed ``packed`` arrays: the values, the Newton step, and the decrement along it."""
+    if not np.isfinite(totals).all():
+        raise FloatingPointError("A fit failed: its objective is not finite.")
+    n_lower = size * (size + 1) // 2
+    values, gradient, lower = np.split(totals, [-n_lower - size, -n_lower])
+    hessian, triangle = np.empty((size, size)), np.tri(size, dtype=bool)
+    hessian[triangle] = hessian.T[triangle] = lower
+    # With very many rows the penalty vanishes beside the sums; this keeps the matrix invertible.
+    hessian.flat[:: size + 1] += _JITTER * (1 + hessian.diagonal())
+    step = -np.linalg.solve(hessian, gradient)
+    return values, step, -gradient @ step
+
+
+class Objective(ABC):
+    """One block's share of the convex problems of some tasks: one problem per task, or per task and class pair.
+
+    An *iterate* is a namespace of plain values with the ``passes`` so far and whether it has ``converged``.
     """
 
-    steps: np.ndarray
+    def __init__(self, block: Block, prepared: object):
+        self.block, self.prepared = block, prepared
 
-    def __init__(self, size: int, task: dict):
-        self.state = SimpleNamespace(theta=np.zeros(size), direction=None, iterations=0, converged=False, sent=None)
-        self.share = 1 / task["n_blocks"]
-        self._max_iterations = task["max_iterations"]
+    @staticmethod
+    def prepare(block: Block, todo: list[dict]) -> object:
+        """Whatever is worth working out once and caching with the block."""
 
     @abstractmethod
-    def system(self) -> tuple[float, np.ndarray, np.ndarray]:
-        """This block's part of the objective, and of the right-hand side and matrix of the Newton system."""
+    def starts(self, task: dict) -> list[dict]:
+        """The fields of the first iterate of each of a task's problems."""
 
     @abstractmethod
-    def is_optimal(self, decrement: float) -> bool:
-        """Whether the current point is close enough to the minimum."""
+    def sums(self, task: dict, problem: int, iterate: SimpleNamespace) -> np.ndarray:
+        """The block's ``packed`` part of a problem at an iterate. Block 0 adds the penalty."""
 
-    @abstractmethod
-    def merits(self) -> np.ndarray:
-        """This block's part of the merit of each of ``steps`` along the direction."""
+    @staticmethod
+    def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The ``sums`` of two blocks together."""
+        return one + other
 
+    @staticmethod
     @abstractmethod
-    def move(self, merits: np.ndarray) -> None:
-        """Take a step, chosen from the total merits."""
-
-    def release(self) -> None:
-        """Free whatever can be rebuilt, so that a task holds the working arrays of one solver at a time."""
-
-    def exchange(self, totals: np.ndarray | None) -> np.ndarray:
-        """Take the totals of the last contributions and give the next; an empty one means finished."""
-        state = self.state
-        if state.sent == 0:
-            return np.empty(0)
-        if state.sent is None:
-            contribution = self._packed_system()
-        elif state.direction is None:
-            contribution = self._solve(totals)
-        else:
-            self.move(totals)
-            state.direction, state.iterations = None, state.iterations + 1
-            contribution = self._packed_system()
-        state.sent = len(contribution)
-        return contribution
-
-    def _packed_system(self) -> np.ndarray:
-        objective, right_side, curvature = self.system()
-        return np.concatenate([[objective], right_side, curvature.ravel()])
-
-    def _solve(self, system: np.ndarray) -> np.ndarray:
-        """Find the direction from the total system; unless finished, give this block's merits along it."""
-        state, size = self.state, len(self.state.theta)
-        state.objective, right_side, curvature = system[0], system[1 : size + 1], system[size + 1 :]
-        if not np.isfinite(state.objective):
-            raise FloatingPointError("A fit failed: its objective is not finite.")
-        # With very many rows the penalty vanishes beside the sums; this keeps the matrix invertible.
-        curvature[:: size + 1] *= 1 + _JITTER
-        state.direction = np.linalg.solve(curvature.reshape(size, size), right_side)
-        state.converged = bool(self.is_optimal(right_side @ state.direction))
-        return np.empty(0) if state.converged or state.iterations >= self._max_iterations else self.merits()
-
-
-class Fit(ABC):
-    """One candidate on one block: the ``solvers`` it needs, and the report it makes from their solutions."""
-
-    solvers: list[Solver]
+    def advance(iterate: SimpleNamespace, totals: np.ndarray) -> None:
+        """Move the iterate on, or mark it as converged, given the sums of all blocks."""
 
     @abstractmethod
-    def report(self) -> dict:
-        """The block's piece of the result."""
-
-
-def fit_all(data: TrainingData, tasks: DataFrame, start: type[Fit]) -> DataFrame:
-    """Train a fit of the kind ``start`` for each task, and return the pieces that the blocks report."""
-    tasks = tasks.withColumn("max_iterations", F.lit(data.options.max_iterations))
-
-    def resume(block: Block, task: dict) -> Fit:
-        fit = start(block, task)
-        for solver, state in zip(fit.solvers, pickle.loads(task["states"]) if "states" in task else ()):
-            solver.state = state
-        return fit
-
-    def finish(block: Block, todo: list[dict]) -> Iterator[dict]:
-        for task in todo:
-            fit = resume(block, task)
-            for solver in fit.solvers:
-                contribution = solver.exchange(None)
-                while len(contribution):
-                    contribution = solver.exchange(contribution)
-                solver.release()
-            yield fit.report() | {"converged": all(solver.state.converged for solver in fit.solvers)}
-
-    def advance(block: Block, todo: list[dict]) -> Iterator[dict]:
-        for task in todo:
-            solvers = resume(block, task).solvers
-            ends = np.cumsum([solver.state.sent or 0 for solver in solvers])
-            parts = []
-            for solver, totals in zip(solvers, np.split(np.array(task.get("totals", ())), ends)):
-                parts.append(solver.exchange(totals))
-                solver.release()
-            contribution, states = np.concatenate(parts), pickle.dumps([solver.state for solver in solvers])
-            outcome = {"states": states, "contribution": contribution, "running": len(contribution) > 0}
-            yield {key: task[key] for key in (*FIT, "block")} | outcome
-
-    pieces = on_single_blocks(data, tasks, finish)
-    if data.most_blocks <= 1:
-        return pieces
-    # The blocks stay where they are for all passes; a lost one is rebuilt from the checkpointed counts.
-    # The name keeps this cache apart from those of models that train alongside and finish sooner.
-    own_blocks = data.blocks(several=True).withColumn("cached_for", F.lit(start.__name__))
-    points = dealt(own_blocks).sortWithinPartitions("slot", *BLOCK).persist()
-    occupied = points.select(*BLOCK).distinct().withColumn("n_blocks", F.count("*").over(Window.partitionBy(*SPLIT)))
+    def report(self, task: dict, solutions: list[SimpleNamespace]) -> dict:
+        """The block's piece of a task's result."""
+
+
+def fit_all(data: TrainingData, tasks: DataFrame, kind: type[Objective]) -> DataFrame:
+    """Minimise an objective of this ``kind`` for each task, and return the pieces that the blocks report."""
+    # A cached block that is lost with its executor is read again from the checkpoint.
+    blocks = dealt(pin(_packed_blocks(data, tasks, kind))).sortWithinPartitions("slot", "address").persist()
     try:
-        spread = pin(tasks.drop("n_blocks").join(occupied, SPLIT))
-        return pieces.unionByName(pin(on_blocks(points, _iterate(points, spread, advance), finish)))
+        trainer = _Trainer(blocks, kind, data.options.max_iterations)
+        starts = blocks.select("slot", "address", "split", "block", "n_blocks", F.inline("starts"))
+        running, finished = starts.toDF(*starts.columns), []
+        while not (finished and running.isEmpty()):
+            for _ in range(_PASSES_PER_JOB):
+                running = trainer.one_pass(running)
+            iterates = pin(running)
+            finished.append(iterates.where("done"))
+            running = iterates.where("NOT done")
+        return pin(trainer.report(reduce(DataFrame.union, finished)))
     finally:
-        points.unpersist()
-
-
-def _iterate(points: DataFrame, tasks: DataFrame, advance: Callable) -> DataFrame:
-    """Run passes until every fit has finished; return the tasks with their final ``states``."""
-    types = f"{FIT_KEY_TYPES}, block int, states binary, contribution array<double>, running boolean"
-    is_running = F.col("running")
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("contribution"))))
-    finished, running, previous = [], tasks, ()
-    while True:
-        passed = WorkTable(on_blocks(points, running, advance, types))
-        for used in previous:
-            used.discard()
-        n_running, n_finished = passed.rows.agg(F.count_if(is_running), F.count_if(~is_running)).first()
-        # States are too large to broadcast, whatever their compressed size suggests.
-        carried = passed.rows.drop("contribution").hint("merge").join(tasks, [*FIT, "block"])
-        if n_finished or not n_running:
-            finished.append(WorkTable(carried.where(~is_running)).rows)
-        if not n_running:
-            passed.discard()
-            return reduce(DataFrame.unionByName, finished)
-        totals = WorkTable(passed.rows.where(is_running).groupBy(*FIT).agg(total.alias("totals")))
-        running, previous = lookup(carried.hint("merge"), totals.rows, FIT), (passed, totals)
+        blocks.unpersist()
+
+
+def _packed_blocks(data: TrainingData, tasks: DataFrame, kind: type[Objective]) -> DataFrame:
+    """A row per block with its ``address``, its ``content``, and the ``starts`` of all problems of its split."""
+
+    def pack(block: Block, todo: list[dict]) -> Iterator[dict]:
+        objective, split = kind(block, kind.prepare(block, todo)), repr([todo[0][key] for key in SPLIT])
+        starts = [
+            (task["candidate_no"], problem, pickle.dumps(SimpleNamespace(passes=0, converged=False, **fields)), False)
+            for task in todo
+            for problem, fields in enumerate(objective.starts(task))
+        ]
+        content = pickle.dumps((block.points, {task["candidate_no"]: task for task in todo}, objective.prepared))
+        yield todo[0] | {"split": split, "address": f"{split}{todo[0]['block']}", "content": content, "starts": starts}
+
+    types = f"""{SPLIT_TYPES}, block int, n_blocks int, split string, address string, content binary,
+        starts array<struct<candidate_no: int, problem: int, iterate: binary, done: boolean>>"""
+    return on_blocks(data.blocks(), tasks, pack, types)
+
+
+class _Trainer:
+    """The two stages of a pass: iterates visit the cached blocks, which stay in place, and their sums are added."""
+
+    def __init__(self, blocks: DataFrame, kind: type[Objective], max_passes: int):
+        self._width = shuffle_width(blocks.sparkSession)
+        self._blocks = blocks.select("slot", "address", "content").groupBy("slot", "address")
+        self._kind, self._settle = kind, partial(_settle, kind, max_passes)
+
+    def one_pass(self, iterates: DataFrame) -> DataFrame:
+        """The next iterates, again once for each block."""
+        parts = self._visit(iterates, partial(_contribute, self._settle), f"{_ITERATE_TYPES}, key string, sums binary")
+        return reduce_groups(
+            parts, ["key"], "block", partial(_add_up, self._kind.merge, self._settle, self._width), _ITERATE_TYPES
+        )
+
+    def report(self, solutions: DataFrame) -> DataFrame:
+        """The pieces of all blocks."""
+        return self._visit(solutions, _report, PIECE_TYPES)
+
+    def _visit(self, iterates: DataFrame, work: Callable, types: str) -> DataFrame:
+        kind, schema = self._kind, arrow_schema(types)
+
+        def run(own: pa.Table, visitors: pa.Table) -> pa.Table:
+            if not len(visitors):
+                return schema.empty_table()
+            points, tasks, prepared = pickle.loads(own["content"][0].as_buffer())
+            objective = kind(Block(points, next(iter(tasks.values()))), prepared)
+            rows = sorted(visitors.to_pylist(), key=itemgetter("problem"))
+            return pa.Table.from_pylist(list(work(objective, tasks, rows)), schema)
+
+        visitors = iterates.repartitionById(self._width, "slot").groupBy("slot", "address")
+        return self._blocks.cogroup(visitors).applyInArrow(run, spark_schema(types))
+
+
+def _settle(kind: type[Objective], max_passes: int, row: dict, sums: np.ndarray, n_summed: int) -> dict:
+    """Take the step as soon as all blocks are in the sums, so that a complete Hessian is never shuffled."""
+    if n_summed < row["n_blocks"]:
+        return row | {"sums": sums.tobytes()}
+    iterate = pickle.loads(row["iterate"])
+    kind.advance(iterate, sums)
+    iterate.passes += 1
+    return row | {"iterate": pickle.dumps(iterate), "done": iterate.converged or iterate.passes >= max_passes}
+
+
+def _contribute(settle: Callable, objective: Objective, tasks: dict[int, dict], rows: list[dict]) -> Iterator[dict]:
+    for row in rows:
+        row["key"] = f"{row['split']}{row['candidate_no']}/{row['problem']}"
+        if not row["done"]:
+            yield settle(
+                row, objective.sums(tasks[row["candidate_no"]], row["problem"], pickle.loads(row["iterate"])), 1
+            )
+        elif row["block"] == 0:
+            yield row
+
+
+def _add_up(merge: Callable, settle: Callable, n_slots: int, rows: Iterator[dict]) -> Iterator[dict]:
+    first = next(rows)
+    if (sums := first.pop("sums")) is not None:
+        totals = reduce(merge, (np.frombuffer(row["sums"]) for row in rows), np.frombuffer(sums))
+        first = settle(first, totals, first["n_blocks"])
+    for block in range(first["n_blocks"]):
+        yield first | {"block": block, "slot": (first["slot"] + block) % n_slots, "address": f"{first['split']}{block}"}
+
+
+def _report(objective: Objective, tasks: dict[int, dict], rows: list[dict]) -> Iterator[dict]:
+    for candidate_no, task in tasks.items():
+        solutions = [pickle.loads(row["iterate"]) for row in rows if row["candidate_no"] == candidate_no]
+        yield {"converged": all(each.converged for each in solutions)} | objective.report(task, solutions)

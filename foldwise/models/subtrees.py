@@ -30,20 +30,36 @@ class _Histogram(NamedTuple):
 
 
 def grow_subtrees(block: Block, todo: list[dict]) -> Iterator[dict]:
-    """Grow and apply each task's subtree. A leaf too large for a block arrives in shards, already decided.
+    """Grow one node's subtree and apply it to each task's depth. A large leaf arrives in blocks, already decided.
 
-    Tasks below the root carry the node's ``path``, and the ``trail`` of classes chosen on the way there.
+    Tasks carry the node's ``path``, the features ``asked`` and the ``trail`` of classes chosen on the way.
     """
-    path, trail, is_whole = todo[0].get("path", ""), todo[0].get("trail"), todo[0].get("n_shards", 1) == 1
-    grower = _Grower(block)
-    for min_leaf in {task["min_leaf"] for task in todo}:
-        alike = [task for task in todo if task["min_leaf"] == min_leaf]
-        deepest = max(task["max_depth"] for task in alike)
-        levels = list(grower.levels(min_leaf, deepest - len(path))) if is_whole else []
-        for task in alike:
-            own = levels[: max(task["max_depth"] - len(path) + 1, 0)]
-            chosen = own[-1].chosen if own else np.full(len(block.patterns), trail[min(task["max_depth"], len(path))])
-            yield block.piece(task, chosen) | {"nodes": list(_nodes(block, own, path)) if task["keep"] else None}
+    path, trail, deepest = (todo[0][name] for name in ("path", "trail", "deepest"))
+    levels = list(_Grower(block).levels(todo[0]["min_leaf"], deepest - len(path))) if todo[0]["n_blocks"] == 1 else []
+    for task in todo:
+        own = levels[: max(task["max_depth"] - len(path) + 1, 0)]
+        chosen = own[-1].chosen if own else np.full(len(block.patterns), trail[min(task["max_depth"], len(path))])
+        nodes = list(_nodes(block, own, path, task["asked"])) if task["keep"] else None
+        yield block.piece(task, chosen) | {"nodes": nodes}
+
+
+def heaviest_class(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row of class counts, the position with the largest share of the weight; the lowest wins a tie."""
+    return (counts * weights / (counts @ weights)[:, None]).round(DECIMALS).argmax(axis=1)
+
+
+def split_impurity(left: np.ndarray, whole: np.ndarray, weights: np.ndarray, min_leaf: int) -> np.ndarray:
+    """The weighted Gini impurity after sending each row of class counts left; infinite if a side is too small."""
+    sides = left, whole - left
+    purity = sum(side**2 @ weights**2 / (side @ weights) for side in sides)
+    allowed = np.minimum(*[side @ np.ones(len(weights)) for side in sides]) >= min_leaf
+    return np.where(allowed, (1 - purity / (whole @ weights)).round(DECIMALS), np.inf)
+
+
+def threshold_between(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Halfway from a value to the next, or the lower one if no number lies between them."""
+    halfway = (low + high) / 2
+    return np.where(halfway < high, halfway, low)
 
 
 class _Grower:
@@ -63,9 +79,7 @@ class _Grower:
         for depth in range(max_depth + 1):
             counts = np.zeros((n_nodes, len(block.classes)))
             np.add.at(counts, (node_of[pattern], label), block.train[pattern, label])
-            weights = counts * block.class_weights
-            heaviest = (weights / weights.sum(axis=1, keepdims=True)).round(DECIMALS).argmax(axis=1)
-            chosen = np.where(node_of == _LEAF, chosen, heaviest[node_of])
+            chosen = np.where(node_of == _LEAF, chosen, heaviest_class(counts, block.class_weights)[node_of])
 
             feature, threshold = np.full(n_nodes, _LEAF), np.zeros(n_nodes)
             mixed = ((counts > 0).sum(axis=1) > 1)[node_of[pattern]]
@@ -73,7 +87,7 @@ class _Grower:
                 lines = self._histogram(node_of, pattern[mixed], label[mixed])
                 cut = _best_cuts(lines, counts, block.class_weights, min_leaf)
                 feature[lines.node[cut]] = lines.feature[cut]
-                threshold[lines.node[cut]] = (lines.value[cut] + lines.value[cut + 1]) / 2
+                threshold[lines.node[cut]] = threshold_between(lines.value[cut], lines.value[cut + 1])
             yield _Level(counts, feature, threshold, chosen)
 
             splits = feature != _LEAF
@@ -108,24 +122,20 @@ def _best_cuts(lines: _Histogram, node_counts: np.ndarray, weights: np.ndarray,
     start = np.maximum.accumulate(np.where(np.append(False, continues), 0, np.arange(len(lines.node))))[cut]
     running, node = lines.counts.cumsum(axis=0), lines.node[cut]
     left = running[cut] - running[start] + lines.counts[start]
-    right = node_counts[node] - left
-
-    purity = sum(side**2 @ weights**2 / (side @ weights) for side in (left, right))
-    impurity = (1 - purity / (node_counts @ weights)[node]).round(DECIMALS)
-    allowed = np.minimum(*[side @ np.ones(len(weights)) for side in (left, right)]) >= min_leaf
+    impurity = split_impurity(left, node_counts[node], weights, min_leaf)
     lowest = np.full(len(node_counts), np.inf)
-    np.minimum.at(lowest, node[allowed], impurity[allowed])
-    is_best = allowed & (impurity == lowest[node])
+    np.minimum.at(lowest, node, impurity)
+    is_best = np.isfinite(impurity) & (impurity == lowest[node])
     return cut[is_best][np.unique(node[is_best], return_index=True)[1]]
 
 
-def _nodes(block: Block, levels: list[_Level], root: str) -> Iterator[tuple]:
-    paths = [root]
+def _nodes(block: Block, levels: list[_Level], root: str, asked_above: list[int]) -> Iterator[tuple]:
+    ways = [(root, asked_above)]
     for level in levels:
         children = []
-        for path, feature, threshold, counts in zip(paths, level.feature, level.threshold, level.counts):
+        for (path, asked), feature, threshold, counts in zip(ways, level.feature, level.threshold, level.counts):
             splits = feature != _LEAF and level is not levels[-1]
             test = (feature + 1, threshold) if splits else (None, None)
-            yield path, *test, int(counts.sum()), counts * block.class_weights
-            children += [path + "0", path + "1"] if splits else []
-        paths = children
+            yield path, asked, *test, int(counts.sum()), counts * block.class_weights
+            children += [(path + side, [*asked, feature + 1]) for side in "01" if splits]
+        ways = children

@@ -1,255 +1,179 @@
-"""Class-balanced support vector machines, one per pair of classes, linear or with a radial kernel.
+"""Class-weighted support vector machines, one per pair of classes, linear or with a radial kernel.
 
-Both are solved by the interior-point method of Ferris and Munson (2002), in which the points enter
-only through sums the size of the model. The radial kernel is approximated by Nystroem features
-(Williams and Seeger, 2001) plus the part of its diagonal that they miss. That remainder lets the
-machine fit each training pattern on its own, which is most of what a narrow kernel does.
+Each machine has one vote, and the lowest class wins a tie. A radial machine is linear in the kernel
+with its landmarks. The part of the kernel's diagonal that those miss, a pattern's *remainder*, lets it
+fit each training pattern by an offset of its own, which is most of what a narrow kernel does.
 """
 
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import combinations
-from typing import NamedTuple
+from types import SimpleNamespace
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import collect_ordered
-from foldwise.functions.distances import squared_distances
-from foldwise.models.blocks import SPLIT_TYPES, Block, for_each_block, on_blocks
-from foldwise.models.newton import Fit, Solver, design_matrix, fit_all, loss_weight
+from foldwise.functions.batches import flattened, places
+from foldwise.models import hinge
+from foldwise.models.blocks import Block, on_blocks
+from foldwise.models.kernels import Landmarks, choose_landmarks, gram, kernel_width, nominees, radial
+from foldwise.models.newton import Objective, fit_all, loss_weight, with_ones
 from foldwise.models.training import SPLIT, TrainingData
-from foldwise.operators.skew import top_rows
 
-
-class _Precision(NamedTuple):
-    """The relative duality gap that counts as solved, the most a pattern may cost, and steps that may overshoot.
-
-    A radial machine can meet the margin of every pattern, so a cost beyond all it will ever use
-    changes nothing, except that with billions of copies the arithmetic would break down.
-    Overshooting, with the few variables that would leave their bounds held back, about halves the
-    steps to a rough solution but does not help towards a precise one.
-    """
-
-    gap: float
-    max_cost: float = np.inf
-    bold_steps: int = 0
-
-
-_LINEAR, _RADIAL, _ROUGH = _Precision(1e-8), _Precision(1e-3, 1e8), _Precision(1e-2, 1e8, bold_steps=12)
-# Below this share of the total cost, a gap is lost in the arithmetic.
-_RESOLUTION = 1e-14
 # On yes/no answers the exact linear machine often scores a tenth of all forms at exactly 0. A score
 # must exceed this to count as positive, so that such ties go to the lower class and not to solver noise.
 TIE_MARGIN = 1e-4
 
 
-class _HingeLoss(Solver):
-    """One machine. ``costs`` has a column for the lower class and one for the higher.
-
-    Each (pattern, class) with a cost has two ``shares`` that add to 1, the used and the unused part
-    of that cost, and two ``slacks``, its margin to spare and its margin missing. At the optimum
-    every share times its slack is zero; the sum of those products is the duality gap.
-    """
-
-    steps = np.append(0.95 ** np.arange(360), 0)
-
-    def __init__(self, design: np.ndarray, remainder: np.ndarray, costs: np.ndarray, precision: _Precision, task: dict):
-        super().__init__(len(design), task)
-        self.used = np.flatnonzero(costs.any(axis=1))
-        self._all_patterns, self.remainder, self.precision = design, remainder[self.used], precision
-        costs = costs[self.used] * np.minimum(1, precision.max_cost / np.add(*costs[self.used].T))[:, None]
-        self.owner, side = np.nonzero(costs)
-        self.cost, self.sign = costs[self.owner, side], 2.0 * side - 1
-        self.penalty = self.share * np.append(np.ones(len(design) - 1), 0)
-        # Costs span many orders of magnitude; centring by their square roots halves the iterations.
-        root = np.sqrt(self.cost)
-        self.centre = self.cost.sum() / (root.sum() * root)
-        self.state.shares, self.state.slacks = np.full((2, len(root)), 0.5), np.tile(self.centre, (2, 1))
-        # The gap is kept as a share of the first one, which is the total cost of all blocks.
-        self.state.gap, self.state.total_cost, self.state.last_step = 1.0, None, 0.5
-
-    @cached_property
-    def design(self) -> np.ndarray:
-        """The columns of this machine's patterns."""
-        return self._all_patterns.take(self.used, axis=1)
-
-    def release(self) -> None:
-        vars(self).pop("design", None)
-
-    @property
-    def _is_bold(self) -> bool:
-        return self.state.iterations < self.precision.bold_steps
-
-    def _by_pattern(self, per_unit_cost: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owner, self.cost * per_unit_cost, len(self.used))
-
-    def offsets(self) -> np.ndarray:
-        """What the kernel's remainder adds to the score of each used pattern."""
-        return self.remainder * self._by_pattern(self.sign * self.state.shares[0])
-
-    def system(self) -> tuple[float, np.ndarray, np.ndarray]:
-        """The Newton system for a smaller gap, with every point's own variables eliminated.
-
-        ``aims`` are the slacks that would give that gap. A used share then moves by its ``pull``, less
-        its ``give`` times the change of its margin; ``damping`` is how much of a change in score is
-        left after the pattern's own offset has answered it.
-        """
-        state = self.state
-        duals = self._by_pattern(self.sign * state.shares[0])
-        margins = self.sign * (state.theta @ self.design + self.remainder * duals)[self.owner] - 1
-        norm = self.penalty @ state.theta**2 + self.remainder @ duals**2
-        objective = norm / 2 + self.cost @ np.maximum(-margins, 0)
-
-        shrink = min(0.3 if self._is_bold else 0.5, max(0.05, (1 - state.last_step) ** 2))
-        aims = (shrink * state.gap / 2) * self.centre / state.shares
-        give = 1 / np.add(*(state.slacks / state.shares))
-        pull = give * (aims[0] - aims[1] - margins)
-        pattern_give, pattern_pull = self._by_pattern(give), self._by_pattern(self.sign * pull)
-        damping = 1 / (1 + self.remainder * pattern_give)
-        state.pending = aims, give, pull, damping, self.remainder * pattern_pull
-
-        weighted = self.design * np.sqrt(pattern_give * damping)
-        right_side = self.design @ (duals + pattern_pull * damping) - self.penalty * state.theta
-        return objective, right_side, weighted @ weighted.T + np.diag(self.penalty)
-
-    def is_optimal(self, decrement: float) -> bool:
-        """The gap says little while the point is still worse than all-zero scores, which pay the total cost."""
-        if self.state.total_cost is None:
-            return False
-        objective = self.state.objective / self.state.total_cost
-        allowed = max(self.precision.gap * min(objective, 1), _RESOLUTION)
-        return self.state.gap < allowed and objective < 1 + allowed
-
-    def merits(self) -> np.ndarray:
-        """The gap after each step; infinite for a step that goes too far towards a bound."""
-        state, steps = self.state, self.steps
-        aims, give, pull, damping, drift = state.pending
-        score_moves = (state.direction @ self.design + drift) * damping
-        moves = pull - give * self.sign * score_moves[self.owner]
-        share_rates = np.array([moves, -moves]) / state.shares
-        slack_rates = aims / state.slacks - 1 - share_rates
-        state.pending = share_rates, slack_rates
-
-        gaps = self.cost * state.shares * state.slacks
-        slope = np.vdot(gaps, share_rates + slack_rates)
-        bend = 0 if self._is_bold else np.vdot(gaps, share_rates * slack_rates)
-        fastest_fall = -min(share_rates.min(initial=0), slack_rates.min(initial=0))
-        allowed = steps * fastest_fall < (2 if self._is_bold else 0.98)
-        return np.where(allowed, gaps.sum() + steps * (slope + steps * bend), np.inf)
-
-    def move(self, merits: np.ndarray) -> None:
-        """Take the longest step that every block allows. The last step is 0, so its merit is the present gap."""
-        state, longest = self.state, np.isfinite(merits).argmax()
-        state.total_cost = state.total_cost or merits[-1]
-        state.gap, state.last_step = merits[longest] / state.total_cost, self.steps[longest]
-        state.theta += state.last_step * state.direction
-        for values, rates in zip((state.shares, state.slacks), state.pending):
-            values *= np.maximum(1 + state.last_step * rates, 0.1 if self._is_bold else 0.01)
-        state.shares /= np.add(*state.shares)
-
-
-class _PairwiseFit(Fit):
-    """A machine for every two classes, each with one vote; the lowest class wins a tie."""
-
-    def __init__(self, block: Block, task: dict, basis: np.ndarray, remainder: np.ndarray, precision: _Precision):
-        self.block, self.task = block, task
-        self.design = design_matrix(basis)
-        self.pairs = np.array(list(combinations(range(len(block.classes)), 2)))
-        costs = loss_weight(task) * block.train * block.class_weights
-        self.solvers = [_HingeLoss(self.design, remainder, costs[:, pair], precision, task) for pair in self.pairs]
-
-    def report(self) -> dict:
-        rows = np.stack([solver.state.theta for solver in self.solvers])
-        offsets = np.zeros((len(self.block.patterns), len(rows)))
-        for at, solver in enumerate(self.solvers):
-            offsets[solver.used, at] = solver.offsets()
-        voted = np.where((rows @ self.design).T + offsets > TIE_MARGIN, self.pairs[:, 1], self.pairs[:, 0])
-        votes = [(voted == position).sum(axis=1) for position in range(len(self.block.classes))]
-        piece = self.block.piece(self.task, np.argmax(votes, axis=0))
-        if self.task["keep"]:
-            piece |= {"intercepts": rows[:, -1], "objectives": [solver.state.objective for solver in self.solvers]}
-            piece |= self._parameters(rows[:, :-1], offsets)
+def _class_pairs(block: Block) -> np.ndarray:
+    return np.array(list(combinations(range(len(block.classes)), 2)))
+
+
+def _piece(block: Block, task: dict, model: dict, offsets: np.ndarray) -> dict:
+    """The report of a model with ``coefs`` and ``intercepts``, and with ``gamma`` and ``landmarks`` if radial."""
+    coefs, pairs = np.array(model["coefs"]), _class_pairs(block)
+    scores = offsets + model["intercepts"]
+    if model.get("gamma") is None:
+        scores += block.scaled @ coefs.T - TIE_MARGIN
+    else:
+        landmarks = np.array(model["landmarks"])
+        for some in np.array_split(block.tested, len(block.tested) // 1024 + 1):
+            scores[some] += radial(block.scaled[some], landmarks, model["gamma"]) @ coefs.T
+    voted = np.where(scores > 0, pairs[:, 1], pairs[:, 0])
+    return block.piece(task, np.argmax([(voted == at).sum(axis=1) for at in range(len(block.classes))], axis=0))
+
+
+class _LinearMachines(Objective):
+    precision = 1e-6
+
+    def __init__(self, block: Block, prepared: object):
+        super().__init__(block, prepared)
+        self.pairs, self.weights = _class_pairs(block), block.train * block.class_weights
+
+    def size(self, task: dict, problem: int) -> int:
+        """The number of a machine's coefficients."""
+        return self.block.features.shape[1]
+
+    def basis(self, task: dict, problem: int, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The design matrix and the remainders of a machine's examples, and the matrix of its penalty."""
+        penalty = np.diag(np.append(np.ones(self.size(task, problem)), 0))
+        return with_ones(self.block.scaled[patterns]), np.zeros(len(patterns)), penalty
+
+    def model(self, task: dict, thetas: list[np.ndarray]) -> dict:
+        """The fields that describe the fitted machines."""
+        return {"coefs": [theta[:-1] for theta in thetas], "intercepts": [theta[-1] for theta in thetas]}
+
+    def examples(self, problem: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pattern and the side, 0 for the lower class, of each example of a machine."""
+        return np.nonzero(self.weights[:, self.pairs[problem]])
+
+    def _margins(self, task: dict, problem: int) -> tuple[hinge.Margins, np.ndarray]:
+        (patterns, side), pair = self.examples(problem), self.pairs[problem]
+        design, remainder, penalty = self.basis(task, problem, patterns)
+        own, rival = (loss_weight(task) * self.weights[patterns, pair[which]] for which in (side, 1 - side))
+        usual = loss_weight(task) * task["n_examples"] / task["n_trained_points"]
+        return hinge.Margins(design, 2.0 * side - 1, own, rival, remainder, usual), penalty
+
+    def starts(self, task: dict) -> list[dict]:
+        return [hinge.start(self.size(task, problem) + 1, self.precision) for problem in range(len(self.pairs))]
+
+    def sums(self, task: dict, problem: int, iterate: SimpleNamespace) -> np.ndarray:
+        margins, penalty = self._margins(task, problem)
+        return hinge.sums(margins, penalty if task["block"] == 0 else None, iterate)
+
+    merge, advance = staticmethod(hinge.merge), staticmethod(hinge.advance)
+
+    def report(self, task: dict, solutions: list[SimpleNamespace]) -> dict:
+        block, model = self.block, self.model(task, [solution.thetas[-1] for solution in solutions])
+        offsets = np.zeros((len(block.patterns), len(solutions)))
+        for problem, solution in enumerate(solutions):
+            np.add.at(offsets[:, problem], self.examples(problem)[0], self._margins(task, problem)[0].offsets(solution))
+        piece, shifted = _piece(block, task, model, offsets), offsets.any(axis=1)
+        if task["keep"]:
+            piece |= {"offset_patterns": block.patterns[shifted], "offsets": offsets[shifted].tolist()}
+        if task["keep"] and task["block"] == 0:
+            piece |= model | {"objectives": [solution.objective for solution in solutions]}
         return piece
 
-    def _parameters(self, weights: np.ndarray, offsets: np.ndarray) -> dict:
-        return {"coefs": weights.tolist()}
-
-
-class _LinearFit(_PairwiseFit):
-    def __init__(self, block: Block, task: dict):
-        super().__init__(block, task, block.scaled, np.zeros(len(block.patterns)), _LINEAR)
-
-
-class _RadialBasis:
-    """A block's Nystroem features for one kernel width, and the ``remainder`` of the kernel's diagonal."""
-
-    def __init__(self, block: Block, landmarks: np.ndarray, gamma: float):
-        self.landmarks, self.gamma = landmarks, gamma
-        strengths, axes = np.linalg.eigh(self._kernel(landmarks))
-        strong = strengths > 1e-8 * strengths[-1]
-        self.whitening = axes[:, strong] / np.sqrt(strengths[strong])
-        self.features = self._kernel(block.scaled) @ self.whitening
-        self.remainder = np.maximum(1 - (self.features**2).sum(axis=1), 0)
 
-    def _kernel(self, vectors: np.ndarray) -> np.ndarray:
-        # The floor keeps products clear of subnormal numbers, which are a hundred times slower.
-        return np.exp(np.maximum(-self.gamma * squared_distances(vectors, self.landmarks), -40))
-
-
-class _RadialFit(_PairwiseFit):
-    def __init__(self, block: Block, task: dict):
-        count, gamma = task["n_landmarks"], task["params"].get("gamma", "scale")
-        landmarks = np.array(task.get("landmarks") or _draw_landmarks(block, count)[1])[:count]
-        # Standardised, a varying feature has variance 1 and a constant one 0, so 'scale' is one over their number.
-        self.basis = _RadialBasis(block, landmarks, 1 / max(task["n_varying"], 1) if gamma == "scale" else float(gamma))
-        super().__init__(block, task, self.basis.features, self.basis.remainder, _ROUGH if task["rough"] else _RADIAL)
-
-    def _parameters(self, weights: np.ndarray, offsets: np.ndarray) -> dict:
-        trained = self.block.train.any(axis=1)
-        return {
-            "gamma": self.basis.gamma,
-            "landmarks": self.basis.landmarks.tolist(),
-            "coefs": (weights @ self.basis.whitening.T).tolist(),
-            "offset_patterns": self.block.patterns[trained],
-            "offsets": offsets[trained].ravel(),
-        }
-
-
-def _draw_landmarks(block: Block, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and scaled features of a weighted sample of training patterns (Efraimidis and Spirakis, 2006).
-
-    A key depends only on the pattern and its weight, so the lowest keys of all blocks together are
-    the same sample whatever the blocks are.
-    """
-    weights = block.train @ block.class_weights
-    trained = np.flatnonzero(weights)
-    uniform = (pd.util.hash_array(~block.patterns[trained]) + 1.0) / 2.0**64
-    keys = -np.log(uniform) / weights[trained]
-    lowest = np.argsort(keys, kind="stable")[:count]
-    return keys[lowest], block.scaled[trained[lowest]]
+class _RadialMachines(_LinearMachines):
+    """``prepared`` holds, for each kernel width, the fields of its landmarks and the remainders of each machine."""
+
+    precision = 1e-3
+
+    @staticmethod
+    def prepare(block: Block, todo: list[dict]) -> dict:
+        (lines,) = [lines for lines in [task.pop("nominees") for task in todo] if lines is not None]
+        machines, by_width = _RadialMachines(block, {}), {kernel_width(task): task for task in todo}
+        for gamma, task in by_width.items():
+            remainders = []
+            machines.prepared[gamma] = tuple(choose_landmarks(lines, task)), remainders
+            for problem in range(len(machines.pairs)):
+                landmarks = machines._landmarks(task).vectors[machines._columns(task, problem)]
+                across = radial(landmarks, block.scaled[machines.examples(problem)[0]], gamma)
+                whitening = np.linalg.inv(np.linalg.cholesky(gram(landmarks, gamma)))
+                remainders.append(np.maximum(1 - ((whitening @ across) ** 2).sum(axis=0), 0))
+        return machines.prepared
+
+    def __init__(self, block: Block, prepared: dict):
+        super().__init__(block, prepared)
+        self._problem, self._bases = None, {}
+
+    def _landmarks(self, task: dict) -> Landmarks:
+        return Landmarks(*self.prepared[kernel_width(task)][0])
+
+    def _columns(self, task: dict, problem: int) -> np.ndarray:
+        return np.union1d(*[self._landmarks(task).of_class[position] for position in self.pairs[problem]])
+
+    def size(self, task: dict, problem: int) -> int:
+        return len(self._columns(task, problem))
+
+    def basis(self, task: dict, problem: int, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Settings that differ only in cost share a basis, which is kept until the next class pair comes."""
+        gamma = kernel_width(task)
+        if problem != self._problem:
+            self._problem, self._bases = problem, {}
+        if gamma not in self._bases:
+            landmarks = self._landmarks(task).vectors[self._columns(task, problem)]
+            design = with_ones(radial(self.block.scaled[patterns], landmarks, gamma))
+            self._bases[gamma] = design, self.prepared[gamma][1][problem], np.pad(gram(landmarks, gamma), (0, 1))
+        return self._bases[gamma]
+
+    def model(self, task: dict, thetas: list[np.ndarray]) -> dict:
+        landmarks = self._landmarks(task).vectors
+        coefs = np.zeros((len(thetas), len(landmarks)))
+        for problem, theta in enumerate(thetas):
+            coefs[problem, self._columns(task, problem)] = theta[:-1]
+        kernel = {"gamma": kernel_width(task), "landmarks": list(landmarks)}
+        return kernel | {"coefs": list(coefs), "intercepts": [theta[-1] for theta in thetas]}
+
+    def report(self, task: dict, solutions: list[SimpleNamespace]) -> dict:
+        return super().report(task, solutions) | ({} if self._landmarks(task).enough else {"converged": False})
 
 
 def fit_linear(data: TrainingData, tasks: DataFrame) -> DataFrame:
     """Fit and apply every task. Its parameter ``C`` (default 1) weighs the loss against the penalty."""
-    return fit_all(data, tasks, _LinearFit)
+    return fit_all(data, tasks, _LinearMachines)
 
 
 def fit_radial(data: TrainingData, tasks: DataFrame) -> DataFrame:
     """Like ``fit_linear``, with the kernel exp(-gamma x squared distance); ``gamma`` defaults to 'scale'."""
-    count, rough_count = data.options.landmarks, data.options.rough_landmarks
-    rough = ~F.col("keep") & F.lit(rough_count < count)
-    tasks = tasks.withColumns({"rough": rough, "n_landmarks": F.when(rough, rough_count).otherwise(count)})
-
-    def nominate(block: Block, todo: list[dict]) -> Iterator[dict]:
-        split = {key: todo[0][key] for key in SPLIT}
-        return (split | {"key": key, "landmark": landmark} for key, landmark in zip(*_draw_landmarks(block, count)))
-
-    if data.most_blocks > 1:
-        types = f"{SPLIT_TYPES}, key double, landmark array<double>"
-        nominees = on_blocks(data.blocks(several=True), for_each_block(data.stats), nominate, types)
-        drawn = top_rows(nominees, SPLIT, ["key"], count).groupBy(*SPLIT)
-        tasks = tasks.join(drawn.agg(collect_ordered("landmark", "key").alias("landmarks")), SPLIT, "left")
-    return fit_all(data, tasks, _RadialFit)
+    is_first = F.row_number().over(Window.partitionBy(*SPLIT).orderBy("candidate_no")) == 1
+    limits = {name: F.lit(getattr(data.options, name)) for name in ("kernel_tolerance", "max_landmarks")}
+    informed = tasks.withColumn("is_first", is_first).join(nominees(data), SPLIT)
+    return fit_all(
+        data, informed.withColumns(limits | {"nominees": F.when(F.col("is_first"), F.col("nominees"))}), _RadialMachines
+    )
+
+
+def apply(data: TrainingData, estimators: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Let saved machines vote on each test point. ``offsets`` has a row per split and training pattern that has any."""
+
+    def predict(block: Block, todo: list[dict]) -> Iterator[dict]:
+        own = np.zeros((len(block.patterns), len(todo[0]["intercepts"])))
+        point, values = flattened(block.points["offsets"])
+        own[block.owner[point], places(point)] = values.to_numpy()
+        return (_piece(block, saved, saved, own) for saved in todo)
+
+    pattern = [*SPLIT, "pattern"]
+    return on_blocks(data.blocks().join(offsets.select(*pattern, "offsets"), pattern, "left"), estimators, predict)

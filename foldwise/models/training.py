@@ -6,7 +6,7 @@ For yes/no answers it stops growing once every pattern has been seen. A split's
 blocks of bounded size, and a task never holds more than one block.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,12 @@ from foldwise.functions.arrays import collect_ordered
 from foldwise.operators.features import FeatureSet, moment_sums, with_scaler
 from foldwise.operators.folds import OUTER_SEED
 from foldwise.operators.skew import sized_lookup, top_rows
-from foldwise.session import pin
+from foldwise.session import pin, shuffle_width
 
 SPLIT = ["dataset", "fold", "part"]
 FIT = [*SPLIT, "model", "candidate_no"]
+# A smaller block is not worth the start of a task.
+_MIN_BLOCK_POINTS = 256
 
 
 @dataclass(frozen=True)
@@ -40,20 +42,26 @@ class Split:
 class TrainingOptions:
     """Settings that are the same for all fits of a job."""
 
-    # The most points a task holds; it bounds memory, and changes results only within tolerance.
-    block_points: int = 40_000
-    # The rank of the radial kernel's approximation. Work grows with its square.
-    landmarks: int = 256
-    # Radial fits that are only scored far outnumber those that are kept. If this is below ``landmarks``
-    # they use this rank and a looser tolerance, which moves a macro F1 by about 0.01.
-    rough_landmarks: int = 64
+    # The most points a task holds. It bounds memory and changes nothing but the order of summation.
+    block_points: int = 8192
+    # Whether each class weighs the same in total. Otherwise each example does.
+    balanced: bool = True
+    # How much of the radial kernel its approximation may miss, and the most landmarks per class that it
+    # may spend on that. A fit that needs more is reported as not converged.
+    kernel_tolerance: float = 0.4
+    max_landmarks: int = 512
     max_iterations: int = 5000
     seed: int = OUTER_SEED
 
+    @property
+    def limits(self) -> str:
+        """What a fit may spend, in words."""
+        return f"{self.max_iterations} iterations and {self.max_landmarks} kernel landmarks per class"
+
 
 @dataclass(frozen=True)
 class TrainingData:
-    """The points of some splits, and each split's ``stats``: classes, scaler and number of blocks.
+    """The points of some splits, and a ``summary`` of each split: its classes, scaler and sizes.
 
     ``n_split_classes`` counts the classes of all splits, and bounds what is broadcast per split.
     """
@@ -63,32 +71,55 @@ class TrainingData:
     features: FeatureSet
     options: TrainingOptions
     points: DataFrame
-    stats: DataFrame
+    summary: DataFrame
     n_split_classes: int
-    most_blocks: int
+    points_by_part: Mapping[int, int]
+
+    @classmethod
+    def measured(cls, *fields, summary: DataFrame) -> "TrainingData":
+        """Training data from its first five fields and the ``summary``, which is computed and counted."""
+        summary = pin(summary)
+        parts = summary.groupBy("part").agg(F.sum(F.size("classes")), F.sum("n_points")).collect()
+        return cls(*fields, summary, sum(n for _, n, _ in parts), {part: n_points for part, _, n_points in parts})
+
+    @property
+    def block_size(self) -> int:
+        """The points per block: few enough to occupy the whole cluster, as Spark sizes the splits of files."""
+        n_points = sum(self.points_by_part.get(part, 0) for part in {split.part for split in self.splits})
+        per_task = n_points // shuffle_width(self.points.sparkSession) + 1
+        return min(self.options.block_points, max(_MIN_BLOCK_POINTS, per_task))
+
+    @property
+    def stats(self) -> DataFrame:
+        """The ``summary`` with each split's ``n_blocks``."""
+        return self.summary.withColumn("n_blocks", F.ceil(F.col("n_points") / self.block_size).cast("int"))
 
     def parts(self, numbers: Collection[int]) -> "TrainingData":
         """The splits with these ``part`` numbers. The counts stay valid as upper bounds."""
         chosen = F.col("part").isin(*numbers)
         splits = [split for split in self.splits if split.part in numbers]
-        return replace(self, splits=splits, points=self.points.where(chosen), stats=self.stats.where(chosen))
+        return replace(self, splits=splits, points=self.points.where(chosen), summary=self.summary.where(chosen))
 
     def test_rows(self) -> DataFrame:
-        """``row_id``, ``pattern`` and ``label`` of each split's test rows."""
+        """``row_id``, ``pattern``, ``label`` and any ``baseline_seed`` of each split's test rows."""
         tested_in = [
             F.when(split.test, F.expr(f"({split.fold} AS fold, {split.part} AS part)")) for split in self.splits
         ]
-        rows = self.rows.select("dataset", "row_id", "pattern", "label", F.inline(F.array(*tested_in)))
+        seed = "baseline_seed" if "baseline_seed" in self.rows.columns else F.lit(None).cast("int").alias(
+            "baseline_seed"
+        )
+        rows = self.rows.select("dataset", "row_id", "pattern", "label", seed, F.inline(F.array(*tested_in)))
         return rows.where(F.col("part").isNotNull())
 
-    def blocks(self, several: bool, with_ids: bool = False) -> DataFrame:
-        """With their ``block`` number, the points of the splits that have several blocks, or just one."""
-        points = self.points if with_ids else self.points.drop("first_ids")
-        if not several and self.most_blocks <= 1:
-            return points.withColumn("block", F.lit(0))
-        sizes = self.stats.where((F.col("n_blocks") > 1) == several).select(*SPLIT, "n_blocks")
-        block = F.pmod(F.xxhash64("pattern"), "n_blocks").cast("int")
-        return sized_lookup(points, sizes, SPLIT, self.n_split_classes).withColumn("block", block).drop("n_blocks")
+    def blocks(self) -> DataFrame:
+        """The points, without their ids, each with its ``block`` and its split's ``n_blocks``."""
+        sizes = self.stats.select(*SPLIT, "n_blocks")
+        return with_block(sized_lookup(self.points.drop("first_ids"), sizes, SPLIT, self.n_split_classes))
+
+
+def with_block(points: DataFrame) -> DataFrame:
+    """Add ``block``, one of ``n_blocks``. All points of a pattern share it."""
+    return points.withColumn("block", F.pmod(F.xxhash64("pattern"), "n_blocks").cast("int"))
 
 
 def training_data(
@@ -120,9 +151,9 @@ def training_data(
         .select(*cell, "features", F.inline(F.arrays_zip(*per_split)))
         .where(F.col("n_train") + F.col("n_test") > 0)
     )
-    stats = pin(_split_stats(points, features.size, options.block_points))
-    counts = stats.agg(F.sum(F.size("classes")), F.max("n_blocks")).first()
-    return TrainingData(rows, splits, features, options, points, stats, *[count or 0 for count in counts])
+    return TrainingData.measured(
+        rows, splits, features, options, points, summary=_summary(points, features.size, options)
+    )
 
 
 def _with_first_ids(
@@ -152,18 +183,26 @@ def _with_first_ids(
         depth *= 4
 
 
-def _split_stats(points: DataFrame, n_features: int, block_points: int) -> DataFrame:
+def _summary(points: DataFrame, n_features: int, options: TrainingOptions) -> DataFrame:
     sums = moment_sums(n_features, "n_train")
     trained = F.filter(collect_ordered(F.struct("label", "n"), "label"), lambda entry: entry["n"] > 0)
+
+    def weight(entry: Column) -> Column:
+        return F.col("n") / (F.size("trained") * entry["n"]) if options.balanced else F.lit(1.0)
+
     return (
         points.groupBy(*SPLIT, "label")
         .agg(
             F.count("*").alias("n_points"),
+            F.count_if(F.col("n_train") > 0).alias("n_trained_points"),
             F.sum("n_test").alias("n_test"),
             *[value.alias(name) for name, value in sums.items()],
         )
         .groupBy(*SPLIT)
-        .agg(trained.alias("trained"), *[F.expr(f"sum({name}) AS {name}") for name in ("n_points", "n_test", *sums)])
+        .agg(
+            trained.alias("trained"),
+            *[F.expr(f"sum({name}) AS {name}") for name in ("n_points", "n_trained_points", "n_test", *sums)],
+        )
         .where(F.col("n") > 0)
         .transform(with_scaler, n_features)
         .select(
@@ -176,6 +215,8 @@ def _split_stats(points: DataFrame, n_features: int, block_points: int) -> DataF
             "scales",
             "n_varying",
             "n_points",
-            F.ceil(F.col("n_points") / block_points).cast("int").alias("n_blocks"),
+            "n_trained_points",
+            F.transform("trained", weight).alias("class_weights"),
+            F.lit(options.seed).alias("seed"),
         )
     )

@@ -1,32 +1,39 @@
-"""Class-balanced Gini trees, grown a level at a time (after Panda, Herbach, Basu and Bayardo, 2009).
+"""Class-weighted Gini trees, grown a level at a time (after Panda, Herbach, Basu and Bayardo, 2009).
 
-A node with more points than a block is split from a histogram that Spark aggregates, for all trees
-and nodes of the level at once. As soon as a node fits a block, one task grows its subtree. Test
-points travel down with the training points, so no task needs a whole tree. A shallow tree is the top
-of a deep one, so one tree per leaf size serves every depth limit.
-
-Large nodes try ``_BINS`` thresholds per feature, which is every threshold for yes/no answers.
+Every node tries every threshold. For a node of several blocks, the blocks count their rows by value,
+and Spark merges those counts per feature and range of values, for all trees and nodes of the level
+at once. When a node has shrunk to one block, its task grows the rest by the same rule. Test points
+travel down with the training points, so no task needs a whole tree. A shallow tree is the top of a
+deep one, so one tree per leaf size serves every depth limit.
 """
 
+import pickle
+from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import position_of_max, total
+from foldwise.functions.batches import reduce_groups
 from foldwise.functions.numbers import settled
-from foldwise.models.blocks import on_blocks, on_single_blocks
-from foldwise.models.subtrees import grow_subtrees
-from foldwise.models.training import FIT, SPLIT, TrainingData
+from foldwise.models.blocks import PIECE_TYPES, SPLIT_TYPES, Block, on_blocks
+from foldwise.models.subtrees import grow_subtrees, heaviest_class, split_impurity, threshold_between
+from foldwise.models.training import FIT, SPLIT, TrainingData, with_block
 from foldwise.operators.skew import lookup, top_rows
-from foldwise.session import WorkTable, pin
+from foldwise.session import WorkTable, pin, stored
 
-_BINS = 64
 _UNLIMITED = 2**31 - 1
+# A feature's values are merged in ranges that hold about as many as so many blocks have points.
+_BLOCKS_PER_RANGE = 8
+# A saved tree is applied in slabs of so many levels, each with at most two to that power nodes.
+_SLAB_LEVELS = 12
 _TREE = [*SPLIT, "min_leaf"]
-# A node's path spells the sides taken from the root: '0' at or below the threshold, '1' above.
 _NODE = [*_TREE, "path"]
-_BALANCE = ["classes", "class_sizes", "n_examples"]
+_NODE_TYPES = f"{SPLIT_TYPES}, min_leaf int, path string"
+_OF_SPLIT = ["classes", "class_weights", "means"]
 
 
 def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
@@ -36,22 +43,38 @@ def fit(data: TrainingData, tasks: DataFrame) -> DataFrame:
     gain. Ties go to the earliest feature and threshold, and to the lowest class.
     """
     params = F.map_from_entries("params")
-    tasks = tasks.withColumns(
-        {
-            "max_depth": F.coalesce(F.nullif(params["max_depth"], F.lit("None")).cast("int"), F.lit(_UNLIMITED)),
-            "min_leaf": F.coalesce(params["min_samples_leaf"].cast("int"), F.lit(1)),
-        }
+    limits = {
+        "max_depth": F.coalesce(F.nullif(params["max_depth"], F.lit("None")).cast("int"), F.lit(_UNLIMITED)),
+        "min_leaf": F.coalesce(params["min_samples_leaf"].cast("int"), F.lit(1)),
+    }
+    fits = F.collect_list(F.struct("model", "candidate_no", "keep", "max_depth")).alias("fits")
+    trees = tasks.withColumns(limits).groupBy(*_TREE, *_OF_SPLIT, "n_blocks").agg(
+        F.max("max_depth").alias("deepest"), fits
     )
-    pieces = on_single_blocks(data, tasks, grow_subtrees)
-    if data.most_blocks <= 1:
-        return pieces
+    nothing = F.array().cast("array<int>")
+    level = pin(trees.withColumns({"path": F.lit(""), "asked": nothing, "trail": nothing}))
+    points = lookup(data.points.drop("first_ids"), level.select(*_NODE), SPLIT)
 
-    tasks = pin(tasks.where(F.col("n_blocks") > 1))
-    top, points = _split_large_nodes(data, tasks)
-    nodes = top.drop(*_BALANCE).join(tasks, _TREE)
-    ends = nodes.where(~_is_split()).withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-    below = on_blocks(points, ends, grow_subtrees, keys=[*_NODE, "shard"])
-    return pieces.unionByName(below).unionByName(_large_node_pieces(nodes), allowMissingColumns=True)
+    pieces, routed = [], None
+    while True:
+        blocks = with_block(lookup(points, level.select(*_NODE, "n_blocks"), _NODE))
+        if level.where("n_blocks > 1").isEmpty():
+            return reduce(DataFrame.unionByName, pieces, _finish(blocks, level))
+        large = stored(_decide(blocks.where("n_blocks > 1"), level.where("n_blocks > 1"), data.block_size))
+        splits, leaves = large.where(F.col("feature").isNotNull()), large.where(F.col("feature").isNull())
+        tested = lookup(blocks, splits.select(*_NODE, "feature", "threshold"), _NODE, "left")
+        ends = level.where("n_blocks = 1").unionByName(leaves.select(*level.columns))
+        finished = _finish(tested.where(F.col("feature").isNull()), ends)
+        pieces.append(pin(finished.unionByName(_large_node_pieces(large), allowMissingColumns=True)))
+
+        side = (F.get("features", "feature") > F.col("threshold")).cast("int")
+        below = tested.where(F.col("feature").isNotNull()).withColumn("path", F.concat("path", side))
+        previous, routed = routed, WorkTable(below.select(*points.columns))
+        if previous:
+            previous.discard()
+        points = routed.rows
+        sizes = points.groupBy(*_NODE).agg(F.ceil(F.count("*") / data.block_size).cast("int").alias("n_blocks"))
+        level = stored(_children(splits).drop("n_blocks").join(sizes, _NODE).select(*level.columns))
 
 
 def heaviest(weights: Column) -> Column:
@@ -59,125 +82,111 @@ def heaviest(weights: Column) -> Column:
     return position_of_max(F.transform(weights, lambda weight: settled(weight / total(weights))))
 
 
-def _is_split() -> Column:
-    return F.col("feature").isNotNull()
-
-
-def _split_large_nodes(data: TrainingData, tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes down to those that are small or leaves, and the points with the node and shard they reach."""
-    trees = tasks.groupBy(*_TREE, *_BALANCE).agg(F.max("max_depth").alias("deepest"))
-    level = trees.withColumns({"path": F.lit(""), "trail": F.array().cast("array<int>")})
-    points = lookup(data.points.drop("first_ids"), trees.select(*_TREE), SPLIT).withColumn("path", F.lit(""))
-    columns, shard = points.columns, F.pmod(F.xxhash64("pattern"), "n_shards").alias("shard")
-    side = (F.get("features", "feature") > F.col("threshold")).cast("int")
-    children = F.explode(F.array(F.concat("path", F.lit("0")), F.concat("path", F.lit("1")))).alias("path")
-
-    levels, arrived, routed = [], [], None
-    while True:
-        level = WorkTable(_decide(points, level, data)).rows
-        used, routed = (
-            routed, WorkTable(lookup(points, level.select(*_NODE, "feature", "threshold", "n_shards"), _NODE))
-        )
-        if used:
-            used.discard()
-        levels.append(level)
-        arrived.append(WorkTable(routed.rows.where(~_is_split()).select(*columns, shard)).rows)
-        if level.where(_is_split()).isEmpty():
-            routed.discard()
-            return reduce(DataFrame.unionByName, levels), reduce(DataFrame.unionByName, arrived)
-        points = routed.rows.where(_is_split()).withColumn("path", F.concat("path", side)).select(*columns)
-        level = level.where(_is_split()).select(*trees.columns, children, "trail")
-
-
-def _decide(points: DataFrame, level: DataFrame, data: TrainingData) -> DataFrame:
-    """Describe each node of a level, extend its ``trail`` of classes, and split it if it is large."""
-    nodes = pin(
-        _measure(points, data)
-        .join(level, _NODE)
-        .withColumn("counts", F.transform("classes", lambda label: F.coalesce(F.col("by_label")[label], F.lit(0))))
-        .withColumn("weights", _weighted("counts"))
-        .withColumn("trail", F.array_append("trail", heaviest(F.col("weights"))))
-    )
-    large = nodes.where((F.col("n_shards") > 1) & (F.size("by_label") > 1) & (F.length("path") < F.col("deepest")))
-    cuts = _best_cuts(_histogram(points, large), large)
-    return nodes.join(cuts, _NODE, "left").drop("by_label", "lows", "highs", "counts")
-
-
-def _rows_by_label() -> Column:
-    return F.map_from_entries(F.collect_list(F.when(F.col("n") > 0, F.struct("label", "n"))))
-
-
-def _weighted(counts: str) -> Column:
-    return F.zip_with(counts, "class_sizes", lambda count, size: count / size * F.col("n_examples") / F.size("classes"))
-
-
-def _measure(points: DataFrame, data: TrainingData) -> DataFrame:
-    """Per node: the blocks its points would fill, and the labels and feature ranges of its training rows."""
-
-    def extremes(function: str, of: str) -> Column:
-        return F.expr(f"array({', '.join(f'{function}({of}[{at}])' for at in range(data.features.size))})")
-
-    return (
-        points.withColumn("trained", F.when(F.col("n_train") > 0, F.col("features").cast("array<double>")))
-        .groupBy(*_NODE, "label")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.sum("n_train").alias("n"),
-            extremes("min", "trained").alias("lows"),
-            extremes("max", "trained").alias("highs"),
-        )
-        .groupBy(*_NODE)
-        .agg(
-            F.ceil(F.sum("n_points") / data.options.block_points).alias("n_shards"),
-            F.sum("n").alias("n_rows"),
-            _rows_by_label().alias("by_label"),
-            extremes("min", "lows").alias("lows"),
-            extremes("max", "highs").alias("highs"),
-        )
-    )
+def _finish(blocks: DataFrame, ends: DataFrame) -> DataFrame:
+    return on_blocks(blocks, ends.select("*", F.inline("fits")).drop("fits"), grow_subtrees, keys=[*_NODE, "block"])
 
 
-def _histogram(points: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per node, varying feature and bin of its range: the rows by label, and the lowest and highest value."""
-    low, high = F.get("lows", "feature"), F.get("highs", "feature")
-    return (
-        lookup(points.where(F.col("n_train") > 0), nodes.select(*_NODE, "lows", "highs"), _NODE)
-        .select("*", F.posexplode(F.col("features").cast("array<double>")).alias("feature", "value"))
-        .where(high > low)
-        .groupBy(*_NODE, "feature", F.width_bucket("value", low, high, _BINS).alias("bin"), "label")
-        .agg(F.sum("n_train").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
-        .groupBy(*_NODE, "feature", "bin")
-        .agg(_rows_by_label().alias("in_bin"), F.min("low").alias("low"), F.max("high").alias("high"))
-    )
-
+def _children(splits: DataFrame) -> DataFrame:
+    paths = F.explode(F.array(*[F.concat("path", F.lit(side)) for side in "01"]))
+    return splits.withColumn("path", paths).withColumn("asked", F.array_append("asked", F.col("feature") + 1))
 
-def _best_cuts(histogram: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``feature`` and ``threshold`` of each node's best cut between two bins, if any is allowed."""
-    along = Window.partitionBy(*_NODE, "feature").orderBy("bin")
 
-    def rows_so_far(label: Column) -> Column:
-        return total(F.transform("bins_so_far", lambda in_bin: F.coalesce(in_bin[label], F.lit(0))))
+def _decide(blocks: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
+    """Add each node's ``n_rows`` and ``weights``, the ``feature`` and ``threshold`` of its best cut, and its class.
 
-    def purity(side: str) -> Column:
-        return F.try_divide(total(F.transform(_weighted(side), lambda weight: weight * weight)), total(_weighted(side)))
-
-    threshold = (F.col("high") + F.lead("low").over(along)) / 2
-    cuts = (
-        histogram.withColumns({"bins_so_far": F.collect_list("in_bin").over(along), "threshold": threshold})
-        .join(nodes, _NODE)
-        .withColumn("left", F.transform("classes", rows_so_far))
-        .withColumn("right", F.zip_with("counts", "left", lambda count, left: count - left))
-        .where(F.least(total("left"), total("right")) >= F.greatest("min_leaf", F.lit(1)))
-        .withColumn("impurity", settled(1 - (purity("left") + purity("right")) / total("weights")))
-    )
-    return top_rows(cuts, _NODE, ["impurity", "feature", "bin"]).select(*_NODE, "feature", "threshold")
-
-
-def _large_node_pieces(nodes: DataFrame) -> DataFrame:
+    A few random points of the node give the edges of the ranges. They only balance the work.
+    """
+    drawn = blocks.where(F.pmod(F.xxhash64("pattern", "path"), F.lit(_BLOCKS_PER_RANGE * block_size)) == 0)
+    edges = drawn.groupBy(*_NODE).agg(F.flatten(F.collect_list(F.col("features").cast("array<double>"))).alias("edges"))
+    types = f"{_NODE_TYPES}, feature int, range int, block int, counts binary"
+    counted = on_blocks(blocks, nodes.drop("fits").join(edges, _NODE, "left"), _count_ranges, types, [*_NODE, "block"])
+    types = f"""{_NODE_TYPES}, impurity double, feature int, threshold double,
+        n_rows bigint, weights array<double>, heaviest int"""
+    cuts = reduce_groups(counted, [*_NODE, "feature", "range"], "block", _best_in_range, types)
+    best = top_rows(cuts, _NODE, ["impurity", "feature", "threshold"])
+    return nodes.join(best, _NODE).withColumn("trail", F.array_append("trail", F.col("heaviest")))
+
+
+def _rows_by_value(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, position = np.unique(values, return_inverse=True)
+    return distinct, np.column_stack([np.bincount(position, column, len(distinct)) for column in counts.T])
+
+
+def _count_ranges(block: Block, todo: list[dict]) -> Iterator[dict]:
+    """Per feature and range: the block's rows by value, its rows below the range and in all, and its next value."""
+    (node,) = todo
+    trained, key = block.train.any(axis=1), {name: node[name] for name in (*_NODE, "block")}
+    edges = np.reshape(() if node["edges"] is None else node["edges"], (-1, block.features.shape[1]))
+    for feature, column in enumerate(block.features[trained].T):
+        values, counts = _rows_by_value(column, block.train[trained])
+        below = np.vstack([np.zeros(len(block.classes)), counts.cumsum(axis=0)])
+        bounds = [0, *np.searchsorted(values, np.unique(edges[:, feature])), len(values)]
+        for at, (start, stop) in enumerate(zip(bounds, bounds[1:])):
+            following = values[stop] if stop < len(values) else np.inf
+            rule = block.class_weights, len(node["path"]) < node["deepest"]
+            content = values[start:stop], counts[start:stop], below[start], below[-1], following, rule
+            yield key | {"feature": feature, "range": at, "counts": pickle.dumps(content)}
+
+
+def _best_in_range(rows: Iterator[dict]) -> Iterator[dict]:
+    first = next(rows)
+    values, counts, below, whole, following, rules = zip(*[pickle.loads(row["counts"]) for row in chain([first], rows)])
+    values, counts = _rows_by_value(np.concatenate(values), np.concatenate(counts))
+    (weights, may_split), whole, above = rules[0], sum(whole), np.append(values, min(following))[1:]
+    node = {"n_rows": int(whole.sum()), "weights": whole * weights, "heaviest": heaviest_class(whole[None], weights)[0]}
+    left = (sum(below) + counts.cumsum(axis=0))[np.isfinite(above)]
+    impurity = np.append(split_impurity(left, whole, weights, first["min_leaf"]), np.inf)
+    best = impurity.argmin()
+    if may_split and np.count_nonzero(whole) > 1 and np.isfinite(impurity[best]):
+        cut = {"impurity": impurity[best], "threshold": float(threshold_between(values[best], above[best]))}
+    else:
+        cut = {"impurity": np.inf, "feature": None}
+    yield first | node | cut
+
+
+def _large_node_pieces(large: DataFrame) -> DataFrame:
     """For the fits that are kept, the nodes that no subtree reports."""
     depth = F.length("path")
     splits = depth < F.col("max_depth")
     answer_no, threshold = F.when(splits, F.col("feature") + 1), F.when(splits, F.col("threshold"))
-    node = F.struct("path", answer_no.alias("answer_no"), threshold.alias("threshold"), "n_rows", "weights")
-    large = nodes.where(F.col("keep") & (F.col("n_shards") > 1) & (depth <= F.col("max_depth")))
-    return large.select(*FIT, F.array(node).alias("nodes"))
+    node = F.struct("path", "asked", answer_no.alias("answer_no"), threshold.alias("threshold"), "n_rows", "weights")
+    wanted = large.select("*", F.inline("fits")).where(F.col("keep") & (depth <= F.col("max_depth")))
+    return wanted.select(*FIT, F.array(node).alias("nodes"))
+
+
+def apply(data: TrainingData, estimators: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Send each test point down its split's saved tree, which is a table with a row per node.
+
+    The points descend a slab of levels per pass, so no task holds more of a tree than one slab.
+    """
+    slab = F.substring("path", 1, F.length("path") - F.length("path") % _SLAB_LEVELS)
+    node = F.struct("path", "answer_no", "threshold", heaviest(F.col("weights")).alias("heaviest"))
+    slabs = nodes.groupBy(*SPLIT, slab.alias("slab")).agg(F.collect_list(node).alias("nodes")).join(estimators, SPLIT)
+    address = [*SPLIT, "slab"]
+    points, pieces = data.points.withColumn("slab", F.lit("")), []
+    while not (pieces and points.isEmpty()):
+        sizes = points.groupBy(*address).agg(F.ceil(F.count("*") / data.block_size).cast("int").alias("n_blocks"))
+        blocks, tasks = with_block(lookup(points, sizes, address)), slabs.drop("n_blocks").join(sizes, address)
+        types = f"{PIECE_TYPES}, exits array<struct<pattern: bigint, slab: string>>"
+        passed = stored(on_blocks(blocks, tasks, _descend, types, [*address, "block"]))
+        pieces.append(passed.drop("exits"))
+        points = data.points.join(passed.select(*SPLIT, F.inline("exits")), [*SPLIT, "pattern"])
+    return reduce(DataFrame.unionByName, pieces)
+
+
+def _descend(block: Block, todo: list[dict]) -> Iterator[dict]:
+    """The predictions for the patterns that reach a leaf in this slab, and the next slab of the others."""
+    (task,) = todo
+    nodes, chosen, exits = {node["path"]: node for node in task["nodes"]}, np.full(len(block.patterns), -1), []
+    waiting = [(task["slab"], np.arange(len(block.patterns)))]
+    while waiting:
+        path, here = waiting.pop()
+        if path not in nodes:
+            exits += [(pattern, path) for pattern in block.patterns[here]]
+        elif nodes[path]["answer_no"] is None:
+            chosen[here] = nodes[path]["heaviest"]
+        elif len(here):
+            above = block.features[here, nodes[path]["answer_no"] - 1] > nodes[path]["threshold"]
+            waiting += [(path + "0", here[~above]), (path + "1", here[above])]
+    answers = {"patterns": block.patterns[chosen >= 0], "predictions": block.classes[chosen[chosen >= 0]]}
+    yield {key: task[key] for key in FIT} | answers | {"exits": exits}

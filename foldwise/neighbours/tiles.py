@@ -19,8 +19,6 @@ from foldwise.session import shuffle_width
 
 POINT = ("pattern", "label", "features", "first_ids", "asks")
 FOUND_TYPES = "pattern bigint, distance double, row_id bigint, label int"
-# The most points that a search collects, to use as pivots or probes.
-MAX_SAMPLE = 4096
 
 
 class Tile:
@@ -40,10 +38,9 @@ class Tile:
 
 
 def sample(points: DataFrame, count: int, keys: Sequence[str] = ()) -> tuple[np.ndarray, np.ndarray]:
-    """The patterns and vectors of a repeatable random sample of at most ``MAX_SAMPLE`` points."""
-    drawn = points.orderBy(F.xxhash64("pattern", *keys)).limit(min(count, MAX_SAMPLE)).select("pattern", "features")
-    rows = drawn.collect()
-    return np.array([row.pattern for row in rows]), np.array([row.features for row in rows])
+    """The patterns and vectors of a repeatable random sample of at most ``count`` points."""
+    drawn = points.orderBy(F.xxhash64("pattern", *keys)).limit(count).select("pattern", "features").toArrow()
+    return drawn["pattern"].to_numpy(), matrix(drawn["features"], -1 if len(drawn) else 0)
 
 
 def pack(points: DataFrame, tile_keys: Sequence[str]) -> DataFrame:

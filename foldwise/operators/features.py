@@ -104,17 +104,27 @@ def rejected_rows(forms: DataFrame, targets: Sequence[str] = TARGETS, answers: S
     )
 
 
-def vector_examples(table: DataFrame, id_column: str, vector_column: str, size: int) -> DataFrame:
+def usual_width(table: DataFrame, vector_column: str) -> int:
+    """The commonest positive length of a column of vectors, the smallest among ties; 1 if there is none."""
+    widths = table.groupBy(F.array_size(vector_column).alias("width")).count().where(F.col("width") > 0)
+    commonest = widths.orderBy(F.desc("count"), "width").first()
+    return commonest.width if commonest else 1
+
+
+def vector_examples(
+    table: DataFrame, id_column: str, vector_column: str, size: int, label_column: str = "label"
+) -> DataFrame:
     """The labelled rows with ``size`` finite values, as ``row_id``, ``label``, ``features``, ``pattern``.
 
-    Copies of a vector share a pattern, the lowest id among them, so they are searched and
-    trained on once.
+    The pattern is a 64-bit hash of the vector, so copies are searched and trained on once.
     """
-    is_usable = F.col("label").isNotNull() & (F.size(vector_column) == size) & F.forall(vector_column, is_finite)
-    usable = table.where(is_usable).select(
-        F.col(id_column).alias("row_id"), "label", F.col(vector_column).alias("features")
+    is_usable = F.col(label_column).isNotNull() & (F.size(vector_column) == size) & F.forall(vector_column, is_finite)
+    return table.where(is_usable).select(
+        F.col(id_column).cast("bigint").alias("row_id"),
+        F.col(label_column).cast("int").alias("label"),
+        F.col(vector_column).alias("features"),
+        F.xxhash64(F.col(vector_column).cast("array<double>")).alias("pattern"),
     )
-    return lookup(usable, usable.groupBy("features").agg(F.min("row_id").alias("pattern")), ["features"])
 
 
 def member_forms(members: DataFrame, forms: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -77,7 +77,7 @@ def _dealt(n_folds: Column | int) -> Column:
 
 
 def stratified_folds(
-    rows: DataFrame, keys: Sequence[str], max_folds: int = MAX_OUTER_FOLDS, seed: int = OUTER_SEED
+    rows: DataFrame, keys: Sequence[str], max_folds: Column | int = MAX_OUTER_FOLDS, seed: Column | int = OUTER_SEED
 ) -> DataFrame:
     """Add ``k_outer`` and ``fold``, besides the columns of ``shuffled_positions``.
 
@@ -138,7 +138,7 @@ def plan_study_folds(studies: DataFrame, study_examples: DataFrame) -> DataFrame
     )
 
 
-def inner_schemes(counts: DataFrame, keys: Sequence[str], max_folds: int = MAX_INNER_FOLDS) -> DataFrame:
+def inner_schemes(counts: DataFrame, keys: Sequence[str], max_folds: Column | int = MAX_INNER_FOLDS) -> DataFrame:
     """From ``fold_class_counts``, how to split each training set: ``k_inner``, ``stratified`` and ``message``.
 
     A class with fewer rows than the wanted folds lowers their number, and a class of one row rules
@@ -161,13 +161,22 @@ def inner_schemes(counts: DataFrame, keys: Sequence[str], max_folds: int = MAX_I
     )
 
 
-def inner_folds(members: DataFrame, schemes: DataFrame, keys: Sequence[str], seed: int = INNER_SEED) -> DataFrame:
-    """Per outer fold and row of its training set, the ``inner_fold``, for any given outer folds."""
+def inner_folds(
+    members: DataFrame,
+    schemes: DataFrame,
+    keys: Sequence[str],
+    seed: Column | int = INNER_SEED,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Per outer fold and row of its training set, the ``inner_fold``, for any given outer folds.
+
+    The members' ``carried`` columns are kept, and ``seed`` may refer to them.
+    """
     scheme = F.struct("fold", "k_inner", "stratified", F.col("message").isNotNull().alias("warned"))
     per_key = schemes.groupBy(*keys).agg(F.collect_list(scheme).alias("schemes"))
     training = (
-        lookup(members.select(*keys, "row_id", "label", F.col("fold").alias("held_out_in")), per_key, keys)
-        .select(*keys, "row_id", "label", "held_out_in", F.inline("schemes"))
+        lookup(members.select(*keys, *carried, "row_id", "label", F.col("fold").alias("held_out_in")), per_key, keys)
+        .select(*keys, *carried, "row_id", "label", "held_out_in", F.inline("schemes"))
         .where(F.col("fold") != F.col("held_out_in"))
     )
     stratum = F.when(F.col("stratified"), F.col("label")).otherwise(0)
@@ -180,6 +189,7 @@ def inner_folds(members: DataFrame, schemes: DataFrame, keys: Sequence[str], see
         "stratified",
         "warned",
         _dealt(F.col("k_inner")).alias("inner_fold"),
+        *carried,
     )
 
 
@@ -239,7 +249,7 @@ def respondents_across_folds(members: DataFrame, forms: DataFrame, keys: Sequenc
         .groupBy(*keys)
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.count_if("crosses").alias("n_respondents"),
+            F.count_if("crosses").alias("n_leaking_respondents"),
             n_leaked.alias("n_leaked"),
             (n_leaked / F.sum("n_rows")).alias("leaked_share"),
         )

@@ -10,6 +10,7 @@ from foldwise.functions.numbers import fixed, fixed_ratio
 from foldwise.operators import diagnostics, metrics, rankings, search, significance
 from foldwise.operators.catalog import model_roster, with_model_name, with_model_rank
 from foldwise.operators.comparison import Comparison
+from foldwise.operators.folds import MAX_INNER_FOLDS, inner_fold_count
 from foldwise.schema import MODELS, TARGETS
 
 # Wording that readers of the reports expect: the two statuses and the corner cell of a matrix.
@@ -88,8 +89,8 @@ def printed_results(run: Comparison) -> DataFrame:
     )
 
 
-def detail_records(run: Comparison, kept_warnings: DataFrame) -> DataFrame:
-    """One nested record per model that ran, with all its results and warnings."""
+def detail_records(run: Comparison, kept_warnings: DataFrame, max_inner_folds: int = MAX_INNER_FOLDS) -> DataFrame:
+    """One nested record per listed model: its status and folds, and if it ran, all its results and warnings."""
     model = [*run.keys, "model"]
     by_class = run.classes.groupBy(*model).agg(
         F.first("labels").alias("labels"),
@@ -111,15 +112,22 @@ def detail_records(run: Comparison, kept_warnings: DataFrame) -> DataFrame:
         F.map_from_entries(F.transform(F.array_distinct(settings), wins)).alias("setting_wins"),
     )
     messages = kept_warnings.groupBy(*model).agg(collect_ordered("message", "warning_id").alias("warnings"))
-    return (
-        with_model_name(run.summary.drop("model_rank"), run.specs)
-        .join(by_class, model)
-        .join(by_fold, model)
-        .join(by_search, model, "left")
-        .join(run.bias.drop("n_folds"), model, "left")
-        .join(messages, model, "left")
-        .withColumn("warnings", F.coalesce("warnings", F.array()))
+    of_run = run.supports.groupBy(*run.keys).agg(
+        collect_ordered(F.struct("label", "support"), "label").alias("all_classes")
     )
+    ran = F.col("ran")
+    derived = {
+        "status": F.when(ran, IMPLEMENTED).otherwise(NOT_IMPLEMENTED),
+        "k_inner_requested": F.when(ran, inner_fold_count(F.col("k_outer"), max_inner_folds)),
+        "best_params_mode": F.when(ran, F.col("best_params_mode")).otherwise(NOT_IMPLEMENTED),
+        "labels": F.coalesce("labels", "all_classes.label"),
+        "supports": F.coalesce("supports", "all_classes.support"),
+        "warnings": F.coalesce("warnings", F.array()),
+    }
+    records = _model_results(run).join(of_run, run.keys)
+    for part in (by_class, by_fold, by_search, run.bias.drop("n_folds", "selection_bias"), messages):
+        records = records.join(part, model, "left")
+    return records.withColumns(derived).drop("ran", "model_rank", "caption", "all_classes")
 
 
 def matrix_lines(run: Comparison) -> DataFrame:
@@ -175,14 +183,3 @@ def diagnostic_tables(run: Comparison) -> Tables:
         "bootstrap_ci": lambda: significance.bootstrap_intervals(run.fold_scores, run.keys),
         "interval_ranking": lambda: rankings.forest_plot(with_model_rank(f1_intervals, run.specs), run.keys),
     }
-
-
-def paired_test_tables(run: Comparison) -> Tables:
-    """The paired tests and their two digests, by name; none if no comparison has two models."""
-    if run.tests.isEmpty():
-        return {}
-    return {
-        "significance": lambda: run.tests,
-        "pvalue_matrix": lambda: significance.p_value_grid(run.tests, run.keys, MODELS),
-        "significant_pair_rate": lambda: significance.significant_shares(run.tests, run.keys),
-    }

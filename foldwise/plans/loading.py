@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldwise.schema import ANSWERS, TARGETS
 from foldwise.session import concurrently, fresh_folder, pin
-from foldwise.sources.exports import LINE_KEY, check_headers, parse_lines
+from foldwise.sources.exports import LINE_KEY, check_headers, line_id, parse_lines
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import DATASET_FORMATS, load_dataset, read_screenings, read_table, save_dataset
 
@@ -20,14 +20,15 @@ def validate_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load export files into a typed table, and return every data line with its status.
 
-    Good lines go to ``accepted_forms``, the others to ``refused_lines`` with their text and reason,
-    and files with an incomplete header to ``refused_files``. Loading a file again adds nothing.
+    Good lines go to ``accepted_forms`` with a ``row_id`` that no later load changes, the others to
+    ``refused_lines`` with their text and reason, and files with an incomplete header to
+    ``refused_files``. Loading a file again adds nothing.
     """
     lines = read_table(spark, data_dir, "export_lines")
     parsed = pin(parse_lines(lines))
     is_ok = F.col("status") == "ok"
     answers = [F.col("answers")[at].alias(name) for at, name in enumerate(ANSWERS)]
-    accepted = parsed.where(is_ok).select(*LINE_KEY, "respondent_id", *answers, *TARGETS)
+    accepted = parsed.where(is_ok).select(line_id().alias("row_id"), *LINE_KEY, "respondent_id", *answers, *TARGETS)
     refused_lines = parsed.where(~is_ok).select(*LINE_KEY, "line_text", F.col("status").alias("reason"))
     refused_files = check_headers(lines).where(~F.col("is_valid")).select("file_id", "missing_columns")
     out = Output(spark, out_dir, "exports")
@@ -47,7 +48,7 @@ def scan_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def through(file_format: str) -> DataFrame:
         save_dataset(forms, f"{folder}/{file_format}", file_format)
-        return load_dataset(spark, f"{folder}/{file_format}", file_format).select(
+        return load_dataset(spark, f"{folder}/{file_format}", file_format, multi_line=True).select(
             F.lit(file_format).alias("file_format"),
             "row_id",
             "respondent_id",

@@ -62,7 +62,7 @@ FROM (SELECT DISTINCT study_id, target, fold FROM fold_members) f
 JOIN (SELECT DISTINCT * FROM fold_members) m USING (study_id, target)"""
 
 RESPONDENTS_ACROSS_FOLDS = """
-SELECT study_id, target, count(*) AS n_rows, count(DISTINCT respondent_id) FILTER (leaked) AS n_respondents,
+SELECT study_id, target, count(*) AS n_rows, count(DISTINCT respondent_id) FILTER (leaked) AS n_leaking_respondents,
        count(*) FILTER (leaked) AS n_leaked, avg(leaked::INT) AS leaked_share
 FROM (
     SELECT m.*, respondent_id, respondent_id IS NOT NULL

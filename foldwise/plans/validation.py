@@ -1,7 +1,6 @@
 """Jobs that tune and score models on all studies' examples together."""
 
 import time
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwise.config import ExperimentConfig
 from foldwise.functions.arrays import total
-from foldwise.models import fitting
+from foldwise.models import fitting, saved
 from foldwise.models.candidates import Candidate, candidate_table, candidates_of
 from foldwise.models.training import SPLIT
 from foldwise.operators import metrics
@@ -27,16 +26,12 @@ from foldwise.sources.tables import read_screenings, read_table
 def grid_search(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config: ExperimentConfig = ExperimentConfig()
 ) -> DataFrame:
-    """Score every setting of every model on ``gds_r3``, and save each winner refitted on all examples.
-
-    The scores are this job's result, so the radial kernel is scored at its full rank.
-    """
-    config = replace(config, training=replace(config.training, rough_landmarks=config.training.landmarks))
+    """Score every setting of every model on ``gds_r3``, and save each winner refitted on all examples."""
     out = Output(spark, out_dir, "grid-search")
     candidates = candidates_of(read_table(spark, data_dir, "model_specs"))
     examples = pooled_examples(read_screenings(spark, data_dir), ["gds_r3"])
     tuned = search_grids(examples, candidates, answer_features(), config, out)
-    out.store("winning_models", tuned.refits.estimators().drop("fold", "part"))
+    saved.store(tuned.refits, out.within("winning_models"))
     candidate = ["model", "candidate_no"]
     return (
         tuned.search_log.join(candidate_table(spark, candidates), candidate)

@@ -26,6 +26,18 @@ def _required() -> Column:
     return F.lit(list(REQUIRED_COLUMNS))
 
 
+def line_id() -> Column:
+    """A number for each line that depends only on its file and its place there.
+
+    Where the two fit into 31 and 32 bits it spells them out. Otherwise it is a negative hash of them.
+    """
+    file_id, line_no = map(F.col, LINE_KEY)
+    fits = file_id.between(0, 2**31 - 1) & line_no.between(0, 2**32 - 1)
+    return F.when(fits, F.shiftleft(file_id.cast("bigint"), 32) + line_no).otherwise(
+        F.xxhash64(*LINE_KEY).bitwiseOR(-(2**63))
+    )
+
+
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file: the required names its first line lacks, its other names, and its data lines."""
     header = F.when(F.col("line_no") == 1, F.col("line_text"))

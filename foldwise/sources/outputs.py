@@ -9,6 +9,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from foldwise.session import concurrently, fresh_folder, hadoop_path
 from foldwise.sources.tables import READ_OPTIONS, WRITE_OPTIONS
 
 _WHOLE, _ADDED = "whole", "added"
+# A merged folder holds the rows of the appended folders just before it, and takes their place.
+_MERGED = "merged"
+_MAX_APPENDED_FOLDERS = 16
 
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -46,13 +50,26 @@ class Table:
         """Make ``rows`` the table's whole content."""
         self._write(rows, _WHOLE, partition_by)
 
+    def clear(self) -> None:
+        """Supersede whatever the table holds by a version without a data file."""
+        if self.folders():
+            marker = f"{self.path}/{next_version(self.spark, self.path)}-{_WHOLE}/_SUCCESS"
+            file_system, location = hadoop_path(self.spark, marker)
+            file_system.create(location).close()
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
         self._write(rows, _ADDED, ())
 
     def append_once(self, rows: DataFrame, tag: str) -> None:
-        """Add ``rows`` unless an append with this tag has already been completed."""
+        """Add ``rows`` unless an append with this tag has already been completed.
+
+        Now and then the latest appends are merged into one folder, so each row is rewritten at most once.
+        """
         if not find_paths(self.spark, self.path, f"*-{tag}-{_ADDED}/_SUCCESS"):
+            latest = list(takewhile(lambda folder: folder.endswith(_ADDED), reversed(self.folders())))
+            if len(latest) >= _MAX_APPENDED_FOLDERS:
+                self._write(self._load(latest, rows.schema).hint("rebalance"), _MERGED, ())
             self._write(rows, f"{tag}-{_ADDED}", ())
         else:
             # The rows may come from a stateful stream, whose state advances only if they are computed.
@@ -64,16 +81,20 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that make up the current content, oldest first."""
-        complete = [path.removesuffix("/_SUCCESS") for path in find_paths(self.spark, self.path, "*/_SUCCESS")]
-        last_whole = max((at for at, path in enumerate(complete) if path.endswith(_WHOLE)), default=0)
-        return complete[last_whole:]
+        current = []
+        for folder in (path.removesuffix("/_SUCCESS") for path in find_paths(self.spark, self.path, "*/_SUCCESS")):
+            while current and (folder.endswith(_WHOLE) or folder.endswith(_MERGED) and current[-1].endswith(_ADDED)):
+                current.pop()
+            current.append(folder)
+        return current
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The current content under a declared schema; no rows if nothing was written."""
         layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         folders = self.folders()
-        if not folders:
-            return self.spark.createDataFrame([], layout).limit(0)
+        return self._load(folders, layout) if folders else self.spark.createDataFrame([], layout).limit(0)
+
+    def _load(self, folders: list[str], layout: StructType) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**READ_OPTIONS[self.file_format])
         return reader.schema(layout).load(folders).select(*layout.names)
 

@@ -81,12 +81,14 @@ def load_dataset(
     file_format: str,
     types: dict[str, str] = SCREENING_TYPES,
     required: Sequence[str] = ("row_id", *REQUIRED_COLUMNS),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load a labelled table with declared column types, the same from every format.
 
     Not every writer keeps empty text and NaN apart from null, so both load as null
     everywhere. A declared column that is optional and absent loads as null. A missing path or
-    missing required columns are errors.
+    missing required columns are errors. CSV cells may hold line breaks only with ``multi_line``, which
+    makes each file a single task; without it they are an error too.
     """
     if file_format not in DATASET_FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; expected one of {', '.join(DATASET_FORMATS)}")
@@ -94,7 +96,10 @@ def load_dataset(
     stored = _stored_columns(spark, path, file_format, required)
     require_columns(stored, required)
     layout = {name: types.get(name, "string") for name in stored} if file_format == "csv" else types
-    loaded = spark.read.format(file_format).options(**READ_OPTIONS[file_format]).schema(ddl(layout)).load(path)
+    options = READ_OPTIONS[file_format] | (
+        {"multiLine": multi_line, "columnPruning": False} if file_format == "csv" else {}
+    )
+    loaded = spark.read.format(file_format).options(**options).schema(ddl(layout)).load(path)
 
     def cleaned(name: str, kind: str) -> Column:
         if name not in layout:

@@ -48,6 +48,20 @@ def literal_predictions(forms, model, params, train, test):
     return plain.predict(model, params, x, train.label.to_numpy(), train.row_id.to_numpy(), asked)
 
 
+def literal_inner_scores(forms, candidates, folds, fold):
+    """The macro F1 of each literal candidate, by row, on each tuning fold of an outer fold."""
+    training = folds[folds.fold != fold]
+    inner = training.inner_folds.str[fold - 1]
+
+    def score(candidate, part):
+        train, test = training[inner != part], training[inner == part]
+        return plain.macro_f1(
+            test.label, literal_predictions(forms, candidate.model, dict(candidate.params), train, test)
+        )
+
+    return np.array([[score(candidate, part) for part in sorted(set(inner))] for candidate in candidates])
+
+
 # The target that each nested job predicts, and the share of its predictions that must equal the literal model's.
 NESTED_JOBS = {
     "logistic": (validation.nested_cv_logistic, "gds", 0.98),
@@ -76,10 +90,6 @@ def assert_nested_job_is_faithful(spark, data_dir, model, out):
         expected = literal_predictions(forms, model, dict(winner.params), found[found.fold != fold], held)
         assert np.mean(expected == held.prediction) >= agreement
 
-    inner = folds.inner_folds.str[0]
-    train, test = folds[inner.notna() & (inner != 2)], folds[inner == 2]
-    for candidate, logged in list(zip(candidates, scores.split_scores[scores.fold == 1]))[
-        : 2 if "svm" in model else None
-    ]:
-        expected = plain.macro_f1(test.label, literal_predictions(forms, model, dict(candidate.params), train, test))
-        assert abs(logged[1] - expected) <= 1 - agreement + 1e-12
+    logged, literal = np.stack(scores.split_scores[scores.fold == 1]), literal_inner_scores(forms, candidates, folds, 1)
+    assert np.abs(logged - literal).max() <= 1 - agreement + 1e-12
+    assert logged.mean(axis=1).round(10).argmax() == literal.mean(axis=1).round(10).argmax()

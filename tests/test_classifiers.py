@@ -1,14 +1,17 @@
-"""Each classifier against its literal version, in one block and spread over several."""
+"""Each classifier against its literal version, whatever the size of its blocks."""
 
 import logging
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from foldwise.models import newton, saved, training, tree
 from foldwise.models.candidates import Candidate, candidates_of, models_of
 from foldwise.models.fitting import data_for, fit, fit_whole, tasks_for
 from foldwise.models.training import Split, TrainingOptions
@@ -18,14 +21,14 @@ from foldwise.operators.features import FeatureSet, answer_features
 from foldwise.plans import classifiers
 from foldwise.schema import ANSWERS, TARGETS
 from foldwise.selection.designs import pooled_examples
-from foldwise.session import WorkTable
+from foldwise.session import pin
 from foldwise.sources.tables import read_screenings
 from tests import plain
-from tests.samples import answers_of, complete_forms, form, training_set, write_forms
+from tests.samples import answers_of, complete_forms, form, random_forms, training_set, write_forms
 from tests.tables import assert_same_rows
 
 in_any_blocks = pytest.mark.parametrize(
-    "options", [TrainingOptions(), TrainingOptions(block_points=70)], ids=["one block", "several blocks"]
+    "options", [TrainingOptions(), TrainingOptions(block_points=70)], ids=["usual blocks", "small blocks"]
 )
 
 
@@ -69,7 +72,7 @@ def test_logistic_agrees_with_mllib(spark, forms_dir):
 
 def test_small_and_large_studies_get_their_own_models_even_if_cached_blocks_are_lost(spark, forms_dir, monkeypatch):
     forms = complete_forms(forms_dir)
-    monkeypatch.setattr(WorkTable, "discard", lambda _: spark.catalog.clearCache())
+    monkeypatch.setattr(newton, "pin", lambda frame: (pin(frame), spark.catalog.clearCache())[0])
     fitted = classifiers.logistic_per_study(spark, forms_dir, TrainingOptions(block_points=70)).collect()
     assert {line.study_id for line in fitted} == set(forms.study_id)
     for line in fitted:
@@ -202,28 +205,76 @@ def test_solvers_converge_when_the_points_stand_for_a_trillion_rows(spark, forms
     sizes = {
         "n_examples": F.col("n_examples") * copies, "class_sizes": F.transform("class_sizes", lambda n: n * copies)
     }
-    data = replace(
-        data, points=data.points.withColumn("n_train", F.col("n_train") * copies), stats=data.stats.withColumns(sizes)
-    )
+    points = data.points.withColumn("n_train", F.col("n_train") * copies)
+    data = replace(data, points=points, summary=data.summary.withColumns(sizes))
     for keep in (True, False):
         fitted = fit(data, tasks_for(data, candidates), models_of(candidates), keep)
         assert fitted.unconverged().isEmpty()
         assert min(row.f1_macro for row in fitted.scores().collect()) > 0.6
 
 
-def test_a_saved_radial_machine_holds_all_that_its_predictions_need(spark, forms_dir):
-    columns = [F.lit("gds_r3").alias("dataset"), F.when(F.col("row_id") % 2 == 0, F.col("gds_r3")).alias("label")]
-    rows = features.complete_forms(read_screenings(spark, forms_dir), columns)
-    fitted = fit_whole(
-        rows, [Candidate("svm_rbf", 1, (("gamma", "1"),))], answer_features(), TrainingOptions(landmarks=8)
-    )
-    saved, predicted = fitted.estimators().first().estimator, fitted.predictions().toPandas()
-
-    x, offsets = (
-        answers_of(complete_forms(forms_dir).loc[predicted.row_id]), dict(zip(saved.offset_patterns, saved.offsets))
-    )
-    kernel = plain.radial_kernel(saved.gamma)((x - saved.means) / saved.scales, np.array(saved.landmarks))
-    scores = (
-        kernel @ saved.coefs[0] + saved.intercepts[0] + [offsets.get(pattern, 0) for pattern in x @ 2 ** np.arange(15)]
-    )
-    assert np.where(scores > 0, 3, 1).tolist() == predicted.prediction.tolist()
+def _vector_rows(spark, x, labels, n_train):
+    columns = {"dataset": "d", "row_id": range(len(x)), "pattern": range(len(x)), "label": labels, "features": list(x)}
+    frame = spark.createDataFrame(pa.Table.from_pandas(pd.DataFrame(columns)))
+    return frame.withColumn("label", F.when(F.col("row_id") < n_train, F.col("label").cast("int")))
+
+
+def _in_row_order(predictions):
+    return np.array([row.prediction for row in predictions.orderBy("row_id").collect()])
+
+
+def test_a_deep_tree_on_skewed_features_is_the_exhaustive_one_in_any_blocks_and_once_saved(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    x = np.exp(4 * random.normal(size=(500, 2)))
+    labels = ((x[:, 0] > 1) ^ (random.random(500) < 0.1)) + (x[:, 1] > 0.5).astype(int)
+    rows, nodes = _vector_rows(spark, x, labels, 400), plain.grow(x[:400], labels[:400])
+    expected = plain.predict("tree", {}, x[:400], labels[:400], None, x[400:])
+    monkeypatch.setattr(tree, "_BLOCKS_PER_RANGE", 1)
+    monkeypatch.setattr(training, "_MIN_BLOCK_POINTS", 1000)
+    for block_points in (1000, 100):
+        fitted = fit_whole(rows, [Candidate("tree")], FeatureSet(2), TrainingOptions(block_points))
+        found = fitted.tree_nodes().select("path", F.col("answer_no") - 1, "threshold", "n_rows").collect()
+        assert sorted(found) == sorted((path, *node[:3]) for path, node in nodes.items())
+        assert (_in_row_order(fitted.predictions()) == expected).all()
+
+    monkeypatch.setattr(tree, "_SLAB_LEVELS", max(map(len, nodes)) // 2)
+    asked = rows.where("label IS NULL").withColumns({"model": F.lit("tree"), "fold": F.lit(0)})
+    assert (_in_row_order(saved.predict(saved.model_tables(fitted), asked, FeatureSet(2))) == expected).all()
+
+
+def test_radial_machine_keeps_its_f1_on_many_clustered_vectors(spark):
+    random = np.random.default_rng(0)
+    cluster = random.integers(100, size=2000)
+    x, labels = random.normal(size=(100, 64))[cluster] * 0.6 + random.normal(size=(2000, 64)), cluster % 10
+    exact = plain.predict("svm_rbf", {}, x[:1600], labels[:1600], None, x[1600:])
+    fitted = fit_whole(_vector_rows(spark, x, labels, 1600), [Candidate("svm_rbf")], FeatureSet(64))
+    predicted = _in_row_order(fitted.predictions())
+    assert plain.macro_f1(labels[1600:], predicted) == pytest.approx(plain.macro_f1(labels[1600:], exact), abs=0.02)
+    assert np.mean(predicted == exact) > 0.9 and fitted.unconverged().isEmpty()
+    assert fitted.pieces.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_radial_machine_agrees_where_patterns_far_outnumber_landmarks_and_says_when_it_lacks_them(spark, tmp_path):
+    data_dir = write_forms(tmp_path, random_forms(3500))
+    columns = [F.lit("gds_r3").alias("dataset"), F.col("gds_r3").alias("label")]
+    rows, settings = features.complete_forms(read_screenings(spark, data_dir), columns), [{}, {"C": "10", "gamma": "1"}]
+    candidates = [Candidate("svm_rbf", at, tuple(params.items())) for at, params in enumerate(settings)]
+    fitted = fit_whole(rows, candidates, answer_features())
+    assert all(3 * len(line.landmarks) < line.n_trained_points for line in fitted.linear_models().collect())
+    for at, params in enumerate(settings):
+        expected = _expected_for_unlabelled(data_dir, "gds_r3", "svm_rbf", params)
+        found = fitted.predictions().where(F.col("candidate_no") == at).collect()
+        assert np.mean([row.prediction == expected[row.row_id] for row in found]) >= 0.95
+    starved = fit_whole(rows, candidates[:1], answer_features(), TrainingOptions(max_landmarks=4))
+    assert starved.unconverged().count() == 1
+
+
+def test_without_class_weights_every_example_counts_once(spark, forms_dir, monkeypatch):
+    monkeypatch.setattr(plain, "balanced", lambda labels: np.ones(len(labels)))
+    columns = [F.lit("gds").alias("dataset"), F.col("gds").alias("label")]
+    rows, models = features.complete_forms(read_screenings(spark, forms_dir), columns), ("logistic", "svm_rbf", "tree")
+    fitted = fit_whole(rows, list(map(Candidate, models)), answer_features(), TrainingOptions(balanced=False))
+    found = fitted.predictions()
+    for model in models:
+        predicted = dict(found.where(F.col("model") == model).select("row_id", "prediction").collect())
+        assert predicted == _expected_for_unlabelled(forms_dir, "gds", model, {})

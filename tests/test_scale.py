@@ -67,8 +67,8 @@ def test_points_do_not_grow_with_repeats_and_blocks_stay_bounded(spark):
         TrainingOptions(block_points=200),
         3,
     )
-    assert (data.points.count(), data.most_blocks) == (2 * 1024, 6)
-    assert data.blocks(several=True).groupBy("fold", "block").count().agg(F.max("count")).first()[0] < 240
+    assert (data.points.count(), data.stats.first().n_blocks) == (2 * 1024, 6)
+    assert data.blocks().groupBy("fold", "block").count().agg(F.max("count")).first()[0] < 240
     first_ids = dict(data.points.where("pattern = 0").select("fold", "first_ids").collect())
     assert first_ids == {1: [3000, 3003, 3006], 2: [0, 3, 6]}
 

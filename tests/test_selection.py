@@ -5,11 +5,12 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from foldwise.config import ExperimentConfig, Validation
-from foldwise.models.candidates import Candidate
+from foldwise.models.candidates import Candidate, candidates_of
 from foldwise.models.fitting import FitError
 from foldwise.models.mllib import from_mllib
 from foldwise.models.registry import CLASSIFIERS
 from foldwise.models.training import TrainingOptions
+from foldwise.operators.catalog import standard_specs
 from foldwise.operators.features import answer_features
 from foldwise.plans import validation
 from foldwise.schema import ANSWERS, MODELS
@@ -20,7 +21,14 @@ from foldwise.selection.nested import cross_validate
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import read_screenings
 from tests import plain
-from tests.laws import NESTED_JOBS, assert_even, assert_nested_job_is_faithful, literal_predictions, stored
+from tests.laws import (
+    NESTED_JOBS,
+    assert_even,
+    assert_nested_job_is_faithful,
+    literal_inner_scores,
+    literal_predictions,
+    stored,
+)
 from tests.samples import complete_forms, form, random_forms, write_forms
 from tests.tables import assert_same_rows
 
@@ -30,8 +38,16 @@ def test_each_fold_is_predicted_by_its_refitted_winner(spark, forms_dir, tmp_pat
     assert_nested_job_is_faithful(spark, forms_dir, model, Output(spark, str(tmp_path)))
 
 
+def test_the_radial_search_picks_the_winners_of_the_exact_machine(spark, sample_dir, tmp_path):
+    out, forms = Output(spark, str(tmp_path)), complete_forms(sample_dir)
+    found = dict(validation.nested_cv_svm_rbf(spark, sample_dir, out.path).select("fold", "params_text").collect())
+    candidates, folds = candidates_of(standard_specs(spark, ["svm_rbf"])), stored(out, "folds")
+    exact = {fold: literal_inner_scores(forms, candidates, folds, fold).mean(axis=1) for fold in found}
+    assert found == {fold: candidates[means.round(10).argmax()].params_text for fold, means in exact.items()}
+
+
 def test_a_folds_answers_reach_neither_its_setting_nor_its_model(spark, forms_dir, tmp_path):
-    config = ExperimentConfig(training=TrainingOptions(landmarks=24, rough_landmarks=12))
+    config = ExperimentConfig(training=TrainingOptions(max_landmarks=12))
 
     def first_fold(data_dir):
         forms = read_screenings(spark, data_dir)
@@ -63,7 +79,7 @@ def test_unsplittable_targets_give_no_rows_and_a_failed_fit_aborts(spark, tmp_pa
 def test_grid_search_scores_all_settings_and_saves_the_winners(spark, forms_dir, tmp_path):
     out, forms = Output(spark, str(tmp_path)), complete_forms(forms_dir)
     found = validation.grid_search(spark, forms_dir, out.path).toPandas().sort_values("candidate_no")
-    folds, saved = stored(out, "folds"), stored(out, "winning_models").set_index("model")
+    folds, saved = stored(out, "folds"), stored(out, "winning_models/estimators").set_index("model")
     assert len(found) == 61
     assert_even(folds.fold, 3, folds.label)
     for model, own in found.groupby("model"):
@@ -88,8 +104,8 @@ def test_curves_train_on_the_lowest_ids_and_score_failed_fits_zero(spark, tmp_pa
         row |= {"gds_r1": 1 + (at == 1) if at < 20 else None, "gds_r2": 1 if at == 1 else None}
     data_dir, out = write_forms(tmp_path, forms), Output(spark, str(tmp_path / "out"))
     examples = pooled_examples(read_screenings(spark, data_dir), ["gds_r1", "gds_r2", "gds_r3"])
-    curves = learning_curves(examples, ["logistic", "tree", "knn"], ExperimentConfig(), out).collect()
-    assert len(curves) == 2 * 3 * 8 and any(row.f1_mean == 0 for row in curves)
+    curves = learning_curves(examples, MODELS[1:], ExperimentConfig(), out).collect()
+    assert len(curves) == 2 * 5 * 8 and any(row.f1_mean == 0 for row in curves)
 
     by_target, complete = stored(out, "folds").sort_values("row_id").groupby("dataset"), complete_forms(data_dir)
     for row in curves:
@@ -97,7 +113,7 @@ def test_curves_train_on_the_lowest_ids_and_score_failed_fits_zero(spark, tmp_pa
         assert row.n_train == max(1, (len(folds) - folds.fold.value_counts().max()) * (9 * row.step - 2) // 70)
         for fold, held in folds.groupby("fold"):
             train = folds[folds.fold != fold][: row.n_train]
-            fails = {"logistic": train.label.nunique() < 2, "knn": len(train) < 5, "tree": False}[row.model]
+            fails = {"knn": len(train) < 5, "tree": False}.get(row.model, train.label.nunique() < 2)
             scores.append(
                 0 if fails else plain.macro_f1(held.label, literal_predictions(complete, row.model, {}, train, held))
             )
