@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise import plans
 from foldwise.config import ExperimentConfig
 from foldwise.operators.catalog import standard_specs
+from foldwise.operators.features import answer_features
 from foldwise.plans.ablation import run_ablation
 from foldwise.plans.experiment import run_experiment
 from foldwise.plans.profiling import write_profile
+from foldwise.plans.replay import replay_saved_run
+from foldwise.selection.designs import pooled_examples
 from foldwise.session import build_session
 from foldwise.sources.outputs import Output
 from foldwise.sources.tables import DATASET_FORMATS, load_dataset, require_row_ids
@@ -51,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     on_one_table = {
         "experiment": "Compare the models on any labelled table and write all reports.",
         "ablation": "Repeat the comparison with interactions, merged rare classes and both.",
+        "replay": "Rebuild the predictions and paired tests of an experiment from the models it kept in OUT.",
         "profile": "Describe any labelled table without training.",
     }
     for name, purpose in on_one_table.items():
@@ -58,6 +62,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("table", help="the labelled table")
         command.add_argument("out", help="the folder to write to")
         command.add_argument("--format", choices=DATASET_FORMATS, default="parquet")
+        command.add_argument(
+            "--multi-line", action="store_true", help="CSV cells may hold line breaks; files are not split"
+        )
         command.add_argument("--config", help="a TOML file of experiment settings")
         command.add_argument("--targets", nargs="+", help="the targets to run; all by default")
         command.add_argument("--models", help="a Parquet table of models and grids; the standard six by default")
@@ -82,10 +89,15 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     config = ExperimentConfig.from_toml(arguments.config) if arguments.config else ExperimentConfig()
     overrides = {name: value for name in ("targets", *_SWITCHES) if (value := getattr(arguments, name, None))}
     config = replace(config, **overrides)
-    forms = load_dataset(spark, arguments.table, arguments.format, config.column_types, list(config.column_types))
+    types = config.column_types
+    forms = load_dataset(spark, arguments.table, arguments.format, types, list(types), arguments.multi_line)
     if arguments.command == "profile":
         return write_profile(forms, out, config.answers, config.chosen_targets)
     require_row_ids(forms)
+    if arguments.command == "replay":
+        return replay_saved_run(
+            pooled_examples(forms, config.chosen_targets, config.answers), answer_features(config.answers), out
+        )
     specs = spark.read.parquet(arguments.models) if arguments.models else standard_specs(spark)
     return (run_experiment if arguments.command == "experiment" else run_ablation)(forms, specs, config, out)
 

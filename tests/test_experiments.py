@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from foldwise import cli
 from foldwise.config import ExperimentConfig, Validation
-from foldwise.functions.estimators import is_readable
-from foldwise.models.candidates import candidates_of
-from foldwise.operators import saved_models
+from foldwise.models.candidates import Candidate, candidates_of
 from foldwise.operators.catalog import standard_specs
-from foldwise.plans import ablation, analysis, experiment
+from foldwise.operators.features import answer_features
+from foldwise.plans import ablation, analysis, experiment, replay
 from foldwise.schema import ANSWERS
 from foldwise.selection.designs import pooled_examples
 from foldwise.sources.outputs import Output
@@ -63,15 +62,36 @@ def test_experiment_reports_what_it_wrote_and_its_kept_models_predict_the_same(s
     records = [
         json.loads(line) for path in tmp_path.glob("reports/details/*/part-*") for line in path.read_text().splitlines()
     ]
-    assert len(records) == 12 and all(sum(record["setting_wins"].values()) == 5 for record in records)
-
-    kept = spark.read.parquet(f"{tmp_path}/saved_runs/00000001/estimators").where(
-        is_readable(F.col("model"), F.array("estimator"), 15)
-    )
-    rows = spark.read.parquet(*out.table("training/folds").folders())
-    again = saved_models.predict(rows, saved_models.scorers(kept), ["dataset", "fold"]).select(*predictions.columns)
-    explainable = predictions[predictions.model.isin(["logistic", "svm_linear", "tree"])]
-    assert_same_rows(again.collect(), explainable.itertuples(index=False))
+    assert len(records) == 14
+    for record in records:
+        line = summary[record["target"], record["model"]]
+        assert all(record[name] == line[name] for name in ("status", "n_min", "k_outer", "best_params_mode"))
+        assert record["k_inner_requested"] == (None if line.model == "forest" else 3)
+        assert line.model == "forest" or sum(record["setting_wins"].values()) == 5
+
+    examples = pooled_examples(forms, config.targets)
+    tests = replay.replay_saved_run(examples, answer_features(), out).collect()
+    again = stored(out.within("replay"), "predictions").rename(columns={"target": "dataset"})
+    assert_same_rows(again[predictions.columns].itertuples(index=False), predictions.itertuples(index=False))
+    assert len(tests) == 2 * 15
+    for test in tests:
+        assert (test.n_folds, test.n_changed, 6 * test.n_shared) == (5, 0, (predictions.dataset == test.target).sum())
+        means = [summary[test.target, model].f1_macro_mean for model in (test.model_a, test.model_b)]
+        assert test.f1_difference == pytest.approx(means[0] - means[1], abs=1e-9)
+
+
+def test_a_replay_notices_missing_forms_skips_damaged_entries_and_clears_its_old_tests(spark, forms_dir, tmp_path):
+    examples, out = pooled_examples(read_screenings(spark, forms_dir), ["gds_r3"]), Output(spark, str(tmp_path))
+    candidates = [Candidate("dummy"), Candidate("tree")]
+    experiment.evaluate(examples, candidates, ExperimentConfig(targets=["gds_r3"], keep_estimators=True), out)
+    (test,) = replay.replay_saved_run(examples.where("row_id >= 100"), answer_features(), out).collect()
+    assert test.n_changed == examples.where("row_id < 100").count() > 0
+
+    # Made-up damage: the saved tree loses a file of its nodes.
+    next(tmp_path.glob("saved_runs/*/nodes/*/model=tree/*.parquet")).write_bytes(b"cut short")
+    assert replay.replay_saved_run(examples, answer_features(), out).collect() == []
+    assert out.table("replay/significance", "csv").read("target string").collect() == []
+    assert set(stored(out, "replay/predictions").model) == {"dummy"}
 
 
 def test_bad_input_fails_before_anything_is_written(spark, forms_dir, tmp_path):
