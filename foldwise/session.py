@@ -19,6 +19,8 @@ SQL_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "262144",
     # For the same reason, do not merge shuffle partitions until they are really small.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "131072",
+    # Both the JVM and Python hold several copies of a batch, and ten thousand documents are tens of megabytes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4194304",
     # Streams that remember every prediction must keep that state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
