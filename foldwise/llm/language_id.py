@@ -185,7 +185,7 @@ def _cluster(sample: DataFrame, idf: np.ndarray, settings: LanguageSettings) ->
 
 
 def spherical_k_means(vectors: np.ndarray, k: int, iterations: int) -> np.ndarray:
-    """At most ``k`` unit centroids of unit vectors, starting from a round-robin partition."""
+    """At most ``k`` unit centroids of unit vectors, starting from vectors dealt in turn."""
     cluster = np.arange(len(vectors)) % k
     for _ in range(max(iterations, 1)):
         centroids = _unit((np.unique(cluster)[:, None] == cluster).astype(vectors.dtype) @ vectors)

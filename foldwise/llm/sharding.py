@@ -94,7 +94,7 @@ def find_splitters(
 ) -> tuple[list[Cell], list[int]]:
     """The final histogram of ``key`` and ``size``, and the cell at which each part of each shard starts.
 
-    A round narrows every unsettled cell at least 32-fold, so 64-bit keys take at most 13 rounds, and
+    A pass narrows every unsettled cell at least 32-fold, so 64-bit keys take at most 13 passes, and
     the histogram's length depends on the number of parts but not on the data.
     """
     n_parts = n_shards * parts_per_shard

@@ -64,13 +64,13 @@ def page_record(page: dict, digest: str, date: str, level: int) -> bytes:
     }
     if not original:
         return _member(headers, http + _BLANK_LINE + payload, level)
-    reference = {
+    pointer = {
         "WARC-Profile": _IDENTICAL_PAYLOAD,
         "WARC-Refers-To": _record_id(original["page_id"], original["url"], digest, date),
         "WARC-Refers-To-Target-URI": _header_uri(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return _member(headers | reference, http + _BLANK_LINE, level)
+    return _member(headers | pointer, http + _BLANK_LINE, level)
 
 
 def parse_record(member: bytes) -> dict:
