@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldwise.session import shuffle_width
-
 _ROWS_AT_ONCE = 64
 
 
@@ -66,5 +64,4 @@ def reduce_groups(
         for reduced in batched((row for _, group in groups for row in reducer(group)), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(reduced), schema)
 
-    spread = rows.repartition(shuffle_width(rows.sparkSession), *keys)
-    return spread.sortWithinPartitions(*keys, order).mapInArrow(run, types)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(run, spark_schema(types))

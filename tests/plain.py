@@ -170,7 +170,7 @@ def predict(model, params, train, labels, ids, test):
         predicted = [_neighbour_vote(labels[order], far, params.get("weights", "uniform")) for order, far in found]
     else:
         gamma = params.get("gamma", "scale")
-        gamma = 1 / (x.shape[1] * x.var()) if gamma == "scale" else float(gamma)
+        gamma = 1 / (x.shape[1] * x.var() or 1) if gamma == "scale" else float(gamma)
         kernel = linear_kernel if model == "svm_linear" else radial_kernel(gamma)
         votes = [
             np.where(kernel(queries, rows) @ beta + intercept > 0, pair[1], pair[0])

@@ -1,6 +1,7 @@
 """Comparing tables with each other and with SQL."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -59,3 +60,13 @@ def sql_settings(spark, settings):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def run_side_by_side(request, check):
+    """Run ``check`` on the parameters of every selected test that uses this fixture; return futures by test name.
+
+    On small tables a job mostly waits for planning, so several at once take little longer than one.
+    """
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {item.name: pool.submit(check, **item.callspec.params) for item in selected}

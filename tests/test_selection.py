@@ -30,12 +30,17 @@ from tests.laws import (
     stored,
 )
 from tests.samples import complete_forms, form, random_forms, write_forms
-from tests.tables import assert_same_rows
+from tests.tables import assert_same_rows, run_side_by_side
+
+
+@pytest.fixture(scope="module")
+def nested_jobs(request, spark, forms_dir):
+    return run_side_by_side(request, lambda model: assert_nested_job_is_faithful(spark, forms_dir, model, Output(spark)))
 
 
 @pytest.mark.parametrize("model", NESTED_JOBS)
-def test_each_fold_is_predicted_by_its_refitted_winner(spark, forms_dir, tmp_path, model):
-    assert_nested_job_is_faithful(spark, forms_dir, model, Output(spark, str(tmp_path)))
+def test_each_fold_is_predicted_by_its_refitted_winner(request, nested_jobs, model):
+    nested_jobs[request.node.name].result()
 
 
 def test_the_radial_search_picks_the_winners_of_the_exact_machine(spark, sample_dir, tmp_path):
