@@ -12,6 +12,8 @@ from foldwise.models.newton import Objective, fit_all, loss_weight, newton_step,
 from foldwise.models.training import TrainingData
 
 _TOLERANCE = 1e-10
+# Below this share of the objective at the start, a change is lost in the arithmetic.
+_RESOLUTION = 1e-14
 _RETREAT = 0.3
 
 
@@ -37,7 +39,7 @@ class _LogLoss(Objective):
         self.shape = (len(block.classes) if len(block.classes) > 2 else 1, self.design.shape[1])
 
     def starts(self, task: dict) -> list[dict]:
-        return [{"rows": np.zeros(self.shape), "step": np.zeros(self.shape), "objective": np.inf}]
+        return [{"rows": np.zeros(self.shape), "step": np.zeros(self.shape), "objective": np.inf, "first_objective": 0}]
 
     def sums(self, task: dict, problem: int, iterate: SimpleNamespace) -> np.ndarray:
         (n_rows, width), rows, costs = self.shape, iterate.rows + iterate.step, loss_weight(task) * self.weights
@@ -59,11 +61,13 @@ class _LogLoss(Objective):
     def advance(iterate: SimpleNamespace, totals: np.ndarray) -> None:
         """Accept the step that was tried and plan the next, or shorten it if it made the objective worse."""
         (objective,), step, decrement = newton_step(totals, iterate.rows.size)
-        if objective > iterate.objective * (1 + _TOLERANCE):
+        iterate.first_objective = iterate.first_objective or objective
+        negligible = max(_TOLERANCE * objective, _RESOLUTION * iterate.first_objective)
+        if objective > iterate.objective + negligible:
             iterate.step *= _RETREAT
             return
         iterate.rows, iterate.step = iterate.rows + iterate.step, step.reshape(iterate.rows.shape)
-        iterate.objective, iterate.converged = objective, bool(decrement < _TOLERANCE * objective)
+        iterate.objective, iterate.converged = objective, bool(decrement < negligible)
 
     def report(self, task: dict, solutions: list[SimpleNamespace]) -> dict:
         (solution,) = solutions

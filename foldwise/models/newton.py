@@ -26,6 +26,9 @@ from foldwise.session import pin, shuffle_width
 # Passes run as stages of one job. After so many, the iterates are checkpointed and finished fits leave.
 _PASSES_PER_JOB = 5
 _JITTER = 1e-12
+# A problem whose objective has not fallen by this share in so many passes is given up as not converged.
+_PROGRESS, _PATIENCE = 1e-7, 40
+_FRESH = {"passes": 0, "converged": False, "lowest": np.inf, "progressed_at": 0}
 # An iterate on its way to the block at ``address``. The blocks of a split have consecutive slots.
 _ITERATE_TYPES = """slot int, address string, split string, block int, n_blocks int,
     candidate_no int, problem int, iterate binary, done boolean"""
@@ -51,10 +54,10 @@ def packed(values: Iterable[float], gradient: np.ndarray, hessian: np.ndarray) -
 
 def newton_step(totals: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, float]:
     """From summed ``packed`` arrays: the values, the Newton step, and the decrement along it."""
-    if not np.isfinite(totals).all():
-        raise FloatingPointError("A fit failed: its objective is not finite.")
     n_lower = size * (size + 1) // 2
     values, gradient, lower = np.split(totals, [-n_lower - size, -n_lower])
+    if not np.isfinite(totals[len(values) :]).all():
+        raise FloatingPointError("A fit failed: its derivatives are not finite.")
     hessian, triangle = np.empty((size, size)), np.tri(size, dtype=bool)
     hessian[triangle] = hessian.T[triangle] = lower
     # With very many rows the penalty vanishes beside the sums; this keeps the matrix invertible.
@@ -66,7 +69,7 @@ def newton_step(totals: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray,
 class Objective(ABC):
     """One block's share of the convex problems of some tasks: one problem per task, or per task and class pair.
 
-    An *iterate* is a namespace of plain values with the ``passes`` so far and whether it has ``converged``.
+    An *iterate* is a namespace of plain values with the latest ``objective`` and whether it has ``converged``.
     """
 
     def __init__(self, block: Block, prepared: object):
@@ -124,7 +127,7 @@ def _packed_blocks(data: TrainingData, tasks: DataFrame, kind: type[Objective])
     def pack(block: Block, todo: list[dict]) -> Iterator[dict]:
         objective, split = kind(block, kind.prepare(block, todo)), repr([todo[0][key] for key in SPLIT])
         starts = [
-            (task["candidate_no"], problem, pickle.dumps(SimpleNamespace(passes=0, converged=False, **fields)), False)
+            (task["candidate_no"], problem, pickle.dumps(SimpleNamespace(**_FRESH, **fields)), False)
             for task in todo
             for problem, fields in enumerate(objective.starts(task))
         ]
@@ -177,16 +180,18 @@ def _settle(kind: type[Objective], max_passes: int, row: dict, sums: np.ndarray,
     iterate = pickle.loads(row["iterate"])
     kind.advance(iterate, sums)
     iterate.passes += 1
-    return row | {"iterate": pickle.dumps(iterate), "done": iterate.converged or iterate.passes >= max_passes}
+    if iterate.objective < iterate.lowest * (1 - _PROGRESS):
+        iterate.lowest, iterate.progressed_at = iterate.objective, iterate.passes
+    gives_up = iterate.passes >= min(max_passes, iterate.progressed_at + _PATIENCE)
+    return row | {"iterate": pickle.dumps(iterate), "done": iterate.converged or gives_up}
 
 
 def _contribute(settle: Callable, objective: Objective, tasks: dict[int, dict], rows: list[dict]) -> Iterator[dict]:
     for row in rows:
         row["key"] = f"{row['split']}{row['candidate_no']}/{row['problem']}"
         if not row["done"]:
-            yield settle(
-                row, objective.sums(tasks[row["candidate_no"]], row["problem"], pickle.loads(row["iterate"])), 1
-            )
+            sums = objective.sums(tasks[row["candidate_no"]], row["problem"], pickle.loads(row["iterate"]))
+            yield settle(row, sums, 1)
         elif row["block"] == 0:
             yield row
 
