@@ -52,9 +52,19 @@ class Comparison:
         self._locks: dict[str, threading.Lock] = {}
         concurrently(predictions.sparkSession, [partial(getattr, self, name) for name in sorted(shared)])
 
+    @_table
+    def outcomes(self) -> DataFrame:
+        """Rows counted by what all models said of them. If shared, it feeds both ``confusion`` and ``verdicts``."""
+        said = F.sort_array(F.collect_set(F.struct("model", "fold", "label", "prediction"))).alias("said")
+        by_row = self.predictions.groupBy(*self.keys, "row_id").agg(said)
+        return by_row.groupBy(*self.keys, "said").agg(F.count("*").alias("n_rows"))
+
     @_table
     def confusion(self) -> DataFrame:
         """Rows per model, fold, label and prediction."""
+        if "outcomes" in self._shared:
+            cells = self.outcomes.select(*self.keys, F.inline("said"), "n_rows")
+            return cells.groupBy(*cells.columns[:-1]).agg(F.sum("n_rows").alias("n_rows"))
         return metrics.confusion_counts(self.predictions, self.keys)
 
     @property
@@ -116,6 +126,8 @@ class Comparison:
     @_table
     def verdicts(self) -> DataFrame:
         """Rows counted by which models got them right and wrong."""
+        if "outcomes" in self._shared:
+            return significance.verdicts_of(self.outcomes, self.keys)
         return significance.verdict_counts(self.predictions, self.keys)
 
     @_table

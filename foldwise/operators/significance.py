@@ -89,6 +89,16 @@ def verdict_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def verdicts_of(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``verdict_counts`` from rows that are already counted by what each model ``said``."""
+
+    def models_that_were(right: bool) -> Column:
+        return F.filter("said", lambda one: (one["prediction"] == one["label"]) == right)["model"]
+
+    verdict = models_that_were(True).alias("right"), models_that_were(False).alias("wrong")
+    return outcomes.groupBy(*keys, *verdict).agg(F.sum("n_rows").alias("n_rows"))
+
+
 def discordance_test(pairs: DataFrame, verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """McNemar's test per pair: ``n_shared``, ``only_a``, ``only_b``, ``statistic`` and ``p_value``.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators.comparison import Comparison
@@ -11,16 +11,15 @@ from foldwise.schema import STUDY_TARGET
 from foldwise.sources.tables import read_table
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out predictions of all studies, each once."""
-    return delivered_once(read_table(spark, data_dir, "heldout_predictions"), STUDY_TARGET)
-
-
 def logged_runs(
     spark: SparkSession, data_dir: str, shared: Collection[str] = (), models: Collection[str] = (), tuning: bool = False
 ) -> Comparison:
     """A comparison per study and target, of ``models`` if given, with the search log if ``tuning``."""
-    predictions = _predictions(spark, data_dir)
+    log = read_table(spark, data_dir, "heldout_predictions")
+    if "outcomes" in shared:
+        # One shuffle then serves both to drop repeated deliveries and to gather each row's predictions.
+        log = log.repartition(*STUDY_TARGET, "row_id")
+    predictions = delivered_once(log, STUDY_TARGET)
     return Comparison(
         predictions.where(F.col("model").isin(*models)) if models else predictions,
         STUDY_TARGET,
