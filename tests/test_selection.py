@@ -35,7 +35,10 @@ from tests.tables import assert_same_rows, run_side_by_side
 
 @pytest.fixture(scope="module")
 def nested_jobs(request, spark, forms_dir):
-    return run_side_by_side(request, lambda model: assert_nested_job_is_faithful(spark, forms_dir, model, Output(spark)))
+    def check(model):
+        assert_nested_job_is_faithful(spark, forms_dir, model, Output(spark))
+
+    return run_side_by_side(request, check)
 
 
 @pytest.mark.parametrize("model", NESTED_JOBS)
