@@ -28,15 +28,17 @@ from foldwise.session import WorkTable, stored
 
 @dataclass(frozen=True)
 class LineSettings:
-    """Two lines link if their fingerprints are at most ``radius`` bits apart and their ``similarity`` is enough.
+    """Two lines link if they meet in a bucket, are at most ``max_distance`` bits apart, and are similar enough.
 
-    Similarity is one minus the edit distance over the longer length. Fingerprints are made of ``gram``
-    bytes at a time. Lines of fewer than ``min_bytes`` normalised bytes are never removed. The last two
-    fields only size the work.
+    Fingerprints within ``radius`` bits are sure to meet, and somewhat farther ones are likely to. They are
+    made of ``gram`` bytes at a time. The ``similarity`` is one minus the edit distance over the longer
+    length. Lines of fewer than ``min_bytes`` normalised bytes are never removed. The last two fields
+    only size the work. With many billions of lines, lower ``max_distance`` to verify fewer chance meetings.
     """
 
     similarity: float = 0.85
     radius: int = 3
+    max_distance: int = 8
     gram: int = 5
     min_bytes: int = 1
     task_fingerprints: int = 1_000_000
@@ -45,6 +47,8 @@ class LineSettings:
     def __post_init__(self):
         if not (0 <= self.similarity <= 1 and 0 <= self.radius < 16 and 1 <= self.gram <= 8 and self.min_bytes > 0):
             raise ValueError("Need a similarity in [0, 1], a radius below 16, a gram of 1 to 8 and min_bytes above 0.")
+        if self.max_distance < self.radius:
+            raise ValueError("max_distance cannot be below the radius.")
 
 
 def dedup_lines(
@@ -132,9 +136,8 @@ def _repeats(texts: DataFrame, settings: LineSettings) -> DataFrame:
     occurrences = WorkTable(_occurrences(texts, settings))
     by_line = occurrences.rows.groupBy("node", "fingerprint")
     distinct = WorkTable(by_line.agg(F.min("place").alias("first"), F.count("*").alias("n")))
-    near = stored(
-        near_buckets(distinct.rows, settings.radius, settings.task_fingerprints).join(distinct.rows, "fingerprint")
-    )
+    met = near_buckets(distinct.rows, settings.radius, settings.max_distance, settings.task_fingerprints)
+    near = stored(met.join(distinct.rows, "fingerprint"))
     recurring = distinct.rows.where("n > 1").select("node", "first")
     copies = stored(occurrences.rows.join(recurring, "node").where("place != first").select("place"))
     occurrences.discard()
@@ -143,9 +146,8 @@ def _repeats(texts: DataFrame, settings: LineSettings) -> DataFrame:
     candidates = near.select("node", F.col("first").alias("place")).distinct()
     holders = _with_line_numbers(texts, candidates, "key", "wanted", "inner").withColumn("lines", F.split("text", "\n"))
     fetched = F.transform(
-        "wanted", lambda at: F.struct(
-            F.struct("key", at.alias("line")).alias("first"), F.col("lines")[at].alias("text")
-        )
+        "wanted",
+        lambda at: F.struct(F.struct("key", at.alias("line")).alias("first"), F.col("lines")[at].alias("text")),
     )
     entries = near.join(holders.select(F.inline(fetched)).distinct(), "first")
     buckets = Buckets(
@@ -186,7 +188,7 @@ def _spanning_links(tiles: np.ndarray, lines: pa.StructArray, settings: LineSett
     ends = np.searchsorted(tiles, tiles, "right")
     active, step = np.arange(len(tiles)), 1
     while len(active := active[active + step < ends[active]]):
-        near = active[np.bitwise_count(fingerprints[active] ^ fingerprints[active + step]) <= settings.radius]
+        near = active[np.bitwise_count(fingerprints[active] ^ fingerprints[active + step]) <= settings.max_distance]
         for line in near[parents[parents[group_of[near]]] != parents[parents[group_of[near + step]]]].tolist():
             one, other = root(line), root(line + step)
             pair = strings[line], strings[line + step]

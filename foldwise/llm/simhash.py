@@ -63,9 +63,10 @@ def pigeonhole_masks(radius: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(firsts, np.uint64), np.array(both, np.uint64)
 
 
-def near_buckets(items: DataFrame, radius: int, task_fingerprints: int) -> DataFrame:
+def near_buckets(items: DataFrame, radius: int, max_distance: int, task_fingerprints: int) -> DataFrame:
     """Rows of ``bucket`` and ``fingerprint`` such that any two ``items`` within ``radius`` bits share a bucket.
 
+    So do any two within ``max_distance`` bits that happen to agree in a first and a second block.
     ``items`` has a distinct ``node`` and its ``fingerprint``; those with no near one are mostly left out.
     First blocks are hashed into cells. A cell that is too full is sliced, and every two slices meet in
     a task of their own.
@@ -94,13 +95,13 @@ def near_buckets(items: DataFrame, radius: int, task_fingerprints: int) -> DataF
         block = (np.searchsorted(first_tile, tile["bucket"][0].as_py(), "right") - 1) // per_block
         fingerprints = unpacked(tile, "fingerprint")
         tables = range(block * len(firsts), (block + 1) * len(firsts))
-        return pa.concat_tables([_near_in_table(fingerprints, masks.ravel(), table, radius) for table in tables])
+        return pa.concat_tables([_near_in_table(fingerprints, masks.ravel(), table, max_distance) for table in tables])
 
     tiles = routed.mapInArrow(route, packed_schema("fingerprint")).groupBy("bucket")
     return tiles.applyInArrow(search, "bucket long, fingerprint long").distinct()
 
 
-def _near_in_table(fingerprints: np.ndarray, masks: np.ndarray, table: int, radius: int) -> pa.Table:
+def _near_in_table(fingerprints: np.ndarray, masks: np.ndarray, table: int, max_distance: int) -> pa.Table:
     """The fingerprints that have a near one with which they agree under this mask and under no earlier one."""
     ordered = fingerprints[np.argsort(fingerprints & masks[table])]
     keys = ordered & masks[table]
@@ -109,7 +110,7 @@ def _near_in_table(fingerprints: np.ndarray, masks: np.ndarray, table: int, radi
     wanted, ends = np.repeat(sizes > _CROWDED, sizes), np.repeat(starts + sizes, sizes)
     active, step = np.flatnonzero(~wanted), 1
     while len(active := active[active + step < ends[active]]):
-        near = active[np.bitwise_count(ordered[active] ^ ordered[active + step]) <= radius]
+        near = active[np.bitwise_count(ordered[active] ^ ordered[active + step]) <= max_distance]
         differences = ordered[near] ^ ordered[near + step]
         near = near[(differences[:, None] & masks[:table] != 0).all(axis=1)]
         wanted[near] = wanted[near + step] = True

@@ -15,17 +15,24 @@ def normal(line):
     return " ".join(re.findall(r"[a-z0-9\x80-\U0010ffff]+", line.lower()))
 
 
-def plain_bits(line, gram):
+def plain_fingerprint(line, gram):
     data = line.encode() + b" "
     grams = np.array([int.from_bytes(data[at : at + gram], "little") for at in range(len(data))], np.uint64)
     hashes = text.mix(np.unique(simhash.gram_codes(grams)))
-    return ((hashes[:, None] >> np.arange(64, dtype=np.uint64)) & 1).mean(axis=0) > 0.5
+    majority = ((hashes[:, None] >> np.arange(64, dtype=np.uint64)) & 1).mean(axis=0) > 0.5
+    return int.from_bytes(np.packbits(majority.reshape(8, 8).T), "little")
 
 
 def brute_force(rows, settings):
     lines = dict.fromkeys(filter(None, (normal(line) for _, content in rows for line in content.split("\n"))))
-    bits = {line: plain_bits(line, settings.gram) for line in lines}
-    near = [(a, b) for a, b in combinations(lines, 2) if (bits[a] != bits[b]).sum() <= settings.radius]
+    bits = {line: plain_fingerprint(line, settings.gram) for line in lines}
+    masks = simhash.pigeonhole_masks(settings.radius)[1].ravel().tolist()
+
+    def is_near(difference):
+        meets = any(not difference & mask for mask in masks)
+        return difference.bit_count() <= (settings.max_distance if meets else settings.radius)
+
+    near = [(a, b) for a, b in combinations(lines, 2) if is_near(bits[a] ^ bits[b])]
     links = [(a, b) for a, b in near if 1 - edit_distance(a, b) / max(len(a), len(b)) >= settings.similarity - 1e-12]
     group, seen = smallest_reachable(lines, links), set()
     for doc_id, content in sorted(rows):
@@ -63,6 +70,13 @@ def test_result_equals_comparing_every_two_lines(spark, settings):
     assert sum(row[3] for row in found) > len(lines) - len(set(map(normal, lines))) + 30
 
 
+def test_most_paragraphs_with_a_typo_are_found_and_no_original_is_touched(spark):
+    chance, lines = random.Random(4), [prose(seed, 60) for seed in range(300)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(mistyped(line, chance, 1) for line in lines))]
+    originals, copies = deduplicated(documents(spark, rows))
+    assert originals[3] == 0 and copies[3] > 0.7 * len(lines)
+
+
 def test_odd_rows_and_a_very_long_line(spark):
     long = prose(1, 40_000)
     rows = [(1, None), (2, ""), (3, "a b\r\n\n\nA, b\nc"), (4, "c\nd"), (4, "c\nd"), (None, "e"), (5, "e")]
@@ -85,7 +99,7 @@ def test_near_fingerprints_share_a_bucket_when_cells_are_sliced_and_buckets_crow
     values = [chance.getrandbits(63) for _ in range(150)]
     values += [values[at % 3] ^ sum(1 << bit for bit in chance.sample(range(63), at % 4)) for at in range(200)]
     items, buckets = table(spark, enumerate(values), "node long, fingerprint long"), {}
-    for row in simhash.near_buckets(items, 3, task_fingerprints=30).collect():
+    for row in simhash.near_buckets(items, 3, 3, task_fingerprints=30).collect():
         buckets.setdefault(row.fingerprint, set()).add(row.bucket)
     assert all(buckets[a] & buckets[b] for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 3)
     assert not buckets.keys() & values[3:150]
