@@ -90,9 +90,9 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per row its id, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
         return self._placed.select(
-            F.col("key.id").alias(self._id_col), F.col("size").alias("n_shingles"), F.col("first.id").alias(
-                "component_id"
-            )
+            F.col("key.id").alias(self._id_col),
+            F.col("size").alias("n_shingles"),
+            F.col("first.id").alias("component_id"),
         )
 
     def deduplicated(self) -> DataFrame:

@@ -89,9 +89,7 @@ def fit_toxicity_model(
     panel = Panel([*given, *mine_lexicons(by_hand, settings.mining_terms)])
 
     ballots = stored(_vote(texts, panel).withColumn("id", F.col("key.id")).join(known, "id", "left"))
-    tally = ballots.groupBy("votes", "label").count().toArrow().sort_by(
-        [("votes", "ascending"), ("label", "ascending")]
-    )
+    tally = ballots.groupBy("votes", "label").count().orderBy("votes", "label").toArrow()
     n_voters = len(panel.voters)
     label_model = fit_label_model(
         _unpacked(tally["votes"], n_voters), tally["label"].to_numpy(), tally["count"].to_numpy()
@@ -111,10 +109,13 @@ def _sample_texts(texts: DataFrame, labelled: DataFrame, on: str, per_class: int
     drawn = labelled.withColumn("draw", uniform(F.col(on)))
     classes = [F.col("label") < 0.5, F.col("label") >= 0.5]
     sizes = drawn.agg(*map(F.count_if, classes)).first()
-    clean, toxic = (
-        drawn.where(member).orderBy("draw").limit(per_class).withColumn("weight", F.lit(max(1.0, size / per_class)))
-        for member, size in zip(classes, sizes)
-    )
+
+    def sample(member: Column, size: int) -> DataFrame:
+        """A rough cut first, so that the rows that meet to be ranked do not grow with the table."""
+        likely = drawn.where(member & (F.col("draw") * size <= 3 * per_class + 50))
+        return likely.orderBy("draw").limit(per_class).withColumn("weight", F.lit(max(1.0, size / per_class)))
+
+    clean, toxic = map(sample, classes, sizes)
     chosen = sized_lookup(texts, clean.union(toxic), [on], 2 * per_class)
     return chosen.dropDuplicates(["key"]).select("text", "label", "draw", "weight")
 
@@ -151,9 +152,8 @@ def _features(texts: pa.Array, panel: Panel) -> tuple[np.ndarray, np.ndarray, np
     starts = text.run_starts(cells)
     owners, buckets = np.divmod(cells[starts], 1 << _WORD_BITS)
     shares = np.sqrt(np.diff(starts, append=len(cells)) / n_words[owners])
-    return np.append(rows, owners), np.append(columns, dense.shape[1] + buckets), np.append(
-        dense[rows, columns], shares
-    )
+    features = np.append(columns, dense.shape[1] + buckets)
+    return np.append(rows, owners), features, np.append(dense[rows, columns], shares)
 
 
 def _featurised(examples: DataFrame, panel: Panel) -> pa.Table:
