@@ -153,7 +153,7 @@ def test_ablation_varies_features_and_classes_on_shared_folds(spark, forms_dir,
 
 def test_follow_up_analysis_lists_the_tables_it_wrote(spark, awkward_dir, tmp_path):
     listed = analysis.advanced_analysis(spark, awkward_dir, str(tmp_path)).collect()
-    assert {row.table_name for row in listed} == _tables(tmp_path) and len(listed) == 14
+    assert {row.table_name for row in listed} == _tables(tmp_path) and len(listed) == 16
     assert all(row.n_rows > 0 for row in listed)
 
 
