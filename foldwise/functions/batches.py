@@ -1,5 +1,7 @@
 """Moving between Spark types, Arrow batches and NumPy arrays."""
 
+import gc
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import batched, groupby
@@ -8,11 +10,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_AT_ONCE = 64
+# So many objects at the start of a task can only be imported modules, which live as long as the worker.
+_IMPORTED_OBJECTS = 30_000
 
 
 @cache
@@ -47,15 +52,34 @@ def places(groups: np.ndarray) -> np.ndarray:
     return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
-def reduce_groups(
-    rows: DataFrame, keys: Sequence[str], order: str, reducer: Callable[[Iterator[dict]], Iterable[dict]], types: str
-) -> DataFrame:
-    """The rows that ``reducer`` gives for each key, whose rows stream to it in ``order``.
+def shipped(function: Callable) -> Callable:
+    """``function``, made cheap to use in many short stages.
+
+    Its code is pickled once instead of once per stage. A worker collects garbage after every task, which
+    takes longer than a short task does, so the objects of its imported modules are exempted from that.
+    """
+    pickled, loaded = cloudpickle.dumps(function), []
+
+    def call(*arguments):
+        if not loaded:
+            if len(gc.get_objects()) > _IMPORTED_OBJECTS:
+                gc.freeze()
+            loaded.append(pickle.loads(pickled))
+        return loaded[0](*arguments)
+
+    return call
+
+
+def group_reducer(
+    keys: Sequence[str], order: str, reducer: Callable[[Iterator[dict]], Iterable[dict]], types: str
+) -> Callable[[DataFrame], DataFrame]:
+    """A transformation to the rows that ``reducer`` gives for each key, whose rows stream to it in ``order``.
 
     Unlike ``applyInArrow``, this never holds a group whole and costs next to nothing per group.
     """
     schema = arrow_schema(types)
 
+    @shipped
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (
             batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE)
@@ -64,4 +88,4 @@ def reduce_groups(
         for reduced in batched((row for _, group in groups for row in reducer(group)), _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(reduced), schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(run, spark_schema(types))
+    return lambda rows: rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(run, spark_schema(types))

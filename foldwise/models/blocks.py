@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.batches import arrow_schema, matrix
+from foldwise.functions.batches import arrow_schema, matrix, shipped, spark_schema
 from foldwise.models.training import FIT, SPLIT
 from foldwise.operators.folds import MAX_INNER_FOLDS
 from foldwise.session import shuffle_width
@@ -106,13 +106,15 @@ def on_blocks(
     """Call ``work`` with each block, even an empty one, and its tasks: a split's stats plus some ``params``."""
     schema = arrow_schema(types)
 
+    @shipped
     def run(block_points: pa.Table, block_tasks: pa.Table) -> pa.Table:
         todo = [_task(block_tasks, at) for at in range(block_tasks.num_rows)]
         return pa.Table.from_pylist(list(work(Block(block_points, todo[0]), todo)) if todo else [], schema)
 
     # Tasks descend from the points, and a cogroup needs the columns of its two sides to be distinct.
     task_groups = dealt(for_each_block(tasks.toDF(*tasks.columns)), keys).groupBy("slot", *keys)
-    return dealt(points, keys).groupBy("slot", *keys).cogroup(task_groups).applyInArrow(run, types)
+    paired = dealt(points, keys).groupBy("slot", *keys).cogroup(task_groups)
+    return paired.applyInArrow(lambda left, right: run(left, right), spark_schema(types))
 
 
 def for_each_block(rows: DataFrame) -> DataFrame:

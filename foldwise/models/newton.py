@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.batches import arrow_schema, reduce_groups, spark_schema
+from foldwise.functions.batches import arrow_schema, group_reducer, shipped, spark_schema
 from foldwise.models.blocks import PIECE_TYPES, SPLIT_TYPES, Block, dealt, on_blocks
 from foldwise.models.training import SPLIT, TrainingData
 from foldwise.session import pin, shuffle_width
@@ -107,16 +107,18 @@ def fit_all(data: TrainingData, tasks: DataFrame, kind: type[Objective]) -> Data
     # A cached block that is lost with its executor is read again from the checkpoint.
     blocks = dealt(pin(_packed_blocks(data, tasks, kind))).sortWithinPartitions("slot", "address").persist()
     try:
-        trainer = _Trainer(blocks, kind, data.options.max_iterations)
+        settle, width = partial(_settle, kind, data.options.max_iterations), shuffle_width(blocks.sparkSession)
+        contribute = _visit(blocks, kind, partial(_contribute, settle), f"{_ITERATE_TYPES}, key string, sums binary")
+        add_up = group_reducer(["key"], "block", partial(_add_up, kind.merge, settle, width), _ITERATE_TYPES)
         starts = blocks.select("slot", "address", "split", "block", "n_blocks", F.inline("starts"))
         running, finished = starts.toDF(*starts.columns), []
         while not (finished and running.isEmpty()):
             for _ in range(_PASSES_PER_JOB):
-                running = trainer.one_pass(running)
+                running = add_up(contribute(running))
             iterates = pin(running)
             finished.append(iterates.where("done"))
             running = iterates.where("NOT done")
-        return pin(trainer.report(reduce(DataFrame.union, finished)))
+        return pin(reduce(DataFrame.union, finished).transform(_visit(blocks, kind, _report, PIECE_TYPES)))
     finally:
         blocks.unpersist()
 
@@ -139,38 +141,25 @@ def _packed_blocks(data: TrainingData, tasks: DataFrame, kind: type[Objective])
     return on_blocks(data.blocks(), tasks, pack, types)
 
 
-class _Trainer:
-    """The two stages of a pass: iterates visit the cached blocks, which stay in place, and their sums are added."""
+def _visit(blocks: DataFrame, kind: type[Objective], work: Callable, types: str) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that takes iterates to the cached blocks, which stay in place, and does ``work`` there."""
+    schema, width = arrow_schema(types), shuffle_width(blocks.sparkSession)
+    hosts = blocks.select("slot", "address", "content").groupBy("slot", "address")
 
-    def __init__(self, blocks: DataFrame, kind: type[Objective], max_passes: int):
-        self._width = shuffle_width(blocks.sparkSession)
-        self._blocks = blocks.select("slot", "address", "content").groupBy("slot", "address")
-        self._kind, self._settle = kind, partial(_settle, kind, max_passes)
+    @shipped
+    def run(own: pa.Table, visitors: pa.Table) -> pa.Table:
+        if not len(visitors):
+            return schema.empty_table()
+        points, tasks, prepared = pickle.loads(own["content"][0].as_buffer())
+        objective = kind(Block(points, next(iter(tasks.values()))), prepared)
+        rows = sorted(visitors.to_pylist(), key=itemgetter("problem"))
+        return pa.Table.from_pylist(list(work(objective, tasks, rows)), schema)
 
-    def one_pass(self, iterates: DataFrame) -> DataFrame:
-        """The next iterates, again once for each block."""
-        parts = self._visit(iterates, partial(_contribute, self._settle), f"{_ITERATE_TYPES}, key string, sums binary")
-        return reduce_groups(
-            parts, ["key"], "block", partial(_add_up, self._kind.merge, self._settle, self._width), _ITERATE_TYPES
-        )
+    def visit(iterates: DataFrame) -> DataFrame:
+        paired = hosts.cogroup(iterates.repartitionById(width, "slot").groupBy("slot", "address"))
+        return paired.applyInArrow(lambda left, right: run(left, right), spark_schema(types))
 
-    def report(self, solutions: DataFrame) -> DataFrame:
-        """The pieces of all blocks."""
-        return self._visit(solutions, _report, PIECE_TYPES)
-
-    def _visit(self, iterates: DataFrame, work: Callable, types: str) -> DataFrame:
-        kind, schema = self._kind, arrow_schema(types)
-
-        def run(own: pa.Table, visitors: pa.Table) -> pa.Table:
-            if not len(visitors):
-                return schema.empty_table()
-            points, tasks, prepared = pickle.loads(own["content"][0].as_buffer())
-            objective = kind(Block(points, next(iter(tasks.values()))), prepared)
-            rows = sorted(visitors.to_pylist(), key=itemgetter("problem"))
-            return pa.Table.from_pylist(list(work(objective, tasks, rows)), schema)
-
-        visitors = iterates.repartitionById(self._width, "slot").groupBy("slot", "address")
-        return self._blocks.cogroup(visitors).applyInArrow(run, spark_schema(types))
+    return visit
 
 
 def _settle(kind: type[Objective], max_passes: int, row: dict, sums: np.ndarray, n_summed: int) -> dict:

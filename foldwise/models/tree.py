@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import position_of_max, total
-from foldwise.functions.batches import reduce_groups
+from foldwise.functions.batches import group_reducer
 from foldwise.functions.numbers import settled
 from foldwise.models.blocks import PIECE_TYPES, SPLIT_TYPES, Block, on_blocks
 from foldwise.models.subtrees import grow_subtrees, heaviest_class, split_impurity, threshold_between
@@ -102,7 +102,7 @@ def _decide(blocks: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
     counted = on_blocks(blocks, nodes.drop("fits").join(edges, _NODE, "left"), _count_ranges, types, [*_NODE, "block"])
     types = f"""{_NODE_TYPES}, impurity double, feature int, threshold double,
         n_rows bigint, weights array<double>, heaviest int"""
-    cuts = reduce_groups(counted, [*_NODE, "feature", "range"], "block", _best_in_range, types)
+    cuts = counted.transform(group_reducer([*_NODE, "feature", "range"], "block", _best_in_range, types))
     best = top_rows(cuts, _NODE, ["impurity", "feature", "threshold"])
     return nodes.join(best, _NODE).withColumn("trail", F.array_append("trail", F.col("heaviest")))
 

@@ -21,6 +21,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "131072",
     # Both the JVM and Python hold several copies of a batch, and ten thousand documents are tens of megabytes.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4194304",
+    # The plan is described to listeners anew after every stage, and the long form is slow to write.
+    "spark.sql.ui.explainMode": "simple",
     # Streams that remember every prediction must keep that state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,6 +31,13 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# These can only be chosen before a session starts.
+START_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, a short Python task often waits 40 ms for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
 MAX_CONCURRENT_JOBS = 8
 
 _checkpoint_setup = threading.Lock()
@@ -36,8 +45,7 @@ _checkpoint_setup = threading.Lock()
 
 def build_session(app_name: str = "foldwise", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line; master and resources come from ``spark-submit``."""
-    chosen = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=START_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def _is_local(spark: SparkSession) -> bool:
