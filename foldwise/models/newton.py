@@ -1,17 +1,24 @@
 """Newton-type training of many models at once, with Spark adding up what the blocks contribute.
 
 The blocks are cached once. In each pass the current iterates, which are the size of a model, go to
-the blocks; each block returns its part of every objective, gradient and Hessian; and the parts are
-summed per candidate and class pair, where the next step is solved for. Nothing is kept per point.
-All folds and settings share the passes, so their number follows the iterations and not the fits.
+the tasks that hold the blocks; each task adds up its blocks' parts of every objective, gradient and
+Hessian; and those are summed per candidate and class pair, where the next step is solved for. A pass
+thus sends at most one Hessian per task and problem, however many blocks there are, and nothing is
+kept per point. All folds and settings share the passes, so their number follows the iterations.
+
+Like a side of a join, the iterates are broadcast if their counted size is small and shuffled if not.
+The blocks, the arithmetic and its order are the same either way, and so are the models.
 """
 
 import pickle
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +26,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.batches import arrow_schema, group_reducer, shipped, spark_schema
-from foldwise.models.blocks import PIECE_TYPES, SPLIT_TYPES, Block, dealt, on_blocks
+from foldwise.models.blocks import PIECE_TYPES, Block, on_blocks
 from foldwise.models.training import SPLIT, TrainingData
 from foldwise.session import pin, shuffle_width
 
-# Passes run as stages of one job. After so many, the iterates are checkpointed and finished fits leave.
+# The most bytes of iterates and sums that a pass may broadcast and collect.
+BROADCAST_BYTES = 32 << 20
+# Shuffled passes run as stages of one job. After so many, the iterates are checkpointed and finished fits leave.
 _PASSES_PER_JOB = 5
 _JITTER = 1e-12
 # A problem whose objective has not fallen by this share in so many passes is given up as not converged.
 _PROGRESS, _PATIENCE = 1e-7, 40
 _FRESH = {"passes": 0, "converged": False, "lowest": np.inf, "progressed_at": 0}
-# An iterate on its way to the block at ``address``. The blocks of a split have consecutive slots.
-_ITERATE_TYPES = """slot int, address string, split string, block int, n_blocks int,
+# An iterate on its way to a ``lane``: those blocks of a split that share a slot. Lanes have consecutive slots.
+_ITERATE_TYPES = """slot int, split string, lane int, n_blocks int,
     candidate_no int, problem int, iterate binary, done boolean"""
+_PART_TYPES = f"{_ITERATE_TYPES}, sums binary"
+_LANE = ["slot", "split"]
+_PROBLEM = ["split", "candidate_no", "problem"]
 
 
 def with_ones(features: np.ndarray) -> np.ndarray:
@@ -102,64 +114,125 @@ class Objective(ABC):
         """The block's piece of a task's result."""
 
 
+# The blocks of a lane, one at a time, each with its tasks by candidate number.
+_Lane = Iterator[tuple[Objective, dict[int, dict]]]
+
+
 def fit_all(data: TrainingData, tasks: DataFrame, kind: type[Objective]) -> DataFrame:
     """Minimise an objective of this ``kind`` for each task, and return the pieces that the blocks report."""
+    width, settle = shuffle_width(tasks.sparkSession), partial(_settle, kind, data.options.max_iterations)
+    packed_blocks = pin(_packed_blocks(data, tasks, kind, width))
+    starts = packed_blocks.select(*_LANE, F.col("block").alias("lane"), "n_blocks", F.inline("starts"))
+    is_small = (packed_blocks.agg(F.sum("traffic")).first()[0] or 0) <= BROADCAST_BYTES
     # A cached block that is lost with its executor is read again from the checkpoint.
-    blocks = dealt(pin(_packed_blocks(data, tasks, kind))).sortWithinPartitions("slot", "address").persist()
+    placed = packed_blocks.select(*_LANE, "block", "content").repartitionById(width, "slot")
+    blocks = placed.sortWithinPartitions(*_LANE, "block").persist()
+    steps = _Steps(
+        contribute=_on_lanes(kind, partial(_contribute, settle), _PART_TYPES),
+        add_up=partial(_add_up, kind.merge, settle, width),
+        report=_on_lanes(kind, _report, PIECE_TYPES),
+    )
     try:
-        settle, width = partial(_settle, kind, data.options.max_iterations), shuffle_width(blocks.sparkSession)
-        contribute = _visit(blocks, kind, partial(_contribute, settle), f"{_ITERATE_TYPES}, key string, sums binary")
-        add_up = group_reducer(["key"], "block", partial(_add_up, kind.merge, settle, width), _ITERATE_TYPES)
-        starts = blocks.select("slot", "address", "split", "block", "n_blocks", F.inline("starts"))
-        running, finished = starts.toDF(*starts.columns), []
-        while not (finished and running.isEmpty()):
-            for _ in range(_PASSES_PER_JOB):
-                running = add_up(contribute(running))
-            iterates = pin(running)
-            finished.append(iterates.where("done"))
-            running = iterates.where("NOT done")
-        return pin(reduce(DataFrame.union, finished).transform(_visit(blocks, kind, _report, PIECE_TYPES)))
+        return pin((_solve_broadcast if is_small else _solve_shuffled)(blocks, starts, steps))
     finally:
         blocks.unpersist()
 
 
-def _packed_blocks(data: TrainingData, tasks: DataFrame, kind: type[Objective]) -> DataFrame:
-    """A row per block with its ``address``, its ``content``, and the ``starts`` of all problems of its split."""
+class _Steps(NamedTuple):
+    """The two halves of a pass, and the ``report`` that follows the last pass."""
+
+    contribute: Callable
+    add_up: Callable
+    report: Callable
+
+
+def _solve_broadcast(blocks: DataFrame, starts: DataFrame, steps: _Steps) -> DataFrame:
+    """One job of one stage per pass."""
+
+    def visit(work: Callable, iterates: list[dict], types: str) -> DataFrame:
+        sent = pickle.dumps(_grouped(iterates, _LANE))
+        return blocks.mapInArrow(lambda batches: work(batches, pickle.loads(sent)), spark_schema(types))
+
+    running, finished = starts.toArrow().to_pylist(), []
+    while running:
+        parts = visit(steps.contribute, running, _PART_TYPES).toArrow().sort_by("lane").to_pylist()
+        iterates = [row for rows in _grouped(parts, _PROBLEM).values() for row in steps.add_up(iter(rows))]
+        finished += [row for row in iterates if row["done"]]
+        running = [row for row in iterates if not row["done"]]
+    return visit(steps.report, finished, PIECE_TYPES)
+
+
+def _solve_shuffled(blocks: DataFrame, starts: DataFrame, steps: _Steps) -> DataFrame:
+    """Two stages per pass, for any number of problems. The blocks stay in place."""
+    width, add_up = shuffle_width(blocks.sparkSession), group_reducer(_PROBLEM, "lane", steps.add_up, _ITERATE_TYPES)
+    visitors = F.collect_list(F.struct(*starts.columns)).alias("visitors")
+
+    def visit(work: Callable, iterates: DataFrame, types: str) -> DataFrame:
+        by_lane = iterates.repartitionById(width, "slot").groupBy(*_LANE).agg(visitors)
+        return blocks.join(by_lane.hint("merge"), _LANE).mapInArrow(work, spark_schema(types))
+
+    running, finished = starts, []
+    while not (finished and running.isEmpty()):
+        for _ in range(_PASSES_PER_JOB):
+            running = add_up(visit(steps.contribute, running, _PART_TYPES))
+        iterates = pin(running)
+        finished.append(iterates.where("done"))
+        running = iterates.where("NOT done")
+    return visit(steps.report, reduce(DataFrame.union, finished), PIECE_TYPES)
+
+
+def _grouped(rows: Iterable[dict], keys: list[str]) -> dict[tuple, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return groups
+
+
+def _packed_blocks(data: TrainingData, tasks: DataFrame, kind: type[Objective], n_slots: int) -> DataFrame:
+    """A row per block with its ``content``.
+
+    The first of each lane has the ``starts`` of all problems of its split, and their ``traffic`` per pass.
+    """
 
     def pack(block: Block, todo: list[dict]) -> Iterator[dict]:
-        objective, split = kind(block, kind.prepare(block, todo)), repr([todo[0][key] for key in SPLIT])
-        starts = [
-            (task["candidate_no"], problem, pickle.dumps(SimpleNamespace(**_FRESH, **fields)), False)
-            for task in todo
-            for problem, fields in enumerate(objective.starts(task))
-        ]
+        objective, first = kind(block, kind.prepare(block, todo)), todo[0]
+        starts, traffic = [], 0
+        for task in todo if first["block"] < n_slots else ():
+            for problem, fields in enumerate(objective.starts(task)):
+                starts.append((task["candidate_no"], problem, pickle.dumps(SimpleNamespace(**_FRESH, **fields)), False))
+                traffic += _traffic(max(map(np.size, fields.values())), sends_sums=first["n_blocks"] > 1)
         content = pickle.dumps((block.points, {task["candidate_no"]: task for task in todo}, objective.prepared))
-        yield todo[0] | {"split": split, "address": f"{split}{todo[0]['block']}", "content": content, "starts": starts}
+        split = repr([first[key] for key in SPLIT])
+        yield first | {"split": split, "content": content, "starts": starts, "traffic": traffic}
 
-    types = f"""{SPLIT_TYPES}, block int, n_blocks int, split string, address string, content binary,
+    types = """slot int, split string, block int, n_blocks int, content binary, traffic bigint,
         starts array<struct<candidate_no: int, problem: int, iterate: binary, done: boolean>>"""
     return on_blocks(data.blocks(), tasks, pack, types)
 
 
-def _visit(blocks: DataFrame, kind: type[Objective], work: Callable, types: str) -> Callable[[DataFrame], DataFrame]:
-    """A transformation that takes iterates to the cached blocks, which stay in place, and does ``work`` there."""
-    schema, width = arrow_schema(types), shuffle_width(blocks.sparkSession)
-    hosts = blocks.select("slot", "address", "content").groupBy("slot", "address")
+def _traffic(n_parameters: int, sends_sums: bool) -> int:
+    """A bound on the bytes of one problem's row: its keys, ten vectors of doubles and perhaps a triangle of them."""
+    return 1024 + 80 * n_parameters + sends_sums * 4 * n_parameters**2
 
-    @shipped
-    def run(own: pa.Table, visitors: pa.Table) -> pa.Table:
-        if not len(visitors):
-            return schema.empty_table()
-        points, tasks, prepared = pickle.loads(own["content"][0].as_buffer())
-        objective = kind(Block(points, next(iter(tasks.values()))), prepared)
-        rows = sorted(visitors.to_pylist(), key=itemgetter("problem"))
-        return pa.Table.from_pylist(list(work(objective, tasks, rows)), schema)
 
-    def visit(iterates: DataFrame) -> DataFrame:
-        paired = hosts.cogroup(iterates.repartitionById(width, "slot").groupBy("slot", "address"))
-        return paired.applyInArrow(lambda left, right: run(left, right), spark_schema(types))
+def _on_lanes(kind: type[Objective], work: Callable, types: str) -> Callable:
+    """A task that does ``work`` on each lane with its iterates, which were either ``sent`` or joined to its rows."""
+    schema = arrow_schema(types)
 
-    return visit
+    def opened(row: pa.StructScalar) -> tuple[Objective, dict[int, dict]]:
+        points, tasks, prepared = pickle.loads(row["content"].as_buffer())
+        return kind(Block(points, next(iter(tasks.values()))), prepared), tasks
+
+    @shipped
+    def run(batches: Iterator[pa.RecordBatch], sent: dict | None = None) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for address, lane in groupby(rows, lambda row: tuple(row[key].as_py() for key in _LANE)):
+            first = next(lane)
+            if iterates := first["visitors"].as_py() if sent is None else sent.get(address):
+                for results in work(map(opened, chain([first], lane)), sorted(iterates, key=itemgetter("problem"))):
+                    yield pa.RecordBatch.from_pylist(results, schema)
+
+    return run
 
 
 def _settle(kind: type[Objective], max_passes: int, row: dict, sums: np.ndarray, n_summed: int) -> dict:
@@ -175,14 +248,16 @@ def _settle(kind: type[Objective], max_passes: int, row: dict, sums: np.ndarray,
     return row | {"iterate": pickle.dumps(iterate), "done": iterate.converged or gives_up}
 
 
-def _contribute(settle: Callable, objective: Objective, tasks: dict[int, dict], rows: list[dict]) -> Iterator[dict]:
-    for row in rows:
-        row["key"] = f"{row['split']}{row['candidate_no']}/{row['problem']}"
-        if not row["done"]:
+def _contribute(settle: Callable, lane: _Lane, rows: list[dict]) -> Iterator[list[dict]]:
+    """Each running iterate with the sums of the whole lane. The first lane passes the finished ones on."""
+    results, totals = [row for row in rows if row["done"] and row["lane"] == 0], {}
+    for n_summed, ((objective, tasks), following) in enumerate(pairwise(chain(lane, [None])), 1):
+        for at, row in enumerate(row for row in rows if not row["done"]):
             sums = objective.sums(tasks[row["candidate_no"]], row["problem"], pickle.loads(row["iterate"]))
-            yield settle(row, sums, 1)
-        elif row["block"] == 0:
-            yield row
+            totals[at] = objective.merge(totals[at], sums) if at in totals else sums
+            if following is None:
+                results.append(settle(row, totals.pop(at), n_summed))
+    yield results
 
 
 def _add_up(merge: Callable, settle: Callable, n_slots: int, rows: Iterator[dict]) -> Iterator[dict]:
@@ -190,11 +265,16 @@ def _add_up(merge: Callable, settle: Callable, n_slots: int, rows: Iterator[dict
     if (sums := first.pop("sums")) is not None:
         totals = reduce(merge, (np.frombuffer(row["sums"]) for row in rows), np.frombuffer(sums))
         first = settle(first, totals, first["n_blocks"])
-    for block in range(first["n_blocks"]):
-        yield first | {"block": block, "slot": (first["slot"] + block) % n_slots, "address": f"{first['split']}{block}"}
+    for lane in range(min(first["n_blocks"], n_slots)):
+        yield first | {"lane": lane, "slot": (first["slot"] + lane) % n_slots}
 
 
-def _report(objective: Objective, tasks: dict[int, dict], rows: list[dict]) -> Iterator[dict]:
-    for candidate_no, task in tasks.items():
-        solutions = [pickle.loads(row["iterate"]) for row in rows if row["candidate_no"] == candidate_no]
-        yield {"converged": all(each.converged for each in solutions)} | objective.report(task, solutions)
+def _report(lane: _Lane, rows: list[dict]) -> Iterator[list[dict]]:
+    solutions = defaultdict(list)
+    for row in rows:
+        solutions[row["candidate_no"]].append(pickle.loads(row["iterate"]))
+    for objective, tasks in lane:
+        yield [
+            {"converged": all(each.converged for each in found)} | objective.report(tasks[candidate_no], found)
+            for candidate_no, found in solutions.items()
+        ]

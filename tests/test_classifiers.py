@@ -21,7 +21,7 @@ from foldwise.operators.features import FeatureSet, answer_features
 from foldwise.plans import classifiers
 from foldwise.schema import ANSWERS, TARGETS
 from foldwise.selection.designs import pooled_examples
-from foldwise.session import pin
+from foldwise.session import pin, shuffle_width
 from foldwise.sources.tables import read_screenings
 from tests import plain
 from tests.samples import answers_of, complete_forms, form, random_forms, training_set, write_forms
@@ -72,6 +72,7 @@ def test_logistic_agrees_with_mllib(spark, forms_dir):
 
 def test_small_and_large_studies_get_their_own_models_even_if_cached_blocks_are_lost(spark, forms_dir, monkeypatch):
     forms = complete_forms(forms_dir)
+    monkeypatch.setattr(newton, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(newton, "pin", lambda frame: (pin(frame), spark.catalog.clearCache())[0])
     fitted = classifiers.logistic_per_study(spark, forms_dir, TrainingOptions(block_points=70)).collect()
     assert {line.study_id for line in fitted} == set(forms.study_id)
@@ -79,6 +80,43 @@ def test_small_and_large_studies_get_their_own_models_even_if_cached_blocks_are_
         _assert_logistic_minimum([line], *training_set(forms[forms.study_id == line.study_id], "gds_r3")[:2])
 
 
+def test_broadcast_and_shuffled_iterates_give_the_same_models_to_the_last_bit(spark, forms_dir, monkeypatch):
+    candidates = [Candidate(model) for model in ("logistic", "svm_linear", "svm_rbf")]
+    examples, everything = pooled_examples(read_screenings(spark, forms_dir), ["gds_r1", "gds_r3"]), F.lit(True)
+    options = TrainingOptions(block_points=25, max_iterations=9)
+    data = data_for(candidates, examples, [Split(0, 0, everything, everything)], answer_features(), options)
+
+    def models():
+        fitted = fit(data, tasks_for(data, candidates), models_of(candidates), keep=True)
+        return sorted(fitted.linear_models().select("dataset", "model", "coefs", "intercepts", "objectives").collect())
+
+    with monkeypatch.context() as patch:
+        patch.delattr(newton, "_solve_shuffled")
+        broadcast = models()
+    monkeypatch.setattr(newton, "BROADCAST_BYTES", 0)
+    monkeypatch.delattr(newton, "_solve_broadcast")
+    assert len(broadcast) == 6 and models() == broadcast
+
+
+def test_a_pass_sends_one_sum_per_task_however_many_blocks_there_are_and_outlives_their_cache(
+    spark, forms_dir, monkeypatch
+):
+    add_up, seen = newton._add_up, set()
+
+    def counting(*arguments):
+        rows = list(arguments[-1])
+        seen.add((len(rows), rows[0]["n_blocks"]))
+        spark.catalog.clearCache()
+        return add_up(*arguments[:-1], iter(rows))
+
+    monkeypatch.setattr(newton, "_add_up", counting)
+    fitted = sorted(classifiers.logistic_fit(spark, forms_dir, TrainingOptions(block_points=15)).collect())
+    assert {n_sums for n_sums, _ in seen} == {shuffle_width(spark)}
+    assert min(n_blocks for _, n_blocks in seen) > 2 * shuffle_width(spark)
+    x, labels, _ = training_set(complete_forms(forms_dir), "gds")
+    _assert_logistic_minimum([line for line in fitted if line.target == "gds"], x, labels)
+
+
 def test_a_fit_that_runs_out_of_iterations_is_reported(spark, forms_dir, caplog):
     with caplog.at_level(logging.WARNING):
         classifiers.logistic_fit(spark, forms_dir, TrainingOptions(max_iterations=1))
