@@ -28,7 +28,12 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     # An edit destroys at most three of a string's trigrams.
     if len(_trigrams(one) - _trigrams(other)) > 3 * limit:
         return False
-    return edit_distance(*_cores(one, other)) <= limit
+    one, other = _cores(one, other)
+    # Cutting as much off the end of both strings never raises their distance.
+    cut = min(len(one), len(other)) - 7 * limit // 4
+    if cut > limit and edit_distance(one[:-cut], other[:-cut]) > limit:
+        return False
+    return edit_distance(one, other) <= limit
 
 
 def _trigrams(string: str) -> set[tuple[str, str, str]]:

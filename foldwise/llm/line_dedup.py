@@ -1,7 +1,8 @@
 """Removing lines that recur across a corpus, exactly or with small changes.
 
 Lines are normalised and fingerprinted by SimHash. Distinct lines whose fingerprints are near meet in
-pigeonhole buckets, where their edit similarity is verified. Of each connected group of lines, the
+pigeonhole buckets, where their edit similarity is verified. That joins the closest copies cheaply, and
+a lossless search by segments then finds every link that is left. Of each connected group of lines, the
 first occurrence in the corpus stays.
 """
 
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from foldwise.functions.batches import flattened
 from foldwise.llm import text
 from foldwise.llm.edit_distance import within_edits
-from foldwise.llm.linking import TILE, Buckets, with_group
+from foldwise.llm.edit_join import similar_links
+from foldwise.llm.linking import TILE, Buckets, connected_components, with_group
 from foldwise.llm.rows import keyed_texts, row_key, spare_name, type_of
 from foldwise.llm.simhash import near_buckets, simhashes
 from foldwise.operators.skew import lookup, sized_lookup
@@ -28,12 +30,12 @@ from foldwise.session import WorkTable, stored
 
 @dataclass(frozen=True)
 class LineSettings:
-    """Two lines link if they meet in a bucket, are at most ``max_distance`` bits apart, and are similar enough.
+    """Two lines link if one minus their edit distance over the longer length is at least ``similarity``.
 
-    Fingerprints within ``radius`` bits are sure to meet, and somewhat farther ones are likely to. They are
-    made of ``gram`` bytes at a time. The ``similarity`` is one minus the edit distance over the longer
-    length. Lines of fewer than ``min_bytes`` normalised bytes are never removed. The last two fields
-    only size the work. With many billions of lines, lower ``max_distance`` to verify fewer chance meetings.
+    Lines of fewer than ``min_bytes`` normalised bytes are never removed. The other numbers only shape the
+    work: fingerprints are made of ``gram`` bytes at a time, and meet surely within ``radius`` bits and perhaps
+    within ``max_distance``. Finding all other links takes time quadratic in the number of lines of about one
+    length. Turning ``exhaustive`` off saves that time, but leaves most lines with changed words in place.
     """
 
     similarity: float = 0.85
@@ -43,6 +45,8 @@ class LineSettings:
     min_bytes: int = 1
     task_fingerprints: int = 1_000_000
     slice_size: int = 512
+    slice_characters: int = 12_000_000
+    exhaustive: bool = True
 
     def __post_init__(self):
         if not (0 <= self.similarity <= 1 and 0 <= self.radius < 16 and 1 <= self.gram <= 8 and self.min_bytes > 0):
@@ -100,8 +104,14 @@ def _normalised(texts: pa.Array) -> _Lines:
     return _Lines(data, np.append(0, offsets[1:][filled]), owners[filled], numbers[filled].astype(np.int32))
 
 
+def _spaced(lines: _Lines) -> pa.Array:
+    """The lines as strings, each with its closing space."""
+    offsets = pa.py_buffer(lines.offsets.astype(np.int32))
+    return pa.StringArray.from_buffers(len(lines.owners), offsets, pa.py_buffer(lines.data))
+
+
 def _occurrences(texts: DataFrame, settings: LineSettings) -> DataFrame:
-    """Per line its ``place``, the hash ``node`` that equal lines share, and its ``fingerprint``."""
+    """Per line its ``place``, the hash ``node`` that equal lines share, its ``fingerprint`` and ``length``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,13 +124,29 @@ def _occurrences(texts: DataFrame, settings: LineSettings) -> DataFrame:
                     "line": lines.numbers,
                     "node": text.span_hashes(lines.data, lines.offsets[:-1], lengths)[0].view(np.int64),
                     "fingerprint": simhashes(lines.data, lines.offsets, settings.gram).view(np.int64),
+                    "length": pc.utf8_length(_spaced(lines)).to_numpy() - 1,
                 }
                 parts.append(pa.record_batch(columns).filter(lengths > settings.min_bytes))
             if parts:
                 yield pa.concat_batches(parts)
 
-    lines = texts.mapInArrow(describe, f"key {type_of(texts, 'key')}, line int, node long, fingerprint long")
-    return lines.select(F.struct("key", "line").alias("place"), "node", "fingerprint")
+    schema = f"key {type_of(texts, 'key')}, line int, node long, fingerprint long, length int"
+    lines = texts.mapInArrow(describe, schema)
+    return lines.select(F.struct("key", "line").alias("place"), "node", "fingerprint", "length")
+
+
+def _distinct_lines(texts: DataFrame, settings: LineSettings) -> DataFrame:
+    """The normalised ``text`` of each ``node``."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text.pieces(batches):
+            lines = _normalised(piece["text"])
+            lengths = np.diff(lines.offsets)
+            nodes = text.span_hashes(lines.data, lines.offsets[:-1], lengths)[0].view(np.int64)
+            columns = {"node": nodes, "text": pc.ascii_rtrim(_spaced(lines), " ")}
+            yield pa.record_batch(columns).filter(lengths > settings.min_bytes)
+
+    return texts.select("text").mapInArrow(spell, "node long, text string").distinct()
 
 
 def _with_line_numbers(rows: DataFrame, places: DataFrame, key: str, name: str, how: str = "left") -> DataFrame:
@@ -134,14 +160,13 @@ def _with_line_numbers(rows: DataFrame, places: DataFrame, key: str, name: str,
 def _repeats(texts: DataFrame, settings: LineSettings) -> DataFrame:
     """The ``place`` of every line that is not the first of its group."""
     occurrences = WorkTable(_occurrences(texts, settings))
-    by_line = occurrences.rows.groupBy("node", "fingerprint")
+    by_line = occurrences.rows.groupBy("node", "fingerprint", "length")
     distinct = WorkTable(by_line.agg(F.min("place").alias("first"), F.count("*").alias("n")))
     met = near_buckets(distinct.rows, settings.radius, settings.max_distance, settings.task_fingerprints)
     near = stored(met.join(distinct.rows, "fingerprint"))
     recurring = distinct.rows.where("n > 1").select("node", "first")
     copies = stored(occurrences.rows.join(recurring, "node").where("place != first").select("place"))
     occurrences.discard()
-    distinct.discard()
 
     candidates = near.select("node", F.col("first").alias("place")).distinct()
     holders = _with_line_numbers(texts, candidates, "key", "wanted", "inner").withColumn("lines", F.split("text", "\n"))
@@ -153,11 +178,24 @@ def _repeats(texts: DataFrame, settings: LineSettings) -> DataFrame:
     buckets = Buckets(
         entries.select("bucket", "node", (-F.col("n")).alias("rank"), "fingerprint", "text"), settings.slice_size
     )
-    grouped = with_group(candidates, buckets.groups(partial(_links, settings=settings), links_whole_tiles=True))
+    groups = buckets.groups(partial(_links, settings=settings), links_whole_tiles=True)
+    if settings.exhaustive:
+        groups = _completed(groups, _distinct_lines(texts, settings), distinct.rows, settings)
+    linked = distinct.rows.join(groups.select(F.explode(F.array("node", "group")).alias("node")).distinct(), "node")
+    grouped = stored(with_group(linked.select("node", F.col("first").alias("place")), groups))
+    distinct.discard()
     variants = lookup(grouped, grouped.groupBy("group").agg(F.min("place").alias("first")), ["group"])
     return copies.union(variants.where("place != first").select("place"))
 
 
+def _completed(groups: DataFrame, lines: DataFrame, lengths: DataFrame, settings: LineSettings) -> DataFrame:
+    """The groups that comparing every two ``lines`` would give, starting from those already found."""
+    known = sized_lookup(lines, groups, ["node"], groups.count(), "left")
+    strings = known.select(F.coalesce("group", "node").alias("group"), "text")
+    further = similar_links(strings, lengths, settings.similarity, settings.slice_characters)
+    return connected_components(groups.toDF("a", "b").union(further))
+
+
 def _links(probes: DataFrame, members: DataFrame, settings: LineSettings) -> DataFrame:
     """Enough verified links between groups to connect whatever is connected within each tile."""
 

@@ -3,12 +3,22 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from foldwise.llm import simhash, text
+from foldwise.llm import edit_join, simhash, text
 from foldwise.llm.edit_distance import edit_distance
 from foldwise.llm.line_dedup import LineSettings, dedup_lines
-from tests.llm.corpus import documents, in_order, prose, rows_of, smallest_reachable, table, with_clashing_columns
+from tests.llm.corpus import (
+    documents,
+    edited,
+    in_order,
+    prose,
+    rows_of,
+    smallest_reachable,
+    table,
+    with_clashing_columns,
+)
 
 
 def normal(line):
@@ -32,7 +42,7 @@ def brute_force(rows, settings):
         meets = any(not difference & mask for mask in masks)
         return difference.bit_count() <= (settings.max_distance if meets else settings.radius)
 
-    near = [(a, b) for a, b in combinations(lines, 2) if is_near(bits[a] ^ bits[b])]
+    near = [(a, b) for a, b in combinations(lines, 2) if settings.exhaustive or is_near(bits[a] ^ bits[b])]
     links = [(a, b) for a, b in near if 1 - edit_distance(a, b) / max(len(a), len(b)) >= settings.similarity - 1e-12]
     group, seen = smallest_reachable(lines, links), set()
     for doc_id, content in sorted(rows):
@@ -56,7 +66,13 @@ def deduplicated(docs, settings=LineSettings()):
 
 
 @pytest.mark.parametrize(
-    "settings", [LineSettings(), LineSettings(similarity=0.99, radius=6, task_fingerprints=40, slice_size=3)]
+    "settings",
+    [
+        LineSettings(),
+        LineSettings(similarity=0.99, radius=6, task_fingerprints=40, slice_size=3),
+        LineSettings(exhaustive=False),
+        LineSettings(similarity=0.99, radius=6, task_fingerprints=40, slice_size=3, exhaustive=False),
+    ],
 )
 def test_result_equals_comparing_every_two_lines(spark, settings):
     chance, lines = random.Random(2), [prose(seed, 50) for seed in range(8)]
@@ -70,6 +86,37 @@ def test_result_equals_comparing_every_two_lines(spark, settings):
     assert sum(row[3] for row in found) > len(lines) - len(set(map(normal, lines))) + 30
 
 
+def test_lines_with_changed_words_are_removed_by_edit_similarity_alone(spark):
+    # The lines and their corrupted copies are made up for the test.
+    lines = [prose(seed, 2 + seed % 24) for seed in range(60)]
+    copies = [edited(line, seed, 1 + seed % 2) for seed, line in enumerate(lines)]
+    rows = [(1, "\n".join([*lines, "žluťouk"])), (2, "\n".join([*copies, "žlu😀ouk"]))]
+    found = deduplicated(documents(spark, rows))
+    assert found == in_order(brute_force(rows, LineSettings())) and found[1][3] > 20
+
+
+@pytest.mark.parametrize("similarity", [0, 0.5, 0.7, 0.85, 0.95, 1])
+@pytest.mark.parametrize("crowded", [20, 1 << 22])
+def test_segments_lose_no_link_at_the_threshold(similarity, crowded, monkeypatch):
+    monkeypatch.setattr(edit_join, "_CROWDED", crowded)
+    monkeypatch.setattr(edit_join, "_AT_ONCE", 100)
+    # The strings and their corrupted copies are made up for the test.
+    chance = random.Random(5)
+    for seed in range(60):
+        line = prose(seed, 1 + seed % 40) + "é"
+        most = min(int((1 - similarity) * len(line)) + 1, len(line) - 1)
+        strings = sorted({line, *(mistyped(line, chance, chance.randint(most // 2, most)) for _ in range(5))})
+        same = {"own": 0, "low": 0, "high": 0}
+        tile = [same | {"group": at, "text": string, "length": len(string)} for at, string in enumerate(strings)]
+        links = [
+            (one, other)
+            for (one, a), (other, b) in combinations(enumerate(strings), 2)
+            if 1 - edit_distance(a, b) / max(len(a), len(b)) >= similarity - 1e-12
+        ]
+        found = list(edit_join._spanning_links(pa.Table.from_pylist(tile), similarity))
+        assert smallest_reachable(range(len(tile)), found) == smallest_reachable(range(len(tile)), links)
+
+
 def test_most_paragraphs_with_a_typo_are_found_and_no_original_is_touched(spark):
     chance, lines = random.Random(4), [prose(seed, 60) for seed in range(300)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(mistyped(line, chance, 1) for line in lines))]
