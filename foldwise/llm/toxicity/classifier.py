@@ -13,7 +13,16 @@ from foldwise.llm import text
 from foldwise.llm.rows import keyed_texts, type_of, uniform
 from foldwise.llm.toxicity.label_model import LabelModel, fit_label_model
 from foldwise.llm.toxicity.mining import SHORTEST_TERMS, mine_lexicons
-from foldwise.llm.toxicity.voters import WORDS_PER_HIT, Lexicon, Panel, Pattern, standard_voters
+from foldwise.llm.toxicity.voters import (
+    WINDOW_WORDS,
+    WORDS_PER_HIT,
+    Lexicon,
+    Panel,
+    Pattern,
+    densest,
+    densest_hits,
+    standard_voters,
+)
 from foldwise.operators.skew import sized_lookup
 from foldwise.session import stored
 
@@ -141,19 +150,28 @@ def _n_features(panel: Panel) -> int:
 
 
 def _features(texts: pa.Array, panel: Panel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse rows as text, feature and value: a constant, each voter's vote and density of hits, and the words."""
+    """Sparse rows as text, feature and value: a constant, each voter's vote and density of hits, and the words.
+
+    A word counts by its share of the text or of the window with the most hits, whichever is greater.
+    """
     words = text.split_words(texts, text.AT_PUNCTUATION)
-    n_words, hits = np.diff(words.offsets), panel.hits(texts, words)
-    density = np.minimum(hits * WORDS_PER_HIT / (n_words[:, None] + WORDS_PER_HIT / 2), 4) / 2
+    n_words, spots = np.diff(words.offsets), panel.spots(texts, words)
+    hits, window = densest_hits(spots, len(texts)), np.minimum(n_words, WINDOW_WORDS)
+    density = np.minimum(hits * WORDS_PER_HIT / (window[:, None] + WORDS_PER_HIT / 2), 4) / 2
     dense = np.column_stack([np.ones(len(texts)), panel.votes(hits, n_words), density])
     rows, columns = np.nonzero(dense)
 
-    cells = np.sort((text.owners_of(words.offsets) << _WORD_BITS) + (words.hashes >> (64 - _WORD_BITS)).view(np.int64))
-    starts = text.run_starts(cells)
-    owners, buckets = np.divmod(cells[starts], 1 << _WORD_BITS)
-    shares = np.sqrt(np.diff(starts, append=len(cells)) / n_words[owners])
+    cells = (text.owners_of(words.offsets) << _WORD_BITS) + (words.hashes >> (64 - _WORD_BITS)).view(np.int64)
+    distinct, counts = np.unique(cells, return_counts=True)
+    owners, buckets = np.divmod(distinct, 1 << _WORD_BITS)
+    shares = counts / n_words[owners]
+
+    n_hits, places = densest(np.unique(np.concatenate(spots)), len(texts))
+    starts = (words.offsets[:-1] + np.minimum(places, n_words - window))[(n_hits > 0) & (n_words > window)]
+    in_window, counts = np.unique(cells[starts[:, None] + np.arange(WINDOW_WORDS)], return_counts=True)
+    np.maximum.at(shares, np.searchsorted(distinct, in_window), counts / WINDOW_WORDS)
     features = np.append(columns, dense.shape[1] + buckets)
-    return np.append(rows, owners), features, np.append(dense[rows, columns], shares)
+    return np.append(rows, owners), features, np.append(dense[rows, columns], np.sqrt(shares))
 
 
 def _featurised(examples: DataFrame, panel: Panel) -> pa.Table:

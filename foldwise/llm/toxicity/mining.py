@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.batches import flattened
 from foldwise.llm import text
-from foldwise.llm.toxicity.voters import STEM_LENGTHS, WHOLE_WORD, WORDS_PER_HIT, Lexicon, terms_of
+from foldwise.llm.toxicity.voters import (
+    STEM_LENGTHS,
+    WHOLE_WORD,
+    WINDOW_WORDS,
+    WORDS_PER_HIT,
+    Lexicon,
+    densest,
+    spots_in,
+    terms_of,
+)
 
 # One lexicon is mined for each of these shortest terms: short stems generalise, and long ones are safer.
 SHORTEST_TERMS = (3, 5, 7, WHOLE_WORD)
@@ -38,14 +47,15 @@ def mine_lexicons(labelled: DataFrame, max_terms: int) -> list[Lexicon]:
 
 
 def _noticeable(words: text.Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct terms of one length that are frequent enough in it to matter: text, term and count."""
-    owners, terms = text.owners_of(words.offsets), terms_of(words, length).view(np.int64).copy()
-    for own in np.split(terms, words.offsets[1:]):
-        own.sort()
-    starts = text.run_starts(owners, terms)
+    """The terms of one length that are frequent in a text or a window of it: text, term and most uses in a window."""
+    owners, terms = text.owners_of(words.offsets), terms_of(words, length).view(np.int64)
+    order = np.concatenate([own.argsort() for own in np.split(terms, words.offsets[1:])]) + words.offsets[owners]
+    starts = text.run_starts(owners, terms[order])
     counts = np.diff(starts, append=len(terms))
+    in_window, _ = densest(np.sort(spots_in(np.repeat(np.arange(len(starts)), counts), order)), len(starts))
     kept = 2 * WORDS_PER_HIT * counts >= np.diff(words.offsets)[owners[starts]]
-    return owners[starts[kept]], terms[starts[kept]], counts[kept]
+    kept |= WORDS_PER_HIT * in_window >= WINDOW_WORDS
+    return owners[starts[kept]], terms[order[starts[kept]]], in_window[kept]
 
 
 def _telling_terms(labelled: DataFrame, max_terms: int) -> pa.Table:
@@ -80,7 +90,7 @@ def _uses(toxic: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray,
             owners, found, counts = map(np.concatenate, zip(*every))
             known = np.flatnonzero(terms.take(np.searchsorted(terms, found), mode="clip") == found)
             known = known[np.argsort(owners[known], kind="stable")]
-            needed = np.maximum(2, np.diff(words.offsets) / WORDS_PER_HIT)
+            needed = np.maximum(2, np.minimum(np.diff(words.offsets), WINDOW_WORDS) / WORDS_PER_HIT)
             offsets = np.searchsorted(owners[known], np.arange(len(piece) + 1))
             yield pa.record_batch(
                 {

@@ -14,6 +14,10 @@ STEM_LENGTHS = range(3, 9)
 WHOLE_WORD = 9
 # A voter speaks when one word in this many is a hit, so a stray word does not condemn a long text.
 WORDS_PER_HIT = 200
+# That is judged in the densest stretch of so many words, so the text around a passage does not dilute it.
+WINDOW_WORDS = 400
+# A spot is one number for a text and the place of a word in it, which takes these low bits.
+_PLACE_BITS = 32
 
 # English words of abuse, by kind. A star stands for any ending.
 WORD_LISTS = {
@@ -40,6 +44,27 @@ def terms_of(words: text.Words, length: int) -> np.ndarray:
     return (words.heads & text.LOW_BYTES[length]) * (text.mix(np.array([length], np.uint64))[0] | 1)
 
 
+def spots_of(words: text.Words, at: np.ndarray) -> np.ndarray:
+    """The spots of some of the words."""
+    owners = np.searchsorted(words.offsets, at, "right") - 1
+    return spots_in(owners, at - words.offsets[owners])
+
+
+def spots_in(owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The spots of these places in these texts."""
+    return owners.astype(np.int64) << _PLACE_BITS | places
+
+
+def densest(spots: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the most of the sorted ``spots`` that one window holds, and the place where the first such starts."""
+    owners, places = np.divmod(spots, 1 << _PLACE_BITS)
+    held = np.searchsorted(spots, spots + WINDOW_WORDS) - np.arange(len(spots))
+    best = np.lexsort((-held, owners))[text.run_starts(owners)]
+    counts, starts = np.zeros((2, n_texts), np.int64)
+    counts[owners[best]], starts[owners[best]] = held[best], places[best]
+    return counts, starts
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """A voter whose hits are the words that have one of its hashed ``terms``."""
@@ -63,17 +88,33 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class Pattern:
-    """A voter whose hits are the matches of an RE2 expression."""
+    """A voter whose hits are the matches of an RE2 expression. A ``grave`` one speaks however sparse they are."""
 
     name: str
     expression: str
     min_hits: int = 1
+    grave: bool = False
+
+    def spots(self, texts: pa.Array, rows: np.ndarray) -> np.ndarray:
+        """The spot of the word at which each match in these rows starts."""
+        rows = rows[pc.indices_nonzero(pc.match_substring_regex(texts.take(rows), self.expression)).to_numpy()]
+        texts = texts.take(rows)
+        # Copies that are marked differently differ only at the marks, whatever the texts hold.
+        (one, offsets), (other, _) = (
+            text.joined_bytes(pc.replace_substring_regex(texts, self.expression, rf"{mark}\0")) for mark in "ab"
+        )
+        marks = np.flatnonzero(one != other)
+        owners = np.searchsorted(offsets, marks, "right") - 1
+        data, offsets = text.joined_bytes(texts, text.AT_PUNCTUATION)
+        starts = np.flatnonzero(np.diff(data != text.SPACE, prepend=False))[::2]
+        words = np.searchsorted(starts, marks - np.arange(len(marks)), "right") - 1
+        return spots_in(rows[owners], np.maximum(words - np.searchsorted(starts, offsets)[owners], 0))
 
 
 def standard_voters() -> list[Lexicon | Pattern]:
     """The built-in English voters."""
     lexicons = [Lexicon.of(name, entries.split()) for name, entries in WORD_LISTS.items()]
-    return [*lexicons, *[Pattern(name, expression) for name, expression in PATTERNS.items()]]
+    return [*lexicons, *[Pattern(name, expression, grave=name == "threat") for name, expression in PATTERNS.items()]]
 
 
 class Panel:
@@ -87,9 +128,9 @@ class Panel:
         for _, lexicon in self._lexicons:
             self._maybe_listed[lexicon.terms >> 48] = True
 
-    def hits(self, texts: pa.Array, words: text.Words) -> np.ndarray:
-        """The number of hits of each text, by row, with each voter, by column."""
-        hits = np.zeros((len(texts), len(self.voters)), np.int64)
+    def spots(self, texts: pa.Array, words: text.Words) -> list[np.ndarray]:
+        """The sorted spots of each voter's hits."""
+        spots = [np.zeros(0, np.int64)] * len(self.voters)
         places, terms = [], []
         for length in (*STEM_LENGTHS, WHOLE_WORD):
             candidates = terms_of(words, length)
@@ -97,15 +138,25 @@ class Panel:
             terms.append(candidates[places[-1]])
         places, terms = np.concatenate(places), np.concatenate(terms)
         for at, lexicon in self._lexicons:
-            hits[:, at] = np.diff(np.searchsorted(np.unique(places[np.isin(terms, lexicon.terms)]), words.offsets))
+            spots[at] = spots_of(words, np.unique(places[np.isin(terms, lexicon.terms)]))
         if self._patterns:
             any_pattern = "|".join(f"(?:{pattern.expression})" for _, pattern in self._patterns)
             matching = pc.indices_nonzero(pc.match_substring_regex(texts, any_pattern)).to_numpy()
             for at, pattern in self._patterns if len(matching) else ():
-                hits[matching, at] = pc.count_substring_regex(texts.take(matching), pattern.expression).to_numpy()
-        return hits
+                spots[at] = pattern.spots(texts, matching)
+        return spots
+
+    def hits(self, texts: pa.Array, words: text.Words) -> np.ndarray:
+        """The most hits in one window of each text, by row, with each voter, by column."""
+        return densest_hits(self.spots(texts, words), len(texts))
 
     def votes(self, hits: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """Which voters flag each text."""
         enough = hits >= np.array([voter.min_hits for voter in self.voters])
-        return enough & (hits * WORDS_PER_HIT >= n_words[:, None])
+        grave = np.array([isinstance(voter, Pattern) and voter.grave for voter in self.voters])
+        return enough & (grave | (hits * WORDS_PER_HIT >= np.minimum(n_words, WINDOW_WORDS)[:, None]))
+
+
+def densest_hits(spots: Sequence[np.ndarray], n_texts: int) -> np.ndarray:
+    """The most spots in one window of each text, by row, for each voter, by column."""
+    return np.column_stack([densest(own, n_texts)[0] for own in spots])

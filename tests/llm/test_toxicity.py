@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foldwise.llm import text
 from foldwise.llm.toxicity.classifier import ToxicitySettings, fit_toxicity_model
 from foldwise.llm.toxicity.label_model import fit_label_model
+from foldwise.llm.toxicity.mining import mine_lexicons
 from foldwise.llm.toxicity.voters import Lexicon, Panel, standard_voters
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 
@@ -66,6 +67,28 @@ def test_odd_texts_and_abuse_at_the_end_of_a_long_one(spark, model):
     assert clean.columns == docs.columns and [row.doc_id for row in clean.collect()] == [1, 2, 3, None, None]
 
 
+def test_a_toxic_passage_counts_anywhere_in_a_very_long_text(spark, model):
+    words = prose(1, 20_000).split()
+    rows = [(at, " ".join([*words[:at], *UNKNOWN[:12], *words[at:]])) for at in (0, 9_995, 20_000)]
+    assert min(scores(spark, model, rows)) >= 0.3
+
+
+def test_voters_judge_the_densest_window_and_one_threat_is_enough():
+    panel, long = Panel(standard_voters()), prose(1, 5_000)
+    passages = [f"idiot {prose(2, 398)} moron", f"idiot {prose(2, 399)} moron", "é I will hurt you"]
+    passages += [f"shut up {prose(2, 397)} get lost", f"shut up {prose(2, 398)} get lost"]
+    texts = pa.array([None, *[f"{long} {passage} {long}" for passage in passages]])
+    words = text.split_words(texts, text.AT_PUNCTUATION)
+    votes = panel.votes(panel.hits(texts, words), np.diff(words.offsets))
+    named = [[voter.name for voter, vote in zip(panel.voters, row) if vote] for row in votes]
+    assert named == [[], ["stupidity"], [], ["threat"], ["dismissal"], []]
+
+
+def test_words_are_mined_from_a_passage_of_a_long_text(spark):
+    rows = [(prose(1, 3_000) + " grzba grzba" * label, float(label), 1.0) for label in [0, 1] * 5]
+    assert mine_lexicons(table(spark, rows, "text string, label double, weight double"), 100)
+
+
 def test_empty_tables(spark):
     ignorant = fit_toxicity_model(documents(spark, []), table(spark, [], LABELS))
     assert scores(spark, ignorant, []) == [] and scores(spark, ignorant, [(1, "kalo")])[0] < 0.1
