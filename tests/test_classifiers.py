@@ -98,6 +98,35 @@ def test_broadcast_and_shuffled_iterates_give_the_same_models_to_the_last_bit(sp
     assert len(broadcast) == 6 and models() == broadcast
 
 
+def test_light_splits_send_no_sums_and_give_the_models_of_spread_passes(spark, forms_dir, monkeypatch):
+    candidates = [Candidate(model) for model in ("logistic", "svm_linear", "svm_rbf")]
+    examples, everything = pooled_examples(read_screenings(spark, forms_dir), ["gds_r1"]), F.lit(True)
+    options = TrainingOptions(block_points=25, max_iterations=4)
+    data = data_for(candidates, examples, [Split(0, 0, everything, everything)], answer_features(), options)
+
+    def models():
+        fitted = fit(data, tasks_for(data, candidates), models_of(candidates), keep=True)
+        return sorted(fitted.linear_models().select("model", "coefs", "intercepts", "objectives").collect())
+
+    with monkeypatch.context() as patch:
+        patch.delattr(newton, "_solve_gathered")
+        spread = models()
+    monkeypatch.setattr(newton, "BROADCAST_BYTES", 1)
+    monkeypatch.setattr(newton, "_GATHERED_BROADCASTS", 1 << 30)
+    monkeypatch.delattr(newton, "_solve_shuffled")
+    monkeypatch.delattr(newton, "_solve_broadcast")
+    assert len(spread) == 3 and models() == spread
+
+
+def test_radial_machines_predict_every_row_when_their_blocks_are_larger_than_those_of_other_models(spark):
+    rows = spark.range(900).selectExpr("'d' AS dataset", "id AS row_id", "id AS pattern", "int(id % 2) AS label")
+    candidates, everything = [Candidate("svm_rbf")], F.lit(True)
+    data = data_for(candidates, rows, [Split(0, 0, everything, everything)], answer_features(), TrainingOptions())
+    fitted = fit(data, tasks_for(data, candidates), models_of(candidates), keep=True)
+    assert data.stats.first().n_blocks > fitted.pieces.count() == 1
+    assert fitted.predictions().where("label = prediction").count() == 900
+
+
 def test_a_pass_sends_one_sum_per_task_however_many_blocks_there_are_and_outlives_their_cache(
     spark, forms_dir, monkeypatch
 ):
