@@ -345,3 +345,12 @@ def test_without_class_weights_every_example_counts_once(spark, forms_dir, monke
     for model in models:
         predicted = dict(found.where(F.col("model") == model).select("row_id", "prediction").collect())
         assert predicted == _expected_for_unlabelled(forms_dir, "gds", model, {})
+
+
+def test_a_tree_of_few_points_is_finished_without_a_pass_per_level(spark, monkeypatch):
+    rows = spark.range(900).selectExpr("'d' AS dataset", "id AS row_id", "id AS pattern", "int(id % 3) AS label")
+    candidates, everything = [Candidate("tree")], F.lit(True)
+    data = data_for(candidates, rows, [Split(0, 0, everything, everything)], answer_features(), TrainingOptions())
+    monkeypatch.delattr(tree, "_decide")
+    fitted = fit(data, tasks_for(data, candidates), models_of(candidates), keep=True)
+    assert fitted.predictions().where("label = prediction").count() == 900
