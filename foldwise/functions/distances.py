@@ -35,12 +35,17 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum((left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T, 0)
 
 
-def nearest_members(queries: np.ndarray, vectors: np.ndarray, members: Members, k: int, metric: str) -> Neighbours:
-    """Each query's ``k`` nearest members, by 'euclidean' or 'manhattan' distance and then by id."""
+def nearest_members(
+    queries: np.ndarray, vectors: np.ndarray, members: Members, k: int, metric: str, within: np.ndarray | None = None
+) -> Neighbours:
+    """Each query's ``k`` nearest members, by 'euclidean' or 'manhattan' distance and then by id.
+
+    With a distance ``within`` for each query, members that are farther away may be left out.
+    """
     order = {"euclidean": 2, "manhattan": 1}[metric]
     by_owner = np.argsort(members.owner, kind="stable")
     owners, starts, sizes = np.unique(members.owner[by_owner], return_index=True, return_counts=True)
-    query, point = _shortlist(queries, vectors[owners], k, metric)
+    query, point = _shortlist(queries, vectors[owners], k, metric, within)
     distance = np.linalg.norm(queries[query] - vectors[owners[point]], order, axis=1)
 
     # Only vectors up to the distance at which a query has k rows need to be opened into rows.
@@ -61,7 +66,9 @@ def nearest_members(queries: np.ndarray, vectors: np.ndarray, members: Members,
     )
 
 
-def _shortlist(queries: np.ndarray, vectors: np.ndarray, k: int, metric: str) -> tuple[np.ndarray, np.ndarray]:
+def _shortlist(
+    queries: np.ndarray, vectors: np.ndarray, k: int, metric: str, within: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
     """Positions (query, vector) that include each query's ``k`` nearest vectors and all that tie with them."""
     if not len(queries) or not len(vectors):
         return np.empty(0, int), np.empty(0, int)
@@ -77,14 +84,22 @@ def _shortlist(queries: np.ndarray, vectors: np.ndarray, k: int, metric: str) ->
         # This product is the squared distance less the query's own squared length, which ranks alike.
         left, right = np.column_stack([-2 * left, np.ones(len(left))]), np.vstack([right, (right**2).sum(axis=0)])
 
+    if within is not None:
+        within = within[:, None] ** (2 if metric == "euclidean" else 1) - (sizes if by_product else 0)
+
+    def up_to(farness: np.ndarray, cut_off: np.ndarray, rows: slice) -> np.ndarray:
+        return np.flatnonzero(farness <= cut_off + MARGIN * (1 + np.abs(cut_off) + sizes[rows]))
+
     found, step, kth = [], max(1, _CHUNK // len(vectors)), min(k, len(vectors)) - 1
     for start in range(0, len(left), step):
-        chunk = left[start : start + step]
+        rows = slice(start, start + step)
+        chunk = left[rows]
         if by_product:
             farness = chunk @ right
         else:
             farness = sum(np.abs(ours[:, None] - theirs) for ours, theirs in zip(chunk.T, right))
-        cut_off = np.partition(farness, kth, axis=1)[:, [kth]]
-        cut_off += MARGIN * (1 + np.abs(cut_off) + sizes[start : start + step])
-        found.append(np.flatnonzero(farness <= cut_off) + start * len(vectors))
+        close = None if within is None else up_to(farness, within[rows], rows)
+        if close is None or len(close) > k * len(chunk):
+            close = up_to(farness, np.partition(farness, kth, axis=1)[:, [kth]], rows)
+        found.append(close + start * len(vectors))
     return np.divmod(np.concatenate(found), len(vectors))

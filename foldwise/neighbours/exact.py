@@ -23,6 +23,8 @@ from foldwise.session import pin, shuffle_width
 
 _MIN_TILE, _MAX_TILE = 256, 8192
 _REGION_CELLS = 16
+# About the most points, and the most queries, that meet in one task.
+_MAX_SIDE = _MAX_TILE * _REGION_CELLS
 # Pivots are broadcast. They grow with the table up to this many numbers; after that, cells get more tiles.
 _MAX_PIVOT_VALUES = 1 << 24
 _LIST_TYPES = "pattern bigint, metric string, neighbours array<struct<distance: double, row_id: bigint, label: int>>"
@@ -44,7 +46,9 @@ def neighbour_lists(
     points, width = points.select(*keys, *POINT), shuffle_width(points.sparkSession)
     sizes = points.groupBy(*keys).agg(F.count("*").alias("n"), F.max(F.size("features")).alias("length"))
     n_points, n_largest, length = (value or 1 for value in sizes.agg(F.sum("n"), F.max("n"), F.max("length")).first())
-    tile = tile or min(_MAX_TILE, max(_MIN_TILE, n_points // width + 1))
+    # Every further task costs further copies of the vectors, so their number follows the cores.
+    n_tasks = min(width, 4 * points.sparkSession.sparkContext.defaultParallelism)
+    tile = tile or min(_MAX_TILE, max(_MIN_TILE, n_points // n_tasks + 1))
     n_pivots = min(-(-n_largest // tile), _MAX_PIVOT_VALUES // length + 1)
     pivots = points.sparkSession.sparkContext.broadcast(sample(points, n_pivots, keys)[1])
 
@@ -64,16 +68,18 @@ def neighbour_lists(
     homes = pack(sharded, [*cell, "shard", "n_shards"])
     tiles = pin(map_tiles(homes, keys, types, lambda row: _search_home(row, pivots.value, k, metrics)))
 
-    # Visitors of a region are cut into slices about as large as the region, or smaller to occupy the cluster.
-    per_slice = min(tile * _REGION_CELLS, max(tile, n_points // width))
+    # A region's tiles are cut into layers only to fit a task, and its visitors into slices also to occupy the cluster.
+    n_regions = -(-n_pivots // _REGION_CELLS)
+    per_slice = min(_MAX_SIDE, max(tile, n_points * n_regions // n_tasks))
     crowds = tiles.select(*keys, F.posexplode("n_visitors").alias("region", "n")).where("n > 0").groupBy(*region)
     plan = crowds.agg(F.ceil(F.sum("n") / per_slice).alias("n_slices")).join(
-        tiles.groupBy(*region).agg(F.max("n_shards").alias("deepest")), region
+        tiles.groupBy(*region).agg(F.ceil(F.count("*") * tile / _MAX_SIDE).alias("n_layers")), region
     )
     sent = map_tiles(tiles, keys, "region int, sender bigint, queries binary", lambda row: _send(row, pivots.value))
     visitors = lookup(sent, plan, region).withColumn("slice", F.col("sender") % F.col("n_slices"))
-    visitors = visitors.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("deepest") - 1)))
-    hosts = lookup(tiles.select(*region, "shard", "content"), plan, region)
+    visitors = visitors.withColumn("layer", F.explode(F.sequence(F.lit(0), F.col("n_layers") - 1)))
+    hosts = lookup(tiles.select(*region, "cell", "shard", "content"), plan, region)
+    hosts = hosts.withColumn("layer", (F.col("cell") + F.col("shard")) % F.col("n_layers"))
     hosts = hosts.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
 
     at_home = map_tiles(tiles, keys, _LIST_TYPES, _home_lists)
@@ -86,7 +92,7 @@ def neighbour_lists(
             found.append(pa.RecordBatch.from_pydict(repeated | columns, schema))
         return pa.Table.from_batches(found, schema)
 
-    meeting = [*region, "shard", "slice"]
+    meeting = [*region, "layer", "slice"]
     # Both sides descend from the tiles, and a cogroup needs the columns of its two sides to be distinct.
     hosts, visitors = (
         side.toDF(*side.columns).repartition(2 * width, *meeting).groupBy(*meeting) for side in (hosts, visitors)
@@ -169,7 +175,7 @@ def _search_region(hosting: pa.Table, visiting: pa.Table, pivots: np.ndarray, k:
         for tile, border in zip(tiles, np.concatenate(borders).T):
             going = np.flatnonzero(border <= reach)
             sides = queries["vector"][going].astype(float), tile["vectors"].astype(float)
-            near = nearest_members(*sides, Members(*tile["members"]), k, metric)
+            near = nearest_members(*sides, Members(*tile["members"]), k, metric, reach[going])
             near = Neighbours(
                 *[column[near.distance <= reach[going[near.query]]] for column in (going[near.query], *near[1:])]
             )

@@ -6,6 +6,7 @@ from functools import partial
 import numpy as np
 import pytest
 
+from foldwise.neighbours import exact
 from foldwise.neighbours.approximate import approximate_neighbours
 from foldwise.neighbours.exact import exact_neighbours
 from foldwise.neighbours.rows import nearest_others
@@ -16,7 +17,7 @@ from foldwise.sources.outputs import Output
 from foldwise.sources.tables import read_table
 from tests import plain
 from tests.samples import random_vectors, write_vectors
-from tests.tables import assert_same_rows
+from tests.tables import assert_same_rows, sql_settings
 
 
 def _true_neighbours(x, ids, at, k=5):
@@ -44,6 +45,25 @@ def test_skipping_far_cells_loses_no_neighbour_even_among_ties(spark, tmp_path):
     assert {line.row_id: [near.row_id for near in line.neighbours] for line in found} == expected
 
 
+def test_the_number_of_cells_follows_the_cores_and_not_a_wide_shuffle(spark, monkeypatch):
+    n_cores, sample, counts = spark.sparkContext.defaultParallelism, exact.sample, []
+    columns = "id AS pattern", "0 AS label", "array(double(id)) AS features", "array(id) AS first_ids", "true AS asks"
+    monkeypatch.setattr(exact, "sample", lambda rows, count, keys: counts.append(count) or sample(rows, count, keys))
+    monkeypatch.setattr(exact, "pin", lambda frame: frame)
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": str(100 * n_cores)}):
+        exact.neighbour_lists(spark.range(10_000 * n_cores).selectExpr(*columns), 3)
+    assert counts == [4 * n_cores]
+
+
+def test_regions_cut_into_layers_and_slices_lose_no_neighbour(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact, "_MAX_SIDE", 70)
+    rows, (x, _, ids) = random_vectors(400)
+    table = read_table(spark, write_vectors(tmp_path, rows), "embeddings")
+    found = nearest_others(vector_examples(table, "vec_id", "embedding", 64), 5, partial(exact_neighbours, tile=12))
+    expected = {ids[at]: ids[_true_neighbours(x, ids, at)[0]].tolist() for at in range(len(x))}
+    assert {line.row_id: [near.row_id for near in line.neighbours] for line in found.collect()} == expected
+
+
 def test_approximate_neighbours_are_close_and_truly_measured(spark, tmp_path):
     rows, (x, labels, ids) = random_vectors(6000)
     found = (
