@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.numbers import rows_where, whole_quotient
 from foldwise.operators.features import training_class_sizes
-from foldwise.operators.skew import lookup
+from foldwise.operators.skew import SLICE_ROWS, lookup, task_count
 from foldwise.schema import STUDY_TARGET, TARGETS
 from foldwise.session import shuffle_width
 
@@ -35,18 +35,28 @@ def inner_fold_count(available: Column, max_folds: Column | int = MAX_INNER_FOLD
     return F.greatest(F.lit(2), F.least(available, F.lit(max_folds))).cast("int")
 
 
-def shuffled_positions(rows: DataFrame, keys: Sequence[str], stratum: Column, seed: Column | int) -> DataFrame:
+def shuffled_positions(
+    rows: DataFrame,
+    keys: Sequence[str],
+    stratum: Column,
+    seed: Column | int,
+    key_size: Column | None = None,
+    n_rows: int | None = None,
+) -> DataFrame:
     """Add each row's ``position``, from 0, in its key's order: by stratum, then shuffled.
 
     Also adds ``stratum_start``, ``stratum_size`` and ``n_min``, the key's smallest stratum. No task
     sorts a whole stratum: rows are numbered within slices of the hash range and shifted by the
     counts of the slices before. The number of slices follows the cluster and changes no position.
+
+    Sizes that are known already save work: a key of a small ``key_size`` is not sliced, and ``n_rows``
+    sets the number of tasks that sort.
     """
     slice_bits = (8 * shuffle_width(rows.sparkSession)).bit_length()
     ticket = F.xxhash64(F.lit(seed).cast("bigint"), F.col("row_id").cast("bigint"))
-    sliced = rows.withColumns(
-        {"_stratum": stratum, "_ticket": ticket, "_slice": F.shiftright(ticket, 64 - slice_bits)}
-    )
+    hash_range = F.shiftright(ticket, 64 - slice_bits)
+    own_slice = hash_range if key_size is None else F.when(key_size > SLICE_ROWS, hash_range).otherwise(0)
+    sliced = rows.withColumns({"_stratum": stratum, "_ticket": ticket, "_slice": own_slice})
     piece = [*keys, "_stratum", "_slice"]
 
     in_order = Window.partitionBy(*keys).orderBy("_stratum", "_slice")
@@ -61,8 +71,9 @@ def shuffled_positions(rows: DataFrame, keys: Sequence[str], stratum: Column, se
         .withColumn("n_min", F.min("stratum_size").over(Window.partitionBy(*keys)))
     )
     within_slice = F.row_number().over(Window.partitionBy(*piece).orderBy("_ticket", "row_id")) - 1
+    n_tasks = [] if n_rows is None else [task_count(rows.sparkSession, n_rows)]
     # Left to itself, the window would keep a partitioning by key alone if the rows already had one.
-    placed = sliced.repartition(*piece).withColumn("position", within_slice).join(starts, piece)
+    placed = sliced.repartition(*n_tasks, *piece).withColumn("position", within_slice).join(starts, piece)
     return placed.select(
         *rows.columns,
         (F.col("_start") + F.col("position")).alias("position"),
@@ -142,7 +153,7 @@ def inner_schemes(counts: DataFrame, keys: Sequence[str], max_folds: Column | in
     """From ``fold_class_counts``, how to split each training set: ``k_inner``, ``stratified`` and ``message``.
 
     A class with fewer rows than the wanted folds lowers their number, and a class of one row rules
-    out stratification. Only those two cases have a message.
+    out stratification. Only those two cases have a message. ``n_train`` is the size of the set.
     """
     smallest, wanted = F.col("smallest"), inner_fold_count(F.col("n_folds"), max_folds)
     cut = F.format_string(_FOLDS_CUT, wanted, smallest, smallest)
@@ -150,13 +161,14 @@ def inner_schemes(counts: DataFrame, keys: Sequence[str], max_folds: Column | in
     return (
         training_class_sizes(counts, keys)
         .groupBy(*keys, "n_folds", "fold")
-        .agg(F.min("n_class").alias("smallest"))
+        .agg(F.min("n_class").alias("smallest"), F.sum("n_class").alias("n_train"))
         .select(
             *keys,
             "fold",
             inner_fold_count(smallest, wanted).alias("k_inner"),
             (smallest > 1).alias("stratified"),
             message.alias("message"),
+            "n_train",
         )
     )
 
@@ -172,7 +184,7 @@ def inner_folds(
 
     The members' ``carried`` columns are kept, and ``seed`` may refer to them.
     """
-    scheme = F.struct("fold", "k_inner", "stratified", F.col("message").isNotNull().alias("warned"))
+    scheme = F.struct("fold", "k_inner", "stratified", F.col("message").isNotNull().alias("warned"), "n_train")
     per_key = schemes.groupBy(*keys).agg(F.collect_list(scheme).alias("schemes"))
     training = (
         lookup(members.select(*keys, *carried, "row_id", "label", F.col("fold").alias("held_out_in")), per_key, keys)
@@ -180,7 +192,8 @@ def inner_folds(
         .where(F.col("fold") != F.col("held_out_in"))
     )
     stratum = F.when(F.col("stratified"), F.col("label")).otherwise(0)
-    return shuffled_positions(training, [*keys, "fold"], stratum, F.col("fold").cast("bigint") + seed).select(
+    fold_seed, n_rows = F.col("fold").cast("bigint") + seed, schemes.agg(F.sum("n_train")).first()[0] or 0
+    return shuffled_positions(training, [*keys, "fold"], stratum, fold_seed, F.col("n_train"), n_rows).select(
         *keys,
         "fold",
         "row_id",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.answers import is_complete
 from foldwise.operators import features, folds
+from foldwise.operators.skew import task_count
 from foldwise.schema import ANSWERS, STAGE, STUDY_TARGET
 from foldwise.session import pin
 from foldwise.sources.outputs import Output
@@ -41,7 +42,9 @@ def group_rare_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled_members(spark: SparkSession, data_dir: str) -> DataFrame:
     members = read_table(spark, data_dir, "fold_members")
-    joined = features.member_forms(members, read_screenings(spark, data_dir), STUDY_TARGET)
+    # One shuffle then serves both to drop repeated members and to join their forms.
+    by_row = members.repartition(task_count(spark, members.count()), "row_id")
+    joined = features.member_forms(by_row, read_screenings(spark, data_dir), STUDY_TARGET)
     return joined.where(F.col("label").isNotNull())
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.config import Validation
-from foldwise.operators import folds
+from foldwise.operators import folds, skew
 from foldwise.plans import preparation
 from foldwise.schema import TARGETS
 from foldwise.selection import designs
@@ -120,3 +120,16 @@ def test_inner_folds_are_drawn_anew_for_each_outer_fold_and_seed(spark, tmp_path
     first, second = inner(123), inner(500)
     assert np.mean(first[:, 0] == first[:, 1]) == pytest.approx(1 / 3, abs=0.06)
     assert np.mean(first[:, 0] == second[:, 0]) == pytest.approx(1 / 3, abs=0.06)
+
+
+def test_inner_folds_are_sorted_by_more_tasks_as_rows_grow_and_stay_the_same(spark, monkeypatch):
+    members = spark.range(3000).selectExpr(
+        "least(id % 7, 3) AS key", "id AS row_id", "int(id % 2) AS label", "int(id % 5 + 1) AS fold"
+    )
+    schemes = folds.inner_schemes(members.groupBy("key", "fold", "label").count(), ["key"])
+    unsliced = sorted(folds.inner_folds(members, schemes, ["key"]).collect())
+    monkeypatch.setattr(skew, "TASK_ROWS", 500)
+    monkeypatch.setattr(folds, "SLICE_ROWS", 400)
+    dealt = folds.inner_folds(members, schemes, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len(dealt) == 12_000 and sorted(row[:-1] for row in dealt) == unsliced
+    assert np.bincount([row.task for row in dealt]).max() < 1500
