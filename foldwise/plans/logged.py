@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.comparison import Comparison
 from foldwise.operators.metrics import delivered_once
+from foldwise.operators.skew import in_slices
 from foldwise.schema import STUDY_TARGET
 from foldwise.sources.tables import read_table
 
@@ -16,14 +17,14 @@ def logged_runs(
 ) -> Comparison:
     """A comparison per study and target, of ``models`` if given, with the search log if ``tuning``."""
     log = read_table(spark, data_dir, "heldout_predictions")
-    if "outcomes" in shared:
-        # One shuffle then serves both to drop repeated deliveries and to gather each row's predictions.
-        log = log.repartition(*STUDY_TARGET, "row_id")
-    predictions = delivered_once(log, STUDY_TARGET)
+    chosen = log.where(F.col("model").isin(*models)) if models else log
+    # One shuffle serves to drop repeated deliveries, to count the rest and to gather each row's predictions.
+    sliced = in_slices(chosen, STUDY_TARGET, "row_id", "slice")
     return Comparison(
-        predictions.where(F.col("model").isin(*models)) if models else predictions,
+        delivered_once(sliced, [*STUDY_TARGET, "slice"]),
         STUDY_TARGET,
         read_table(spark, data_dir, "model_specs"),
         read_table(spark, data_dir, "search_scores") if tuning else None,
         shared,
+        sliced_by=["slice"],
     )

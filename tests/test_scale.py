@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from foldwise import session
 from foldwise.models.training import Split, TrainingOptions, training_data
 from foldwise.operators import skew
+from foldwise.operators.comparison import Comparison
 from foldwise.operators.features import answer_features
+from foldwise.operators.metrics import delivered_once
 from foldwise.plans import inference, preparation, profiling, ranking, scoring, tuning
+from foldwise.plans.logged import logged_runs
+from foldwise.sources.tables import read_table
 from tests.tables import sql_settings
 
 _NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,6 +44,20 @@ def test_a_table_is_broadcast_only_up_to_the_counted_bound(spark, capsys):
         assert "Broadcast" not in _plan(skew.sized_lookup(rows, table, ["id"], skew.BROADCAST_ROWS + 1), capsys)
 
 
+def test_logged_predictions_are_shuffled_once_and_a_large_comparison_is_counted_in_slices(
+    spark, awkward_dir, monkeypatch, capsys
+):
+    monkeypatch.setattr(skew, "SLICE_ROWS", 20)
+    sliced, log = logged_runs(spark, awkward_dir), read_table(spark, awkward_dir, "heldout_predictions")
+    whole = Comparison(delivered_once(log, sliced.keys), sliced.keys, sliced.specs)
+    shuffles = [line for line in _plan(sliced.confusion, capsys).splitlines() if "hashpartitioning" in line]
+    assert sum("slice" in line for line in shuffles) == 1
+    assert not any("row_id" in line for line in shuffles)
+    assert sliced.predictions.agg(F.max("slice")).first()[0] > 1
+    for name in ("confusion", "supports", "verdicts", "outcomes"):
+        assert sorted(getattr(sliced, name).collect()) == sorted(getattr(whole, name).collect())
+
+
 def test_running_totals_and_medians_equal_a_full_sort(spark):
     random = np.random.default_rng(4)
     sizes = {"hot": 2001, "even": 6, "one": 1}
