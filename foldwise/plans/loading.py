@@ -47,7 +47,8 @@ def scan_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "formats")
 
     def through(file_format: str) -> DataFrame:
-        save_dataset(forms, f"{folder}/{file_format}", file_format)
+        # JSON repeats every column name on every line, so a plain copy is many times the size of the table.
+        save_dataset(forms, f"{folder}/{file_format}", file_format, "snappy")
         return load_dataset(spark, f"{folder}/{file_format}", file_format, multi_line=True).select(
             F.lit(file_format).alias("file_format"),
             "row_id",
