@@ -172,7 +172,8 @@ def fit_radial(data: TrainingData, tasks: DataFrame) -> DataFrame:
     limits = {name: F.lit(getattr(data.options, name)) for name in ("kernel_tolerance", "max_landmarks")}
     informed = tasks.withColumn("is_first", is_first).join(nominees(data), SPLIT)
     informed = informed.withColumns(limits | {"nominees": F.when(F.col("is_first"), F.col("nominees"))})
-    coarse = replace(data, min_block_points=_MIN_RADIAL_BLOCK_POINTS)
+    # A lone split has nothing but its blocks to spread its preparation and prediction over the cluster.
+    coarse = replace(data, min_block_points=_MIN_RADIAL_BLOCK_POINTS) if len(data.splits) > 1 else data
     return fit_all(coarse, coarse.with_block_count(informed), _RadialMachines)
 
 

@@ -121,10 +121,11 @@ def test_light_splits_send_no_sums_and_give_the_models_of_spread_passes(spark, f
 def test_radial_machines_predict_every_row_when_their_blocks_are_larger_than_those_of_other_models(spark):
     rows = spark.range(900).selectExpr("'d' AS dataset", "id AS row_id", "id AS pattern", "int(id % 2) AS label")
     candidates, everything = [Candidate("svm_rbf")], F.lit(True)
-    data = data_for(candidates, rows, [Split(0, 0, everything, everything)], answer_features(), TrainingOptions())
+    splits = [Split(fold, 0, everything, everything) for fold in (1, 2)]
+    data = data_for(candidates, rows, splits, answer_features(), TrainingOptions())
     fitted = fit(data, tasks_for(data, candidates), models_of(candidates), keep=True)
-    assert data.stats.first().n_blocks > fitted.pieces.count() == 1
-    assert fitted.predictions().where("label = prediction").count() == 900
+    assert data.stats.first().n_blocks > 1 and fitted.pieces.count() == len(splits)
+    assert fitted.predictions().where("label = prediction").count() == 900 * len(splits)
 
 
 def test_a_pass_sends_one_sum_per_task_however_many_blocks_there_are_and_outlives_their_cache(
