@@ -23,8 +23,9 @@ _RETREATS = np.append(0.5 ** np.arange(11), 0)
 
 
 class Margins(NamedTuple):
-    """A block's examples of two classes: a row of ``design``, a ``sign`` and a ``cost`` for each.
+    """A block's examples of two classes: a ``line`` of the ``design``, a ``sign`` and a ``cost`` for each.
 
+    The examples of a pattern that occurs in both classes share their line, so its products are worked out once.
     A pattern may have an offset of its own, under a penalty of its square over twice its ``remainder``.
     Minimising over that offset in closed form leaves a hinge with a parabolic stretch, shifted by
     the ``rival_cost`` that the same pattern has in the other class. Costs span many orders of magnitude,
@@ -32,6 +33,7 @@ class Margins(NamedTuple):
     """
 
     design: np.ndarray
+    line: np.ndarray
     sign: np.ndarray
     cost: np.ndarray
     rival_cost: np.ndarray
@@ -40,11 +42,15 @@ class Margins(NamedTuple):
 
     def shortfalls(self, thetas: np.ndarray) -> np.ndarray:
         """How much margin each example lacks, by column, under each of the parameters, by row."""
-        return 1 + self.remainder * self.rival_cost - self.sign * (thetas @ self.design.T)
+        return 1 + self.remainder * self.rival_cost - self.sign * (thetas @ self.design.T).take(self.line, axis=-1)
+
+    def by_pattern(self, amounts: np.ndarray) -> np.ndarray:
+        """An amount per example, added up per line of the design."""
+        return np.bincount(self.line, amounts, len(self.design))
 
     def offsets(self, iterate: SimpleNamespace) -> np.ndarray:
-        """What each example adds to the offset of its pattern."""
-        return self.sign * self.shortfalls(iterate.thetas[-1]).clip(0, self.remainder * self.cost)
+        """The offset of each pattern."""
+        return self.by_pattern(self.sign * self.shortfalls(iterate.thetas[-1]).clip(0, self.remainder * self.cost))
 
 
 def start(size: int, precision: float) -> dict:
@@ -68,8 +74,9 @@ def sums(margins: Margins, penalty: np.ndarray | None, iterate: SimpleNamespace)
     for at in range(len(thetas) - 1):
         moved = slopes[at] + (2 - dual * turns[at]) / spans[at] * (lacking[at + 1] - lacking[at])
         dual = np.minimum(np.maximum(moved, dual / 10 - 0.9), dual / 10 + 0.9)
-    bent = margins.design * np.sqrt(cost * np.maximum(1 - dual * turns[-1] / 2, 0) / spans[-1])[:, None]
-    gradient, hessian = -(margins.sign * cost * (1 + slopes[-1]) / 2) @ margins.design, bent.T @ bent
+    curvature = margins.by_pattern(cost * np.maximum(1 - dual * turns[-1] / 2, 0) / spans[-1])
+    bent = margins.design * np.sqrt(curvature)[:, None]
+    gradient, hessian = -margins.by_pattern(margins.sign * cost * (1 + slopes[-1]) / 2) @ margins.design, bent.T @ bent
     clearance, pays, is_higher = np.maximum(np.maximum(-lacking[-1], beyond[-1]), 0), beyond[-1] > 0, margins.sign > 0
     gap = cost @ ((1 - np.abs(slopes[-1])) * clearance) / 2
     rooms = [clearance.min(initial=np.inf, where=(pays == side) | (clearance == 0)) for side in (is_higher, ~is_higher)]

@@ -58,7 +58,7 @@ class _LinearMachines(Objective):
         return self.block.features.shape[1]
 
     def basis(self, task: dict, problem: int, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The design matrix and the remainders of a machine's examples, and the matrix of its penalty."""
+        """The design matrix and the remainders of a machine's patterns, and the matrix of its penalty."""
         penalty = np.diag(np.append(np.ones(self.size(task, problem)), 0))
         return with_ones(self.block.scaled[patterns]), np.zeros(len(patterns)), penalty
 
@@ -66,16 +66,19 @@ class _LinearMachines(Objective):
         """The fields that describe the fitted machines."""
         return {"coefs": [theta[:-1] for theta in thetas], "intercepts": [theta[-1] for theta in thetas]}
 
-    def examples(self, problem: int) -> tuple[np.ndarray, np.ndarray]:
-        """The pattern and the side, 0 for the lower class, of each example of a machine."""
-        return np.nonzero(self.weights[:, self.pairs[problem]])
+    def patterns(self, problem: int) -> np.ndarray:
+        """The positions of the patterns that occur in either class of a machine."""
+        lower, higher = self.pairs[problem]
+        return np.flatnonzero(self.weights[:, lower] + self.weights[:, higher])
 
     def _margins(self, task: dict, problem: int) -> tuple[hinge.Margins, np.ndarray]:
-        (patterns, side), pair = self.examples(problem), self.pairs[problem]
+        patterns = self.patterns(problem)
+        costs = loss_weight(task) * self.weights[patterns[:, None], self.pairs[problem]]
+        line, side = np.nonzero(costs)
         design, remainder, penalty = self.basis(task, problem, patterns)
-        own, rival = (loss_weight(task) * self.weights[patterns, pair[which]] for which in (side, 1 - side))
+        own, rival = costs[line, side], costs[line, 1 - side]
         usual = loss_weight(task) * task["n_examples"] / task["n_trained_points"]
-        return hinge.Margins(design, 2.0 * side - 1, own, rival, remainder, usual), penalty
+        return hinge.Margins(design, line, 2.0 * side - 1, own, rival, remainder[line], usual), penalty
 
     def starts(self, task: dict) -> list[dict]:
         return [hinge.start(self.size(task, problem) + 1, self.precision) for problem in range(len(self.pairs))]
@@ -90,7 +93,7 @@ class _LinearMachines(Objective):
         block, model = self.block, self.model(task, [solution.thetas[-1] for solution in solutions])
         offsets = np.zeros((len(block.patterns), len(solutions)))
         for problem, solution in enumerate(solutions):
-            np.add.at(offsets[:, problem], self.examples(problem)[0], self._margins(task, problem)[0].offsets(solution))
+            offsets[self.patterns(problem), problem] = self._margins(task, problem)[0].offsets(solution)
         piece, shifted = _piece(block, task, model, offsets), offsets.any(axis=1)
         if task["keep"]:
             piece |= {"offset_patterns": block.patterns[shifted], "offsets": offsets[shifted].tolist()}
@@ -113,7 +116,7 @@ class _RadialMachines(_LinearMachines):
             machines.prepared[gamma] = tuple(choose_landmarks(lines, task)), remainders
             for problem in range(len(machines.pairs)):
                 landmarks = machines._landmarks(task).vectors[machines._columns(task, problem)]
-                across = radial(landmarks, block.scaled[machines.examples(problem)[0]], gamma)
+                across = radial(landmarks, block.scaled[machines.patterns(problem)], gamma)
                 whitening = np.linalg.inv(np.linalg.cholesky(gram(landmarks, gamma)))
                 remainders.append(np.maximum(1 - ((whitening @ across) ** 2).sum(axis=0), 0))
         return machines.prepared

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from foldwise.models import newton, saved, training, tree
+from foldwise.models import hinge, newton, saved, svm, training, tree
+from foldwise.models.blocks import Block
 from foldwise.models.candidates import Candidate, candidates_of, models_of
 from foldwise.models.fitting import data_for, fit, fit_whole, tasks_for
 from foldwise.models.training import Split, TrainingOptions
@@ -355,3 +357,15 @@ def test_a_tree_of_few_points_is_finished_without_a_pass_per_level(spark, monkey
     monkeypatch.delattr(tree, "_decide")
     fitted = fit(data, tasks_for(data, candidates), models_of(candidates), keep=True)
     assert fitted.predictions().where("label = prediction").count() == 900
+
+
+def test_a_pattern_in_both_classes_takes_one_line_of_the_design_and_gives_the_same_sums():
+    cells = [(0, 1, 3), (0, 2, 1), (1, 2, 2), (2, 1, 4), (2, 2, 5), (3, 1, 0)]
+    points = [{"pattern": at, "label": y, "features": [at / 2], "n_train": n, "n_test": 1} for at, y, n in cells]
+    stats = {"classes": [1, 2], "class_weights": np.array([1.5, 0.5]), "means": np.zeros(1), "scales": np.ones(1)}
+    task = stats | {"params": {}, "n_examples": 15, "n_trained_points": 5}
+    shared, penalty = svm._LinearMachines(Block(pa.Table.from_pylist(points), task), None)._margins(task, 0)
+    assert len(shared.design) == 3 and shared.cost.tolist() == [4.5, 0.5, 1, 6, 2.5]
+    apart = shared._replace(design=shared.design[[0, 0, 1, 2, 2]], line=np.arange(5))
+    iterate = SimpleNamespace(thetas=np.array([[0, 0], [0.7, -0.2]]), widths=np.array([1, 0.3]))
+    assert hinge.sums(shared, penalty, iterate) == pytest.approx(hinge.sums(apart, penalty, iterate), rel=1e-12)
