@@ -58,6 +58,11 @@ def test_logged_predictions_are_shuffled_once_and_a_large_comparison_is_counted_
         assert sorted(getattr(sliced, name).collect()) == sorted(getattr(whole, name).collect())
 
 
+def test_the_kernel_duel_pairs_predictions_without_shuffling_them_again(spark, awkward_dir, capsys):
+    plan = _plan(inference.head_to_head(spark, awkward_dir), capsys)
+    assert not any("row_id" in line for line in plan.splitlines() if "hashpartitioning" in line)
+
+
 def test_running_totals_and_medians_equal_a_full_sort(spark):
     random = np.random.default_rng(4)
     sizes = {"hot": 2001, "even": 6, "one": 1}
