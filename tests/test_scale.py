@@ -118,6 +118,15 @@ def test_plans_have_no_cross_join_single_partition_or_row_by_row_python(spark, s
     assert "remark" not in plan and "logged_at" not in plan
 
 
+def test_scans_are_split_finely_unless_the_session_says_otherwise(spark):
+    fresh, key = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.apply_defaults(fresh)
+    assert fresh.conf.get(key) == str(16 << 20)
+    fresh.conf.set(key, "1g")
+    session.apply_defaults(fresh)
+    assert fresh.conf.get(key) == "1g"
+
+
 def test_work_goes_to_the_configured_shared_folder_and_a_cluster_must_name_one(spark, monkeypatch):
     assert session.fresh_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: default)
