@@ -1,7 +1,8 @@
 """Running a function on each block of points, together with the fits that need that block."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -78,13 +79,16 @@ class Block:
 Work = Callable[[Block, list[dict]], Iterable[dict]]
 
 
-def _task(tasks: pa.Table, at: int) -> dict:
-    """A row as plain values; lists of doubles, which can be long, become arrays."""
-    task = {}
-    for name, kind, column in zip(tasks.schema.names, tasks.schema.types, tasks.columns):
-        is_numeric = pa.types.is_list(kind) and kind.value_type == pa.float64() and column[at].is_valid
-        task[name] = column[at].values.to_numpy() if is_numeric else column[at].as_py()
-    return task | {"params": {pair["param"]: pair["choice"] for pair in task.get("params", ())}}
+def _tasks(tasks: pa.Table) -> list[dict]:
+    """Rows as plain values; lists of doubles, which can be long, become arrays."""
+    columns = {}
+    for field, column in zip(tasks.schema, tasks.columns):
+        if pa.types.is_list(field.type) and field.type.value_type == pa.float64():
+            columns[field.name] = [cell.values.to_numpy() if cell.is_valid else None for cell in column]
+        else:
+            columns[field.name] = column.to_pylist()
+    rows = (dict(zip(columns, values)) for values in zip(*columns.values()))
+    return [task | {"params": {pair["param"]: pair["choice"] for pair in task.get("params", ())}} for task in rows]
 
 
 def dealt(rows: DataFrame, keys: Sequence[str] = BLOCK) -> DataFrame:
@@ -108,7 +112,7 @@ def on_blocks(
 
     @shipped
     def run(block_points: pa.Table, block_tasks: pa.Table) -> pa.Table:
-        todo = [_task(block_tasks, at) for at in range(block_tasks.num_rows)]
+        todo = _tasks(block_tasks)
         return pa.Table.from_pylist(list(work(Block(block_points, todo[0]), todo)) if todo else [], schema)
 
     # Tasks descend from the points, and a cogroup needs the columns of its two sides to be distinct.
@@ -117,6 +121,29 @@ def on_blocks(
     return paired.applyInArrow(lambda left, right: run(left, right), spark_schema(types))
 
 
+def on_small_blocks(points: DataFrame, tasks: DataFrame, work: Work) -> DataFrame:
+    """``on_blocks`` with a block as a row of a batch, since a cogroup spends more on a group than a small fit takes."""
+    schema = arrow_schema(PIECE_TYPES)
+
+    @shipped
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            all_points, listed = (pa.Table.from_struct_array(lists.values) for lists in batch.columns)
+            ranges = (starmap(slice, pairwise(lists.offsets.to_pylist())) for lists in batch.columns)
+            all_tasks, pieces = _tasks(listed), []
+            for own_points, own_tasks in zip(*ranges):
+                todo = all_tasks[own_tasks]
+                pieces += work(Block(all_points[own_points], todo[0]), todo)
+            yield pa.RecordBatch.from_pylist(pieces, schema)
+
+    point, task = F.struct(*points.drop(*BLOCK, "n_blocks").columns), F.struct(*tasks.columns, "block")
+    both = points.select(*BLOCK, "n_blocks", point.alias("points")).unionByName(
+        for_each_block(tasks).select(*BLOCK, "n_blocks", task.alias("tasks")), allowMissingColumns=True
+    )
+    blocks = dealt(both).groupBy("slot", *BLOCK).agg(*[F.collect_list(of).alias(of) for of in ("points", "tasks")])
+    return blocks.where(F.size("tasks") > 0).select("points", "tasks").mapInArrow(run, spark_schema(PIECE_TYPES))
+
+
 def for_each_block(rows: DataFrame) -> DataFrame:
     """Each row once per ``block`` of its ``n_blocks``."""
     return rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))

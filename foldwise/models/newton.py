@@ -9,6 +9,7 @@ kept per point. All folds and settings share the passes, so their number follows
 Like a side of a join, the iterates are broadcast if their counted size is small and shuffled if not.
 A split's blocks can be the small side as well: a few copies of them weigh less than the Hessians of one
 pass. Its problems are then dealt to tasks that each take such a copy, and no sums travel at all.
+Where many splits have a single block, each of those is solved by the task that first holds it.
 The blocks, the arithmetic and its order are the same either way, and so are the models.
 """
 
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.batches import arrow_schema, group_reducer, shipped, spark_schema
-from foldwise.models.blocks import PIECE_TYPES, Block, on_blocks
+from foldwise.models.blocks import PIECE_TYPES, Block, on_blocks, on_small_blocks
 from foldwise.models.training import SPLIT, TrainingData
 from foldwise.session import pin, shuffle_width
 
@@ -139,7 +140,12 @@ _Lane = Iterator[tuple[Objective, dict[int, dict]]]
 def fit_all(data: TrainingData, tasks: DataFrame, kind: type[Objective]) -> DataFrame:
     """Minimise an objective of this ``kind`` for each task, and return the pieces that the blocks report."""
     width, settle = shuffle_width(tasks.sparkSession), partial(_settle, kind, data.options.max_iterations)
-    packed_blocks = pin(_packed_blocks(data, tasks, kind, width))
+    points, pieces, is_lone = data.blocks(), [], F.col("n_blocks") == 1
+    if data.n_split_classes >= _share_count(tasks) and data.stats.where(is_lone).count() >= _share_count(tasks):
+        in_place = partial(_solve_in_place, kind, settle)
+        pieces.append(on_small_blocks(points.where(is_lone), tasks.where(is_lone), in_place))
+        points, tasks = points.where(~is_lone), tasks.where(~is_lone)
+    packed_blocks = pin(_packed_blocks(points, tasks, kind, width))
     add_up = partial(_add_up, kind.merge, settle, width)
     steps = _Steps(
         contribute=_on_lanes(kind, partial(_contribute, settle), _PART_TYPES),
@@ -147,7 +153,7 @@ def fit_all(data: TrainingData, tasks: DataFrame, kind: type[Objective]) -> Data
         minimise=_on_shares(kind, partial(_minimise, settle, width)),
         report=_on_lanes(kind, _report, PIECE_TYPES),
     )
-    routes, pieces = _routes(packed_blocks), []
+    routes = _routes(packed_blocks)
     if routes.n_gathered:
         pieces.append(pin(_solve_gathered(packed_blocks.where(routes.is_gathered), routes.n_gathered, steps)))
     if routes.n_spread or not pieces:
@@ -206,8 +212,8 @@ def _routes(packed_blocks: DataFrame) -> _Routes:
     return _Routes(is_light, n_splits - len(heavy), len(heavy), heavy_traffic)
 
 
-def _share_count(packed_blocks: DataFrame) -> int:
-    return _SHARES_PER_CORE * packed_blocks.sparkSession.sparkContext.defaultParallelism
+def _share_count(rows: DataFrame) -> int:
+    return _SHARES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
 
 
 def _in_lanes(packed_blocks: DataFrame) -> DataFrame:
@@ -223,6 +229,17 @@ def _visited(blocks: DataFrame, work: Callable, iterates: DataFrame, types: str)
     return blocks.join(visitors.hint("merge"), _LANE).mapInArrow(work, spark_schema(types))
 
 
+def _solve_in_place(kind: type[Objective], settle: Callable, block: Block, todo: list[dict]) -> list[dict]:
+    """All passes and the report of a split that has just this block."""
+    objective, finished = kind(block, kind.prepare(block, todo)), []
+    lane = [(objective, {task["candidate_no"]: task for task in todo})]
+    for task in todo:
+        for problem, fields in enumerate(objective.starts(task)):
+            start = {"slot": 0, "problem": problem, "iterate": _first_iterate(fields), "done": False}
+            finished += _minimise(settle, 1, lane, task | start)
+    return next(_report(iter(lane), finished))
+
+
 def _solve_gathered(packed_blocks: DataFrame, n_splits: int, steps: _Steps) -> DataFrame:
     """One stage for all passes. Each ``share`` of a split's problems meets a copy of the split's blocks."""
     wanted = _share_count(packed_blocks)
@@ -275,7 +292,11 @@ def _grouped(rows: Iterable[dict], keys: list[str]) -> dict[tuple, list[dict]]:
     return groups
 
 
-def _packed_blocks(data: TrainingData, tasks: DataFrame, kind: type[Objective], n_slots: int) -> DataFrame:
+def _first_iterate(fields: dict) -> bytes:
+    return pickle.dumps(SimpleNamespace(**_FRESH, **fields))
+
+
+def _packed_blocks(points: DataFrame, tasks: DataFrame, kind: type[Objective], n_slots: int) -> DataFrame:
     """A row per block with its ``content``.
 
     The first of each lane has the ``starts`` of all problems of its split, and their ``traffic`` per pass.
@@ -286,7 +307,7 @@ def _packed_blocks(data: TrainingData, tasks: DataFrame, kind: type[Objective],
         starts, traffic = [], 0
         for task in todo:
             for problem, fields in enumerate(objective.starts(task)):
-                starts.append((task["candidate_no"], problem, pickle.dumps(SimpleNamespace(**_FRESH, **fields)), False))
+                starts.append((task["candidate_no"], problem, _first_iterate(fields), False))
                 traffic += _traffic(max(map(np.size, fields.values())), sends_sums=first["n_blocks"] > 1)
         content = pickle.dumps((block.points, {task["candidate_no"]: task for task in todo}, objective.prepared))
         own = {"split": repr([first[key] for key in SPLIT]), "content": content, "n_problems": len(starts)}
@@ -294,7 +315,7 @@ def _packed_blocks(data: TrainingData, tasks: DataFrame, kind: type[Objective],
 
     types = """slot int, split string, block int, n_blocks int, content binary, n_problems int, traffic bigint,
         starts array<struct<candidate_no: int, problem: int, iterate: binary, done: boolean>>"""
-    return on_blocks(data.blocks(), tasks, pack, types)
+    return on_blocks(points, tasks, pack, types)
 
 
 def _traffic(n_parameters: int, sends_sums: bool) -> int:

@@ -82,6 +82,25 @@ def test_small_and_large_studies_get_their_own_models_even_if_cached_blocks_are_
         _assert_logistic_minimum([line], *training_set(forms[forms.study_id == line.study_id], "gds_r3")[:2])
 
 
+def test_many_one_block_splits_are_solved_in_place_and_get_the_same_models(spark, forms_dir, monkeypatch):
+    candidates, everything = [Candidate(model) for model in ("logistic", "svm_linear", "svm_rbf")], F.lit(True)
+    study = F.least(F.pmod("row_id", F.lit(8)), F.lit(4)).cast("string")
+    examples = pooled_examples(read_screenings(spark, forms_dir), ["gds_r2"]).withColumn("dataset", study)
+    options = TrainingOptions(block_points=70, max_iterations=4)
+    data = data_for(candidates, examples, [Split(0, 0, everything, everything)], answer_features(), options)
+    routes, packed = newton._routes, []
+
+    def models():
+        fitted = fit(data, tasks_for(data, candidates), models_of(candidates), keep=True)
+        return sorted(map(repr, fitted.pieces.collect()))
+
+    gathered = models()
+    monkeypatch.setattr(newton, "_share_count", lambda _: 4)
+    monkeypatch.setattr(newton, "_routes", lambda rows: packed.extend(rows.collect()) or routes(rows))
+    assert models() == gathered
+    assert min(row.n_blocks for row in packed) > 1
+
+
 def test_broadcast_and_shuffled_iterates_give_the_same_models_to_the_last_bit(spark, forms_dir, monkeypatch):
     candidates = [Candidate(model) for model in ("logistic", "svm_linear", "svm_rbf")]
     examples, everything = pooled_examples(read_screenings(spark, forms_dir), ["gds_r1", "gds_r3"]), F.lit(True)
