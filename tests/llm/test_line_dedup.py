@@ -117,6 +117,23 @@ def test_segments_lose_no_link_at_the_threshold(similarity, crowded, monkeypatch
         assert smallest_reachable(range(len(tile)), found) == smallest_reachable(range(len(tile)), links)
 
 
+def test_lines_meet_across_many_slices_without_a_shuffled_copy_per_tile(spark, capsys):
+    # The lines and their corrupted copies are made up for the test.
+    chance, lines = random.Random(6), [prose(seed, 6 + seed % 5) for seed in range(40)]
+    lines = sorted({*lines, *(mistyped(line, chance, chance.randint(1, 9)) for line in lines * 2)})
+    strings = table(spark, [*enumerate(lines)] * 2, "group long, text string")
+    links = edit_join.similar_links(strings, strings.distinct().selectExpr("length(text) AS length"), 0.85, 500)
+    links.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    expected = [
+        (one, other)
+        for (one, a), (other, b) in combinations(enumerate(lines), 2)
+        if 1 - edit_distance(a, b) / max(len(a), len(b)) >= 0.85 - 1e-12
+    ]
+    nodes, found = range(len(lines)), [tuple(link) for link in links.collect()]
+    assert len(expected) > 40 and smallest_reachable(nodes, found) == smallest_reachable(nodes, expected)
+
+
 def test_most_paragraphs_with_a_typo_are_found_and_no_original_is_touched(spark):
     chance, lines = random.Random(4), [prose(seed, 60) for seed in range(300)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(mistyped(line, chance, 1) for line in lines))]
