@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.models import training, tree
+from foldwise.models import knn, training, tree
 from foldwise.models.candidates import candidates_of
 from foldwise.models.fitting import data_for, fit, tasks_for
 from foldwise.models.training import Split, TrainingOptions
@@ -53,3 +53,11 @@ def test_trees_of_light_splits_take_no_pass_per_level_and_come_out_the_same(data
     at_once = _fitted(data, "tree")
     _assert_same_outcome(at_once, by_level)
     assert_same_rows(at_once.tree_nodes().collect(), by_level.tree_nodes().collect())
+
+
+def test_neighbours_in_light_splits_are_not_shuffled_and_vote_the_same(data, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(training, "_LIGHT_VALUES", 0)
+        by_tile = _fitted(data, "knn")
+    monkeypatch.delattr(knn, "neighbour_lists")
+    _assert_same_outcome(_fitted(data, "knn"), by_tile)
