@@ -42,6 +42,7 @@ _KEPT_BYTES = 192 << 20
 # Problems differ widely in cost, so every core gets several shares of them.
 _SHARES_PER_CORE = 6
 _ROWS_AT_ONCE = 64
+_CODEC = "zstd"
 # Shuffled passes run as stages of one job. After so many, the iterates are checkpointed and finished fits leave.
 _PASSES_PER_JOB = 5
 _JITTER = 1e-12
@@ -191,7 +192,7 @@ def _routes(packed_blocks: DataFrame) -> _Routes:
     """Gather the light splits. Those of several blocks stay spread if their problems are both few and small."""
     sizes = packed_blocks.groupBy("split", "n_blocks", "n_problems").agg(
         F.sum("traffic").alias("traffic"),
-        (F.sum(F.length("content")) > _GATHERED_BROADCASTS * BROADCAST_BYTES).alias("heavy"),
+        (F.sum("n_bytes") > _GATHERED_BROADCASTS * BROADCAST_BYTES).alias("heavy"),
     )
 
     def total(name: str, condition: Column) -> Column:
@@ -218,7 +219,7 @@ def _share_count(rows: DataFrame) -> int:
 
 def _in_lanes(packed_blocks: DataFrame) -> DataFrame:
     width = shuffle_width(packed_blocks.sparkSession)
-    placed = packed_blocks.select(*_LANE, "block", "content").repartitionById(width, "slot")
+    placed = packed_blocks.select(*_LANE, "block", "content", "n_bytes").repartitionById(width, "slot")
     return placed.sortWithinPartitions(*_LANE, "block")
 
 
@@ -297,7 +298,7 @@ def _first_iterate(fields: dict) -> bytes:
 
 
 def _packed_blocks(points: DataFrame, tasks: DataFrame, kind: type[Objective], n_slots: int) -> DataFrame:
-    """A row per block with its ``content``.
+    """A row per block with its compressed ``content``, which takes ``n_bytes`` once it is opened.
 
     The first of each lane has the ``starts`` of all problems of its split, and their ``traffic`` per pass.
     """
@@ -310,11 +311,12 @@ def _packed_blocks(points: DataFrame, tasks: DataFrame, kind: type[Objective], n
                 starts.append((task["candidate_no"], problem, _first_iterate(fields), False))
                 traffic += _traffic(max(map(np.size, fields.values())), sends_sums=first["n_blocks"] > 1)
         content = pickle.dumps((block.points, {task["candidate_no"]: task for task in todo}, objective.prepared))
-        own = {"split": repr([first[key] for key in SPLIT]), "content": content, "n_problems": len(starts)}
+        own = {"split": repr([first[key] for key in SPLIT]), "n_problems": len(starts)}
+        own |= {"content": pa.compress(content, _CODEC, asbytes=True), "n_bytes": len(content)}
         yield first | own | ({"starts": starts, "traffic": traffic} if first["block"] < n_slots else {})
 
-    types = """slot int, split string, block int, n_blocks int, content binary, n_problems int, traffic bigint,
-        starts array<struct<candidate_no: int, problem: int, iterate: binary, done: boolean>>"""
+    types = """slot int, split string, block int, n_blocks int, content binary, n_bytes bigint, n_problems int,
+        traffic bigint, starts array<struct<candidate_no: int, problem: int, iterate: binary, done: boolean>>"""
     return on_blocks(points, tasks, pack, types)
 
 
@@ -324,7 +326,7 @@ def _traffic(n_parameters: int, sends_sums: bool) -> int:
 
 
 def _opened(kind: type[Objective], row: pa.StructScalar) -> tuple[Objective, dict[int, dict]]:
-    points, tasks, prepared = pickle.loads(row["content"].as_buffer())
+    points, tasks, prepared = pickle.loads(pa.decompress(row["content"].as_buffer(), row["n_bytes"].as_py(), _CODEC))
     return kind(Block(points, next(iter(tasks.values()))), prepared), tasks
 
 

@@ -5,8 +5,8 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.models import knn, training, tree
-from foldwise.models.candidates import candidates_of
+from foldwise.models import knn, logistic, newton, training, tree
+from foldwise.models.candidates import Candidate, candidates_of
 from foldwise.models.fitting import data_for, fit, tasks_for
 from foldwise.models.training import Split, TrainingOptions
 from foldwise.operators.catalog import standard_specs
@@ -61,3 +61,9 @@ def test_neighbours_in_light_splits_are_not_shuffled_and_vote_the_same(data, mon
         by_tile = _fitted(data, "knn")
     monkeypatch.delattr(knn, "neighbour_lists")
     _assert_same_outcome(_fitted(data, "knn"), by_tile)
+
+
+def test_the_blocks_of_a_solver_are_stored_and_sent_compressed(data):
+    packed = newton._packed_blocks(data.blocks(), tasks_for(data, [Candidate("logistic")]), logistic._LogLoss, 4)
+    stored, opened = packed.agg(F.sum(F.length("content")), F.sum("n_bytes")).first()
+    assert stored < opened / 2
