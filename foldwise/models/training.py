@@ -8,6 +8,8 @@ blocks of bounded size, and a task holds one block or the few blocks of a light
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -179,7 +181,7 @@ def _with_first_ids(
     whether it did; if not, a longer list is taken.
     """
     trains = F.array(*[F.coalesce(split.train, F.lit(False)) for split in splits]).alias("trains")
-    flagged = rows.select(*cell, "row_id", trains).where(F.array_contains("trains", True))
+    training_rows = rows.where(reduce(or_, (split.train for split in splits)))
     earliest = F.sort_array(F.collect_list(F.struct("row_id", "trains"))).alias("earliest")
 
     def first_ids(_: Column, split: Column) -> Column:
@@ -189,7 +191,8 @@ def _with_first_ids(
     expected = F.transform("n_train", lambda n: F.least(n, F.lit(wanted)).cast("int"))
     complete, depth = F.transform("first_ids", F.size) == expected, 8 * wanted
     while True:
-        lists = top_rows(flagged, cell, ["row_id"], depth).groupBy(*cell).agg(earliest)
+        flagged = top_rows(training_rows, cell, ["row_id"], depth).select(*cell, "row_id", trains)
+        lists = flagged.groupBy(*cell).agg(earliest)
         listed = cells.join(lists, cell, "left").withColumn("first_ids", F.transform("n_train", first_ids))
         listed = pin(listed.drop("earliest"))
         if listed.where(~complete).isEmpty():

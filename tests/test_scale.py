@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise import session
+from foldwise.models import training
 from foldwise.models.training import Split, TrainingOptions, training_data
 from foldwise.operators import skew
 from foldwise.operators.comparison import Comparison
@@ -77,6 +78,22 @@ def test_running_totals_and_medians_equal_a_full_sort(spark):
     assert medians == pytest.approx({key: np.median(np.repeat(values[key], times[key])) for key in sizes})
 
 
+def test_only_the_earliest_rows_of_a_pattern_are_marked_with_their_splits(spark, monkeypatch):
+    sorted_columns = set()
+
+    def watching(rows, *arguments):
+        sorted_columns.update(rows.columns)
+        return skew.top_rows(rows, *arguments)
+
+    monkeypatch.setattr(training, "top_rows", watching)
+    rows = spark.range(200).selectExpr("'d' AS dataset", "id AS row_id", "id % 2 AS pattern", "1 AS label")
+    fold = F.nullif(F.col("row_id") % 3, F.lit(0))
+    splits = [Split(number, 0, fold != number, fold == number) for number in (1, 2)]
+    points = training_data(rows, splits, answer_features(), n_neighbors=2).points
+    assert dict(points.where("pattern = 0").select("fold", "first_ids").collect()) == {1: [2, 8], 2: [4, 10]}
+    assert sorted_columns == set(rows.columns)
+
+
 def test_points_do_not_grow_with_repeats_and_blocks_stay_bounded(spark):
     pattern = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1024)
     rows = spark.range(200_000).select(
