@@ -78,6 +78,26 @@ def test_running_totals_and_medians_equal_a_full_sort(spark):
     assert medians == pytest.approx({key: np.median(np.repeat(values[key], times[key])) for key in sizes})
 
 
+def test_running_levels_equal_those_of_a_full_sort_but_sort_only_where_a_level_changes(spark, monkeypatch):
+    summed, n_sorted = skew._summed_in_ranges, []
+
+    def counting(ranged, *arguments):
+        n_sorted.append(ranged.count())
+        return summed(ranged, *arguments)
+
+    monkeypatch.setattr(skew, "_summed_in_ranges", counting)
+    rows = spark.range(-1000, 3000).withColumn("key", F.pmod("id", F.lit(2))).repartition(3)
+    amounts = {"all": F.lit(1), "some": (F.col("id") % 5 != 0).cast("int")}
+    levels = skew.running_levels(rows, ["key"], "id", amounts, lambda total: F.floor(total / (1100 + F.col("key"))))
+    expected = []
+    for key in (0, 1):
+        ids = np.arange(key - 1000, 3000, 2)
+        totals = np.arange(1, 2001), np.cumsum(ids % 5 != 0)
+        expected += zip(ids, [key] * 2000, *[total // (1100 + key) for total in totals])
+    assert sorted(map(tuple, levels.select("id", "key", *amounts).collect())) == sorted(expected)
+    assert 0 < n_sorted[0] < 1000
+
+
 def test_only_the_earliest_rows_of_a_pattern_are_marked_with_their_splits(spark, monkeypatch):
     sorted_columns = set()
 
