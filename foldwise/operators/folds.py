@@ -56,7 +56,7 @@ def shuffled_positions(
     ticket = F.xxhash64(F.lit(seed).cast("bigint"), F.col("row_id").cast("bigint"))
     hash_range = F.shiftright(ticket, 64 - slice_bits)
     own_slice = hash_range if key_size is None else F.when(key_size > SLICE_ROWS, hash_range).otherwise(0)
-    sliced = rows.withColumns({"_stratum": stratum, "_ticket": ticket, "_slice": own_slice})
+    sliced = rows.withColumns({"_stratum": stratum, "_slice": own_slice})
     piece = [*keys, "_stratum", "_slice"]
 
     in_order = Window.partitionBy(*keys).orderBy("_stratum", "_slice")
@@ -70,7 +70,8 @@ def shuffled_positions(
         )
         .withColumn("n_min", F.min("stratum_size").over(Window.partitionBy(*keys)))
     )
-    within_slice = F.row_number().over(Window.partitionBy(*piece).orderBy("_ticket", "row_id")) - 1
+    # Tickets do not compress, so they are drawn again after the shuffle instead of travelling with the rows.
+    within_slice = F.row_number().over(Window.partitionBy(*piece).orderBy(ticket, "row_id")) - 1
     n_tasks = [] if n_rows is None else [task_count(rows.sparkSession, n_rows)]
     # Left to itself, the window would keep a partitioning by key alone if the rows already had one.
     placed = sliced.repartition(*n_tasks, *piece).withColumn("position", within_slice).join(starts, piece)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from foldwise import session
 from foldwise.models import training
 from foldwise.models.training import Split, TrainingOptions, training_data
-from foldwise.operators import skew
+from foldwise.operators import folds, skew
 from foldwise.operators.comparison import Comparison
 from foldwise.operators.features import answer_features
 from foldwise.operators.metrics import delivered_once
@@ -98,6 +98,17 @@ def test_running_levels_equal_those_of_a_full_sort_but_sort_only_where_a_level_c
     assert 0 < n_sorted[0] < 1000
 
 
+def test_rows_are_dealt_to_folds_without_shuffling_their_random_tickets(spark, capsys):
+    rows = spark.range(100).selectExpr("id AS row_id", "id % 2 AS key", "id % 2 + 1 AS label")
+    dealt = folds.stratified_folds(rows, ["key"])
+    dealt.explain("formatted")
+    steps = [step.strip().splitlines() for step in capsys.readouterr().out.split("\n\n")]
+    (shuffled,) = [step[1] for step in steps if step and step[0].endswith(") Exchange") and "row_id" in step[1]]
+    assert shuffled.count("#") == len([*rows.columns, "_stratum", "_slice"])
+    in_order = dealt.where("key = 0").orderBy(F.xxhash64(F.lit(folds.OUTER_SEED).cast("bigint"), "row_id"))
+    assert [row.fold for row in in_order.collect()] == [1, 2, 3, 4, 5] * 10
+
+
 def test_only_the_earliest_rows_of_a_pattern_are_marked_with_their_splits(spark, monkeypatch):
     sorted_columns = set()
 
