@@ -36,6 +36,9 @@ class Comparison:
 
     ``sliced_by`` names further columns by which the predictions are partitioned, and in which those of
     one row agree. Rows are then counted within the slices, and only their counts are shuffled.
+
+    ``n_tasks`` sets how many tasks score the counts. Those compress so well that adaptive execution,
+    going by bytes, would give a task more of them than it can sort in memory.
     """
 
     def __init__(
@@ -46,6 +49,7 @@ class Comparison:
         search_log: DataFrame | None = None,
         shared: Collection[str] = (),
         sliced_by: Sequence[str] = (),
+        n_tasks: int | None = None,
     ):
         self.predictions = predictions
         self.keys = list(keys)
@@ -54,6 +58,7 @@ class Comparison:
         self.sliced_by = list(sliced_by)
         self._shared = shared
         self._slice = [*keys, *sliced_by]
+        self._by_key = [*keys] if n_tasks is None else [n_tasks, *keys]
         self._built: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
         concurrently(predictions.sparkSession, [partial(getattr, self, name) for name in sorted(shared)])
@@ -64,7 +69,7 @@ class Comparison:
         if self._slice == self.keys:
             return counts
         *cell, amount = counts.columns[len(self._slice) :]
-        return counts.repartition(*self.keys).groupBy(*self.keys, *cell).agg(F.sum(amount).alias(amount))
+        return counts.repartition(*self._by_key).groupBy(*self.keys, *cell).agg(F.sum(amount).alias(amount))
 
     @_table
     def outcomes(self) -> DataFrame:
@@ -84,7 +89,7 @@ class Comparison:
     @property
     def _confusion_by_key(self) -> DataFrame:
         """One shuffle here serves every grouping and window downstream, since all include the keys."""
-        return self.confusion.repartition(*self.keys)
+        return self.confusion.repartition(*self._by_key)
 
     @_table
     def fold_scores(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foldwise.operators.comparison import Comparison
 from foldwise.operators.metrics import delivered_once
-from foldwise.operators.skew import in_slices
+from foldwise.operators.skew import in_slices, task_count
 from foldwise.schema import STUDY_TARGET
 from foldwise.sources.tables import read_table
 
@@ -18,8 +18,9 @@ def logged_runs(
     """A comparison per study and target, of ``models`` if given, with the search log if ``tuning``."""
     log = read_table(spark, data_dir, "heldout_predictions")
     chosen = log.where(F.col("model").isin(*models)) if models else log
+    n_rows = chosen.count()
     # One shuffle serves to drop repeated deliveries, to count the rest and to gather each row's predictions.
-    sliced = in_slices(chosen, STUDY_TARGET, "row_id", "slice")
+    sliced = in_slices(chosen, STUDY_TARGET, "row_id", "slice", n_rows)
     return Comparison(
         delivered_once(sliced, [*STUDY_TARGET, "slice"]),
         STUDY_TARGET,
@@ -27,4 +28,5 @@ def logged_runs(
         read_table(spark, data_dir, "search_scores") if tuning else None,
         shared,
         sliced_by=["slice"],
+        n_tasks=task_count(spark, n_rows),
     )

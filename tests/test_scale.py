@@ -59,6 +59,17 @@ def test_logged_predictions_are_shuffled_once_and_a_large_comparison_is_counted_
         assert sorted(getattr(sliced, name).collect()) == sorted(getattr(whole, name).collect())
 
 
+@pytest.mark.parametrize("shared", [(), ("confusion",)])
+def test_the_tasks_that_score_a_log_follow_its_rows_and_not_their_compressed_size(
+    spark, awkward_dir, monkeypatch, shared
+):
+    n_rows, n_cores = read_table(spark, awkward_dir, "heldout_predictions").count(), skew.task_count(spark, 0)
+    monkeypatch.setattr(skew, "TASK_ROWS", n_rows // (2 * n_cores))
+    runs = logged_runs(spark, awkward_dir, shared)
+    for table in (runs.classes, runs.fold_scores):
+        assert table.rdd.getNumPartitions() == skew.task_count(spark, n_rows) >= 2 * n_cores
+
+
 def test_the_kernel_duel_pairs_predictions_without_shuffling_them_again(spark, awkward_dir, capsys):
     plan = _plan(inference.head_to_head(spark, awkward_dir), capsys)
     assert not any("row_id" in line for line in plan.splitlines() if "hashpartitioning" in line)
