@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -134,6 +135,29 @@ def test_lines_meet_across_many_slices_without_a_shuffled_copy_per_tile(spark, c
     assert len(expected) > 40 and smallest_reachable(nodes, found) == smallest_reachable(nodes, expected)
 
 
+def _tile_of(strings):
+    same = {"own": 0, "low": 0, "high": 0}
+    rows = [same | {"group": at, "text": string, "length": len(string)} for at, string in enumerate(strings)]
+    return pa.Table.from_pylist(rows)
+
+
+def test_indexing_a_tile_in_stretches_takes_less_memory_and_loses_no_link(monkeypatch):
+    # The lines and their corrupted copies are made up for the test.
+    chance = random.Random(7)
+    lines = ["".join(chance.choices("abcdefghijklmnop", k=chance.randint(300, 340))) for _ in range(1500)]
+    tile = _tile_of([*lines, *(mistyped(line, chance, chance.randint(1, 22)) for line in lines[:50])])
+    nodes, peaks = range(len(tile)), []
+    monkeypatch.setattr(edit_join, "_AT_ONCE", 1 << 13)
+    for indexed_at_once in (50_000, 1 << 22):
+        monkeypatch.setattr(edit_join, "_INDEXED_AT_ONCE", indexed_at_once)
+        tracemalloc.start()
+        found = list(edit_join._spanning_links(tile, 0.85))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert smallest_reachable(nodes, found) == smallest_reachable(nodes, [(at, 1500 + at) for at in range(50)])
+    assert peaks[0] < peaks[1] / 2
+
+
 def test_most_paragraphs_with_a_typo_are_found_and_no_original_is_touched(spark):
     chance, lines = random.Random(4), [prose(seed, 60) for seed in range(300)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(mistyped(line, chance, 1) for line in lines))]
