@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise import session
-from foldwise.models import training
+from foldwise.models import fitting, training
+from foldwise.models.candidates import Candidate
 from foldwise.models.training import Split, TrainingOptions, training_data
 from foldwise.operators import folds, skew
 from foldwise.operators.comparison import Comparison
@@ -13,6 +14,7 @@ from foldwise.operators.features import answer_features
 from foldwise.operators.metrics import delivered_once
 from foldwise.plans import inference, preparation, profiling, ranking, scoring, tuning
 from foldwise.plans.logged import logged_runs
+from foldwise.sources.outputs import Output
 from foldwise.sources.tables import read_table
 from tests.tables import sql_settings
 
@@ -136,6 +138,30 @@ def test_only_the_earliest_rows_of_a_pattern_are_marked_with_their_splits(spark,
     assert sorted_columns == set(rows.columns)
 
 
+def test_rows_are_not_shuffled_because_several_models_answer_their_patterns(spark, monkeypatch, capsys):
+    rows = spark.range(400).selectExpr(
+        "string(id % 2) AS dataset", "id AS row_id", "id % 38 AS pattern", "if(id < 300, int(id % 3), NULL) AS label"
+    )
+    candidates = [Candidate("logistic"), Candidate("svm_linear")]
+    wanted = spark.createDataFrame([("0", "logistic"), ("0", "svm_linear"), ("1", "svm_linear")], ["dataset", "model"])
+    fitted = fitting.fit_whole(rows, candidates, answer_features(), wanted=wanted)
+    expected = sorted(fitted.predictions().collect())
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 38)
+    with sql_settings(spark, _NO_BROADCASTS):
+        predictions = fitted.predictions()
+        assert "SortMergeJoin" not in _plan(predictions, capsys)
+        assert len(expected) == 150 and sorted(predictions.collect()) == expected
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    own = fitting.spread_answers(fitted.data.test_rows().withColumn("model", F.lit("svm_linear")), fitted.pieces)
+    assert sorted(own.collect()) == [row for row in expected if row.model == "svm_linear"]
+
+
+def test_a_stored_table_takes_little_more_than_the_bytes_in_which_its_ids_differ(spark, tmp_path):
+    ids = spark.range(0, 100_000, 1, 1).select(F.pmod(F.xxhash64("id"), F.lit(1 << 24)).alias("row_id"))
+    Output(spark, str(tmp_path)).store("ids", ids)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 4 * 100_000
+
+
 def test_points_do_not_grow_with_repeats_and_blocks_stay_bounded(spark):
     pattern = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1024)
     rows = spark.range(200_000).select(
