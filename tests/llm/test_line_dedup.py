@@ -135,6 +135,17 @@ def test_lines_meet_across_many_slices_without_a_shuffled_copy_per_tile(spark, c
     assert len(expected) > 40 and smallest_reachable(nodes, found) == smallest_reachable(nodes, expected)
 
 
+def test_a_slice_is_one_compressed_value_and_each_tile_has_a_task_of_its_own(spark):
+    lines = sorted({prose(seed, 20 + seed % 9) for seed in range(2000)})
+    strings, n_characters = table(spark, [*enumerate(lines)] * 2, "group long, text string"), sum(map(len, lines))
+    lengths = strings.distinct().selectExpr("length(text) AS length")
+    slices = [row.strings for row in edit_join._slices(strings, lengths, n_characters).collect()]
+    held = [row for packed in slices for row in edit_join._opened(pa.py_buffer(packed)).to_pylist()]
+    assert sorted((row["group"], row["text"]) for row in held) == list(enumerate(lines))
+    assert sum(map(len, slices)) < 0.8 * n_characters
+    assert edit_join.similar_links(strings, lengths, 0.85, n_characters).rdd.getNumPartitions() == len(slices) ** 2
+
+
 def _tile_of(strings):
     same = {"own": 0, "low": 0, "high": 0}
     rows = [same | {"group": at, "text": string, "length": len(string)} for at, string in enumerate(strings)]
