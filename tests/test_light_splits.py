@@ -1,11 +1,14 @@
 """Training on many splits of which each fits a task."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.models import knn, logistic, newton, training, tree
+from foldwise.models import knn, logistic, newton, svm, training, tree
+from foldwise.models.blocks import Block
 from foldwise.models.candidates import Candidate, candidates_of
 from foldwise.models.fitting import data_for, fit, tasks_for
 from foldwise.models.training import Split, TrainingOptions
@@ -67,3 +70,16 @@ def test_the_blocks_of_a_solver_are_stored_and_sent_compressed(data):
     packed = newton._packed_blocks(data.blocks(), tasks_for(data, [Candidate("logistic")]), logistic._LogLoss, 4)
     stored, opened = packed.agg(F.sum(F.length("content")), F.sum("n_bytes")).first()
     assert stored < opened / 2
+
+
+def test_a_machine_lays_out_its_examples_once_for_all_passes(data, monkeypatch):
+    first = data.stats.where("fold = 1").first().asDict() | {"block": 0, "candidate_no": 1, "params": {"C": "1"}}
+    second = first | {"candidate_no": 2, "params": {"C": "10"}}
+    block, layouts, with_ones = Block(data.points.where("fold = 1").toArrow(), first), [], svm.with_ones
+    machines, passes = svm._LinearMachines(block, None), [(first, 0)] * 3 + [(second, 0)] * 2 + [(second, 1)]
+    iterate = SimpleNamespace(**machines.starts(first)[0])
+    expected = [svm._LinearMachines(block, None).sums(*machine, iterate) for machine in passes]
+    monkeypatch.setattr(svm, "with_ones", lambda features: layouts.append(features) or with_ones(features))
+    assert np.array_equal([machines.sums(*machine, iterate) for machine in passes], expected)
+    assert len(layouts) == 3
+    assert machines.trim(1 << 30) > 0 == machines.trim(0) == machines.trim(1 << 30)
